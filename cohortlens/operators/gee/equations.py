@@ -1,0 +1,182 @@
+"""The small step at the end of a fit: solving the estimating equations from one model's cell moments."""
+
+import math
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from cohortlens.operators.gee.model import Model
+from cohortlens.operators.gee.moments import BETWEEN, WITHIN, MomentLayout
+
+MAX_ROUNDS = 60
+RHO_TOLERANCE = 1e-10
+
+# Relative sizes below which an eigenvalue, or a residual sum of squares, is rounding noise.
+RANK_TOLERANCE = 1e-11
+EXACT_FIT_TOLERANCE = 1e-14
+
+
+def matrix_of(table: pa.Table, column: str) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row per row."""
+    return table[column].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+
+class CellDesign:
+    """The design of one fit, built from the factor levels that occur in its cells.
+
+    Within a cell every term is 0 or one of the basis ``(1, variables...)``. So each cell has a small
+    matrix over that basis, which ``matrix`` adds into the right rows and columns of the full system.
+    """
+
+    def __init__(self, model: Model, cells: pa.Table):
+        self.levels: dict[str, list[str]] = {}
+        self.codes: dict[str, np.ndarray] = {}
+        for factor in model.factors:
+            values = cells[factor].to_pylist()
+            self.levels[factor] = sorted(set(values))
+            code_of = {level: code for code, level in enumerate(self.levels[factor])}
+            self.codes[factor] = np.array([code_of[value] for value in values])
+
+        # Terms count from 1 here; 0 collects the base levels and is dropped.
+        self.terms: list[str] = []
+        places = []
+        for effect in model.effects:
+            codes = self.codes[effect.factor] if effect.factor else np.ones(cells.num_rows, dtype=int)
+            places.append(np.where(codes > 0, len(self.terms) + codes, 0))
+            levels = self.levels[effect.factor][1:] if effect.factor else [""]
+            self.terms += [effect.prefix + level + effect.suffix for level in levels]
+        self._places = np.column_stack(places)
+        self._basis = [[None, *model.variables].index(effect.variable) for effect in model.effects]
+
+    def vector(self, per_cell: np.ndarray) -> np.ndarray:
+        return np.bincount(self._places.ravel(), per_cell[:, self._basis].ravel(), len(self.terms) + 1)[1:]
+
+    def matrix(self, per_cell: np.ndarray) -> np.ndarray:
+        side = len(self.terms) + 1
+        places = self._places[:, :, None] * side + self._places[:, None, :]
+        entries = per_cell[:, self._basis][:, :, self._basis]
+        return np.bincount(places.ravel(), entries.ravel(), side * side).reshape(side, side)[1:, 1:]
+
+    def lines(self, coefficients: np.ndarray) -> np.ndarray:
+        """Per cell, the intercept and the slopes that the coefficients add up to."""
+        return np.append(0.0, coefficients)[self._places] @ np.eye(max(self._basis) + 1)[self._basis]
+
+    def aliased(self, mean_products: np.ndarray) -> np.ndarray:
+        """Which terms are collinear with others. Every cell weighs the same, so a rare level is not taken for one."""
+        unit_matrix, _ = _equilibrated(self.matrix(mean_products))
+        values, vectors = np.linalg.eigh(unit_matrix)
+        return (vectors[:, values < RANK_TOLERANCE * values[-1]] ** 2).sum(axis=1) > RANK_TOLERANCE
+
+    def line_rows(self, coefficients: np.ndarray) -> list[dict]:
+        """``lines`` once per combination of factor levels."""
+        lines = self.lines(coefficients)
+        _, cells = np.unique(self._places, axis=0, return_index=True)
+        return [
+            {"levels": [self.levels[factor][codes[cell]] for factor, codes in self.codes.items()], "line": lines[cell]}
+            for cell in cells
+        ]
+
+
+def _equilibrated(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A cross-product matrix scaled to a unit diagonal, and the scales that did it."""
+    diagonal = np.diag(matrix)
+    norms = np.sqrt(np.where(diagonal > 0, diagonal, 1.0))
+    scales = np.outer(norms, norms)
+    return matrix / scales, scales
+
+
+def inverse(matrix: np.ndarray, singular: bool) -> np.ndarray:
+    """The inverse of a cross-product matrix, or a generalised inverse of a singular one."""
+    unit_matrix, scales = _equilibrated(matrix)
+    return np.linalg.pinv(unit_matrix, RANK_TOLERANCE if singular else 1e-16, hermitian=True) / scales
+
+
+def cluster_counts(sizes: np.ndarray, clusters: np.ndarray) -> dict:
+    """The part of a result that needs no fit."""
+    return {
+        "n_obs": round(sizes @ clusters),
+        "n_clusters": round(clusters.sum()),
+        "min_cluster_size": int(sizes.min()),
+        "max_cluster_size": int(sizes.max()),
+    }
+
+
+def unfitted(terms: Sequence[str] = (), counts: Mapping[str, int] | None = None) -> dict:
+    """The result for too little data: the terms are listed, without numbers."""
+    counts = counts or {"n_obs": 0, "n_clusters": 0}
+    return {**counts, "converged": False, "well_posed": False, "terms": [{"term": term} for term in terms]}
+
+
+def term_rows(
+    terms: Sequence[str], coefficients: np.ndarray, robust: np.ndarray, naive: np.ndarray, aliased: np.ndarray
+) -> list[dict]:
+    """Estimates, both standard errors and the two-sided normal p-value. Collinear terms get none."""
+    errors = np.sqrt(np.maximum([np.diag(robust), np.diag(naive)], 0.0)).T
+    rows = []
+    for term, coef, (robust_se, naive_se), is_aliased in zip(terms, coefficients, errors, aliased):
+        p_value = math.erfc(abs(coef) / robust_se / math.sqrt(2)) if robust_se > 0 else None
+        numbers = {"coef": coef, "robust_se": robust_se, "naive_se": naive_se, "p_value": p_value}
+        rows.append({"term": term, **({} if is_aliased else numbers)})
+    return rows
+
+
+def solve_exchangeable(
+    cells: pa.Table, model: Model, layout: MomentLayout, estimate_rho: bool, min_clusters: int = 0
+) -> dict:
+    """Alternate between generalised least squares and the moment estimate of rho, starting from 0."""
+    if cells.num_rows == 0:
+        return unfitted()
+    design = CellDesign(model, cells)
+    sizes = cells["size"].to_numpy().astype(float)
+    moments = np.pad(matrix_of(cells, "moments"), ((0, 0), (0, 1)))
+    within, between = moments[:, layout.matrices[WITHIN]], moments[:, layout.matrices[BETWEEN]]
+    clusters = between[:, 0, 0]
+    counts = cluster_counts(sizes, clusters)
+    spare_rows = counts["n_obs"] - len(design.terms)
+    spare_pairs = clusters @ (sizes * (sizes - 1) / 2) - len(design.terms)
+    if spare_rows <= 0 or counts["n_clusters"] < min_clusters or not np.isfinite(moments).all():
+        return unfitted(design.terms, counts)
+
+    products = within + sizes[:, None, None] * between
+    pair_products = ((sizes**2)[:, None, None] * between - products) / 2
+    aliased = design.aliased(products[:, :-1, :-1] / (sizes * clusters)[:, None, None])
+    lowest_rho = -1 / max(sizes.max() - 1, 1)
+
+    next_rho = 0.0
+    for _ in range(MAX_ROUNDS):
+        rho = next_rho
+        weights = sizes * (1 - rho) / (1 + (sizes - 1) * rho)
+        weighted = within + weights[:, None, None] * between
+        bread = inverse(design.matrix(weighted[:, :-1, :-1]), aliased.any())
+        coefficients = bread @ design.vector(weighted[:, :-1, -1])
+        # A residual is ``z @ contrast``, so sums of residual products are quadratic forms of moments.
+        contrast = np.column_stack([-design.lines(coefficients), np.ones(len(sizes))])
+        squares, pairs = (np.einsum("ca,cab,cb->", contrast, part, contrast) for part in (products, pair_products))
+        scale = squares / spare_rows if squares > EXACT_FIT_TOLERANCE * products[:, -1, -1].sum() else 0.0
+        estimate = pairs / (scale * spare_pairs) if estimate_rho and scale > 0 and spare_pairs > 0 else 0.0
+        # An estimate that gives no correlation matrix is replaced by one just inside the valid range.
+        is_valid = lowest_rho < estimate < 1
+        next_rho = estimate if is_valid else 0.999 * min(max(estimate, lowest_rho), 1)
+        if abs(next_rho - rho) < RHO_TOLERANCE:
+            break
+
+    meat = design.matrix(_score_products(moments, layout, contrast, weights)) * (scale > 0)
+    return {
+        **counts,
+        "rho": rho,
+        "scale": scale,
+        "converged": bool(abs(next_rho - rho) < RHO_TOLERANCE),
+        "well_posed": bool(is_valid and not aliased.any()),
+        "terms": term_rows(design.terms, coefficients, bread @ meat @ bread, scale * (1 - rho) * bread, aliased),
+        "lines": design.line_rows(coefficients),
+    }
+
+
+def _score_products(moments: np.ndarray, layout: MomentLayout, contrast: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per cell, the sum of ``g g'`` over its clusters' scores ``g = (W + w c c') contrast``."""
+    factors = np.hstack([contrast, weights[:, None] * contrast])
+    width = layout.products.shape[0]
+    columns = layout.products.reshape(width, factors.shape[1], width, factors.shape[1])
+    rows = [np.einsum("ci,cibj,cj->cb", factors, moments[:, columns[a]], factors) for a in range(width)]
+    return np.stack(rows, axis=1)

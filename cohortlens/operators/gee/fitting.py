@@ -1,0 +1,149 @@
+"""Fitting Gaussian models with independent or exchangeable working correlation."""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cohortlens.functions import literal, stacked
+from cohortlens.operators.gee.equations import solve_exchangeable
+from cohortlens.operators.gee.model import EXCHANGEABLE, INDEPENDENCE, Model, complete_rows
+from cohortlens.operators.gee.moments import MomentLayout, cell_moments, cluster_sums
+from cohortlens.operators.joins import join_on_hot_key, union_all
+from cohortlens.runtime import broadcast_within_limit, pin_sized
+
+# ``well_posed`` is false for too little data, collinear terms or an impossible correlation.
+_FIT_COLUMNS = """
+    correlation string,
+    n_obs bigint, n_clusters bigint, min_cluster_size bigint, max_cluster_size bigint,
+    rho double, scale double, converged boolean, well_posed boolean,
+    terms array<struct<term string, coef double, robust_se double, naive_se double, p_value double>>,
+    lines array<struct<levels array<string>, line array<double>>>"""
+
+
+@dataclass(frozen=True)
+class Fits:
+    """Fitted models. ``frame`` has one row per group, ``outcome`` and working ``correlation``."""
+
+    frame: DataFrame
+    model: Model
+    outcomes: Sequence[str]
+    by: Sequence[str] = ()
+    pinned_size: int | None = None
+
+    def pinned(self) -> "Fits":
+        """The same fits computed once, for callers that use them several times."""
+        if self.pinned_size is not None:
+            return self
+        frame, measures = pin_sized(self.frame)
+        return replace(self, frame=frame, pinned_size=measures["size"])
+
+    def under(self, correlation: str) -> "Fits":
+        """Only the fits with one working correlation."""
+        return replace(self, frame=self.frame.where(f"correlation = {literal(correlation)}"))
+
+    def coefficients(self) -> DataFrame:
+        """One row per fit and ``term``, with ``coef``, ``robust_se``, ``naive_se`` and ``p_value``."""
+        return self.frame.selectExpr("* EXCEPT (terms, lines)", "inline(terms)")
+
+    def predict(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the linear predictor, ``fitted``, to rows that name their ``outcome`` and group.
+
+        Rows whose factor levels no fit has seen together are dropped, or get null if ``how`` is ``left``.
+        """
+        fits = self.pinned()
+        keys = [*self.by, "outcome"]
+        levels = (f"levels[{index}] AS {factor}" for index, factor in enumerate(self.model.factors))
+        lines = fits.frame.selectExpr(*keys, "inline(lines)").selectExpr(*keys, *levels, "line AS _line")
+        fitted = " + ".join(f"_line[{index}] * {name}" for index, name in enumerate(["1", *self.model.variables]))
+        lines = broadcast_within_limit(lines, fits.pinned_size)
+        joined = join_on_hot_key(rows, lines, [*keys, *self.model.factors], how)
+        return joined.selectExpr(*rows.columns, f"{fitted} AS fitted")
+
+    def residuals(self, observations: DataFrame) -> DataFrame:
+        """One row per observation used and ``outcome``, with ``observed``, ``fitted`` and ``residual``."""
+        kept = [name for name in observations.columns if name not in self.outcomes]
+        used = complete_rows(observations, self.model, self.outcomes)
+        long = used.unpivot(kept, list(self.outcomes), "outcome", "observed")
+        return self.predict(long).selectExpr("*", "observed - fitted AS residual")
+
+
+def fit_gee(
+    observations: DataFrame,
+    model: Model,
+    outcomes: Sequence[str],
+    by: Sequence[str] = (),
+    correlations: Sequence[str] = (EXCHANGEABLE,),
+    min_clusters: int = 0,
+) -> Fits:
+    """Regress each of the ``outcomes`` columns on ``model``, in one pass over the observations.
+
+    Every group of ``by`` gets its own terms and fit. Rows that lack a value are left out, and a
+    fit with fewer than ``min_clusters`` clusters reports only its counts.
+    """
+    sums = cluster_sums(observations, model, outcomes, by)
+    return fit_cluster_sums(sums, model, outcomes, by, correlations, min_clusters)
+
+
+def fit_cluster_sums(
+    sums: DataFrame,
+    model: Model,
+    outcomes: Sequence[str],
+    by: Sequence[str] = (),
+    correlations: Sequence[str] = (EXCHANGEABLE,),
+    min_clusters: int = 0,
+) -> Fits:
+    """``fit_gee`` for callers that keep ``cluster_sums`` instead of observations."""
+    if not set(correlations) <= {INDEPENDENCE, EXCHANGEABLE}:
+        raise ValueError(f"the working correlation must be {INDEPENDENCE} or {EXCHANGEABLE}; see also fit_ar1")
+    layout = MomentLayout(model)
+
+    def solve(cells: pa.Table) -> Iterable[dict]:
+        for name in correlations:
+            yield {"correlation": name, **solve_exchangeable(cells, model, layout, name == EXCHANGEABLE, min_clusters)}
+
+    return Fits(solve_groups(cell_moments(sums, model, outcomes, by), outcomes, by, solve), model, outcomes, by)
+
+
+def fit_leaving_out(observations: DataFrame, model: Model, outcomes: Sequence[str], factor: str) -> Fits:
+    """One exchangeable fit per level of ``factor``, without that level, which column ``left_out`` names.
+
+    Dropping a level only drops its cells, so all refits share a single pass over the observations.
+    """
+    layout = MomentLayout(model)
+
+    def solve(cells: pa.Table) -> Iterable[dict]:
+        for level in cells[factor].unique():
+            fit = solve_exchangeable(cells.filter(pc.not_equal(cells[factor], level)), model, layout, True)
+            yield {**fit, "left_out": level.as_py(), "correlation": EXCHANGEABLE}
+
+    cells = cell_moments(cluster_sums(observations, model, outcomes), model, outcomes)
+    return Fits(solve_groups(cells, outcomes, (), solve, "left_out string"), model, outcomes, ["left_out"])
+
+
+def solve_groups(
+    cells: DataFrame,
+    outcomes: Sequence[str],
+    by: Sequence[str],
+    solve: Callable[[pa.Table], Iterable[dict]],
+    *more_columns: str,
+) -> DataFrame:
+    """Hand each group's cells to ``solve`` on an executor. Without ``by``, every outcome gets a row."""
+    keys = [*by, "outcome"]
+    if not by:
+        names = stacked(["outcome"], ([literal(outcome)] for outcome in outcomes))
+        cells = union_all([cells, cells.sparkSession.sql(f"SELECT {names}")])
+    results = StructType.fromDDL(", ".join([*more_columns, _FIT_COLUMNS]))
+    schema = StructType([*(cells.schema[key] for key in keys), *results]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def solve_group(group: pa.Table) -> pa.Table:
+        key = {name: group[name][0].as_py() for name in keys}
+        fits = solve(group.filter(group["moments"].is_valid()))
+        return pa.Table.from_pylist([{**key, **fit} for fit in fits], arrow_schema)
+
+    return cells.groupBy(*keys).applyInArrow(solve_group, schema)
