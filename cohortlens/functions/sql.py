@@ -1,5 +1,6 @@
 """Putting Python values into Spark SQL expressions."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -11,7 +12,8 @@ def literal(value: str | float | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # The brace is escaped because Spark would expand ``${name}`` even inside quotes.
+        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
     return f"{value}L"

@@ -1 +1 @@
-"""Batch jobs: they read from locations, run operators, write tables and report. All can be rerun."""
+"""Jobs: they read from locations, run operators, write tables and report. All can be rerun."""

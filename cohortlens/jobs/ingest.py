@@ -18,9 +18,14 @@ LONG_TABLE = "long_counts"
 QUARANTINE_TABLE = "quarantine"
 
 
-def rebuild_store(spark: SparkSession, delivery: str, store: str, delivery_format: str = "csv") -> Outcome:
+def rebuild_store(
+    spark: SparkSession, delivery: str, store: str, delivery_format: str = "csv", allow_empty: bool = False
+) -> Outcome:
     """Replace the store with the contents of one delivery, and return its samples in full."""
-    load = loading.normalize(DELIVERY_READERS[delivery_format](spark, delivery))
+    rows = DELIVERY_READERS[delivery_format](spark, delivery)
+    if not allow_empty and rows.isEmpty():
+        raise FileNotFoundError(f"no delivered rows at {delivery}")
+    load = loading.normalize(rows)
     written = Store(spark, store)
     written.replace(load.tables)
 

@@ -175,9 +175,10 @@ def run_study(
     output: str,
     cohort: Cohort = STUDY_COHORT,
     delivery_format: str = "parquet",
+    allow_empty: bool = False,
 ) -> Outcome:
     """Build a fresh store from a raw delivery, then write the frequency, baseline and responder reports."""
-    loaded = rebuild_store(spark, delivery, store, delivery_format)
+    loaded = rebuild_store(spark, delivery, store, delivery_format, allow_empty)
     frequencies, _, responders = concurrently(
         spark,
         lambda: frequency_report(spark, store, output),

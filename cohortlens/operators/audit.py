@@ -68,21 +68,15 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reference_summary(tables: Mapping[str, DataFrame], orphan_rows: DataFrame) -> DataFrame:
     """Per relation: its child rows, how many of them are in ``orphan_rows``, and their distinct keys."""
-    children = [
-        tables[child].selectExpr(f"'{child}.{column}' AS relation", "false AS is_orphan")
+    sizes = [
+        tables[child].selectExpr(f"'{child}.{column}' AS relation", "count(*) AS rows")
         for child, column, _ in REFERENCES
         if child in tables
     ]
     return (
-        union_all([*children, orphan_rows.selectExpr("relation", "true AS is_orphan", "key")])
+        union_all([*sizes, orphan_rows.selectExpr("relation", "true AS orphan", "key")])
         .groupBy("relation")
-        .agg(
-            *aggregates(
-                child_rows="count_if(NOT is_orphan)",
-                orphan_rows="count_if(is_orphan)",
-                orphan_keys="count(DISTINCT key)",
-            )
-        )
+        .agg(*aggregates(child_rows="sum(rows)", orphan_rows="count(orphan)", orphan_keys="count(DISTINCT key)"))
     )
 
 

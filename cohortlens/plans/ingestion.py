@@ -31,7 +31,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_store_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from the archived CSV files, skipping bad rows, and return its samples in full."""
-    return ingest.rebuild_store(spark, _unpacked_csv_files(spark, data_dir), scratch_location(spark, "store")).logged()
+    files, store = _unpacked_csv_files(spark, data_dir), scratch_location(spark, "store")
+    return ingest.rebuild_store(spark, files, store, allow_empty=True).logged()
 
 
 def append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

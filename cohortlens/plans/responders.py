@@ -27,8 +27,8 @@ def compare_responders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study from the raw delivery, through a fresh store, and return the headline analysis."""
-    study = scratch_location(spark, "study")
-    return reports.run_study(spark, inputs.delivery_path(data_dir), f"{study}/store", f"{study}/reports").logged()
+    store, output = scratch_location(spark, "store"), scratch_location(spark, "reports")
+    return reports.run_study(spark, inputs.delivery_path(data_dir), store, output, allow_empty=True).logged()
 
 
 def adjusted_tests(spark: SparkSession, data_dir: str) -> DataFrame:

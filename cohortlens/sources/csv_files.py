@@ -45,8 +45,6 @@ def read_csv_delivery(spark: SparkSession, path: str, fields: Sequence[str] = DE
             f"if(value = '', NULL, {_FIELDS}) AS cells",
         )
     )
-    if lines.isEmpty():
-        raise FileNotFoundError(f"no CSV input at {path}")
     filled = lines.where("cells IS NOT NULL").selectExpr("*", "monotonically_increasing_id() AS filled_id")
     splits = pin_lookup(_describe_splits(lines, filled, _file_name(spark, path), fields))
     return (

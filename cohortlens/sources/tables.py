@@ -49,7 +49,12 @@ def open_trial(spark: SparkSession, location: str) -> TrialTables:
     store = Store(spark, location)
     if store.exists:
         return TrialTables.in_store(store)
-    return TrialTables(lambda table: spark.read.schema(TRIAL_SCHEMAS[table]).parquet(f"{location}/{table}.parquet"))
+
+    def open_table(table: str) -> DataFrame:
+        path = require_path(spark, f"{location}/{table}.parquet", f"store and no {table} table")
+        return spark.read.schema(TRIAL_SCHEMAS[table]).parquet(path)
+
+    return TrialTables(open_table)
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
