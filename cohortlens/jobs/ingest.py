@@ -1,11 +1,11 @@
 """Jobs that build, extend, copy and check a trial store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cohortlens.functions import literal
 from cohortlens.jobs.outcome import Outcome
 from cohortlens.operators import audit, loading, panels
-from cohortlens.operators.cohorts import described_samples
+from cohortlens.operators.cohorts import described_samples, with_names
 from cohortlens.operators.joins import union_all
 from cohortlens.runtime import concurrently
 from cohortlens.schema import PANEL, TIME, TRIAL_SCHEMAS
@@ -31,7 +31,7 @@ def rebuild_store(
 
     sizes = dict(audit.row_counts({table: written.read(table) for table in load.tables}).collect())
     tables = TrialTables.in_store(written)
-    samples = described_samples(tables).join(tables.cell_counts, "sample_id", "left")
+    samples = with_names(described_samples(tables).join(tables.cell_counts, "sample_id", "left"), tables)
     return Outcome(
         samples.selectExpr(
             "sample_id",
@@ -111,15 +111,14 @@ def merge_panel_feed(spark: SparkSession, store: str, panel_feed: str, long_stor
     tables, feed = open_trial(spark, store), read_panel_feed(spark, panel_feed)
     written = Store(spark, long_store)
 
-    def merge(counts: DataFrame, source: str) -> None:
+    def add_stored_counts() -> None:
+        counts = panels.long_counts(tables.cell_counts)
         if written.has(LONG_TABLE):
             counts = counts.join(written.read(LONG_TABLE), panels.LONG_KEY, "left_anti")
-        written.append({LONG_TABLE: counts.selectExpr("*", f"{literal(source)} AS source")})
+        written.append({LONG_TABLE: counts})
 
-    concurrently(
-        spark,
-        lambda: merge(panels.long_counts(tables.cell_counts), "store"),
-        lambda: write_table(panels.unusable_rows(feed, tables.samples), long_store, QUARANTINE_TABLE),
-    )
-    merge(panels.winning_counts(feed, tables.samples), "panel")
+    unusable = panels.unusable_rows(feed, tables.samples)
+    concurrently(spark, add_stored_counts, lambda: write_table(unusable, long_store, QUARANTINE_TABLE))
+    winners = panels.winning_counts(feed, tables.samples)
+    written.append({LONG_TABLE: panels.additions(winners, written.read(LONG_TABLE))})
     return Outcome(written.read(LONG_TABLE).drop("load"))

@@ -31,39 +31,38 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each table: its rows, its nulls and its exact number of distinct values."""
-    cells = union_all(
-        rows.selectExpr(
-            f"{literal(table)} AS table_name",
-            stacked(["column_name", "value"], ([literal(column), f"string({column})"] for column in rows.columns)),
-            "1L AS weight",
+    columns = [(table, column) for table, rows in tables.items() for column in rows.columns]
+
+    def cells(table: str, rows: DataFrame) -> DataFrame:
+        """Every value with its column's number. Integers keep a slot of their own, to spare the conversion."""
+        slots = (
+            [literal(columns.index((table, name))), *([name, "NULL"] if kind == "bigint" else ["NULL", f"string({name})"])]
+            for name, kind in rows.dtypes
         )
-        for table, rows in tables.items()
-    )
-    # A weightless cell per column keeps empty tables in the result.
-    columns = ([literal(table), literal(column)] for table, rows in tables.items() for column in rows.columns)
-    blanks = cells.sparkSession.sql(f"SELECT {stacked(['table_name', 'column_name'], columns)}, 0L AS weight")
-    return (
-        union_all([cells, blanks])
-        .groupBy("table_name", "column_name")
-        .agg(
-            *aggregates(
-                row_count="sum(weight)",
-                null_count="sum(if(value IS NULL, weight, 0))",
-                distinct_count="count(DISTINCT value)",
-            )
+        return rows.selectExpr(stacked(["place", "number", "text"], slots))
+
+    values = union_all(cells(*item) for item in tables.items()).groupBy("place", "number", "text").count()
+    is_null = "number IS NULL AND text IS NULL"
+    figures = values.groupBy("place").agg(
+        *aggregates(
+            row_count="sum(count)", null_count=f"sum(if({is_null}, count, 0))", distinct_count=f"count_if(NOT ({is_null}))"
         )
     )
+    names = values.sparkSession.sql(
+        f"SELECT {stacked(['place', 'table_name', 'column_name'], (map(literal, (i, *c)) for i, c in enumerate(columns)))}"
+    )
+    return names.join(figures, "place", "left").drop("place").fillna(0)
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows without a parent: the ``relation``, the dangling ``key`` and the whole ``row`` as JSON."""
-    return union_all(
-        join_on_hot_key(tables[child], tables[parent].select(column), [column], "left_anti").selectExpr(
-            f"'{child}.{column}' AS relation", f"string({column}) AS key", "to_json(struct(*)) AS row"
-        )
-        for child, column, parent in REFERENCES
-        if child in tables
-    )
+
+    def of(child: str, column: str, parent: str) -> DataFrame:
+        rows = tables[child]
+        lost = join_on_hot_key(rows, tables[parent].select(column), [column], "left_anti", spread_by=rows.columns[0])
+        return lost.selectExpr(f"'{child}.{column}' AS relation", f"string({column}) AS key", "to_json(struct(*)) AS row")
+
+    return union_all(of(*reference) for reference in REFERENCES if reference[0] in tables)
 
 
 def reference_summary(tables: Mapping[str, DataFrame], orphan_rows: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ RESTARTS = 20
 MAX_GRID_CELLS = 5000
 MAX_PASSES = 50
 
-# Refinement ends when no centre moves by more than this share of the typical distance to a centre.
-SHIFT_TOLERANCE = 0.01
+# Refinement ends when at most this share of the points is nearer to another cluster's mean than to its own.
+MISPLACED_SHARE = 0.02
 
 # Candidate grids, finest first. The last is wider than any percentage of 64-bit counts.
 _GRID_WIDTHS = (2.0**-12, 2.0**-8, 2.0**-4, 0.25, 0.5, 1.0, 2.0, 3.0, 4.0, 6.0, 8.0, 16.0, 128.0, 2.0**80)
@@ -34,19 +34,20 @@ def cluster_profiles(points: DataFrame, features: Sequence[str], k: int = CLUSTE
         return points.selectExpr("*", "bigint(NULL) AS cluster", "double(NULL) AS distance")
     centres = _best_centres(summary[:, 1:], summary[:, 0], k, np.random.default_rng(seed))
 
+    # ``cluster`` assigns the points whose means are ``centres``; a pass tries the assignment that follows.
+    cluster = "-1L"
     for _ in range(MAX_PASSES):
-        assigned = points.selectExpr("*", f"{_squared_distances(features, centres)} AS _squares").selectExpr(
-            "*", "array_position(_squares, array_min(_squares)) - 1 AS cluster"
-        )
-        groups = assigned.groupBy("cluster").agg(*aggregates(n="count(*)", cost="sum(array_min(_squares))", **means))
-        groups, previous = groups.collect(), centres.copy()
-        for group in groups:
-            centres[group.cluster] = [group[name] for name in features]
-        typical = np.sqrt(sum(group.cost for group in groups) / sum(group.n for group in groups))
-        if np.linalg.norm(centres - previous, axis=1).max() <= SHIFT_TOLERANCE * typical + 1e-12:
+        squares = _squared_distances(features, centres)
+        nearest = f"array_position({squares}, array_min({squares})) - 1"
+        trial = points.selectExpr(*features, f"{cluster} AS cluster", f"{nearest} AS nearest").groupBy("nearest")
+        groups = trial.agg(*aggregates(n="count(*)", moved="count_if(cluster != nearest)", **means)).collect()
+        if sum(group.moved for group in groups) <= MISPLACED_SHARE * sum(group.n for group in groups):
             break
+        cluster = nearest
+        for group in groups:
+            centres[group.nearest] = [group[name] for name in features]
     distance = f"sqrt({_squared_distances(features, centres)}[cluster])"
-    return assigned.selectExpr(*points.columns, "cluster", f"{distance} AS distance")
+    return points.selectExpr("*", f"{cluster} AS cluster").selectExpr("*", f"{distance} AS distance")
 
 
 def _finest_grid(points: DataFrame, features: Sequence[str]) -> str:

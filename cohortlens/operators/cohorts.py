@@ -38,15 +38,15 @@ class Cohort:
 STUDY_COHORT = Cohort()
 
 
-def decoded_subjects(tables: TrialTables) -> DataFrame:
-    """Subjects with their ``condition_name`` and ``treatment_name``."""
-    return tables.subjects.join(tables.conditions, "condition_id").join(tables.treatments, "treatment_id")
+def with_names(rows: DataFrame, tables: TrialTables, how: str = "inner") -> DataFrame:
+    """Add ``condition_name`` and ``treatment_name``. Join them last, so that shuffles carry only the ids."""
+    return rows.join(tables.conditions, "condition_id", how).join(tables.treatments, "treatment_id", how)
 
 
 def described_samples(tables: TrialTables, cohort: Cohort | None = None) -> DataFrame:
     """The cohort's samples, or all samples, each with its ``time`` and its subject's columns."""
-    subjects = _cohort_subjects(tables, cohort) if cohort else decoded_subjects(tables)
-    return join_on_hot_key(_samples(tables, cohort), subjects, ["subject_id"])
+    subjects = _cohort_subjects(tables, cohort) if cohort else tables.subjects
+    return join_on_hot_key(_samples(tables, cohort), subjects, ["subject_id"], spread_by="sample_id")
 
 
 def measured_samples(tables: TrialTables, cohort: Cohort | None = None) -> DataFrame:
@@ -55,7 +55,9 @@ def measured_samples(tables: TrialTables, cohort: Cohort | None = None) -> DataF
 
 
 def _cohort_subjects(tables: TrialTables, cohort: Cohort) -> DataFrame:
-    return decoded_subjects(tables).where(cohort.subject_filter)
+    condition = tables.conditions.where(f"condition_name = {literal(cohort.condition)}")
+    treatment = tables.treatments.where(f"treatment_name = {literal(cohort.treatment)}")
+    return tables.subjects.join(condition, "condition_id", "left_semi").join(treatment, "treatment_id", "left_semi")
 
 
 def _samples(tables: TrialTables, cohort: Cohort | None) -> DataFrame:
@@ -90,8 +92,8 @@ def subject_profiles(tables: TrialTables) -> DataFrame:
         .agg(*aggregates(n_samples="sum(count)", days=f"sort_array(collect_list({TIME}))"))
     )
     return (
-        decoded_subjects(tables)
-        .join(visits, "subject_id", "left")
+        tables.subjects.join(visits, "subject_id", "left")
+        .transform(with_names, tables)
         .selectExpr(
             "subject_id",
             "project_id",
@@ -194,12 +196,13 @@ def baseline_summary_all_cohorts(tables: TrialTables) -> DataFrame:
         described_samples(tables)
         .where("time = 0")
         .join(tables.cell_counts, "sample_id", "left")
-        .groupBy(*COHORT_KEYS, "subject_id", "project_id", "response", "sex")
+        .groupBy("subject_id", "sample_type", "condition_id", "treatment_id", "project_id", "response", "sex")
         .agg(*aggregates(samples="count(*)", measured="count(b_cell)", b_cells="sum(CAST(b_cell AS decimal(20, 0)))"))
     )
     of_male_responders = f"FILTER (WHERE {MALE_RESPONDER})"
     b_cells = f"CAST(sum(b_cells) {of_male_responders} AS decimal(30, 0))"
-    return subjects.groupBy(*COHORT_KEYS).agg(
+    by_cohort = with_names(subjects, tables).groupBy(*COHORT_KEYS)
+    return by_cohort.agg(
         *aggregates(
             samples="sum(samples)",
             subjects="count(*)",

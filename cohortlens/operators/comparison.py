@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import aggregates, literal, position_in, round_half_even, stacked
-from cohortlens.operators.cohorts import COHORT_KEYS, RESPONSE_KNOWN, measured_samples
+from cohortlens.operators.cohorts import COHORT_KEYS, RESPONSE_KNOWN, measured_samples, with_names
 from cohortlens.operators.composition import as_percentages
 from cohortlens.operators.fdr import ALPHA, adjust_family, adjust_small_family
 from cohortlens.operators.gee import Fits, Model, fit_gee
@@ -135,7 +135,8 @@ def screen(
 
 def screen_all_cohorts(tables: TrialTables, panel: Sequence[str] = PANEL, alpha: float = ALPHA) -> DataFrame:
     """``screen`` over every condition, treatment and sample type."""
-    return screen(as_percentages(measured_samples(tables).where(RESPONSE_KNOWN), panel), COHORT_KEYS, panel, alpha)
+    samples = with_names(measured_samples(tables).where(RESPONSE_KNOWN), tables)
+    return screen(as_percentages(samples, panel), COHORT_KEYS, panel, alpha)
 
 
 def screen_cell_types(frequencies: DataFrame, samples: DataFrame, alpha: float = ALPHA) -> DataFrame:

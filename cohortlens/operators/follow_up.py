@@ -29,7 +29,7 @@ def first_follow_ups(delivery: DataFrame, subject_baselines: DataFrame, tables:
     rows = as_percentages(measurements(delivery)).where(f"time > 0 AND {_HAS_SHARES}")
     kept = ", ".join(["subject", "sample_type", "time", "row_idx", *PANEL, *_BASELINE_COLUMNS.values()])
     return (
-        join_on_hot_key(rows, subject_baselines, ["subject", "sample_type"])
+        join_on_hot_key(rows, subject_baselines, ["subject", "sample_type"], spread_by="row_idx")
         .groupBy("sample")
         .agg(*aggregates(winner=f"min_by(struct({kept}), row_idx)"))
         .join(tables.samples.selectExpr("sample_id AS sample"), "sample", "left_anti")

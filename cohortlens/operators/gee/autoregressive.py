@@ -1,12 +1,5 @@
-"""First-order autoregressive working correlation: rows ``d`` places apart correlate by ``rho ** d``.
+"""First-order autoregressive working correlation: rows ``d`` places apart correlate by ``rho ** d``."""
 
-Rho is fitted to *all* pairs of a cluster's rows, yet no pair is ever formed. Rows are numbered in
-cluster order and cut into equal blocks, regardless of cluster size, and each block gives its sums
-per lag by FFT. Lags beyond a horizon are left out only once ``rho ** horizon`` is too small to
-change a double; otherwise the horizon is widened and the sums are taken again.
-"""
-
-import math
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -15,62 +8,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import aggregates, literal, stacked
-from cohortlens.operators.gee.equations import (
-    EXACT_FIT_TOLERANCE,
-    RHO_TOLERANCE,
-    CellDesign,
-    inverse,
-    matrix_of,
-    term_rows,
-    unfitted,
-)
+from cohortlens.operators.gee.equations import EXACT_FIT_TOLERANCE, CellDesign, inverse, matrix_of, term_rows, unfitted
 from cohortlens.operators.gee.fitting import Fits, solve_groups
+from cohortlens.operators.gee.lag_sums import PAIR_SUMS, LagSums
 from cohortlens.operators.gee.model import AR1, Model, complete_rows
 from cohortlens.operators.joins import union_all
 from cohortlens.operators.ranking import numbered
-from cohortlens.runtime import pin_sized
+from cohortlens.runtime import pin_measured
 
-BLOCK_ROWS = 65_536
-FIRST_HORIZON = 1024
-MAX_ROUNDS = 500
-NEGLIGIBLE_WEIGHT = 1e-20
+MAX_ITERATIONS = 500
+RHO_TOLERANCE = 1e-12
 
-# Sums over the pairs at one lag: 1, later y, earlier y, earlier y squared, later times earlier y.
-_PAIR_SUMS = ("pairs", "later", "earlier", "earlier_squared", "product")
+# Where the search for the decay rate starts: evenly spread, then ever closer to 1.
+_DECAY_GRID = np.append(np.linspace(0, 0.9, 37), 1 - np.geomspace(0.08, 1e-12, 50))
 
 
-def fit_ar1(
-    observations: DataFrame,
-    model: Model,
-    outcomes: Sequence[str],
-    order_by: Sequence[str],
-    horizon: int = FIRST_HORIZON,
-    block_rows: int = BLOCK_ROWS,
-) -> Fits:
+def fit_ar1(observations: DataFrame, model: Model, outcomes: Sequence[str], order_by: Sequence[str], **tuning) -> Fits:
     """Regress each outcome on the model's factors. ``order_by`` must order a cluster's rows without ties.
 
     Rho is the ``r`` in [0, 1) that minimises the sum of ``(later - r**d * earlier)**2 / (1 - rho**(2*d))``
-    over the residuals of all pairs. ``horizon`` and ``block_rows`` affect the cost, not the result.
+    over the residuals of all pairs within a cluster. ``tuning`` goes to ``LagSums``.
     """
     if model.variables:
         raise ValueError("an autoregressive model takes factors only")
     used = complete_rows(observations, model, outcomes).selectExpr(model.cluster, *order_by, *model.factors, *outcomes)
     rows, _ = numbered(used, [model.cluster, *order_by], "_position")
-    cells = _cell_sums(rows, model, outcomes)
+    lag_sums = LagSums(model, outcomes, **tuning)
+    near, measures = pin_measured(
+        union_all([_cell_sums(rows, model, outcomes), lag_sums.near(rows)]), longest="coalesce(max(max_size), 0)"
+    )
 
     def solve(sums: pa.Table) -> Iterable[dict]:
         yield {"correlation": AR1, **_solve(sums, model)}
 
-    while True:
-        lags = _lag_sums(rows, model, outcomes, horizon, max(block_rows, horizon))
-        frame, measures = pin_sized(
-            solve_groups(union_all([cells, lags]), outcomes, (), solve),
-            rho="coalesce(max(rho), 0D)",
-            longest_lag="coalesce(max(max_cluster_size) - 1, 0)",
-        )
-        if horizon >= measures["longest_lag"] or measures["rho"] ** horizon < NEGLIGIBLE_WEIGHT:
-            return Fits(frame, model, outcomes, pinned_size=measures["size"])
-        horizon = min(measures["longest_lag"], 2 * math.ceil(math.log(NEGLIGIBLE_WEIGHT, measures["rho"])))
+    sums = union_all([near, *lag_sums.far(rows, measures["longest"])])
+    return Fits(solve_groups(sums, outcomes, (), solve), model, outcomes)
 
 
 def _cell_sums(rows: DataFrame, model: Model, outcomes: Sequence[str]) -> DataFrame:
@@ -79,82 +51,30 @@ def _cell_sums(rows: DataFrame, model: Model, outcomes: Sequence[str]) -> DataFr
     The inverse correlation matrix is tridiagonal, so a cluster enters the equations only through
     ``f = (1, size, sum of y, first y + last y)``.
     """
-    figures = {"total": "sum(double({0}))", "ends": "min_by(double({0}), _position) + max_by({0}, _position)"}
-    figures["squares"] = "sum(double({0}) * {0})"
-    per_cluster = {f"{name}_{figure}": sql.format(name) for name in outcomes for figure, sql in figures.items()}
+    figures = {
+        "total": "sum(double({y}))",
+        "ends": "min_by(double({y}), _position) + max_by(double({y}), _position)",
+        "squares": "sum(double({y}) * {y})",
+    }
+    per_cluster = {f"{name}_{figure}": sql.format(y=name) for name in outcomes for figure, sql in figures.items()}
     per_outcome = ([literal(name), *(f"{name}_{figure}" for figure in figures)] for name in outcomes)
     features = ("1D", "double(size)", "total", "ends")
-    products = ", ".join(f"sum({a} * {b})" for a in features for b in features)
+    moments = ", ".join([*(f"sum({a} * {b})" for a in features for b in features), "sum(squares)"])
     return (
         rows.groupBy(model.cluster, *model.factors)
         .agg(*aggregates(size="count(*)", **per_cluster))
         .selectExpr(*model.factors, "size", stacked(["outcome", *figures], per_outcome))
         .groupBy("outcome", *model.factors)
-        .agg(*aggregates(lag="0L", min_size="min(size)", max_size="max(size)", moments=f"array({products}, sum(squares))"))
+        .agg(*aggregates(lag="0L", min_size="min(size)", max_size="max(size)", moments=f"array({moments})"))
     )
 
 
-def _lag_sums(rows: DataFrame, model: Model, outcomes: Sequence[str], horizon: int, block_rows: int) -> DataFrame:
-    """``_PAIR_SUMS`` per outcome, factor levels and lag. A pair belongs to the block of its later row."""
-
-    def sum_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("_position")
-        clusters = block[model.cluster]
-        starts = np.flatnonzero(np.append(True, pc.not_equal(clusters[1:], clusters[:-1]).to_numpy()))
-        values = np.column_stack([block[outcome].to_numpy() for outcome in outcomes]).astype(float)
-        own = block["_position"].to_numpy() // block_rows == block["_block"][0].as_py()
-        sums = _correlate_runs(values, own, starts, horizon)
-        n_lags = sums.shape[1]
-        return pa.table(
-            {
-                "outcome": pa.array(list(outcomes) * n_lags, pa.string()),
-                **{factor: pa.repeat(block[factor][0], n_lags * len(outcomes)) for factor in model.factors},
-                "lag": np.repeat(np.arange(1, n_lags + 1), len(outcomes)),
-                **{name: part.ravel() for name, part in zip(_PAIR_SUMS, sums)},
-            }
-        )
-
-    keys = ["outcome", *model.factors]
-    schema = ", ".join([*(f"{key} string" for key in keys), "lag bigint", *(f"{name} double" for name in _PAIR_SUMS)])
-    blocks = f"explode(sequence(_position div {block_rows}, (_position + {horizon}) div {block_rows})) AS _block"
-    return (
-        rows.selectExpr(blocks, "_position", model.cluster, *model.factors, *outcomes)
-        .groupBy("_block", *model.factors)
-        .applyInArrow(sum_block, schema)
-        .groupBy(*keys, "lag")
-        .agg(*aggregates(moments=f"array({', '.join(f'sum({name})' for name in _PAIR_SUMS)})"))
-    )
-
-
-def _correlate_runs(values: np.ndarray, own: np.ndarray, starts: np.ndarray, horizon: int) -> np.ndarray:
-    """``[sum, lag - 1, outcome]`` over the pairs inside each run of rows whose later row is ``own``."""
-    lengths = np.diff(starts, append=len(values))
-    sums = np.zeros((len(_PAIR_SUMS), min(horizon, lengths.max() - 1), values.shape[1]))
-    widths = 2 ** np.ceil(np.log2(lengths)).astype(int)
-    for width in np.unique(widths[lengths > 1]):
-        present = np.arange(width) < lengths[widths == width, None]
-        index = (starts[widths == width, None] + np.arange(width)) * present
-        earlier, later, y = present[:, :, None], (present & own[index])[:, :, None], values[index]
-
-        later_1, later_y = (np.fft.rfft(later * part, 2 * width, axis=1) for part in (1.0, y))
-        earlier_1, earlier_y, earlier_yy = (
-            np.fft.rfft(earlier * part, 2 * width, axis=1).conj() for part in (1.0, y, y * y)
-        )
-        spectra = zip(
-            (later_1, later_y, later_1, later_1, later_y), (earlier_1, earlier_1, earlier_y, earlier_yy, earlier_y)
-        )
-        reach = min(width - 1, sums.shape[1])
-        for total, (left, right) in zip(sums, spectra):
-            total[:reach] += np.fft.irfft((left * right).sum(axis=0), axis=0)[1 : reach + 1]
-    return sums
-
-
 def _solve(sums: pa.Table, model: Model) -> dict:
     """Alternate between generalised least squares and the best decay rate, starting from rho 0."""
     if sums.num_rows == 0:
         return unfitted()
-    lags = sums["lag"].to_numpy()
-    cells = sums.filter(lags == 0)
+    is_pair = sums["lag"].to_numpy() > 0
+    cells = sums.filter(~is_pair)
     moments = matrix_of(cells, "moments")
     gram, squares = moments[:, :-1].reshape(-1, 4, 4), moments[:, -1]
     clusters, rows, totals, ends = gram[:, 0].T
@@ -168,22 +88,23 @@ def _solve(sums: pa.Table, model: Model) -> dict:
     if counts["n_obs"] <= len(design.terms) or not np.isfinite(moments).all():
         return unfitted(design.terms, counts)
     aliased = design.aliased(np.ones((cells.num_rows, 1, 1)))
-    pair_sums = matrix_of(sums.filter(lags > 0), "moments") if lags.any() else np.zeros((0, len(_PAIR_SUMS)))
+    lags, lag_index = np.unique(sums["lag"].to_numpy()[is_pair], return_inverse=True)
+    pair_sums = matrix_of(sums.filter(is_pair), "moments") if len(lags) else np.zeros((0, len(PAIR_SUMS)))
     pairs, later, earlier, earlier_squared, product = pair_sums.T
 
     next_rho = 0.0
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         rho = next_rho
         bread = inverse(design.matrix(((1 - rho) * rows + 2 * rho * clusters)[:, None, None]), aliased.any())
         coefficients = bread @ design.vector(((1 - rho) * totals + rho * ends)[:, None])
         means = design.lines(coefficients)[:, 0]
         residual_squares = (squares - 2 * means * totals + means**2 * rows).sum()
         is_exact = residual_squares <= EXACT_FIT_TOLERANCE * squares.sum()
-        if lags.any() and not is_exact:
-            mean = design_of_sums.lines(coefficients)[lags > 0, 0]
-            cross = np.bincount(lags[lags > 0] - 1, product - mean * (later + earlier) + mean**2 * pairs)
-            spread = np.bincount(lags[lags > 0] - 1, earlier_squared - 2 * mean * earlier + mean**2 * pairs)
-            next_rho = _best_decay(cross, spread, rho)
+        if len(lags) and not is_exact:
+            mean = design_of_sums.lines(coefficients)[is_pair, 0]
+            cross = np.bincount(lag_index, product - mean * (later + earlier) + mean**2 * pairs)
+            spread = np.bincount(lag_index, earlier_squared - 2 * mean * earlier + mean**2 * pairs)
+            next_rho = _best_decay(lags, cross, spread, rho)
         if abs(next_rho - rho) < RHO_TOLERANCE:
             break
 
@@ -201,15 +122,15 @@ def _solve(sums: pa.Table, model: Model) -> dict:
     }
 
 
-def _best_decay(cross: np.ndarray, spread: np.ndarray, rho: float) -> float:
+def _best_decay(lags: np.ndarray, cross: np.ndarray, spread: np.ndarray, rho: float) -> float:
     """The minimiser in [0, 1), from per-lag sums of ``later * earlier`` and of ``earlier ** 2``."""
-    lags = np.arange(1, len(cross) + 1)
     weights = 1 / (1 - rho ** (2 * lags))
-    grid = np.append(np.linspace(0, 0.9, 37), 1 - np.geomspace(0.08, 1e-9, 40))
-    best = np.argmin([weights @ (r**lags * (r**lags * spread - 2 * cross)) for r in grid])
-    low, high = grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)]
-    while high - low > 1e-14:
+    decays = _DECAY_GRID[:, None] ** lags
+    best = np.argmin(decays * (decays * spread - 2 * cross) @ weights)
+    low, high = _DECAY_GRID[max(best - 1, 0)], _DECAY_GRID[min(best + 1, len(_DECAY_GRID) - 1)]
+    while high - low > 1e-15:
         middle = (low + high) / 2
-        is_rising = weights @ (lags * middle ** (lags - 1) * (middle**lags * spread - cross)) > 0
+        decay = middle ** (lags - 1)
+        is_rising = weights @ (lags * decay * (middle * decay * spread - cross)) > 0
         low, high = (low, middle) if is_rising else (middle, high)
     return float(low)

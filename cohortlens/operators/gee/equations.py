@@ -9,7 +9,7 @@ import pyarrow as pa
 from cohortlens.operators.gee.model import Model
 from cohortlens.operators.gee.moments import BETWEEN, WITHIN, MomentLayout
 
-MAX_ROUNDS = 60
+MAX_ITERATIONS = 60
 RHO_TOLERANCE = 1e-10
 
 # Relative sizes below which an eigenvalue, or a residual sum of squares, is rounding noise.
@@ -144,7 +144,7 @@ def solve_exchangeable(
     lowest_rho = -1 / max(sizes.max() - 1, 1)
 
     next_rho = 0.0
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         rho = next_rho
         weights = sizes * (1 - rho) / (1 + (sizes - 1) * rho)
         weighted = within + weights[:, None, None] * between

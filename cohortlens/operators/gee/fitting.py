@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlens.functions import literal, stacked
+from cohortlens.functions import aggregates, literal, stacked
 from cohortlens.operators.gee.equations import solve_exchangeable
 from cohortlens.operators.gee.model import EXCHANGEABLE, INDEPENDENCE, Model, complete_rows
 from cohortlens.operators.gee.moments import MomentLayout, cell_moments, cluster_sums
@@ -50,26 +50,30 @@ class Fits:
         """One row per fit and ``term``, with ``coef``, ``robust_se``, ``naive_se`` and ``p_value``."""
         return self.frame.selectExpr("* EXCEPT (terms, lines)", "inline(terms)")
 
-    def predict(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the linear predictor, ``fitted``, to rows that name their ``outcome`` and group.
-
-        Rows whose factor levels no fit has seen together are dropped, or get null if ``how`` is ``left``.
-        """
+    def predict(self, observations: DataFrame) -> DataFrame:
+        """Add the linear predictor ``<outcome>_fitted``, null for factor levels that the fit never saw together."""
         fits = self.pinned()
-        keys = [*self.by, "outcome"]
-        levels = (f"levels[{index}] AS {factor}" for index, factor in enumerate(self.model.factors))
-        lines = fits.frame.selectExpr(*keys, "inline(lines)").selectExpr(*keys, *levels, "line AS _line")
-        fitted = " + ".join(f"_line[{index}] * {name}" for index, name in enumerate(["1", *self.model.variables]))
-        lines = broadcast_within_limit(lines, fits.pinned_size)
-        joined = join_on_hot_key(rows, lines, [*keys, *self.model.factors], how)
-        return joined.selectExpr(*rows.columns, f"{fitted} AS fitted")
+        keys = [*self.by, "_levels"]
+        lines = fits.frame.selectExpr(*self.by, "outcome", "inline(lines) AS (_levels, line)").groupBy(*keys)
+        lines = lines.agg(
+            *aggregates(**{f"_{name}_line": f"first(line) FILTER (WHERE outcome = '{name}')" for name in self.outcomes})
+        )
+        basis = list(enumerate(["1", *self.model.variables]))
+        fitted = (" + ".join(f"_{name}_line[{i}] * {x}" for i, x in basis) + f" AS {name}_fitted" for name in self.outcomes)
+        rows = observations.selectExpr("*", f"array({', '.join(self.model.factors)}) AS _levels")
+        joined = join_on_hot_key(rows, broadcast_within_limit(lines, fits.pinned_size), keys, "left")
+        return joined.selectExpr(*observations.columns, *fitted)
 
     def residuals(self, observations: DataFrame) -> DataFrame:
         """One row per observation used and ``outcome``, with ``observed``, ``fitted`` and ``residual``."""
         kept = [name for name in observations.columns if name not in self.outcomes]
-        used = complete_rows(observations, self.model, self.outcomes)
-        long = used.unpivot(kept, list(self.outcomes), "outcome", "observed")
-        return self.predict(long).selectExpr("*", "observed - fitted AS residual")
+        rows = ([literal(name), f"double({name})", f"{name}_fitted"] for name in self.outcomes)
+        return (
+            self.predict(complete_rows(observations, self.model, self.outcomes))
+            .selectExpr(*kept, stacked(["outcome", "observed", "fitted"], rows))
+            .where("fitted IS NOT NULL")
+            .selectExpr("*", "observed - fitted AS residual")
+        )
 
 
 def fit_gee(

@@ -1,52 +1,50 @@
 """Gamma variance with log link, for outcomes that are skewed or close to zero."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import literal
-from cohortlens.operators.gee.equations import MAX_ROUNDS
-from cohortlens.operators.gee.fitting import Fits, fit_gee
+from cohortlens.operators.gee.equations import MAX_ITERATIONS
+from cohortlens.operators.gee.fitting import Fits, fit_cluster_sums
 from cohortlens.operators.gee.model import Model, complete_rows
-from cohortlens.runtime import pin_measured, pin_sized
+from cohortlens.operators.gee.moments import cluster_sums
+from cohortlens.runtime import pin_measured
 
-# Rounds end when no coefficient moves by more than this share of its standard error.
+# Iteration ends when no coefficient moves by more than this share of its standard error.
 STEP_TOLERANCE = 1e-6
 
 
 def fit_gamma_log(observations: DataFrame, model: Model, outcomes: Sequence[str]) -> Fits:
-    """Fit each outcome on its positive values, with exchangeable correlation. ``fitted`` is the log of the mean.
+    """Fit each outcome on its positive values, with exchangeable correlation. Fitted values are logs of means.
 
     Under this variance and link all observations weigh the same, so a scoring step is a Gaussian
-    fit of the working outcome ``eta + (y - mu) / mu``. Each round is one pass for all outcomes.
+    fit of the working outcome ``eta + (y - mu) / mu``. Each step is one pass for all outcomes.
     """
     columns = [model.cluster, *model.factors, *model.variables]
-    wide, log_means = pin_measured(
-        complete_rows(observations, model, ()).selectExpr(*columns, *outcomes),
-        **{outcome: f"ln(avg(if({outcome} > 0, {outcome}, NULL)))" for outcome in outcomes},
+    # Sorted once, a cluster's rows collapse before the shuffle of every step.
+    rows, log_means = pin_measured(
+        complete_rows(observations, model, ()).selectExpr(*columns, *outcomes).orderBy(model.cluster, *outcomes),
+        **{name: f"ln(avg(if({name} > 0, {name}, NULL)))" for name in outcomes},
     )
-    rows = wide.unpivot(columns, list(outcomes), "outcome", "observed").where("observed > 0")
-    start = " ".join(f"WHEN {literal(outcome)} THEN double({literal(log_means[outcome])})" for outcome in outcomes)
-
-    predicted, previous = rows.selectExpr("*", f"CASE outcome {start} END AS fitted"), {}
-    for _ in range(MAX_ROUNDS):
-        working = predicted.selectExpr(
-            *columns, "outcome AS _outcome", "fitted + observed * exp(-fitted) - 1 AS _working"
-        )
-        step = fit_gee(working, model, ["_working"], by=["_outcome"]).frame
-        frame, measures = pin_sized(step.selectExpr("_outcome AS outcome", "* EXCEPT (_outcome, outcome)"))
-        fits = Fits(frame, model, outcomes, pinned_size=measures["size"])
+
+    def working_outcome(name: str) -> str:
+        eta = f"coalesce({name}_fitted, {literal(log_means[name])})"
+        return f"if({name} > 0, {eta} + {name} * exp(-{eta}) - 1, NULL) AS {name}"
+
+    predicted, previous = rows.selectExpr("*", *(f"double(NULL) AS {name}_fitted" for name in outcomes)), {}
+    for _ in range(MAX_ITERATIONS):
+        working = predicted.selectExpr(*columns, *map(working_outcome, outcomes))
+        fits = fit_cluster_sums(cluster_sums(working, model, outcomes, shared_rows=False), model, outcomes).pinned()
         # One row per outcome and term.
-        estimates = fits.coefficients().where("coef IS NOT NULL").select("outcome", "term", "coef", "naive_se").collect()
+        estimates = fits.coefficients().selectExpr("outcome", "term", "coef", "naive_se").dropna().collect()
         if all(
-            abs(coef - previous.get((outcome, term), float("inf"))) <= STEP_TOLERANCE * error + 1e-12
+            abs(coef - previous.get((outcome, term), math.inf)) <= STEP_TOLERANCE * error + 1e-10
             for outcome, term, coef, error in estimates
         ):
             return fits
         previous = {(outcome, term): coef for outcome, term, coef, _ in estimates}
-        # An outcome with too little data has no line to predict from; it stays at its start.
-        predicted = fits.predict(rows, "left").selectExpr(
-            "* EXCEPT (fitted)", f"coalesce(fitted, CASE outcome {start} END) AS fitted"
-        )
-    return replace(fits, frame=frame.selectExpr("* EXCEPT (converged)", "false AS converged"))
+        predicted = fits.predict(rows)
+    return replace(fits, frame=fits.frame.selectExpr("* EXCEPT (converged)", "false AS converged"))

@@ -64,19 +64,32 @@ def _cluster_keys(model: Model, by: Sequence[str]) -> list[str]:
     return [*by, model.cluster, *model.factors, *model.fixed]
 
 
-def _sums_of(model: Model, outcome: str) -> dict[str, str]:
-    """The per-cluster sums that involve ``outcome``, by column name."""
-    products = {f"sum_{name}_{outcome}": f"sum(double({name}) * {outcome})" for name in (*model.varying, outcome)}
-    return {f"sum_{outcome}": f"sum(double({outcome}))", **products}
-
-
-def cluster_sums(observations: DataFrame, model: Model, outcomes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per cluster with its ``size``, sums and cross-products. A huge cluster is summed in parts."""
-    sums = {"size": "count(*)"} | {f"sum_{name}": f"sum(double({name}))" for name in model.varying}
-    sums |= {f"sum_{a}_{b}": f"sum(double({a}) * {b})" for a, b in combinations_with_replacement(model.varying, 2)}
-    for outcome in outcomes:
-        sums |= _sums_of(model, outcome)
-    return complete_rows(observations, model, outcomes).groupBy(*_cluster_keys(model, by)).agg(*aggregates(**sums))
+def _summands(model: Model) -> dict[str, str]:
+    """What is summed over a cluster's rows for one outcome, which appears as ``{y}``."""
+    moving = {name: name for name in model.varying} | {"_y": "{y}"}
+    return {
+        "size": "1L",
+        **{f"sum_{name}": f"double({value})" for name, value in moving.items()},
+        **{f"sum_{a}_{b}": f"double({moving[a]}) * {moving[b]}" for a, b in combinations_with_replacement(moving, 2)},
+    }
+
+
+def cluster_sums(
+    observations: DataFrame, model: Model, outcomes: Sequence[str], by: Sequence[str] = (), shared_rows: bool = True
+) -> DataFrame:
+    """One row per cluster with each outcome's count, sums and cross-products. A huge cluster is summed in parts.
+
+    With ``shared_rows``, a row needs all outcomes, and sums without an outcome are shuffled only
+    once. Otherwise every outcome uses the rows in which it is not null.
+    """
+    total = "sum({0})" if shared_rows else "sum({0}) FILTER (WHERE {1} IS NOT NULL)"
+    sums = {
+        f"{outcome}_{name}": total.format(summand.format(y=outcome), outcome)
+        for outcome in outcomes
+        for name, summand in _summands(model).items()
+    }
+    rows = complete_rows(observations, model, outcomes if shared_rows else ())
+    return rows.groupBy(*_cluster_keys(model, by)).agg(*aggregates(**sums))
 
 
 def merge_cluster_sums(parts: DataFrame, model: Model, by: Sequence[str] = ()) -> DataFrame:
@@ -89,10 +102,10 @@ def cell_moments(sums: DataFrame, model: Model, outcomes: Sequence[str], by: Seq
     """Per group, ``outcome``, factor levels and cluster ``size``: the array of ``MomentLayout``'s ``moments``."""
     cell = [*by, "outcome", *model.factors, "size"]
     moving = [*model.varying, "_y"]
-    per_outcome = stacked(
-        ["outcome", *_sums_of(model, "_y")], ([literal(outcome), *_sums_of(model, outcome)] for outcome in outcomes)
-    )
-    clusters = sums.selectExpr("*", per_outcome).selectExpr(
+    names = list(_summands(model))
+    per_outcome = ([literal(outcome), *(f"{outcome}_{name}" for name in names)] for outcome in outcomes)
+    clusters = sums.selectExpr("*", stacked(["outcome", *names], per_outcome)).where("size > 0")
+    clusters = clusters.selectExpr(
         *cell,
         *(f"double({name}) AS mean_{name}" for name in model.fixed),
         *(f"sum_{name} / size AS mean_{name}" for name in moving),

@@ -1,21 +1,53 @@
 """Joins and unions shared by the other operators."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from cohortlens.functions import is_one_of
 
-def join_on_hot_key(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+# A key with this share of the rows is salted. There can be no more than 200 of them.
+HOT_SHARE = 0.005
+
+
+def join_on_hot_key(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """Join on a key that may hold a large share of ``rows``, such as a control donor's id.
 
-    Adaptive execution splits a skewed partition over many tasks, but only if the join has shuffles
-    of its own. It gives up when an aggregation or a second join on the same key shares them.
-    Joining on the key's hash as well makes the join's partitioning differ from its neighbours',
-    so a hot key can always be split. A broadcast ``lookup`` is joined without any shuffle.
+    Unless Spark broadcasts one side, a pass over the keys of ``rows`` finds the hot ones. Their rows
+    are salted by a hash of the column ``spread_by``, which a retried task repeats exactly, and their
+    ``lookup`` rows are copied to every salt. ``how`` may be any join type that preserves only ``rows``.
+
+    Milder skew, or all skew without ``spread_by``, is left to adaptive execution. That splits a
+    partition only if no neighbouring aggregation or join shares the shuffle, which the extra join
+    column rules out.
     """
-    hashed = ("*", f"hash({', '.join(on)}) AS _key_hash")
-    return rows.selectExpr(*hashed).join(lookup.selectExpr(*hashed), ["_key_hash", *on], how).drop("_key_hash")
+    hot_keys = []
+    key_hash = f"xxhash64({', '.join(on)})"
+    if spread_by is not None:
+        plain = rows.join(lookup, list(on), how)
+        if _is_broadcast(plain):
+            return plain
+        hot_keys = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+
+    row_slot = lookup_slots = key_hash
+    if hot_keys:
+        partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        salts = f"if({is_one_of(key_hash, hot_keys)}, 4 * {partitions}, 1)"
+        row_slot = f"{key_hash} ^ pmod(hash({spread_by}), {salts})"
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+        lookup_slots = f"{key_hash} ^ _salt"
+    lookup = lookup.selectExpr("*", f"{lookup_slots} AS _slot")
+    return rows.selectExpr("*", f"{row_slot} AS _slot").join(lookup, ["_slot", *on], how).drop("_slot", "_salt")
+
+
+def _is_broadcast(join: DataFrame) -> bool:
+    """Whether Spark plans the frame's last join as a broadcast, because of a hint or of a side's known size."""
+    last_join = re.search(r"\w+Join\b", join._jdf.queryExecution().sparkPlan().toString())
+    return last_join is None or last_join[0].startswith("Broadcast")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortlens.functions import aggregates, percent_of
+from cohortlens.functions import aggregates, is_one_of, percent_of
 from cohortlens.operators.joins import join_on_hot_key
 from cohortlens.schema import PANEL
 
@@ -12,8 +13,22 @@ LONG_KEY = ["sample_id", "cell_type"]
 
 
 def long_counts(cell_counts: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
-    """Fixed-panel counts as rows of ``sample_id``, ``cell_type`` and ``cell_count``."""
-    return cell_counts.unpivot("sample_id", list(panel), "cell_type", "cell_count")
+    """Fixed-panel counts as rows of ``sample_id``, ``cell_type`` and ``cell_count``, with ``source`` store."""
+    return cell_counts.unpivot("sample_id", list(panel), "cell_type", "cell_count").selectExpr("*", "'store' AS source")
+
+
+def additions(winners: DataFrame, long_table: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
+    """The ``winning_counts`` whose key the long table lacks, with ``source`` panel.
+
+    A sample with a row from the store has the whole fixed panel, so those rows, the bulk of the
+    table, are reduced to their samples before they are shuffled.
+    """
+    covered = long_table.where("source = 'store'").selectExpr("sample_id AS covered_id").distinct()
+    return (
+        winners.join(covered, F.expr(f"sample_id = covered_id AND {is_one_of('cell_type', panel)}"), "left_anti")
+        .join(long_table.where("source = 'panel'"), LONG_KEY, "left_anti")
+        .selectExpr("*", "'panel' AS source")
+    )
 
 
 def winning_counts(feed: DataFrame, samples: DataFrame) -> DataFrame:
@@ -33,7 +48,8 @@ def unusable_rows(feed: DataFrame, samples: DataFrame) -> DataFrame:
              WHEN cell_type IS NULL THEN 'no_cell_type'
              WHEN cell_count IS NULL THEN 'no_count'
         END"""
-    checked = join_on_hot_key(feed, samples.selectExpr("sample_id", "true AS is_stored"), ["sample_id"], "left")
+    stored = samples.selectExpr("sample_id", "true AS is_stored")
+    checked = join_on_hot_key(feed, stored, ["sample_id"], "left", spread_by="row_idx")
     return checked.selectExpr(*feed.columns, f"{reason} AS reason").where("reason IS NOT NULL")
 
 

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlens.functions import aggregates, is_one_of, literal, stacked, to_integer
 from cohortlens.operators.joins import join_on_hot_key
@@ -148,7 +147,7 @@ def resent_changes(delivery: DataFrame, tables: TrialTables) -> DataFrame:
     fields = {"subject": "subject", "sample_type": "sample_type"} | {field: f"{field}_int" for field in integers}
     pairs = ([literal(field), f"string(stored_{field})", f"string({value})"] for field, value in fields.items())
     # Joining comes before parsing, because few rows of a delivery repeat a stored sample.
-    resent = join_on_hot_key(delivery.withColumn("sample", F.expr("coalesce(sample, '')")), stored, ["sample"])
+    resent = join_on_hot_key(delivery.fillna({"sample": ""}), stored, ["sample"], spread_by="row_idx")
     return (
         typed(resent)
         .selectExpr("row_idx", "sample", stacked(["field", "stored_value", "delivered_value"], pairs))

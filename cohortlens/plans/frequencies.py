@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.jobs import reports
 from cohortlens.operators import browsing, composition, panels, summaries
-from cohortlens.operators.cohorts import COHORT_KEYS, measured_samples
+from cohortlens.operators.cohorts import COHORT_KEYS, measured_samples, with_names
 from cohortlens.plans import inputs
 from cohortlens.runtime import scratch_location
 from cohortlens.sources.tables import open_trial, read_panel_feed
@@ -61,7 +61,8 @@ def subject_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_box_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every population's percentage, for all cohorts in one pass."""
-    shares = composition.as_percentages(measured_samples(open_trial(spark, data_dir)))
+    tables = open_trial(spark, data_dir)
+    shares = composition.as_percentages(with_names(measured_samples(tables), tables))
     return summaries.estimated_quartiles(shares, COHORT_KEYS)
 
 

@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from cohortlens.operators import gee
+from cohortlens.operators.gee.lag_sums import LagSums
 from cohortlens.operators.gee.moments import cell_moments
+from cohortlens.operators.joins import union_all
 from tests.support import dense
 from tests.support.compare import assert_same_rows
 
@@ -67,13 +69,29 @@ def test_the_solver_gets_no_more_rows_when_the_data_grows(spark):
     assert cells(120) == cells(120_000) == 3
 
 
-@pytest.mark.parametrize(("horizon", "block_rows"), [(2, 16), (1024, 65_536)])
-def test_autoregression_counts_every_pair_of_a_cluster_that_spans_blocks(spark, many_partitions, horizon, block_rows):
+@pytest.mark.parametrize("tuning", [{}, {"coarsening": 2, "block_rows": 100}])
+def test_autoregression_counts_every_pair_of_a_cluster_that_spans_blocks(spark, many_partitions, tuning):
     rows = field_trial([1, 2, 3, 5] * 30 + [400])
-    fits = gee.fit_ar1(spark.createDataFrame(rows.sample(frac=1, random_state=0)), ARM_ONLY, ["y"], ["week"], horizon, block_rows)
+    fits = gee.fit_ar1(spark.createDataFrame(rows.sample(frac=1, random_state=0)), ARM_ONLY, ["y"], ["week"], **tuning)
     assert_same_fit(fits, dense.fit(arm_terms(rows), rows.y, rows["plot"], "AR(1)"))
 
 
+def test_lag_sums_cover_the_furthest_pairs_of_a_huge_cluster(spark):
+    rows = field_trial([30_000, 3, 700], persistence=0.99).assign(arm="a").rename_axis("_position").reset_index()
+    observations, lag_sums = spark.createDataFrame(rows), LagSums(ARM_ONLY, ["y"], block_rows=8192)
+    summed = union_all([lag_sums.near(observations), *lag_sums.far(observations, 30_000)]).toPandas()
+    assert len(summed) < 5000
+
+    exact = np.zeros((30_000, 5))
+    for _, plot in rows.groupby("plot"):
+        y, one = plot.y.to_numpy(), np.ones(len(plot))
+        for column, (later, earlier) in enumerate([(one, one), (y, one), (one, y), (one, y * y), (y, y)]):
+            exact[1 : len(y), column] += np.correlate(later, earlier, "full")[len(y) :]
+    for rho in (0.5, 0.99, 0.999, 0.9999, 1 - 1e-7):
+        weights = np.append(0, rho ** np.arange(1, 10**6) / (1 - rho ** (2 * np.arange(1, 10**6))))
+        assert weights[summed.lag] @ np.stack(summed.moments) == pytest.approx(weights[:30_000] @ exact, rel=1e-9)
+
+
 @pytest.mark.parametrize(("sizes", "persistence"), [([1] * 30, 0.6), ([2] * 60, -0.8)])
 def test_autoregression_without_positive_correlation_is_least_squares(spark, sizes, persistence):
     rows = field_trial(sizes, persistence=persistence)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cohortlens import runtime
 from cohortlens.operators.joins import join_on_hot_key
 from cohortlens.plans import cohort, cohort_sql, ingestion, ingestion_sql
-from tests.support.compare import assert_matches_sql, duckdb_over
+from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -36,6 +36,19 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure, pl
     assert "skew=true" in plan_of(above_lowest(join_on_hot_key(rows, lowest, ["subject"])))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_and_keeps_the_result(spark, configure, many_partitions, how):
+    configure(NO_BROADCASTS)
+    rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS subject")
+    lookup = spark.range(0, 6000, 2).selectExpr("id AS subject", "-id AS value")
+
+    joined = join_on_hot_key(rows, lookup, ["subject"], how, spread_by="id")
+
+    assert_same_rows(joined, rows.join(lookup, "subject", how))
+    sizes = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, monkeypatch, plan_of):
     configure(NO_BROADCASTS)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
