@@ -67,7 +67,7 @@ def fit_each_correlation(shares: DataFrame, population: str = PROBE_POPULATION)
     simple, fading = concurrently(
         shares.sparkSession,
         fit_gee(shares, RESPONSE_MODEL, [population], correlations=(INDEPENDENCE, EXCHANGEABLE)).pinned,
-        lambda: fit_ar1(shares, RESPONSE_MODEL, [population], VISIT_ORDER),
+        lambda: fit_ar1(shares, RESPONSE_MODEL, [population], VISIT_ORDER).pinned(),
     )
     frame = simple.frame.unionByName(fading.frame)
     return replace(simple, frame=frame, pinned_size=simple.pinned_size + fading.pinned_size)
