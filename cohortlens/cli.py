@@ -66,9 +66,10 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name == "cohort":
                 for field, default in asdict(STUDY_COHORT).items():
                     command.add_argument(_flag(field), default=default, help="of the cohort (default: %(default)s)")
+            elif parameter.default is parameter.empty:
+                command.add_argument(_flag(parameter.name), required=True, **_OPTIONS[parameter.name])
             else:
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-                command.add_argument(_flag(parameter.name), **presence, **_OPTIONS[parameter.name])
+                command.add_argument(_flag(parameter.name), default=parameter.default, **_OPTIONS[parameter.name])
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     return parser
 

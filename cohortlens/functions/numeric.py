@@ -10,8 +10,13 @@ _INTEGER_PATTERN = r"\A\s*+[+-]?[0-9]++\s*+\z"
 
 
 def to_integer(text: str) -> str:
-    """``text`` as a 64-bit integer, or null. A bare cast would also forgive control characters."""
-    return f"if({text} RLIKE {literal(_INTEGER_PATTERN)}, try_cast({text} AS bigint), NULL)"
+    """``text`` as a 64-bit integer, or null.
+
+    A bare cast would also forgive control characters around the number. Text that starts and ends
+    with a digit has none, which spares nearly all values the regular expression.
+    """
+    is_bare = f"{text} BETWEEN '0' AND ':' AND substr({text}, -1) BETWEEN '0' AND '9'"
+    return f"if({is_bare} OR {text} RLIKE {literal(_INTEGER_PATTERN)}, try_cast({text} AS bigint), NULL)"
 
 
 def total_of(columns: Sequence[str]) -> str:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,12 @@ def stacked(names: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
     return f"stack({len(rows)}, {cells}) AS ({', '.join(names)})"
 
 
+def constant_rows(spark: SparkSession, **columns: Iterable[str | float | None]) -> DataFrame:
+    """A few fixed rows, given column by column. Unlike ``createDataFrame`` it needs no Python worker."""
+    rows = ", ".join(f"({', '.join(map(literal, row))})" for row in zip(*columns.values(), strict=True))
+    return spark.sql(f"VALUES {rows} AS constants({', '.join(columns)})")
+
+
 def aggregates(**expressions: str) -> list[Column]:
     """Named SQL aggregates as the columns that ``agg`` takes."""
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

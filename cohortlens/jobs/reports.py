@@ -138,7 +138,7 @@ def validate_model(spark: SparkSession, store: str, output: str, cohort: Cohort
         return {"rho": fits.frame.select("outcome", "rho")}
 
     def check_correlation() -> dict[str, DataFrame]:
-        fits = diagnostics.fit_each_correlation(shares)
+        fits = diagnostics.fit_each_correlation(shares).pinned()
         residuals = diagnostics.fitted_residuals(fits.under(EXCHANGEABLE), shares)
         tables = {
             "correlation_comparison": diagnostics.correlation_comparison(fits),

@@ -19,7 +19,8 @@ def train_response_model(spark: SparkSession, store: str, model: str, cohort: Co
     profiles = pin(visit_profiles(open_trial(spark, store), _BASELINE, cohort))
     fitted = prediction.fit_response_classifier(profiles, prediction.predictors(_BASELINE))
     scores = _scores(profiles, write_table(fitted, model, MODEL_TABLE))
-    return Outcome(scores.selectExpr("subject_id", "response", f"({RESPONSE_KNOWN}) IS TRUE AS in_training", "probability"))
+    in_training = f"({RESPONSE_KNOWN}) IS TRUE AS in_training"
+    return Outcome(scores.selectExpr("subject_id", "response", in_training, "probability"))
 
 
 def score_subjects(spark: SparkSession, store: str, model: str, output: str, cohort: Cohort = STUDY_COHORT) -> Outcome:

@@ -4,7 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, is_one_of, literal, percent_of, round_half_even, stacked, total_of
+from cohortlens.functions import (
+    aggregates,
+    constant_rows,
+    is_one_of,
+    literal,
+    percent_of,
+    round_half_even,
+    stacked,
+    total_of,
+)
 from cohortlens.operators.joins import join_on_hot_key, union_all
 from cohortlens.schema import PANEL, PLANNED_VISITS, TIME
 from cohortlens.sources.tables import TrialTables
@@ -33,25 +42,25 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each table: its rows, its nulls and its exact number of distinct values."""
     columns = [(table, column) for table, rows in tables.items() for column in rows.columns]
 
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        """Every value with its column's number. Integers keep a slot of their own, to spare the conversion."""
-        slots = (
-            [literal(columns.index((table, name))), *([name, "NULL"] if kind == "bigint" else ["NULL", f"string({name})"])]
-            for name, kind in rows.dtypes
-        )
-        return rows.selectExpr(stacked(["place", "number", "text"], slots))
+    def cell(table: str, column: str, kind: str) -> list[str]:
+        """A value with its column's place. Integers keep a slot of their own, which spares converting them."""
+        slots = [column, "NULL"] if kind == "bigint" else ["NULL", f"string({column})"]
+        return [literal(columns.index((table, column))), *slots]
 
-    values = union_all(cells(*item) for item in tables.items()).groupBy("place", "number", "text").count()
-    is_null = "number IS NULL AND text IS NULL"
-    figures = values.groupBy("place").agg(
-        *aggregates(
-            row_count="sum(count)", null_count=f"sum(if({is_null}, count, 0))", distinct_count=f"count_if(NOT ({is_null}))"
-        )
+    cells = union_all(
+        rows.selectExpr(stacked(["place", "number", "text"], (cell(table, *column) for column in rows.dtypes)))
+        for table, rows in tables.items()
     )
-    names = values.sparkSession.sql(
-        f"SELECT {stacked(['place', 'table_name', 'column_name'], (map(literal, (i, *c)) for i, c in enumerate(columns)))}"
+    is_null = "(number IS NULL AND text IS NULL)"
+    figures = aggregates(
+        row_count="sum(count)", null_count=f"sum(if({is_null}, count, 0))", distinct_count=f"count_if(NOT {is_null})"
     )
-    return names.join(figures, "place", "left").drop("place").fillna(0)
+    profile = cells.groupBy("place", "number", "text").count().groupBy("place").agg(*figures)
+    table_names, column_names = zip(*columns)
+    names = constant_rows(
+        cells.sparkSession, place=range(len(columns)), table_name=table_names, column_name=column_names
+    )
+    return names.join(profile, "place", "left").drop("place").fillna(0)
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -60,7 +69,9 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     def of(child: str, column: str, parent: str) -> DataFrame:
         rows = tables[child]
         lost = join_on_hot_key(rows, tables[parent].select(column), [column], "left_anti", spread_by=rows.columns[0])
-        return lost.selectExpr(f"'{child}.{column}' AS relation", f"string({column}) AS key", "to_json(struct(*)) AS row")
+        return lost.selectExpr(
+            f"'{child}.{column}' AS relation", f"string({column}) AS key", "to_json(struct(*)) AS row"
+        )
 
     return union_all(of(*reference) for reference in REFERENCES if reference[0] in tables)
 

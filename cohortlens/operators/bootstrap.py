@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, literal, stacked
+from cohortlens.functions import aggregates, constant_rows, literal, stacked
+from cohortlens.operators.composition import without_failed_runs
 from cohortlens.operators.joins import union_all
 from cohortlens.schema import PANEL, RESPONSES
 
@@ -42,21 +43,23 @@ def bootstrap_response_gap(
                 totals[:, 1:] += values @ draws[_uniform_words(keys, resamples)]
         yield pa.RecordBatch.from_arrays([np.arange(resamples + 1), *totals], ["resample", *sums])
 
-    # Resample 0 is the data as it is.
-    gaps = ([literal(name), f"try_divide(yes_{name}, yes_samples) - try_divide(no_{name}, no_samples)"] for name in panel)
+    def gap(population: str) -> list[str]:
+        means = [f"try_divide({response}_{population}, {response}_samples)" for response in ("yes", "no")]
+        return [literal(population), " - ".join(means)]
+
     resampled = (
-        shares.where(f"{panel[0]} IS NOT NULL")
+        without_failed_runs(shares, panel)
         .groupBy("subject_id")
         .agg(*aggregates(**sums))
         .selectExpr(f"xxhash64(subject_id, {literal(seed)}) AS key", *sums)
         .mapInArrow(resample, ", ".join(["resample bigint", *(f"{name} double" for name in sums)]))
     )
-    no_data = shares.sparkSession.sql("SELECT 0L AS resample")
+    # Resample 0 is the data as it is, and exists even if there is none.
     return (
-        union_all([resampled, no_data])
+        union_all([resampled, constant_rows(shares.sparkSession, resample=[0])])
         .groupBy("resample")
         .agg(*aggregates(**{name: f"sum({name})" for name in sums}))
-        .selectExpr("resample", stacked(["population", "gap"], gaps))
+        .selectExpr("resample", stacked(["population", "gap"], map(gap, panel)))
         .groupBy("population")
         .agg(
             *aggregates(

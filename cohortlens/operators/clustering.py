@@ -52,9 +52,12 @@ def cluster_profiles(points: DataFrame, features: Sequence[str], k: int = CLUSTE
 
 def _finest_grid(points: DataFrame, features: Sequence[str]) -> str:
     """SQL for a point's cell in the finest grid that has about ``MAX_GRID_CELLS`` occupied cells at most."""
-    grids = [
-        f"xxhash64({', '.join(f'floor({name} / {literal(width)} + 0.5D)' for name in features)})" for width in _GRID_WIDTHS
-    ]
+
+    def cell(width: float) -> str:
+        coordinates = (f"floor({name} / {literal(width)} + 0.5D)" for name in features)
+        return f"xxhash64({', '.join(coordinates)})"
+
+    grids = [cell(width) for width in _GRID_WIDTHS]
     sizes = points.selectExpr(*(f"hll_sketch_estimate(hll_sketch_agg({grid}))" for grid in grids)).first()
     return next(grid for grid, size in zip(grids, sizes) if size <= MAX_GRID_CELLS)
 

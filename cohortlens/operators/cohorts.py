@@ -68,7 +68,8 @@ def _samples(tables: TrialTables, cohort: Cohort | None) -> DataFrame:
 def response_cohort(tables: TrialTables, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """The cohort's measured samples with a known response: ``sample``, the covariates and the counts."""
     counts = (column for column in tables.cell_counts.columns if column != "sample_id")
-    return measured_samples(tables, cohort).where(RESPONSE_KNOWN).selectExpr("sample_id AS sample", *COVARIATES, *counts)
+    samples = measured_samples(tables, cohort).where(RESPONSE_KNOWN)
+    return samples.selectExpr("sample_id AS sample", *COVARIATES, *counts)
 
 
 def cohort_roster(tables: TrialTables, cohort: Cohort = STUDY_COHORT) -> DataFrame:
@@ -150,7 +151,10 @@ def cohort_kpis(samples: DataFrame) -> DataFrame:
     subjects = samples.groupBy("subject_id", "response", "project_id").count()
     return subjects.agg(
         *aggregates(
-            subjects="count(*)", **_BY_RESPONSE, samples="coalesce(sum(count), 0)", projects="count(DISTINCT project_id)"
+            subjects="count(*)",
+            **_BY_RESPONSE,
+            samples="coalesce(sum(count), 0)",
+            projects="count(DISTINCT project_id)",
         )
     )
 
@@ -174,11 +178,12 @@ def mean_count(samples: DataFrame, tables: TrialTables, population: str = "b_cel
 
 def baseline_tables(baseline: DataFrame, tables: TrialTables) -> dict[str, DataFrame]:
     """The four tables that describe a ``baseline_cohort``, by name."""
+    b_cells = mean_count(baseline.where(MALE_RESPONDER), tables)
     return {
         "samples_by_project": count_by(baseline, "project_id", "sample_id", "sample_count"),
         "subjects_by_response": count_subjects_by(baseline, "response"),
         "subjects_by_sex": count_subjects_by(baseline, "sex"),
-        "avg_b_cell": mean_count(baseline.where(MALE_RESPONDER), tables).selectExpr("'male_responders' AS subgroup", "*"),
+        "avg_b_cell": b_cells.selectExpr("'male_responders' AS subgroup", "*"),
     }
 
 

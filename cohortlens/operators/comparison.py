@@ -65,11 +65,9 @@ def _gap_at(day: str | int) -> str:
 
 def _tests(estimates: DataFrame, keep: Sequence[str], usable: str = "true") -> DataFrame:
     """``key_terms`` with one row per key ``term``, its rounded ``coef`` and its ``p_value``."""
-    rows = (
-        [literal(name), *(f"if({usable}, {value}, NULL)" for value in (round_half_even(f"{name}.coef"), f"{name}.p_value"))]
-        for name in KEY_TERMS
-    )
-    return estimates.selectExpr(*keep, stacked(["term", "coef", "p_value"], rows))
+    rows = ([literal(name), f"if({usable}, {name}, NULL)"] for name in KEY_TERMS)
+    tests = estimates.selectExpr("*", stacked(["term", "test"], rows))
+    return tests.selectExpr(*keep, "term", f"{round_half_even('test.coef')} AS coef", "test.p_value")
 
 
 def adjusted_tests(fits: Fits, alpha: float = ALPHA, day: int = MIDPOINT_DAY) -> DataFrame:

@@ -32,6 +32,11 @@ def as_percentages(counts: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame
     return with_total(counts, panel).selectExpr(*columns)
 
 
+def without_failed_runs(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
+    """The rows of ``as_percentages`` that have percentages; a sample has all of them or none."""
+    return shares.where(f"{panel[0]} IS NOT NULL")
+
+
 def by_population(wide: DataFrame, panel: Sequence[str] = PANEL, value: str = "percentage") -> DataFrame:
     """Turn the panel's columns into rows of ``population`` and ``value``, keeping nulls."""
     return wide.unpivot([name for name in wide.columns if name not in panel], list(panel), "population", value)
@@ -83,10 +88,9 @@ def subject_time_series(tables: TrialTables, panel: Sequence[str] = PANEL) -> Da
     """
     samples = tables.samples.withColumnRenamed(TIME, "time").join(tables.cell_counts, "sample_id")
     visits = (
-        as_percentages(samples, panel)
+        without_failed_runs(as_percentages(samples, panel), panel)
         .groupBy("subject_id", "sample_type", "time")
-        .agg(*aggregates(n_samples=f"count({panel[0]})", **{name: f"avg({name})" for name in panel}))
-        .where("n_samples > 0")
+        .agg(*aggregates(n_samples="count(*)", **{name: f"avg({name})" for name in panel}))
     )
     series = "PARTITION BY subject_id, sample_type ORDER BY time"
     so_far = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"

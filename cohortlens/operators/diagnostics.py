@@ -11,7 +11,6 @@ from cohortlens.operators.comparison import COLUMN_SUFFIXES, FULL_MODEL, MIN_CLU
 from cohortlens.operators.gee import AR1, EXCHANGEABLE, INDEPENDENCE, Fits, fit_ar1, fit_gee, fit_leaving_out
 from cohortlens.operators.ranking import numbered
 from cohortlens.operators.summaries import BIN_WIDTH, SKETCH_ACCURACY
-from cohortlens.runtime import concurrently
 from cohortlens.schema import MIDPOINT_DAY, PANEL, PLANNED_VISITS
 
 # The population on which the model's assumptions are checked.
@@ -41,7 +40,8 @@ def coefficient_table(fits: Fits) -> DataFrame:
 def model_summary(fits: Fits, shares: DataFrame) -> DataFrame:
     """Per population: observations, clusters, scale, rho and the shape of the residuals."""
     fits = fits.pinned()
-    shapes = fits.residuals(shares).groupBy("outcome").agg(*aggregates(skew="skewness(residual)", tails="kurtosis(residual)"))
+    moments = aggregates(skew="skewness(residual)", tails="kurtosis(residual)")
+    shapes = fits.residuals(shares).groupBy("outcome").agg(*moments)
     return fits.frame.join(shapes, "outcome", "left").selectExpr(
         "outcome AS population",
         "n_obs",
@@ -64,13 +64,9 @@ def fit_response_model(shares: DataFrame, population: str = PROBE_POPULATION) ->
 
 def fit_each_correlation(shares: DataFrame, population: str = PROBE_POPULATION) -> Fits:
     """``fit_response_model`` under all three working correlations."""
-    simple, fading = concurrently(
-        shares.sparkSession,
-        fit_gee(shares, RESPONSE_MODEL, [population], correlations=(INDEPENDENCE, EXCHANGEABLE)).pinned,
-        lambda: fit_ar1(shares, RESPONSE_MODEL, [population], VISIT_ORDER).pinned(),
-    )
-    frame = simple.frame.unionByName(fading.frame)
-    return replace(simple, frame=frame, pinned_size=simple.pinned_size + fading.pinned_size)
+    simple = fit_gee(shares, RESPONSE_MODEL, [population], correlations=(INDEPENDENCE, EXCHANGEABLE))
+    fading = fit_ar1(shares, RESPONSE_MODEL, [population], VISIT_ORDER)
+    return replace(simple, frame=simple.frame.unionByName(fading.frame))
 
 
 def _both_errors() -> list[str]:

@@ -6,7 +6,6 @@ P-values enter as they are reported, rounded to 4 places. A test without one sta
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import aggregates, literal
-from cohortlens.operators.joins import join_on_hot_key
 from cohortlens.runtime import pin
 
 ALPHA = 0.05
@@ -19,7 +18,7 @@ def adjust_family(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """
     rounded = pin(_with_ticks(tests))
     levels = rounded.where("_ticks IS NOT NULL").groupBy("_ticks").agg(*aggregates(_tests="count(*)"))
-    adjusted = join_on_hot_key(rounded, _step_up(levels).hint("broadcast"), ["_ticks"], "left")
+    adjusted = rounded.join(_step_up(levels).hint("broadcast"), "_ticks", "left")
     return _verdicts(adjusted, tests.columns, alpha)
 
 

@@ -3,33 +3,35 @@
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import aggregates, literal, stacked
-from cohortlens.operators.composition import as_percentages
+from cohortlens.operators.composition import as_percentages, without_failed_runs
 from cohortlens.operators.joins import join_on_hot_key
 from cohortlens.operators.validation import measurements
 from cohortlens.schema import PANEL, TIME
 from cohortlens.sources.tables import TrialTables
 
 _BASELINE_COLUMNS = {population: f"{population}_baseline" for population in PANEL}
-_HAS_SHARES = f"{PANEL[0]} IS NOT NULL"
+_SERIES = ["subject", "sample_type"]
 
 
 def baselines(tables: TrialTables) -> DataFrame:
     """Per ``subject`` and ``sample_type``, each population's mean percentage on day 0."""
     return (
         as_percentages(tables.samples.where(f"{TIME} = 0").join(tables.cell_counts, "sample_id"))
-        .where(_HAS_SHARES)
+        .transform(without_failed_runs)
         .withColumnRenamed("subject_id", "subject")
-        .groupBy("subject", "sample_type")
+        .groupBy(*_SERIES)
         .agg(*aggregates(**{column: f"avg({population})" for population, column in _BASELINE_COLUMNS.items()}))
     )
 
 
 def first_follow_ups(delivery: DataFrame, subject_baselines: DataFrame, tables: TrialTables) -> DataFrame:
     """Per sample that is not stored yet, its first measured row after day 0 that has a baseline."""
-    rows = as_percentages(measurements(delivery)).where(f"time > 0 AND {_HAS_SHARES}")
-    kept = ", ".join(["subject", "sample_type", "time", "row_idx", *PANEL, *_BASELINE_COLUMNS.values()])
+    # Joining comes before parsing, because most rows belong to subjects without a stored baseline.
+    rows = join_on_hot_key(delivery.fillna("", _SERIES), subject_baselines, _SERIES, spread_by="row_idx")
+    kept = ", ".join([*_SERIES, "time", "row_idx", *PANEL, *_BASELINE_COLUMNS.values()])
     return (
-        join_on_hot_key(rows, subject_baselines, ["subject", "sample_type"], spread_by="row_idx")
+        without_failed_runs(as_percentages(measurements(rows)))
+        .where("time > 0")
         .groupBy("sample")
         .agg(*aggregates(winner=f"min_by(struct({kept}), row_idx)"))
         .join(tables.samples.selectExpr("sample_id AS sample"), "sample", "left_anti")

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import aggregates, literal, stacked
-from cohortlens.operators.gee.equations import EXACT_FIT_TOLERANCE, CellDesign, inverse, matrix_of, term_rows, unfitted
-from cohortlens.operators.gee.fitting import Fits, solve_groups
+from cohortlens.operators.gee.design import CellDesign, NormalEquations
+from cohortlens.operators.gee.fits import EXACT_FIT_TOLERANCE, Fits, moments_of, solve_groups, term_rows, unfitted
 from cohortlens.operators.gee.lag_sums import PAIR_SUMS, LagSums
 from cohortlens.operators.gee.model import AR1, Model, complete_rows
 from cohortlens.operators.joins import union_all
@@ -75,7 +75,7 @@ def _solve(sums: pa.Table, model: Model) -> dict:
         return unfitted()
     is_pair = sums["lag"].to_numpy() > 0
     cells = sums.filter(~is_pair)
-    moments = matrix_of(cells, "moments")
+    moments = moments_of(cells)
     gram, squares = moments[:, :-1].reshape(-1, 4, 4), moments[:, -1]
     clusters, rows, totals, ends = gram[:, 0].T
     design, design_of_sums = CellDesign(model, cells), CellDesign(model, sums)
@@ -87,16 +87,17 @@ def _solve(sums: pa.Table, model: Model) -> dict:
     }
     if counts["n_obs"] <= len(design.terms) or not np.isfinite(moments).all():
         return unfitted(design.terms, counts)
-    aliased = design.aliased(np.ones((cells.num_rows, 1, 1)))
+    rank_check = NormalEquations(design.blocks(np.ones((cells.num_rows, 1, 1))))
     lags, lag_index = np.unique(sums["lag"].to_numpy()[is_pair], return_inverse=True)
-    pair_sums = matrix_of(sums.filter(is_pair), "moments") if len(lags) else np.zeros((0, len(PAIR_SUMS)))
+    pair_sums = moments_of(sums.filter(is_pair)) if len(lags) else np.zeros((0, len(PAIR_SUMS)))
     pairs, later, earlier, earlier_squared, product = pair_sums.T
 
     next_rho = 0.0
     for _ in range(MAX_ITERATIONS):
         rho = next_rho
-        bread = inverse(design.matrix(((1 - rho) * rows + 2 * rho * clusters)[:, None, None]), aliased.any())
-        coefficients = bread @ design.vector(((1 - rho) * totals + rho * ends)[:, None])
+        information = (1 - rho) * rows + 2 * rho * clusters
+        system = NormalEquations(design.blocks(information[:, None, None]), rank_check.nullity)
+        coefficients = system.solve(design.vector(((1 - rho) * totals + rho * ends)[:, None]))
         means = design.lines(coefficients)[:, 0]
         residual_squares = (squares - 2 * means * totals + means**2 * rows).sum()
         is_exact = residual_squares <= EXACT_FIT_TOLERANCE * squares.sum()
@@ -109,15 +110,16 @@ def _solve(sums: pa.Table, model: Model) -> dict:
             break
 
     score = np.column_stack(np.broadcast_arrays(-2 * rho * means, (rho - 1) * means, 1 - rho, rho))
-    meat = design.matrix(np.einsum("ca,cab,cb->c", score, gram, score)[:, None, None]) * (not is_exact)
+    meat = design.blocks(np.einsum("ca,cab,cb->c", score, gram, score)[:, None, None])
     scale = 0.0 if is_exact else residual_squares / (counts["n_obs"] - len(design.terms))
+    robust, naive = system.sandwich_diagonal(meat) * (scale > 0), scale * (1 + rho) * system.inverse_diagonal()
     return {
         **counts,
         "rho": rho,
         "scale": scale,
         "converged": bool(abs(next_rho - rho) < RHO_TOLERANCE),
-        "well_posed": not aliased.any(),
-        "terms": term_rows(design.terms, coefficients, bread @ meat @ bread, scale * (1 + rho) * bread, aliased),
+        "well_posed": rank_check.nullity == 0,
+        "terms": term_rows(design.terms, coefficients, robust, naive, rank_check.aliased),
         "lines": design.line_rows(coefficients),
     }
 

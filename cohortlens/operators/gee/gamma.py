@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import literal
-from cohortlens.operators.gee.equations import MAX_ITERATIONS
-from cohortlens.operators.gee.fitting import Fits, fit_cluster_sums
+from cohortlens.operators.gee.exchangeable import MAX_ITERATIONS, fit_cluster_sums
+from cohortlens.operators.gee.fits import Fits
 from cohortlens.operators.gee.model import Model, complete_rows
 from cohortlens.operators.gee.moments import cluster_sums
 from cohortlens.runtime import pin_measured

@@ -78,8 +78,8 @@ class LagSums:
     def _coarsened(self, points: DataFrame) -> DataFrame:
         """Spread every point over its stencil with Lagrange weights, which preserves all smooth weighted sums."""
         weights = ", ".join(
-            literal(math.prod((phase / self.coarsening - other) / (node - other) for other in _STENCIL if other != node))
-            for phase in range(self.coarsening)
+            literal(math.prod((offset - other) / (node - other) for other in _STENCIL if other != node))
+            for offset in np.arange(self.coarsening) / self.coarsening
             for node in _STENCIL
         )
         keys = [self.model.cluster, *self.model.factors, "_size"]

@@ -59,7 +59,8 @@ class Model:
     @property
     def effects(self) -> list[Effect]:
         def by_level(factor: str, variable: str | None = None) -> Effect:
-            return Effect(factor, variable, f"{self.labels.get(factor, factor)}[T.", f"]:{variable}" if variable else "]")
+            label = self.labels.get(factor, factor)
+            return Effect(factor, variable, prefix=f"{label}[T.", suffix=f"]:{variable}" if variable else "]")
 
         return [
             Effect(None, None, "Intercept"),

@@ -31,7 +31,6 @@ class MomentLayout:
     Attributes:
         monomials: the distinct products to sum over a cell's clusters, in column order.
         matrices: ``[part, a, b]`` is the column of entry ``(a, b)`` of ``W`` or of ``c c'``.
-        products: ``[a, part, b, a2, part2, b2]`` is the column of the product of two such entries.
 
     Column ``len(monomials)`` stands for entries that are always 0.
     """
@@ -57,7 +56,13 @@ class MomentLayout:
         self.monomials = sorted(set(singles + pairs) - {None})
         column = {monomial: index for index, monomial in enumerate([*self.monomials, None])}
         self.matrices = np.reshape([column[monomial] for monomial in singles], (2, width, width))
-        self.products = np.reshape([column[monomial] for monomial in pairs], (width - 1, 2, width) * 2)
+        self._products = np.reshape([column[monomial] for monomial in pairs], (width - 1, 2 * width) * 2)
+
+    def score_products(self, moments: np.ndarray, contrast: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Per cell, the sum of ``g g'`` over its clusters' scores ``g = (W + w c c') contrast``."""
+        factors = np.hstack([contrast, weights[:, None] * contrast])
+        rows = [np.einsum("ci,cibj,cj->cb", factors, moments[:, columns], factors) for columns in self._products]
+        return np.stack(rows, axis=1)
 
 
 def _cluster_keys(model: Model, by: Sequence[str]) -> list[str]:

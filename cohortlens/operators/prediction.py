@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, literal, stacked
+from cohortlens.functions import aggregates, constant_rows, literal, stacked
 from cohortlens.operators.cohorts import RESPONSE_KNOWN
 from cohortlens.operators.composition import profile_column
 from cohortlens.operators.joins import union_all
@@ -38,9 +38,7 @@ def marker_auc(profiles: DataFrame, day: int = 0, panel: Sequence[str] = PANEL)
             responders="count_if(responded)",
         )
     )
-    nobody = profiles.sparkSession.sql(
-        f"SELECT {stacked(['population'], ([literal(name)] for name in panel))}, 0L AS subjects, 0L AS responders"
-    )
+    nobody = constant_rows(profiles.sparkSession, population=panel).selectExpr("*", "0 AS subjects", "0 AS responders")
     totals = aggregates(
         responders="sum(responders)",
         non_responders="sum(subjects - responders)",
@@ -75,8 +73,8 @@ def _probability(coefficients: Mapping[str, float | None]) -> str:
 def fit_response_classifier(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     """Logistic regression of response on ``features``, as ``term`` and ``coef``. Pin ``profiles`` first."""
     coefficients = _fit_logistic(profiles, features) or dict.fromkeys([INTERCEPT, *features])
-    rows = ([literal(term), f"double({literal(coef)})"] for term, coef in coefficients.items())
-    return profiles.sparkSession.sql(f"SELECT {stacked(['term', 'coef'], rows)}")
+    table = constant_rows(profiles.sparkSession, term=coefficients, coef=coefficients.values())
+    return table.selectExpr("term", "double(coef) AS coef")
 
 
 def score_response(profiles: DataFrame, coefficients: DataFrame) -> DataFrame:

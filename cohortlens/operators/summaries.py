@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import aggregates, literal, position_in, round_half_even, stacked
-from cohortlens.operators.composition import by_population
+from cohortlens.functions import aggregates, constant_rows, literal, position_in, round_half_even, stacked
+from cohortlens.operators.composition import by_population, without_failed_runs
 from cohortlens.operators.joins import join_on_hot_key, union_all
 from cohortlens.operators.ranking import exact_quantiles, numbered
 from cohortlens.runtime import pin, pin_lookup
@@ -60,7 +60,7 @@ def descriptive_summary(shares: DataFrame, panel: Sequence[str] = PANEL) -> Data
 def distribution_profile(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
     """Range, centre and bias-corrected skewness of every population, to judge a Gaussian model by."""
     figures = {name: f"{name}(percentage)" for name in ("min", "max", "mean", "skewness")}
-    populations = shares.sparkSession.sql(f"SELECT {stacked(['population'], ([literal(name)] for name in panel))}")
+    populations = constant_rows(shares.sparkSession, population=panel)
     corrected = "if(min = max, 0D, skewness * sqrt(n * (n - 1D)) / (n - 2))"
     return populations.join(medians(shares, ["population"], panel, **figures), "population", "left").selectExpr(
         "population", "coalesce(n, 0) AS n", "min", "max", "mean", "median", f"if(n > 2, {corrected}, NULL) AS skewness"
@@ -88,7 +88,7 @@ def subgroup_summary(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFra
     levels = ["project_id", "sex", "age_band"]
     moments = {f"{name}_mean": f"avg({name})" for name in panel} | {f"{name}_var": f"var_pop({name})" for name in panel}
     finest = (
-        shares.where(f"{panel[0]} IS NOT NULL")
+        without_failed_runs(shares, panel)
         .selectExpr(
             "subject_id",
             "response",
@@ -149,9 +149,8 @@ class BoxPlots:
         values = by_population(shares.selectExpr("*", memberships).where("in_scope"), panel)
         quartiles = pin_lookup(exact_quantiles(values, _BOX, "percentage", QUARTILES))
         reach = f"{literal(FENCE_FACTOR)} * (q3 - q1)"
-        self._placed = join_on_hot_key(values, quartiles, _BOX).selectExpr(
-            "*", f"CASE WHEN percentage < q1 - {reach} THEN 'low' WHEN percentage > q3 + {reach} THEN 'high' END AS side"
-        )
+        side = f"CASE WHEN percentage < q1 - {reach} THEN 'low' WHEN percentage > q3 + {reach} THEN 'high' END"
+        self._placed = join_on_hot_key(values, quartiles, _BOX).selectExpr("*", f"{side} AS side")
 
     def summary(self) -> DataFrame:
         """Quartiles, whiskers (the outermost values within the fences) and the number of outliers."""

@@ -4,8 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, is_one_of, literal, stacked, to_integer
+from cohortlens.functions import aggregates, constant_rows, is_one_of, literal, stacked, to_integer
 from cohortlens.operators.joins import join_on_hot_key
+from cohortlens.runtime import pin, pin_lookup
 from cohortlens.schema import (
     DELIVERY_FIELDS,
     INTEGER_FIELDS,
@@ -60,21 +61,12 @@ def typed(delivery: DataFrame) -> DataFrame:
 
 
 def measurements(delivery: DataFrame) -> DataFrame:
-    """The rows with five integer counts, each taken at its word, under the analysis tables' column names."""
+    """The rows with five integer counts, parsed and under the analysis tables' column names."""
     return (
         typed(delivery)
         .where(f"NOT {breaks_a_rule(*PANEL)}")
-        .selectExpr(
-            "row_idx",
-            "sample",
-            "subject",
-            "condition AS condition_name",
-            "treatment AS treatment_name",
-            "response",
-            "sample_type",
-            f"{TIME}_int AS time",
-            *(f"{population}_int AS {population}" for population in PANEL),
-        )
+        .selectExpr(*(f"{name}_int AS {name}" if name in INTEGER_FIELDS else name for name in delivery.columns))
+        .withColumnsRenamed({"condition": "condition_name", "treatment": "treatment_name", TIME: "time"})
     )
 
 
@@ -104,16 +96,13 @@ def broken_rules(delivery: DataFrame) -> DataFrame:
 
 def subject_conflicts(delivery: DataFrame) -> DataFrame:
     """Per subject, the repeated fields whose raw text differs between its rows."""
-    variants = (
-        typed(delivery)
-        .groupBy("subject", *SUBJECT_FIELDS)
-        .agg(*aggregates(rows="count(*)", first_row="min(row_idx)"))
-    )
+    by_variant = typed(delivery).groupBy("subject", *SUBJECT_FIELDS)
+    variants = pin(by_variant.agg(*aggregates(rows="count(*)", first_row="min(row_idx)")))
     # Nearly every subject has one variant, so only the others are taken apart field by field.
-    disputed = variants.groupBy("subject").count().where("count > 1").select("subject")
+    disputed = pin_lookup(variants.groupBy("subject").count().where("count > 1").select("subject"))
     fields = stacked(["field", "value"], ([literal(field), field] for field in SUBJECT_FIELDS))
-    values = (
-        join_on_hot_key(variants, disputed, ["subject"], "left_semi")
+    values = pin(
+        join_on_hot_key(variants, disputed, ["subject"], "left_semi", spread_by="first_row")
         .selectExpr("subject", "rows", "first_row", fields)
         .groupBy("subject", "field", "value")
         .agg(*aggregates(rows="sum(rows)", first_row="min(first_row)"))
@@ -138,18 +127,17 @@ def subject_conflicts(delivery: DataFrame) -> DataFrame:
 
 def resent_changes(delivery: DataFrame, tables: TrialTables) -> DataFrame:
     """The delivered values that differ from those stored for the same sample."""
-    integers = (TIME, *PANEL)
-    stored = tables.samples.join(tables.cell_counts, "sample_id", "left").selectExpr(
-        "sample_id AS sample",
-        "subject_id AS stored_subject",
-        *(f"{field} AS stored_{field}" for field in ("sample_type", *integers)),
+    samples = tables.samples.selectExpr(
+        "sample_id", "subject_id AS stored_subject", "sample_type AS stored_sample_type", f"{TIME} AS stored_{TIME}"
     )
-    fields = {"subject": "subject", "sample_type": "sample_type"} | {field: f"{field}_int" for field in integers}
+    counts = tables.cell_counts.selectExpr("sample_id", *(f"{name} AS stored_{name}" for name in PANEL))
+    fields = {"subject": "subject", "sample_type": "sample_type"} | {name: f"{name}_int" for name in (TIME, *PANEL)}
     pairs = ([literal(field), f"string(stored_{field})", f"string({value})"] for field, value in fields.items())
     # Joining comes before parsing, because few rows of a delivery repeat a stored sample.
-    resent = join_on_hot_key(delivery.fillna({"sample": ""}), stored, ["sample"], spread_by="row_idx")
+    rows = delivery.selectExpr("*", "coalesce(sample, '') AS sample_id")
+    resent = join_on_hot_key(rows, samples, ["sample_id"], spread_by="row_idx")
     return (
-        typed(resent)
+        typed(join_on_hot_key(resent, counts, ["sample_id"], "left"))
         .selectExpr("row_idx", "sample", stacked(["field", "stored_value", "delivered_value"], pairs))
         .where("stored_value != delivered_value")
     )
@@ -173,7 +161,7 @@ def estimate_delivery_size(delivery: DataFrame) -> DataFrame:
         )
     )
     scopes = stacked(["scope", "project"], [["'project'", "project"], ["'all'", "''"]])
-    nothing_yet = delivery.sparkSession.sql("SELECT 'all' AS scope, '' AS project, 0L AS n_rows")
+    nothing_yet = constant_rows(delivery.sparkSession, scope=["all"], project=[""], n_rows=[0])
     return (
         sketches.selectExpr(scopes, "n_rows", "subjects", "samples")
         .unionByName(nothing_yet, allowMissingColumns=True)

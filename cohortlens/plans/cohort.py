@@ -75,7 +75,9 @@ def baseline_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's baseline subjects by response and by sex, each subject counted once."""
     baseline = pin(baseline_cohort(spark, data_dir).select("subject_id", "response", "sex"))
     return union_all(
-        cohorts.count_subjects_by(baseline, name).selectExpr(f"{literal(name)} AS attribute", f"{name} AS level", "subject_count")
+        cohorts.count_subjects_by(baseline, name).selectExpr(
+            f"{literal(name)} AS attribute", f"{name} AS level", "subject_count"
+        )
         for name in ("response", "sex")
     )
 

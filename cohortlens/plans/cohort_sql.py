@@ -125,7 +125,8 @@ BOX_SUMMARY = f"""
 
 BOX_OUTLIERS = f"""
     WITH {COHORT}, {_BOXES}
-    SELECT scope, population, response, "sample", subject_id, time, percentage, side FROM placed WHERE side IS NOT NULL"""
+    SELECT scope, population, response, "sample", subject_id, time, percentage, side
+    FROM placed WHERE side IS NOT NULL"""
 
 SUBGROUP_SUMMARY = f"""
     WITH {COHORT},

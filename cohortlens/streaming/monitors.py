@@ -4,14 +4,12 @@ Each ``track_*`` function starts a query that keeps a table under ``output`` cur
 checkpoint beside it, and the matching ``read_*`` function returns that table. Give each its own ``output``.
 """
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.functions import aggregates, is_one_of
 from cohortlens.operators.cohorts import RESPONSE_KNOWN, STUDY_COHORT, Cohort
-from cohortlens.operators.composition import as_percentages, by_population, relative_frequencies
+from cohortlens.operators.composition import as_percentages, by_population, relative_frequencies, without_failed_runs
 from cohortlens.operators.follow_up import baselines, change_from_baseline, first_follow_ups
 from cohortlens.operators.joins import union_all
 from cohortlens.operators.validation import UNPARSED, breaks_a_rule, measurements, typed
@@ -19,16 +17,14 @@ from cohortlens.runtime import pin_lookup
 from cohortlens.schema import PANEL, PLANNED_VISITS, TIME
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import TrialTables
-from cohortlens.streaming.sink import Batch, current_rows, earliest_per_key, write_to_store
+from cohortlens.streaming.sink import Batch, Stage, current_rows, earliest_per_key, write_to_store
 
 
-def _track(
-    stream: DataFrame, output: str, stage: Callable[[Batch], Mapping[str, DataFrame]], interval: str | None, mode="update"
-) -> StreamingQuery:
+def _track(stream: DataFrame, output: str, stage: Stage, interval: str | None, mode: str = "update") -> StreamingQuery:
     return write_to_store(stream, output, f"{output}/_checkpoint", stage, mode, interval)
 
 
-def _as_table(table: str) -> Callable[[Batch], Mapping[str, DataFrame]]:
+def _as_table(table: str) -> Stage:
     return lambda batch: batch.store.stage({table: batch.rows})
 
 
@@ -52,7 +48,7 @@ def track_time_trend(
     running sums, and takes back the few samples for which it brought an earlier row.
     """
     rows = measurements(arrivals).where(f"{cohort.subject_filter} AND {cohort.sample_filter} AND {RESPONSE_KNOWN}")
-    shares = as_percentages(rows).where(f"time >= 0 AND {PANEL[0]} IS NOT NULL")
+    shares = without_failed_runs(as_percentages(rows)).where("time >= 0")
     shares = shares.selectExpr("*", "response = 'yes' AS responded")
     winners = earliest_per_key(shares, "sample", {"row_idx": "row_idx"}, ["responded", "time", *PANEL])
     return _track(winners, output, _stage_trend, interval)

@@ -31,11 +31,15 @@ class Batch(NamedTuple):
     stream_id: str
 
 
+# Stages a batch's tables in its store, and returns them as ``Store.stage`` does.
+Stage = Callable[[Batch], Mapping[str, DataFrame]]
+
+
 def write_to_store(
     stream: DataFrame,
     location: str,
     checkpoint: str,
-    stage: Callable[[Batch], Mapping[str, DataFrame]],
+    stage: Stage,
     mode: str = "update",
     interval: str | None = None,
     afterwards: Callable[[Store], None] | None = None,

@@ -37,12 +37,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both tables hold the same rows; floats may differ by ``tolerance``, absolutely or relatively."""
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+    def agree(a, b) -> bool:
+        if isinstance(a, float) and b is not None:
+            return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
+        return a == b
+
     for got, wanted in zip(actual, expected):
-        same = (
-            math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if isinstance(a, float) and b is not None else a == b
-            for a, b in zip(got, wanted, strict=True)
-        )
-        assert got == wanted or all(same), f"{got} instead of {wanted}"
+        assert len(got) == len(wanted) and all(map(agree, got, wanted)), f"{got} instead of {wanted}"
 
 
 def assert_matches_sql(actual: pa.Table, database: duckdb.DuckDBPyConnection, sql: str) -> None:

@@ -131,10 +131,10 @@ class ExpectedModels:
 
     def results_display(self) -> list[tuple]:
         numbers = ("Coef (day 0)", "p", "Coef x time", "p (x time)", "Coef (day 7)", "p_adj", "p_adj (x time)")
-        rows = []
+        flags, rows = ("Sig", "Sig (x time)"), []
         for position, (population, *values) in enumerate(self.compare_responders(), 1):
             rows += [(position, population, label, value, None) for label, value in zip(numbers, values)]
-            rows += [(position, population, label, None, str(v)) for label, v in zip(("Sig", "Sig (x time)"), values[7:])]
+            rows += [(position, population, label, None, str(value)) for label, value in zip(flags, values[7:])]
         return rows
 
     def effect_at_time(self) -> list[tuple]:

@@ -76,7 +76,8 @@ _FAULTS = {
 
 def arrow_table(table: str, rows: Sequence[Sequence | Mapping]) -> pa.Table:
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_folder(folder: Path, tables: Mapping[str, Sequence]) -> str:
@@ -181,7 +182,8 @@ def odd_trial() -> dict[str, list]:
     feed = []
     for sample, *_ in samples[::2] + [(None,), ("nowhere",)]:
         for cell_type in ["treg", "γδ", "b_cell", *dice.sample(["treg", "", None, "nkt", "nkt ", "th1"], 1)]:
-            feed.append((7 * len(feed), sample, cell_type, dice.choices([dice.randint(50, 400), 0, None], [30, 1, 1])[0]))
+            cell_count = dice.choices([dice.randint(50, 400), 0, None], [30, 1, 1])[0]
+            feed.append((7 * len(feed), sample, cell_type, cell_count))
 
     tables = {
         "projects": [("north",), ("south",), ("",), ("Öst's",), ("idle",)],

@@ -41,9 +41,10 @@ def test_csv_files_are_loaded_and_appended(run, tmp_path):
         lines = [DELIVERY_FIELDS, *([row[field] for field in DELIVERY_FIELDS] for row in rows)]
         (tmp_path / name).write_text("\n".join(map(made_up.csv_line, lines)))
 
-    printed = run("rebuild", "--delivery", tmp_path / "first.csv", "--store", tmp_path / "store")
+    store = f"--store={tmp_path}/store"
+    printed = run("rebuild", "--delivery", tmp_path / "first.csv", store)
     assert "subjects: 1 rows\nsamples: 3 rows\ncell_counts: 2 rows\nskipped: 1 rows" in printed
-    printed = run("append", "--delivery", tmp_path / "second.csv", "--delivery-format=csv", "--store", tmp_path / "store")
+    printed = run("append", "--delivery", tmp_path / "second.csv", "--delivery-format=csv", store)
     assert "|cell_counts|2|1|3|" in printed.replace(" ", "")
 
 

@@ -14,6 +14,7 @@ from cohortlens.operators.prediction import cross_validate_response, predictors
 from cohortlens.operators.summaries import estimated_quartiles
 from cohortlens.plans import assumptions, frequencies, ingestion, inputs, profiles
 from cohortlens.plans.inputs_sql import COHORT, TYPED, long_form
+from cohortlens.runtime import pin
 from cohortlens.schema import PANEL
 from cohortlens.sources.tables import open_trial
 from tests.support import dense
@@ -132,7 +133,7 @@ def test_clusters_rival_the_best_of_ten_runs(spark, request, folder):
 
 
 def test_clusters_of_many_points_notice_a_few_extreme_ones(spark):
-    points = spark.range(30_000).selectExpr("id", "if(id < 3, 900, randn(1) * 5) AS x", "randn(2) * 3 AS y").checkpoint()
+    points = pin(spark.range(30_000).selectExpr("id", "if(id < 3, 900, randn(1) * 5) AS x", "randn(2) * 3 AS y"))
     found = cluster_profiles(points, ["x", "y"]).toPandas()
     assert_good_clusters(found[["x", "y"]].to_numpy(), found)
     assert_same_rows(cluster_profiles(points.repartition(3), ["x", "y"]), found.itertuples(index=False))

@@ -49,5 +49,6 @@ def test_normal_quantiles_in_the_centre_and_both_tails(spark):
     inside = [1e-300, 1e-15, 1e-9, 0.001, 0.074, 0.076, 0.3, 0.5, 0.7, 0.93, 1 - 1e-6, 1 - 1e-15]
     frame = spark.createDataFrame([(p,) for p in [*inside, 0.0, 1.0, None]], "p double")
     quantiles = dict(with_normal_quantile(frame, "p", "z").collect())
-    assert [quantiles.pop(p) for p in inside] == pytest.approx(list(map(NormalDist().inv_cdf, inside)), rel=1e-14, abs=0)
+    for p in inside:
+        assert quantiles.pop(p) == pytest.approx(NormalDist().inv_cdf(p), rel=1e-14, abs=0)
     assert set(quantiles.values()) == {None}

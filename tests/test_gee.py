@@ -49,7 +49,8 @@ def assert_same_fit(fits: gee.Fits, expected: dense.DenseFit) -> None:
 
 def test_several_varying_covariates_and_interactions(spark, many_partitions):
     rows = field_trial([1, 2, 3, 4, 6] * 12 + [25])
-    terms = arm_terms(rows).assign(**{"site[T.vale]": 1.0 * (rows.site == "vale")}).join(rows[["depth", "week", "rain"]])
+    terms = arm_terms(rows).join(rows[["depth", "week", "rain"]])
+    terms["site[T.vale]"] = 1.0 * (rows.site == "vale")
     for indicator, variable in [("arm[T.b]", "week"), ("arm[T.c]", "week"), ("site[T.vale]", "depth")]:
         terms[f"{indicator}:{variable}"] = terms[indicator] * terms[variable]
     observations, expected = spark.createDataFrame(rows).repartition(5), dense.fit(terms, rows.y, rows["plot"])
@@ -61,6 +62,15 @@ def test_several_varying_covariates_and_interactions(spark, many_partitions):
     assert_same_rows(residuals, zip(rows["plot"], rows.week, expected.residuals), tolerance=1e-7)
 
 
+def test_a_factor_may_have_very_many_levels(spark):
+    rows = spark.range(200_000).selectExpr("id div 2 AS plot", "string(id div 4) AS arm", "id % 2 AS week", "id")
+    rows = rows.selectExpr("*", "id div 4 + 3 * week + randn(1) / 100 AS y")
+    fits = gee.fit_gee(rows, gee.Model("plot", factors=("arm",), varying=("week",)), ["y"])
+    coefficients = dict(fits.coefficients().select("term", "coef").collect())
+    truth = {"Intercept": 0, "week": 3, **{f"arm[T.{arm}]": arm for arm in range(1, 50_000)}}
+    assert coefficients == pytest.approx(truth, abs=0.05)
+
+
 def test_the_solver_gets_no_more_rows_when_the_data_grows(spark):
     def cells(rows: int) -> int:
         observations = spark.range(rows).selectExpr("id div 4 AS plot", "string(id div 4 % 3) AS arm", "rand(1) AS y")

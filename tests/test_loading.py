@@ -35,11 +35,13 @@ def test_each_rule_on_a_row_of_its_own(spark):
 
     assert_same_rows(tables["projects"], [("north",), ("south",)])
     assert_same_rows(tables["subjects"].select("subject_id", "age"), [("a", 40), ("b", 50), ("d", None)])
-    assert_same_rows(tables["samples"].select("sample_id", "sample_type"), [(f"s{n}", "PBMC") for n in (1, 2, 4, 7, 8, 9)])
+    samples = dict.fromkeys(["s1", "s2", "s4", "s7", "s8", "s9"], "PBMC")
+    assert_same_rows(tables["samples"].select("sample_id", "sample_type"), samples.items())
     counts = {"s1": 10, "s2": 10, "s4": 10, "s7": 12, "s9": 10}
     assert_same_rows(tables["cell_counts"].select("sample_id", "b_cell"), counts.items())
-    reasons = {4: "bad_age", 6: "no_subject", 7: "no_subject", 8: "no_sample", 9: "bad_count", 11: "bad_count", 13: "bad_time"}
-    assert_same_rows(tables["rejected_rows"].select("row_idx", "reason"), reasons.items())
+    skipped = {"bad_age": [4], "bad_time": [13], "no_subject": [6, 7], "bad_count": [9, 11], "no_sample": [8]}
+    reasons = [(row_idx, reason) for reason, numbers in skipped.items() for row_idx in numbers]
+    assert_same_rows(tables["rejected_rows"].select("row_idx", "reason"), reasons)
 
 
 def test_a_rebuild_leaves_nothing_of_the_earlier_store(spark, odd_trial, tmp_path, many_partitions):

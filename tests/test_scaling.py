@@ -45,7 +45,7 @@ def test_salting_spreads_hot_and_null_keys_and_keeps_the_result(spark, configure
     joined = join_on_hot_key(rows, lookup, ["subject"], how, spread_by="id")
 
     assert_same_rows(joined, rows.join(lookup, "subject", how))
-    sizes = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    sizes = joined.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
     assert max(sizes) < sum(sizes) / 4
 
 
@@ -59,10 +59,15 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, monkeypat
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(ingestion.rebuild_store_from_csv, ingestion_sql.REBUILD_STORE_FROM_CSV), (cohort.box_summary, cohort_sql.BOX_SUMMARY)],
-    ids=["rebuild", "box_summary"],
+    [
+        (ingestion.rebuild_store_from_csv, ingestion_sql.REBUILD_STORE_FROM_CSV),
+        (ingestion.subject_conflicts, ingestion_sql.SUBJECT_CONFLICTS),
+        (cohort.box_summary, cohort_sql.BOX_SUMMARY),
+    ],
+    ids=["rebuild", "conflicts", "box_summary"],
 )
-def test_results_hold_when_nothing_fits_a_broadcast(spark, odd_trial, configure, many_partitions, monkeypatch, query, sql):
+@pytest.mark.usefixtures("many_partitions")
+def test_results_hold_when_nothing_fits_a_broadcast(spark, odd_trial, configure, monkeypatch, query, sql):
     configure(NO_BROADCASTS)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     assert_matches_sql(query(spark, odd_trial).toArrow(), duckdb_over(odd_trial), sql)

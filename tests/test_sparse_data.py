@@ -46,7 +46,8 @@ def empty_trial(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def only_responders(tmp_path_factory) -> str:
     subjects = [(*subject[:-1], "yes") for subject in made_up.TINY_TRIAL["subjects"]]
-    return made_up.write_folder(tmp_path_factory.mktemp("only-responders"), {**made_up.TINY_TRIAL, "subjects": subjects})
+    trial = {**made_up.TINY_TRIAL, "subjects": subjects}
+    return made_up.write_folder(tmp_path_factory.mktemp("only-responders"), trial)
 
 
 @pytest.mark.parametrize("query", WITHOUT_DATA)
@@ -77,12 +78,18 @@ def test_a_singular_model_still_tests_the_terms_that_it_can_estimate(spark, tiny
     assert "no significant trajectory difference after false-discovery control" in outcome.report
 
 
-def test_one_response_gives_nothing_to_compare(spark, only_responders):
-    assert {row.effect for row in responders.effect_at_time(spark, only_responders).collect()} == {None}
-    assert [row[1:] for row in assumptions.correlation_comparison(spark, only_responders).collect()] == [(None,) * 5] * 3
-    assert {row[1:] for row in assumptions.bootstrap_response_gap(spark, only_responders).collect()} == {(None,) * 4}
-    assert {row[1:] for row in profiles.baseline_marker_auc(spark, only_responders).collect()} == {(7, 0, None)}
-    assert {row[1:] for row in profiles.predict_response_baseline(spark, only_responders).collect()} == {("yes", True, None)}
+@pytest.mark.parametrize(
+    ("query", "rows", "figures"),
+    [
+        (responders.effect_direction, 5, (None, None)),
+        (assumptions.correlation_comparison, 3, (None,) * 5),
+        (assumptions.bootstrap_response_gap, 5, (None,) * 4),
+        (profiles.baseline_marker_auc, 5, (7, 0, None)),
+        (profiles.predict_response_baseline, 7, ("yes", True, None)),
+    ],
+)
+def test_one_response_gives_nothing_to_compare(spark, only_responders, query, rows, figures):
+    assert [row[1:] for row in query(spark, only_responders).collect()] == [figures] * rows
 
 
 def test_separable_subjects_are_still_scored(spark, tiny_trial):
