@@ -8,6 +8,7 @@ from dataclasses import asdict
 
 from cohortlens.jobs import ingest, live, reports, scoring
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort
+from cohortlens.plans import catalog
 from cohortlens.session import get_session
 
 COMMANDS = {
@@ -15,7 +16,7 @@ COMMANDS = {
     "append": ingest.append_delivery,
     "copy": ingest.copy_store,
     "quarantine": ingest.quarantine_delivery,
-    "check-references": ingest.check_references,
+    "orphans": ingest.quarantine_orphans,
     "audit": ingest.audit_store,
     "merge-panel": ingest.merge_panel_feed,
     "frequencies": reports.frequency_report,
@@ -33,6 +34,7 @@ COMMANDS = {
     "stream-quality": live.stream_quality,
     "stream-visits": live.stream_visits,
     "stream-changes": live.stream_changes,
+    "query": catalog.run_query,
 }
 
 _OPTIONS = {
@@ -48,6 +50,8 @@ _OPTIONS = {
     "inbox": {"help": "folder in which Parquet deliveries arrive"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "name": {"help": "one of: %(choices)s", "choices": catalog.QUERIES, "metavar": "NAME"},
+    "data_dir": {"help": "a store or a folder of tables, with the raw feeds that the query reads"},
 }
 
 

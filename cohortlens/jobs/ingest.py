@@ -89,12 +89,12 @@ def copy_store(spark: SparkSession, source: str, store: str) -> Outcome:
     return Outcome(audit.column_profile(TrialTables.in_store(written).frames()))
 
 
-def check_references(spark: SparkSession, store: str, output: str, panel_feed: str | None = None) -> Outcome:
+def quarantine_orphans(spark: SparkSession, store: str, output: str, panel_feed: str | None = None) -> Outcome:
     """Write every child row without a parent to a quarantine, and count them per relation."""
     tables = open_trial(spark, store).frames()
     if panel_feed is not None:
         tables["panel_counts"] = read_panel_feed(spark, panel_feed)
-    return Outcome(audit.reference_summary(tables, write_table(audit.orphans(tables), output, "orphans")))
+    return Outcome(audit.orphan_summary(tables, write_table(audit.orphans(tables), output, "orphans")))
 
 
 def audit_store(spark: SparkSession, store: str, output: str) -> Outcome:

@@ -1,4 +1,4 @@
-"""Checks on a stored trial. Parquet enforces no keys or references, so these queries do."""
+"""Checks on a stored trial. Parquet enforces no primary or foreign keys, so these queries do."""
 
 from collections.abc import Mapping
 
@@ -19,7 +19,7 @@ from cohortlens.schema import PANEL, PLANNED_VISITS, TIME
 from cohortlens.sources.tables import TrialTables
 
 # Child table, referring column and parent table. The parent's key has the same name.
-REFERENCES = (
+FOREIGN_KEYS = (
     ("subjects", "project_id", "projects"),
     ("subjects", "condition_id", "conditions"),
     ("subjects", "treatment_id", "treatments"),
@@ -73,14 +73,14 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
             f"'{child}.{column}' AS relation", f"string({column}) AS key", "to_json(struct(*)) AS row"
         )
 
-    return union_all(of(*reference) for reference in REFERENCES if reference[0] in tables)
+    return union_all(of(child, column, parent) for child, column, parent in FOREIGN_KEYS if child in tables)
 
 
-def reference_summary(tables: Mapping[str, DataFrame], orphan_rows: DataFrame) -> DataFrame:
+def orphan_summary(tables: Mapping[str, DataFrame], orphan_rows: DataFrame) -> DataFrame:
     """Per relation: its child rows, how many of them are in ``orphan_rows``, and their distinct keys."""
     sizes = [
         tables[child].selectExpr(f"'{child}.{column}' AS relation", "count(*) AS rows")
-        for child, column, _ in REFERENCES
+        for child, column, _ in FOREIGN_KEYS
         if child in tables
     ]
     return (

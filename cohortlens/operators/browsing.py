@@ -1,6 +1,7 @@
-"""Looking at a slice of a large table: its two ends, or one page."""
+"""Looking at a slice of the frequency table: its two ends, or one page."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from cohortlens.operators.composition import relative_frequencies
 from cohortlens.operators.joins import union_all
 from cohortlens.operators.ranking import numbered
 from cohortlens.operators.summaries import panel_order
+from cohortlens.runtime import broadcast_within_limit, concurrently, pin_measured, pin_sized
 from cohortlens.schema import PANEL
+from cohortlens.sources.tables import TrialTables
 
 PREVIEW_ROWS = 10
 PAGE_SIZE = 15
@@ -18,36 +21,57 @@ PAGE_SIZE = 15
 MAX_TOP_ROWS = 10_000
 
 
-def _positions(few_rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
-    return few_rows.select(F.row_number().over(Window.orderBy(*order_by)).cast("long").alias("position"), "*")
-
-
-def preview_frequencies(counts: DataFrame, rows: int = PREVIEW_ROWS, panel: Sequence[str] = PANEL) -> DataFrame:
-    """The first and last ``rows`` of the frequency table by sample and panel order, as ``head`` and ``tail``.
-
-    Only the few samples at either end are turned into frequencies.
-    """
-    samples = -(-rows // len(panel))
+def preview_frequencies(tables: TrialTables, rows: int = PREVIEW_ROWS, panel: Sequence[str] = PANEL) -> DataFrame:
+    """The first and last ``rows`` of the frequency table by sample and panel order, as ``head`` and ``tail``."""
+    counts, order = tables.cell_counts.withColumnRenamed("sample_id", "sample"), ["sample", panel_order(panel)]
 
     def end(side: str, ascending: bool) -> DataFrame:
-        frequencies = relative_frequencies(counts.orderBy("sample", ascending=ascending).limit(samples), panel)
-        order = ["sample", panel_order(panel)]
-        kept = frequencies.orderBy(*order, ascending=ascending).limit(rows)
+        samples = _first_stored(counts, tables, [F.asc("sample") if ascending else F.desc("sample")], rows)
+        kept = relative_frequencies(samples, panel).orderBy(*order, ascending=ascending).limit(rows)
         return _positions(kept, order).selectExpr(f"'{side}' AS side", "*")
 
-    return union_all([end("head", True), end("tail", False)])
+    return union_all(concurrently(counts.sparkSession, partial(end, "head", True), partial(end, "tail", False)))
 
 
-def page_of(table: DataFrame, order_by: Sequence[str | Column], page: int, size: int = PAGE_SIZE) -> DataFrame:
-    """Page number ``page``, from 1, with each row's ``position`` in the whole order.
+def frequency_page(
+    tables: TrialTables,
+    page: int,
+    where: str = "true",
+    order_by: Sequence[str | Column] = (),
+    size: int = PAGE_SIZE,
+    panel: Sequence[str] = PANEL,
+) -> DataFrame:
+    """Page number ``page``, from 1, of the filtered frequency table, with each row's ``position`` in it.
 
-    Pages never overlap provided that ``order_by`` leaves no ties.
+    Ties in ``order_by`` go by sample and panel order, so pages never overlap.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size count from 1")
-    last = page * size
+    rows = relative_frequencies(tables.cell_counts.withColumnRenamed("sample_id", "sample"), panel).where(where)
+    order, last = [*order_by, "sample", panel_order(panel)], page * size
     if last <= MAX_TOP_ROWS:
-        positioned = _positions(table.orderBy(*order_by).limit(last), order_by)
+        positioned = _positions(_first_stored(rows, tables, order, last), order)
     else:
-        positioned, _ = numbered(table, order_by, "position")
-    return positioned.where(f"position BETWEEN {last - size + 1} AND {last}").selectExpr("position", *table.columns)
+        positioned, _ = numbered(_stored(rows, tables), order, "position")
+    return positioned.where(f"position BETWEEN {last - size + 1} AND {last}").selectExpr("position", *rows.columns)
+
+
+def _stored(rows: DataFrame, tables: TrialTables) -> DataFrame:
+    return rows.join(tables.samples.selectExpr("sample_id AS sample"), "sample")
+
+
+def _first_stored(rows: DataFrame, tables: TrialTables, order: Sequence[str | Column], count: int) -> DataFrame:
+    """The first ``count`` rows whose sample is stored.
+
+    Counts without a sample are rare, so the leading rows are picked first and then looked up, which
+    shuffles neither table. Only if too many of them are orphans are the whole tables joined.
+    """
+    leading, picked = pin_sized(rows.orderBy(*order).limit(2 * count), rows="count(*)")
+    kept, found = pin_measured(_stored(broadcast_within_limit(leading, picked["size"]), tables), rows="count(*)")
+    if found["rows"] < count and picked["rows"] == 2 * count:
+        kept = _stored(rows, tables)
+    return kept.orderBy(*order).limit(count)
+
+
+def _positions(few_rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    return few_rows.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), "*")

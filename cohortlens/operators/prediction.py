@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.functions import aggregates, constant_rows, literal, stacked
 from cohortlens.operators.cohorts import RESPONSE_KNOWN
 from cohortlens.operators.composition import profile_column
 from cohortlens.operators.joins import union_all
 from cohortlens.operators.ranking import numbered
-from cohortlens.runtime import concurrently, pin
+from cohortlens.runtime import concurrently
 from cohortlens.schema import PANEL
 
 FOLDS = 5
@@ -87,12 +88,13 @@ def score_response(profiles: DataFrame, coefficients: DataFrame) -> DataFrame:
 
 
 def cross_validate_response(profiles: DataFrame, features: Sequence[str], folds: int = FOLDS) -> DataFrame:
-    """Add ``fold``, a hash of the subject's id, and ``probability`` from a model of the other folds.
+    """Add ``fold`` and ``probability``, the chance of response by a model of the other folds.
 
-    Only subjects with a known response take part. Where the other folds lack one of the two
-    responses there is nothing to learn from, and the probability is one half.
+    Subjects with a known response are dealt into the folds in the order of their hashed ids. Where
+    the other folds lack one of the responses there is nothing to learn, and the probability is one half.
     """
-    subjects = pin(profiles.where(RESPONSE_KNOWN).selectExpr("*", f"pmod(xxhash64(subject_id), {folds}) AS fold"))
+    dealt, _ = numbered(profiles.where(RESPONSE_KNOWN), [F.xxhash64("subject_id"), "subject_id"], "turn")
+    subjects = dealt.selectExpr(*profiles.columns, f"(turn - 1) % {folds} AS fold")
     fits = (partial(_fit_logistic, subjects.where(f"fold != {fold}"), features) for fold in range(folds))
     scores = (
         f"WHEN {fold} THEN {_probability(model or {INTERCEPT: 0.0})}"

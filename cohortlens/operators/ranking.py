@@ -48,7 +48,7 @@ def exact_quantiles(
     usual_range: tuple[float, float] = (0.0, 100.0),
     max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
-    """Per group with non-null keys and values: ``n`` and the named quantiles of ``value``.
+    """Per group with non-null keys and any numbers: ``n`` and the named quantiles of ``value``.
 
     Quantile q lies at rank ``n * q + 0.5``, interpolated linearly, so 0.5 is the usual median.
 
@@ -59,14 +59,16 @@ def exact_quantiles(
     """
     exact_ranks = {name: f"least(greatest(n * {literal(q)} + 0.5D, 1D), n)" for name, q in quantiles.items()}
     ranks = [f"{side}({rank})" for rank in exact_ranks.values() for side in ("floor", "ceil")]
-    values = frame.selectExpr(*by, f"{value} AS _value").where("_value IS NOT NULL")
+    values = frame.selectExpr(*by, f"{value} AS _value").dropna(subset="_value")
 
     candidates = values.selectExpr("*", "bigint(NULL) AS n", "0L AS _below")
     low, high = map(literal, usual_range)
     while True:
+        # A bracket with an infinite end has no width to divide; it sheds its ends instead.
+        ends = f"int(_value > {low}) + int(_value >= {high})"
+        bucket = f"coalesce(width_bucket(_value, {low}, {high}, {BUCKETS}), {ends})"
         brackets, measures = pin_sized(
-            _narrow(candidates, by, f"width_bucket(_value, {low}, {high}, {BUCKETS})", ranks),
-            to_sort="coalesce(max(if(_low < _high, _rows, 0)), 0)",
+            _narrow(candidates, by, bucket, ranks), to_sort="coalesce(max(if(_low < _high, _rows, 0)), 0)"
         )
         candidates = join_on_hot_key(values, broadcast_within_limit(brackets, measures["size"]), by)
         candidates = candidates.where("_value BETWEEN _low AND _high")

@@ -44,8 +44,8 @@ UNPARSED = {
     field: "age_int IS NULL AND age != ''" if field == "age" else f"{field}_int IS NULL" for field in INTEGER_FIELDS
 }
 
-# With 2^16 registers a distinct count has a standard error near 0.4%.
-_SKETCH_BITS = 16
+# With 2^14 registers a distinct count has a standard error near 0.8%.
+_SKETCH_BITS = 14
 
 
 def breaks_a_rule(*fields: str) -> str:

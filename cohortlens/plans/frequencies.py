@@ -38,7 +38,7 @@ def density_histogram(spark: SparkSession, data_dir: str, width: float = summari
 
 def head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last ten rows of the frequency table."""
-    return browsing.preview_frequencies(sample_counts(spark, data_dir))
+    return browsing.preview_frequencies(open_trial(spark, data_dir))
 
 
 def browse_frequencies(
@@ -50,8 +50,8 @@ def browse_frequencies(
     page: int = 3,
 ) -> DataFrame:
     """One page of the filtered, sorted frequency table; by default, of the sound draws richest in B cells."""
-    order = [F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by), "sample", summaries.panel_order()]
-    return browsing.page_of(relative_frequencies(spark, data_dir).where(where), order, page)
+    order = F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by)
+    return browsing.frequency_page(open_trial(spark, data_dir), page, where, [order])
 
 
 def subject_time_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,43 +6,30 @@ from cohortlens.jobs import ingest
 from cohortlens.operators import audit, loading, lookups, validation
 from cohortlens.plans import inputs
 from cohortlens.runtime import scratch_location
-from cohortlens.sources.csv_files import read_csv_delivery, write_csv_files
-from cohortlens.sources.store import Store
-from cohortlens.sources.tables import open_trial, read_csv_archive
-
-
-def writable_copy(spark: SparkSession, data_dir: str) -> str:
-    """The location of a new store with the folder's six tables, for queries that load into them."""
-    store = Store(spark, scratch_location(spark, "store"))
-    store.replace(open_trial(spark, data_dir).frames())
-    return store.location
-
-
-def _unpacked_csv_files(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_location(spark, "csv")
-    write_csv_files(read_csv_archive(spark, inputs.csv_archive_path(data_dir)), folder)
-    return folder
+from cohortlens.sources.csv_files import read_csv_delivery
+from cohortlens.sources.tables import open_trial
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived CSV files and read them by header name, with rows numbered in source order."""
-    return read_csv_delivery(spark, _unpacked_csv_files(spark, data_dir))
+    return read_csv_delivery(spark, inputs.csv_folder(spark, data_dir))
 
 
 def rebuild_store_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from the archived CSV files, skipping bad rows, and return its samples in full."""
-    files, store = _unpacked_csv_files(spark, data_dir), scratch_location(spark, "store")
+    files, store = inputs.csv_folder(spark, data_dir), scratch_location(spark, "store")
     return ingest.rebuild_store(spark, files, store, allow_empty=True).logged()
 
 
 def append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into a copy of the store, where stored keys win, and show how each table grew."""
-    return ingest.append_delivery(spark, inputs.delivery_path(data_dir), writable_copy(spark, data_dir)).logged()
+    store = inputs.writable_store(spark, data_dir)
+    return ingest.append_delivery(spark, inputs.delivery_path(data_dir), store).logged()
 
 
 def idempotent_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery twice and show the second load's growth: no name, subject or sample."""
-    store = writable_copy(spark, data_dir)
+    store = inputs.writable_store(spark, data_dir)
     ingest.append_delivery(spark, inputs.delivery_path(data_dir), store)
     return ingest.append_delivery(spark, inputs.delivery_path(data_dir), store).logged()
 
@@ -123,7 +110,7 @@ def store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows of the store and the panel feed that lack a parent, and count them per relation."""
     quarantine = scratch_location(spark, "quarantine")
-    return ingest.check_references(spark, data_dir, quarantine, inputs.panel_feed_path(data_dir)).logged()
+    return ingest.quarantine_orphans(spark, data_dir, quarantine, inputs.panel_feed_path(data_dir)).logged()
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.composition import cohort_shares
-from cohortlens.sources.tables import open_trial, read_delivery
+from cohortlens.runtime import scratch_location
+from cohortlens.sources.csv_files import write_csv_files
+from cohortlens.sources.store import Store
+from cohortlens.sources.tables import open_trial, read_csv_archive, read_delivery
 
 
 def delivery_path(data_dir: str) -> str:
@@ -14,8 +17,18 @@ def panel_feed_path(data_dir: str) -> str:
     return f"{data_dir}/panel_counts.parquet"
 
 
-def csv_archive_path(data_dir: str) -> str:
-    return f"{data_dir}/csv_lines.parquet"
+def csv_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder into which the archived CSV files have been unpacked."""
+    folder = scratch_location(spark, "csv")
+    write_csv_files(read_csv_archive(spark, f"{data_dir}/csv_lines.parquet"), folder)
+    return folder
+
+
+def writable_store(spark: SparkSession, data_dir: str) -> str:
+    """The location of a new store with the folder's six tables, for queries that load into them."""
+    store = Store(spark, scratch_location(spark, "store"))
+    store.replace(open_trial(spark, data_dir).frames())
+    return store.location
 
 
 def delivery(spark: SparkSession, data_dir: str) -> DataFrame:

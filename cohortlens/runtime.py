@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double")
 _folder_lock = threading.Lock()
 
 
@@ -53,8 +54,9 @@ def pin_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[s
 
 def pin_sized(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``pin_measured``; the measures also hold ``size``, the frame's bytes."""
-    row_bytes = f"octet_length(CAST(struct({', '.join(frame.columns)}) AS string)) + {8 * len(frame.columns)}"
-    return pin_measured(frame, size=f"coalesce(sum({row_bytes}), 0)", **aggregates)
+    widths = [str(8 * len(frame.columns))]
+    widths += [f"coalesce(octet_length(string({name})), 0)" for name, kind in frame.dtypes if kind not in _FIXED_WIDTH]
+    return pin_measured(frame, size=f"coalesce(sum({' + '.join(widths)}), 0)", **aggregates)
 
 
 def broadcast_within_limit(frame: DataFrame, size: int) -> DataFrame:

@@ -4,6 +4,7 @@ Parquet cannot update a row. A batch therefore writes only the keys that it chan
 ``replaces`` those that an earlier batch had written. ``current_rows`` reads such a table.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -21,6 +22,7 @@ _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 class Batch(NamedTuple):
@@ -65,7 +67,7 @@ def write_to_store(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _state_on_disk(spark):
+    with _settings_lock, _state_on_disk(spark):
         return writer.foreachBatch(write).start()
 
 

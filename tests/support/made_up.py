@@ -28,33 +28,39 @@ SCHEMAS = {
 }
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
-# Few enough rows to check by hand. Only one sample follows day 0, so the full model is singular.
+# The ten-sample worked example whose results are known by hand. Only one sample follows day 0,
+# so the full model is singular on it.
 TINY_TRIAL = {
-    "projects": [("north",), ("south",)],
+    "projects": [("prj1",), ("prj2",)],
     "conditions": [(1, "melanoma"), (2, "healthy")],
     "treatments": [(1, "quorvanib"), (2, "placebo")],
     "subjects": [
-        ("a", "north", 1, 1, 41, "M", "yes"),
-        ("b", "north", 1, 1, 58, "M", "yes"),
-        ("c", "north", 1, 1, 33, "F", "yes"),
-        ("d", "north", 1, 1, 67, "M", "no"),
-        ("e", "north", 1, 1, 49, "M", "no"),
-        ("f", "north", 1, 1, 72, "F", "no"),
-        ("g", "south", 1, 1, 54, "M", "yes"),
-        ("h", "north", 2, 1, 29, "M", None),
+        ("subj1", "prj1", 1, 1, 45, "M", "yes"),
+        ("subj2", "prj1", 1, 1, 52, "M", "yes"),
+        ("subj3", "prj1", 1, 1, 38, "F", "yes"),
+        ("subj4", "prj1", 1, 1, 60, "M", "no"),
+        ("subj5", "prj1", 1, 1, 55, "M", "no"),
+        ("subj6", "prj1", 1, 1, 47, "F", "no"),
+        ("subj7", "prj2", 1, 1, 50, "M", "yes"),
+        ("subj8", "prj1", 2, 1, 40, "M", None),
+    ],
+    "samples": [
+        *((f"smp0{number}", f"subj{number}", "PBMC", 0) for number in range(1, 8)),
+        ("smp08", "subj1", "WB", 0),
+        ("smp09", "subj1", "PBMC", 1),
+        ("smp10", "subj8", "PBMC", 0),
     ],
-    "samples": [*((f"{name}0", name, "PBMC", 0) for name in "abcdefgh"), ("aw", "a", "WB", 0), ("a7", "a", "PBMC", 7)],
     "cell_counts": [
-        ("a0", 120, 90, 210, 60, 120),
-        ("b0", 190, 140, 160, 40, 70),
-        ("c0", 70, 130, 240, 90, 70),
-        ("d0", 260, 80, 110, 50, 100),
-        ("e0", 220, 100, 150, 70, 60),
-        ("f0", 160, 170, 120, 80, 70),
-        ("g0", 290, 60, 140, 30, 80),
-        ("h0", 180, 110, 170, 60, 80),
-        ("aw", 12, 18, 40, 10, 20),
-        ("a7", 95, 85, 200, 130, 90),
+        ("smp01", 100, 50, 200, 25, 125),
+        ("smp02", 200, 100, 100, 50, 50),
+        ("smp03", 50, 150, 150, 75, 75),
+        ("smp04", 300, 50, 50, 25, 75),
+        ("smp05", 250, 75, 75, 50, 50),
+        ("smp06", 150, 100, 100, 100, 50),
+        ("smp07", 300, 50, 100, 25, 25),
+        ("smp08", 10, 20, 30, 15, 25),
+        ("smp09", 80, 60, 150, 150, 60),
+        ("smp10", 200, 100, 100, 50, 50),
     ],
 }
 

@@ -50,7 +50,7 @@ def test_csv_files_are_loaded_and_appended(run, tmp_path):
 
 def test_the_frequency_report_shows_its_size_and_first_rows(run, tiny_trial, tmp_path):
     lines = run("frequencies", "--store", tiny_trial, "--output", tmp_path, "--show", 0).splitlines()
-    assert (lines[0], lines[2], len(lines)) == ("frequency_report: 50 rows", "a0\t600\tb_cell\t120\t20.0", 12)
+    assert (lines[0], lines[2], len(lines)) == ("frequency_report: 50 rows", "smp01\t500\tb_cell\t100\t20.0", 12)
     assert set(os.listdir(tmp_path)) == {"frequency_report", "density_histogram"}
 
 
@@ -59,13 +59,13 @@ def test_the_baseline_report_writes_sorted_tables_for_the_chosen_cohort(spark, r
         return [tuple(row) for row in spark.read.parquet(str(tmp_path / table)).collect()]
 
     run("baseline", "--store", tiny_trial, "--output", tmp_path)
-    assert written("samples_by_project") == [("north", 6), ("south", 1)]
+    assert written("samples_by_project") == [("prj1", 6), ("prj2", 1)]
     assert written("subjects_by_response") == [("no", 3), ("yes", 4)]
     assert written("subjects_by_sex") == [("F", 2), ("M", 5)]
     assert written("avg_b_cell") == [("male_responders", 200.0)]
 
     run("baseline", "--store", tiny_trial, "--output", tmp_path, "--sample-type", "WB")
-    assert (written("samples_by_project"), written("avg_b_cell")) == ([("north", 1)], [("male_responders", 12.0)])
+    assert (written("samples_by_project"), written("avg_b_cell")) == ([("prj1", 1)], [("male_responders", 10.0)])
 
 
 def test_the_responder_report_states_its_findings(spark, run, odd_trial, tmp_path):
@@ -107,6 +107,11 @@ def test_model_validation_writes_every_diagnostic_table(spark, run, odd_trial, t
             assert_matches_sql(written, duckdb_over(odd_trial), getattr(cohort_sql, table.upper()))
 
 
+def test_a_ready_made_query_runs_by_name(spark, run, tiny_trial, tmp_path):
+    run("query", "--name", "cluster_size_distribution", "--data-dir", tiny_trial, "--output", tmp_path)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "cluster_size_distribution")), [(1, 6), (2, 1)])
+
+
 def test_a_stream_that_has_caught_up_changes_nothing_when_rerun(run, odd_trial, tmp_path):
     arguments = ("stream-visits", "--inbox", inputs.delivery_path(odd_trial), "--output", tmp_path, "--show", 1000)
     first = run(*arguments)

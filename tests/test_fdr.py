@@ -19,6 +19,12 @@ def test_a_family_with_ties_and_gaps_follows_the_definition(spark, adjust):
     assert verdicts(spark, adjust, p_values) == step_up(p_values)
 
 
+def test_a_worked_family_of_ten(spark, adjust):
+    p_values = [0.359, 0.531, 0.307, 0.884, 0.298, 0.016, 0.580, 0.285, 0.412, 0.482]
+    adjusted = [{0.016: 0.16, 0.884: 0.884}.get(p, 0.6444) for p in p_values]
+    assert verdicts(spark, adjust, p_values) == [(p_adj, False) for p_adj in adjusted]
+
+
 def test_an_adjusted_value_equal_to_alpha_is_not_significant(spark, adjust):
     assert verdicts(spark, adjust, [0.02] * 4 + [0.9] * 6)[0] == (0.05, False)
 

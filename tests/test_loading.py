@@ -4,8 +4,9 @@ import pytest
 
 from cohortlens.jobs import ingest
 from cohortlens.operators.loading import normalize
+from cohortlens.operators.validation import broken_rules
 from cohortlens.plans import ingestion_sql, inputs
-from cohortlens.schema import DELIVERY_FIELDS
+from cohortlens.schema import DELIVERY_FIELDS, TIME
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import open_trial
 from tests.support import made_up
@@ -44,6 +45,14 @@ def test_each_rule_on_a_row_of_its_own(spark):
     assert_same_rows(tables["rejected_rows"].select("row_idx", "reason"), reasons)
 
 
+def test_value_rules_at_their_edges(spark):
+    broken = [("sample_type", "BLOOD"), ("response", "maybe"), ("age", "200"), ("age", "0"), (TIME, "-1"), (TIME, "")]
+    kept = [("response", None), ("age", "1"), ("age", "149"), ("age", "old"), ("sex", "O"), ("b_cell", "-1")]
+    rows = [delivery_row(row_idx, **{field: value}) for row_idx, (field, value) in enumerate(broken + kept)]
+    found = broken_rules(spark.createDataFrame(made_up.arrow_table("intake_rows", rows)))
+    assert_same_rows(found.select("field", "value"), broken)
+
+
 def test_a_rebuild_leaves_nothing_of_the_earlier_store(spark, odd_trial, tmp_path, many_partitions):
     store, rows = str(tmp_path / "store"), made_up.faulty_delivery(seed=3)
     ingest.copy_store(spark, odd_trial, store)
@@ -77,9 +86,9 @@ def test_the_quarantine_keeps_all_raw_fields(spark, tmp_path):
 
 
 def test_orphans_are_quarantined_with_their_relation(spark, tmp_path):
-    trial = {**made_up.TINY_TRIAL, "panel_counts": [(1, "a0", "treg", 3), (2, "lost", "treg", 4), (3, None, "treg", 5)]}
-    folder = made_up.write_folder(tmp_path, trial)
-    ingest.check_references(spark, folder, folder, inputs.panel_feed_path(folder))
+    feed = [(1, "smp01", "treg", 3), (2, "lost", "treg", 4), (3, None, "treg", 5)]
+    folder = made_up.write_folder(tmp_path, {**made_up.TINY_TRIAL, "panel_counts": feed})
+    ingest.quarantine_orphans(spark, folder, folder, inputs.panel_feed_path(folder))
     orphans = spark.read.parquet(f"{folder}/orphans").selectExpr("relation", "key", "get_json_object(row, '$.row_idx')")
     assert_same_rows(orphans, [("panel_counts.sample_id", "lost", "2"), ("panel_counts.sample_id", None, "3")])
 

@@ -1,7 +1,6 @@
 """Every ready-made query with an exact result, against its SQL statement or a dense estimator."""
 
-from functools import cache
-
+import pyarrow.parquet as pq
 import pytest
 
 from cohortlens.plans import (
@@ -19,10 +18,12 @@ from cohortlens.plans import (
     streams,
     streams_sql,
 )
+from cohortlens.schema import TRIAL_SCHEMAS
 from tests.support import made_up
 from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.support.expected_models import ExpectedModels
 from tests.support.row_by_row import RowByRowStore
+from tests.support.running import run_selected
 
 _STATEMENT_MODULES = {
     ingestion: ingestion_sql,
@@ -47,29 +48,38 @@ MODEL_QUERIES = [
     for name, query in vars(queries).items()
     if not name.startswith("_") and hasattr(ExpectedModels, name)
 ]
-expected_models = cache(ExpectedModels)
 
 
-@pytest.fixture(params=["odd_trial", "shared_trial"])
+@pytest.fixture(scope="module", params=["odd_trial", "shared_trial"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def expected(data_dir) -> ExpectedModels:
+    return ExpectedModels(data_dir)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir).toArrow(), duckdb_over(data_dir), STATEMENTS[query])
+def test_query_matches_its_sql(result_of, data_dir, query):
+    assert_matches_sql(result_of(query), duckdb_over(data_dir), STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", MODEL_QUERIES)
-def test_query_matches_the_dense_estimator(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), getattr(expected_models(data_dir), query.__name__)(), tolerance=1e-7)
+def test_query_matches_the_dense_estimator(result_of, expected, query):
+    assert_same_rows(result_of(query), getattr(expected, query.__name__)(), tolerance=1e-7)
 
 
 @pytest.mark.parametrize(
     ("query", "on_top_of_store"), [(responders.delivery_to_findings, False), (streams.stream_compare_responders, True)]
 )
-def test_findings_match_those_of_a_store_loaded_row_by_row(spark, odd_trial, tmp_path, query, on_top_of_store):
-    trial = made_up.odd_trial()
-    loaded = RowByRowStore(trial if on_top_of_store else None).load(trial["intake_rows"])
-    expected = ExpectedModels(made_up.write_folder(tmp_path, loaded.tables()))
-    assert_same_rows(query(spark, odd_trial), expected.compare_responders())
+def test_findings_match_those_of_a_store_loaded_row_by_row(result_of, data_dir, tmp_path, query, on_top_of_store):
+    stored = {table: duckdb_over(data_dir).table(table).fetchall() for table in TRIAL_SCHEMAS if on_top_of_store}
+    loaded = RowByRowStore(stored).load(pq.read_table(f"{data_dir}/intake_rows.parquet").to_pylist())
+    findings = ExpectedModels(made_up.write_folder(tmp_path, loaded.tables())).compare_responders()
+    assert_same_rows(result_of(query), findings)

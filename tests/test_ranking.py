@@ -3,7 +3,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import browsing
 from cohortlens.operators.ranking import exact_quantiles, numbered
 from tests.support.compare import assert_same_rows
 
@@ -44,13 +43,6 @@ def test_quantiles_are_exact_whatever_the_distribution(spark, max_sorted):
     assert_same_rows(exact_quantiles(rows, ["name"], "x", QUANTILES, max_sorted=max_sorted), expected, tolerance=1e-15)
 
 
-def test_pages_tile_the_table_also_beyond_the_top_k_search(spark, monkeypatch):
-    monkeypatch.setattr(browsing, "MAX_TOP_ROWS", 30)
-    table = spark.range(50).selectExpr("id", "id % 3 AS value")
-    pages = [browsing.page_of(table, ["value", "id"], page).collect() for page in range(1, 6)]
-
-    assert [len(page) for page in pages] == [15, 15, 15, 5, 0]
-    ordered = sorted(range(50), key=lambda number: number % 3)
-    assert [tuple(row) for page in pages for row in sorted(page)] == [(p, n, n % 3) for p, n in enumerate(ordered, 1)]
-    with pytest.raises(ValueError):
-        browsing.page_of(table, ["id"], page=0)
+def test_infinite_values_do_not_stall_the_search(spark):
+    rows = spark.range(101).selectExpr("'one' AS name", "if(id < 3, double('-inf'), -id) AS x")
+    assert_same_rows(exact_quantiles(rows, ["name"], "x", {"median": 0.5}, max_sorted=3), [("one", 101, -53.0)])

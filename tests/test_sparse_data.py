@@ -6,7 +6,8 @@ from cohortlens.jobs import reports
 from cohortlens.plans import assumptions, cohort, frequencies, ingestion, profiles, responders, streams
 from cohortlens.schema import PANEL, TRIAL_SCHEMAS
 from tests.support import made_up
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.running import run_selected
 
 NO_FINDINGS = [(population, *[None] * 7, False, False) for population in PANEL]
 
@@ -39,8 +40,8 @@ WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def empty_trial(tmp_path_factory) -> str:
-    return made_up.write_folder(tmp_path_factory.mktemp("empty-trial"), {})
+def on_empty_tables(request, spark, tmp_path_factory):
+    return run_selected(request, spark, made_up.write_folder(tmp_path_factory.mktemp("empty-trial"), {}))
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +52,8 @@ def only_responders(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("query", WITHOUT_DATA)
-def test_empty_tables(spark, empty_trial, query):
-    assert_same_rows(query(spark, empty_trial), WITHOUT_DATA[query])
+def test_empty_tables(on_empty_tables, query):
+    assert_same_rows(on_empty_tables(query), WITHOUT_DATA[query])
 
 
 @pytest.mark.parametrize(
@@ -64,8 +65,8 @@ def test_empty_tables(spark, empty_trial, query):
         (assumptions.model_validation_report, 18),
     ],
 )
-def test_reports_of_fixed_shape_keep_their_rows(spark, empty_trial, query, rows):
-    report = query(spark, empty_trial).collect()
+def test_reports_of_fixed_shape_keep_their_rows(on_empty_tables, query, rows):
+    report = rows_of(on_empty_tables(query))
     assert len(report) == rows
     assert not any(row[-1] for row in report)
 
