@@ -75,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 command.add_argument(_flag(parameter.name), default=parameter.default, **_OPTIONS[parameter.name])
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
+        command.add_argument("--log-level", default="ERROR", help="of Spark's own log (default: ERROR)")
     return parser
 
 
@@ -84,8 +85,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, rows_to_show = COMMANDS[options.pop("command")], options.pop("show")
     if "cohort" in inspect.signature(job).parameters:
         options["cohort"] = Cohort(**{field: options.pop(field) for field in asdict(STUDY_COHORT)})
+    spark = get_session()
+    spark.sparkContext.setLogLevel(options.pop("log_level"))
     try:
-        outcome = job(get_session(), **options)
+        outcome = job(spark, **options)
     except FileNotFoundError as missing:
         print(f"cohortlens: {missing}", file=sys.stderr)
         return 1

@@ -1,10 +1,11 @@
 """Scalar building blocks, as Spark SQL text that ``selectExpr``, ``where`` and ``expr`` accept."""
 
 from cohortlens.functions.numeric import exact_mean, percent_of, round_half_even, to_integer, total_of
-from cohortlens.functions.sql import aggregates, constant_rows, is_one_of, literal, position_in, stacked
+from cohortlens.functions.sql import aggregates, all_present, constant_rows, is_one_of, literal, position_in, stacked
 
 __all__ = [
     "aggregates",
+    "all_present",
     "constant_rows",
     "exact_mean",
     "is_one_of",

@@ -24,6 +24,11 @@ def is_one_of(column: str, values: Iterable[str | int]) -> str:
     return f"{column} IN ({', '.join(map(literal, values))})"
 
 
+def all_present(columns: Iterable[str]) -> str:
+    """Whether no column is null. Unlike ``dropna``, each part can be pushed down to its own scan."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
 def position_in(values: Iterable[str], column: str) -> str:
     """The place of ``column`` among ``values``, from 1; sorting by it gives their order."""
     return f"array_position(array({', '.join(map(literal, values))}), {column})"

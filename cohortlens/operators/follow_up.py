@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortlens.functions import aggregates, literal, stacked
 from cohortlens.operators.composition import as_percentages, without_failed_runs
-from cohortlens.operators.joins import join_on_hot_key
+from cohortlens.operators.joins import join_on_hot_key, narrowed
 from cohortlens.operators.validation import measurements
 from cohortlens.schema import PANEL, TIME
 from cohortlens.sources.tables import TrialTables
@@ -28,13 +28,14 @@ def first_follow_ups(delivery: DataFrame, subject_baselines: DataFrame, tables:
     """Per sample that is not stored yet, its first measured row after day 0 that has a baseline."""
     # Joining comes before parsing, because most rows belong to subjects without a stored baseline.
     rows = join_on_hot_key(delivery.fillna("", _SERIES), subject_baselines, _SERIES, spread_by="row_idx")
+    stored = narrowed(tables.samples, delivery.selectExpr("coalesce(sample, '') AS sample_id"))
     kept = ", ".join([*_SERIES, "time", "row_idx", *PANEL, *_BASELINE_COLUMNS.values()])
     return (
         without_failed_runs(as_percentages(measurements(rows)))
         .where("time > 0")
         .groupBy("sample")
         .agg(*aggregates(winner=f"min_by(struct({kept}), row_idx)"))
-        .join(tables.samples.selectExpr("sample_id AS sample"), "sample", "left_anti")
+        .join(stored.selectExpr("sample_id AS sample"), "sample", "left_anti")
         .selectExpr("sample", "winner.*")
     )
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import literal, stacked
+from cohortlens.functions import all_present, literal, stacked
 from cohortlens.runtime import pin_measured
 
 INDEPENDENCE = "Independence"
@@ -72,7 +72,7 @@ class Model:
 
 def complete_rows(observations: DataFrame, model: Model, outcomes: Sequence[str]) -> DataFrame:
     """The observations that have every outcome and every column of the model."""
-    return observations.dropna(subset=[model.cluster, *model.factors, *model.variables, *outcomes])
+    return observations.where(all_present([model.cluster, *model.factors, *model.variables, *outcomes]))
 
 
 def design_matrix(observations: DataFrame, model: Model, outcomes: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -1,16 +1,19 @@
 """Joins and unions shared by the other operators."""
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import is_one_of
+from cohortlens.runtime import estimated_size, fits_broadcast, is_broadcast_join, measured_size
 
 # A key with this share of the rows is salted. There can be no more than 200 of them.
 HOT_SHARE = 0.005
 
+# Salts are hashed to partitions, so it takes several per partition to load them evenly.
+SALTS_PER_PARTITION = 4
+
 
 def join_on_hot_key(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str | None = None
@@ -25,29 +28,35 @@ def join_on_hot_key(
     partition only if no neighbouring aggregation or join shares the shuffle, which the extra join
     column rules out.
     """
-    hot_keys = []
-    key_hash = f"xxhash64({', '.join(on)})"
+    key_hash, hot_keys = f"xxhash64({', '.join(on)})", []
     if spread_by is not None:
         plain = rows.join(lookup, list(on), how)
-        if _is_broadcast(plain):
+        if is_broadcast_join(plain):
             return plain
         hot_keys = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
 
-    row_slot = lookup_slots = key_hash
     if hot_keys:
-        partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        salts = f"if({is_one_of(key_hash, hot_keys)}, 4 * {partitions}, 1)"
-        row_slot = f"{key_hash} ^ pmod(hash({spread_by}), {salts})"
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-        lookup_slots = f"{key_hash} ^ _salt"
-    lookup = lookup.selectExpr("*", f"{lookup_slots} AS _slot")
-    return rows.selectExpr("*", f"{row_slot} AS _slot").join(lookup, ["_slot", *on], how).drop("_slot", "_salt")
-
-
-def _is_broadcast(join: DataFrame) -> bool:
-    """Whether Spark plans the frame's last join as a broadcast, because of a hint or of a side's known size."""
-    last_join = re.search(r"\w+Join\b", join._jdf.queryExecution().sparkPlan().toString())
-    return last_join is None or last_join[0].startswith("Broadcast")
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = f"if({is_one_of(key_hash, hot_keys)}, {SALTS_PER_PARTITION * partitions}, 1)"
+        row_salt, lookup_salts = f"pmod(hash({spread_by}), {salts})", f"explode(sequence(0, {salts} - 1))"
+    else:
+        row_salt = lookup_salts = "0"
+
+    def slotted(frame: DataFrame, salt: str) -> DataFrame:
+        return frame.selectExpr("*", f"{salt} AS _salt").selectExpr(*frame.columns, f"{key_hash} ^ _salt AS _slot")
+
+    return slotted(rows, row_salt).join(slotted(lookup, lookup_salts), ["_slot", *on], how).drop("_slot")
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A part of ``table`` that has every row whose key is in the one-column frame ``keys``.
+
+    A small batch should not shuffle a large store. If the table is large and the keys are few,
+    they are broadcast and the table is filtered as it is scanned. Otherwise it is returned whole.
+    """
+    if fits_broadcast(estimated_size(table)) or not fits_broadcast(measured_size(keys)):
+        return table
+    return table.join(keys.hint("broadcast"), keys.columns, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import aggregates, is_one_of, percent_of
+from cohortlens.functions import aggregates, all_present, is_one_of, percent_of
 from cohortlens.operators.joins import join_on_hot_key
 from cohortlens.schema import PANEL
 
@@ -34,7 +34,7 @@ def additions(winners: DataFrame, long_table: DataFrame, panel: Sequence[str] =
 def winning_counts(feed: DataFrame, samples: DataFrame) -> DataFrame:
     """The first complete row of the feed for each stored sample and cell type."""
     return (
-        feed.dropna(subset=[*LONG_KEY, "cell_count"])
+        feed.where(all_present([*LONG_KEY, "cell_count"]))
         .groupBy(*LONG_KEY)
         .agg(*aggregates(cell_count="min_by(cell_count, row_idx)"))
         .join(samples.select("sample_id"), "sample_id")

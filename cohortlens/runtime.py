@@ -54,14 +54,38 @@ def pin_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[s
 
 def pin_sized(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``pin_measured``; the measures also hold ``size``, the frame's bytes."""
+    return pin_measured(frame, size=_total_bytes(frame), **aggregates)
+
+
+def measured_size(frame: DataFrame) -> int:
+    """The frame's bytes, counted in a pass of its own."""
+    return frame.selectExpr(_total_bytes(frame)).first()[0]
+
+
+def _total_bytes(frame: DataFrame) -> str:
     widths = [str(8 * len(frame.columns))]
     widths += [f"coalesce(octet_length(string({name})), 0)" for name, kind in frame.dtypes if kind not in _FIXED_WIDTH]
-    return pin_measured(frame, size=f"coalesce(sum({' + '.join(widths)}), 0)", **aggregates)
+    return f"coalesce(sum({' + '.join(widths)}), 0)"
+
+
+def estimated_size(frame: DataFrame) -> int:
+    """Spark's own estimate of the frame's bytes, which for a scan follows from its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcast_join(join: DataFrame) -> bool:
+    """Whether Spark plans the frame's last join as a broadcast, because of a hint or of a side's known size."""
+    last_join = re.search(r"\w+Join\b", join._jdf.queryExecution().sparkPlan().toString())
+    return last_join is None or last_join[0].startswith("Broadcast")
+
+
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_BYTES
 
 
 def broadcast_within_limit(frame: DataFrame, size: int) -> DataFrame:
     """Mark ``frame`` for broadcast if its measured ``size`` allows; otherwise joins shuffle it."""
-    return frame.hint("broadcast") if size <= BROADCAST_BYTES else frame
+    return frame.hint("broadcast") if fits_broadcast(size) else frame
 
 
 def pin_lookup(frame: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from cohortlens.functions import aggregates, is_one_of
 from cohortlens.operators.cohorts import RESPONSE_KNOWN, STUDY_COHORT, Cohort
 from cohortlens.operators.composition import as_percentages, by_population, relative_frequencies, without_failed_runs
 from cohortlens.operators.follow_up import baselines, change_from_baseline, first_follow_ups
-from cohortlens.operators.joins import union_all
+from cohortlens.operators.joins import narrowed, union_all
 from cohortlens.operators.validation import UNPARSED, breaks_a_rule, measurements, typed
-from cohortlens.runtime import pin_lookup
+from cohortlens.runtime import fits_broadcast, pin_sized
 from cohortlens.schema import PANEL, PLANNED_VISITS, TIME
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import TrialTables
@@ -149,12 +149,18 @@ def track_change_from_baseline(
     The join is on the subject, which can be hot, and Spark splits skew only in batch plans. So it
     runs inside each batch, and the written table serves as the record of which samples have come.
     """
-    stored_baselines = pin_lookup(baselines(tables))
+    stored_baselines, measures = pin_sized(baselines(tables))
 
     def stage(batch: Batch) -> dict[str, DataFrame]:
-        winners = first_follow_ups(batch.rows, stored_baselines, tables)
+        rows = batch.rows.fillna("", ["subject", "sample"])
+        if fits_broadcast(measures["size"]):
+            lookup = stored_baselines.hint("broadcast")
+        else:
+            lookup = narrowed(stored_baselines, rows.select("subject"))
+        winners = first_follow_ups(rows, lookup, tables)
         if batch.store.has("changes"):
-            seen = batch.store.read("changes").groupBy("sample").agg(*aggregates(seen_at="min(row_idx)"))
+            written = narrowed(batch.store.read("changes"), rows.select("sample"))
+            seen = written.groupBy("sample").agg(*aggregates(seen_at="min(row_idx)"))
             winners = winners.join(seen, "sample", "left").where("(seen_at <= row_idx) IS NOT TRUE")
             winners = winners.selectExpr("* EXCEPT (seen_at)", "seen_at IS NOT NULL AS replaces")
         else:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cohortlens import runtime
-from cohortlens.operators.joins import join_on_hot_key
+from cohortlens.operators.joins import join_on_hot_key, narrowed
 from cohortlens.plans import cohort, cohort_sql, ingestion, ingestion_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over
 
@@ -73,6 +73,14 @@ def test_results_hold_when_nothing_fits_a_broadcast(spark, odd_trial, configure,
     assert_matches_sql(query(spark, odd_trial).toArrow(), duckdb_over(odd_trial), sql)
 
 
+def test_only_few_keys_narrow_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
+    large, small = spark.range(1000), spark.range(10)
+    assert_same_rows(narrowed(large, spark.range(3).union(spark.range(3))), [(0,), (1,), (2,)])
+    assert narrowed(large, spark.range(500)) is large
+    assert narrowed(small, spark.range(3)) is small
+
+
 def test_cohort_filters_reach_the_scans_and_unused_columns_stay_unread(spark, odd_trial, plan_of):
     plan = plan_of(cohort.baseline_cohort(spark, odd_trial))
     for pushed in ("sample_type,PBMC", "time_from_treatment_start,0", "condition_name,melanoma"):
