@@ -1,7 +1,7 @@
 """What the queries in ``ingestion`` return, in DuckDB's SQL."""
 
 from cohortlens.plans.inputs_sql import PANEL_WINNERS, PARSED_COUNTS, POPULATIONS, TYPED, long_form, rounded, typed_rows
-from cohortlens.schema import DELIVERY_FIELDS, PANEL, SUBJECT_FIELDS, TIME, TRIAL_SCHEMAS
+from cohortlens.schema import DELIVERY_FIELDS, PANEL, SUBJECT_FIELDS, TIME, TRIAL_COLUMNS, TRIAL_SCHEMAS
 
 _UNION = " UNION ALL "
 
@@ -199,8 +199,8 @@ STORE_ROUNDTRIP = _UNION.join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count
         FROM {table}"""
-    for table, schema in TRIAL_SCHEMAS.items()
-    for column, _ in map(str.split, schema.split(","))
+    for table, columns in TRIAL_COLUMNS.items()
+    for column in columns
 )
 
 _PARENTS = {

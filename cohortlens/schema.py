@@ -32,7 +32,7 @@ DELIVERY_FIELDS = (
     *PANEL,
 )
 
-COUNT_COLUMNS = ", ".join(f"{population} bigint" for population in PANEL)
+_COUNT_COLUMNS = ", ".join(f"{population} bigint" for population in PANEL)
 _TEXT_COLUMNS = ", ".join(f"{field} string" for field in DELIVERY_FIELDS)
 
 # The first column of every stored table is its key.
@@ -45,8 +45,9 @@ TRIAL_SCHEMAS = {
         "age bigint, sex string, response string"
     ),
     "samples": f"sample_id string, subject_id string, sample_type string, {TIME} bigint",
-    "cell_counts": f"sample_id string, {COUNT_COLUMNS}",
+    "cell_counts": f"sample_id string, {_COUNT_COLUMNS}",
 }
+TRIAL_COLUMNS = {table: [column.split()[0] for column in schema.split(",")] for table, schema in TRIAL_SCHEMAS.items()}
 
 DELIVERY_SCHEMA = f"row_idx bigint, exported_at timestamp, {_TEXT_COLUMNS}"
 CSV_LINES_SCHEMA = "file_name string, line_no bigint, line string"
