@@ -7,7 +7,8 @@ from pyspark import cloudpickle
 from cohortlens.operators.cohorts import Cohort
 from cohortlens.schema import PANEL
 from cohortlens.session import get_session
-from cohortlens.sources.tables import TrialTables, open_trial
+from cohortlens.sources.tables import open_trial
+from cohortlens.trial import TrialTables
 
 __all__ = ["PANEL", "Cohort", "TrialTables", "get_session", "open_trial"]
 

@@ -5,13 +5,14 @@ from pyspark.sql import SparkSession
 from cohortlens.functions import literal
 from cohortlens.jobs.outcome import Outcome
 from cohortlens.operators import audit, loading, panels
-from cohortlens.operators.cohorts import described_samples, with_names
+from cohortlens.operators.cohorts import sample_records
 from cohortlens.operators.joins import union_all
 from cohortlens.runtime import concurrently
-from cohortlens.schema import PANEL, TIME, TRIAL_SCHEMAS
+from cohortlens.schema import TRIAL_SCHEMAS
 from cohortlens.sources.csv_files import read_csv_delivery
+from cohortlens.sources.files import Location
 from cohortlens.sources.store import Store
-from cohortlens.sources.tables import TrialTables, open_trial, read_delivery, read_panel_feed, write_table
+from cohortlens.sources.tables import open_trial, read_delivery, read_panel_feed, trial_in, write_table
 
 DELIVERY_READERS = {"csv": read_csv_delivery, "parquet": read_delivery}
 LONG_TABLE = "long_counts"
@@ -30,26 +31,8 @@ def rebuild_store(
     written.replace(load.tables)
 
     sizes = dict(audit.row_counts({table: written.read(table) for table in load.tables}).collect())
-    tables = TrialTables.in_store(written)
-    samples = with_names(described_samples(tables).join(tables.cell_counts, "sample_id", "left"), tables)
-    return Outcome(
-        samples.selectExpr(
-            "sample_id",
-            "subject_id",
-            "project_id",
-            "condition_id",
-            "condition_name",
-            "treatment_id",
-            "treatment_name",
-            "age",
-            "sex",
-            "response",
-            "sample_type",
-            f"time AS {TIME}",
-            *PANEL,
-        ),
-        [*(f"{table}: {sizes[table]} rows" for table in TRIAL_SCHEMAS), _skipped(sizes[loading.REJECTED_TABLE])],
-    )
+    report = [*(f"{table}: {sizes[table]} rows" for table in TRIAL_SCHEMAS), _skipped(sizes[loading.REJECTED_TABLE])]
+    return Outcome(sample_records(trial_in(written)), report)
 
 
 def append_delivery(spark: SparkSession, delivery: str, store: str, delivery_format: str = "parquet") -> Outcome:
@@ -57,7 +40,7 @@ def append_delivery(spark: SparkSession, delivery: str, store: str, delivery_for
     written = Store(spark, store)
     rows = DELIVERY_READERS[delivery_format](spark, delivery)
     number = len(written.labels)
-    written.append(loading.normalize(rows, TrialTables.in_store(written)).tables)
+    written.append(loading.normalize(rows, trial_in(written)).tables)
     growth = union_all(
         written.read(table).selectExpr(
             f"{literal(table)} AS table_name",
@@ -84,9 +67,11 @@ def _skipped(rows: int) -> str:
 
 def copy_store(spark: SparkSession, source: str, store: str) -> Outcome:
     """Replace the store with the six tables at another location, and profile what was written."""
+    if Location(spark, source).uri == Location(spark, store).uri:
+        raise ValueError(f"cannot replace the store at {store} with rows read from it")
     written = Store(spark, store)
     written.replace(open_trial(spark, source).frames())
-    return Outcome(audit.column_profile(TrialTables.in_store(written).frames()))
+    return Outcome(audit.column_profile(trial_in(written).frames()))
 
 
 def quarantine_orphans(spark: SparkSession, store: str, output: str, panel_feed: str | None = None) -> Outcome:

@@ -8,7 +8,7 @@ from cohortlens.jobs.outcome import Outcome
 from cohortlens.operators.audit import row_counts
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort
 from cohortlens.sources.store import Store
-from cohortlens.sources.tables import TrialTables, open_trial
+from cohortlens.sources.tables import open_trial, trial_in
 from cohortlens.streaming import loader, monitors
 from cohortlens.streaming.inbox import read_inbox
 
@@ -38,7 +38,8 @@ def stream_compare(
 
 
 def _require_tables(spark: SparkSession, store: str) -> None:
-    TrialTables.in_store(Store(spark, store)).frames()
+    """Report a missing store before the stream starts, not from inside its first batch."""
+    trial_in(Store(spark, store)).frames()
 
 
 def stream_frequencies(spark: SparkSession, inbox: str, output: str, interval: str | None = None) -> Outcome:

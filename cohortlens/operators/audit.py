@@ -16,7 +16,7 @@ from cohortlens.functions import (
 )
 from cohortlens.operators.joins import join_on_hot_key, union_all
 from cohortlens.schema import PANEL, PLANNED_VISITS, TIME
-from cohortlens.sources.tables import TrialTables
+from cohortlens.trial import TrialTables
 
 # Child table, referring column and parent table. The parent's key has the same name.
 FOREIGN_KEYS = (

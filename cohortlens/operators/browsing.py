@@ -12,7 +12,7 @@ from cohortlens.operators.ranking import numbered
 from cohortlens.operators.summaries import panel_order
 from cohortlens.runtime import broadcast_within_limit, concurrently, pin_measured, pin_sized
 from cohortlens.schema import PANEL
-from cohortlens.sources.tables import TrialTables
+from cohortlens.trial import TrialTables
 
 PREVIEW_ROWS = 10
 PAGE_SIZE = 15

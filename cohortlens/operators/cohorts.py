@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from cohortlens.functions import aggregates, exact_mean, is_one_of, literal
 from cohortlens.operators.joins import join_on_hot_key, union_all
 from cohortlens.operators.ranking import numbered
-from cohortlens.schema import RESPONSES, TIME
-from cohortlens.sources.tables import TrialTables
+from cohortlens.schema import PANEL, RESPONSES, TIME
+from cohortlens.trial import TrialTables
 
 COHORT_KEYS = ("condition_name", "treatment_name", "sample_type")
 COVARIATES = ("subject_id", "response", "sex", "age", "project_id", "time")
@@ -54,6 +54,13 @@ def measured_samples(tables: TrialTables, cohort: Cohort | None = None) -> DataF
     return described_samples(tables, cohort).join(tables.cell_counts, "sample_id")
 
 
+def sample_records(tables: TrialTables) -> DataFrame:
+    """Everything that the store knows about each sample; the counts are null if it has none."""
+    subject = ["subject_id", "project_id", "condition_id", "condition_name", "treatment_id", "treatment_name"]
+    records = with_names(described_samples(tables).join(tables.cell_counts, "sample_id", "left"), tables)
+    return records.selectExpr("sample_id", *subject, "age", "sex", "response", "sample_type", f"time AS {TIME}", *PANEL)
+
+
 def _cohort_subjects(tables: TrialTables, cohort: Cohort) -> DataFrame:
     condition = tables.conditions.where(f"condition_name = {literal(cohort.condition)}")
     treatment = tables.treatments.where(f"treatment_name = {literal(cohort.treatment)}")

@@ -12,7 +12,7 @@ from cohortlens.operators.fdr import ALPHA, adjust_family, adjust_small_family
 from cohortlens.operators.gee import Fits, Model, fit_gee
 from cohortlens.operators.summaries import panel_order
 from cohortlens.schema import MIDPOINT_DAY, PANEL, PLANNED_VISITS
-from cohortlens.sources.tables import TrialTables
+from cohortlens.trial import TrialTables
 
 # Response, time and their interaction, adjusted for sex, age and project.
 FULL_MODEL = Model(

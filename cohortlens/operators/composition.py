@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cohortlens.functions import aggregates, is_one_of, literal, percent_of, round_half_even, stacked, total_of
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort, measured_samples, response_cohort
 from cohortlens.schema import PANEL, TIME
-from cohortlens.sources.tables import TrialTables
+from cohortlens.trial import TrialTables
 
 
 def sample_counts(tables: TrialTables) -> DataFrame:

@@ -7,7 +7,7 @@ from cohortlens.operators.composition import as_percentages, without_failed_runs
 from cohortlens.operators.joins import join_on_hot_key, narrowed
 from cohortlens.operators.validation import measurements
 from cohortlens.schema import PANEL, TIME
-from cohortlens.sources.tables import TrialTables
+from cohortlens.trial import TrialTables
 
 _BASELINE_COLUMNS = {population: f"{population}_baseline" for population in PANEL}
 _SERIES = ["subject", "sample_type"]

@@ -19,7 +19,7 @@ from cohortlens.schema import (
     SUBJECT_FIELDS,
     TIME,
 )
-from cohortlens.sources.tables import TrialTables
+from cohortlens.trial import TrialTables
 
 
 class Rule(NamedTuple):

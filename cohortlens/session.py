@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load compiles more than the default 100 classes, so a stream would recompile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column costs several JVM round trips for each expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,11 +6,11 @@ line is bound to the header of the file that it came from.
 """
 
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions import aggregates, literal
-from cohortlens.operators.joins import join_on_hot_key
 from cohortlens.runtime import pin, pin_lookup
 from cohortlens.schema import DELIVERY_FIELDS
 from cohortlens.sources.files import Location, require_path
@@ -48,7 +48,7 @@ def read_csv_delivery(spark: SparkSession, path: str, fields: Sequence[str] = DE
     filled = lines.where("cells IS NOT NULL").selectExpr("*", "monotonically_increasing_id() AS filled_id")
     splits = pin_lookup(_describe_splits(lines, filled, _file_name(spark, path), fields))
     return (
-        join_on_hot_key(filled, splits, ["part", "split"])
+        filled.join(splits, ["part", "split"])
         .where("line_id != header_id")
         .selectExpr(
             "filled_id + shift AS row_idx",
@@ -61,7 +61,7 @@ def read_csv_delivery(spark: SparkSession, path: str, fields: Sequence[str] = DE
 def _file_name(spark: SparkSession, path: str) -> str:
     """SQL for the name of the delivered file that the physical file ``part`` belongs to."""
     root = Location(spark, path)
-    depth = root.uri_path().count("/") - root.is_file()
+    depth = urlsplit(root.uri).path.rstrip("/").count("/") - root.is_file()
     entry = f"regexp_extract(part, '^[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/([^/]*)')"
     name = f"url_decode(replace({entry}, '+', '%2B'))"
     # Under ``file_name=``, the writer's own encoding lies beneath Spark's escaping of folder names.

@@ -21,9 +21,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def uri_path(self) -> str:
-        """The absolute path without scheme and host, percent-encoded as Spark reports file paths."""
-        return self._system.makeQualified(self._path).toUri().getRawPath().rstrip("/")
+    @property
+    def uri(self) -> str:
+        """The absolute URI, percent-encoded as Spark reports file paths."""
+        return self._system.makeQualified(self._path).toUri().toString()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

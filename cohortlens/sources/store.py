@@ -14,7 +14,6 @@ import json
 import uuid
 from collections.abc import Mapping
 from functools import partial
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,6 +41,7 @@ class Store:
         return [load["label"] for load in self._loads]
 
     def has(self, table: str) -> bool:
+        """Whether a finished load has written the table."""
         return table in self._schemas
 
     def read(self, table: str, since: int = 0) -> DataFrame:
@@ -78,11 +78,7 @@ class Store:
         self.commit(self.stage(tables), label)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Start the store afresh with ``tables`` as its only load."""
-        own_files = Location(self.spark, self.location).uri_path()
-        replaced = tuple(f"{own_files}/{table}/" for table in tables)
-        if any(urlsplit(file).path.startswith(replaced) for rows in tables.values() for file in rows.inputFiles()):
-            raise ValueError(f"cannot replace the store at {self.location} with rows read from it")
+        """Start the store afresh with ``tables`` as its only load. They must not be read from this store."""
 
         def write(table: str, rows: DataFrame) -> None:
             writer = rows.selectExpr("*", "0 AS load").write.option("partitionOverwriteMode", "static")

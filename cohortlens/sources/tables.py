@@ -1,7 +1,7 @@
 """Reading the six trial tables and the raw feeds, and writing result tables."""
 
 from collections.abc import Callable, Mapping
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,46 +9,19 @@ from cohortlens.runtime import concurrently
 from cohortlens.schema import CSV_LINES_SCHEMA, DELIVERY_SCHEMA, PANEL_FEED_SCHEMA, TRIAL_SCHEMAS
 from cohortlens.sources.files import require_path
 from cohortlens.sources.store import Store
+from cohortlens.trial import TrialTables
 
 
-class TrialTables:
-    """The six tables of a trial, as attributes. Each is opened on first use and then kept."""
-
-    projects: DataFrame
-    conditions: DataFrame
-    treatments: DataFrame
-    subjects: DataFrame
-    samples: DataFrame
-    cell_counts: DataFrame
-
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open = cache(open_table)
-
-    @classmethod
-    def of(cls, frames: Mapping[str, DataFrame]) -> "TrialTables":
-        """Wrap frames from any source, such as a catalog."""
-        return cls(frames.__getitem__)
-
-    @classmethod
-    def in_store(cls, store: Store) -> "TrialTables":
-        """The tables of a store that the loader wrote."""
-        return cls(lambda table: store.read(table).drop("load"))
-
-    def __getattr__(self, table: str) -> DataFrame:
-        if table not in TRIAL_SCHEMAS:
-            raise AttributeError(table)
-        return self._open(table)
-
-    def frames(self) -> dict[str, DataFrame]:
-        """All six tables by name, parents first."""
-        return {table: self._open(table) for table in TRIAL_SCHEMAS}
+def trial_in(store: Store) -> TrialTables:
+    """The six tables of a store that the loader wrote."""
+    return TrialTables(lambda table: store.read(table).drop("load"))
 
 
 def open_trial(spark: SparkSession, location: str) -> TrialTables:
     """Open a store that the loader wrote, or a plain folder with one ``<table>.parquet`` per table."""
     store = Store(spark, location)
     if store.exists:
-        return TrialTables.in_store(store)
+        return trial_in(store)
 
     def open_table(table: str) -> DataFrame:
         path = require_path(spark, f"{location}/{table}.parquet", f"store and no {table} table")

@@ -16,8 +16,8 @@ from cohortlens.operators.validation import UNPARSED, breaks_a_rule, measurement
 from cohortlens.runtime import fits_broadcast, pin_sized
 from cohortlens.schema import PANEL, PLANNED_VISITS, TIME
 from cohortlens.sources.store import Store
-from cohortlens.sources.tables import TrialTables
 from cohortlens.streaming.sink import Batch, Stage, current_rows, earliest_per_key, write_to_store
+from cohortlens.trial import TrialTables
 
 
 def _track(stream: DataFrame, output: str, stage: Stage, interval: str | None, mode: str = "update") -> StreamingQuery:
@@ -35,6 +35,7 @@ def track_frequencies(arrivals: DataFrame, output: str, interval: str | None = N
 
 
 def read_frequencies(spark: SparkSession, output: str) -> DataFrame:
+    """One row per sample and population, with the ``row_idx`` that supplied it."""
     rows = current_rows(Store(spark, output), "frequencies", "sample")
     return rows.select("sample", "total_count", "population", "count", "percentage", "row_idx")
 
@@ -89,6 +90,7 @@ def _stage_trend(batch: Batch) -> dict[str, DataFrame]:
 
 
 def read_time_trend(spark: SparkSession, output: str) -> DataFrame:
+    """The trend after the last finished batch."""
     trend = Store(spark, output).read_latest("time_trend")
     return trend.select("population", "response", "time", "mean", "std", "count", "sem")
 
@@ -117,6 +119,7 @@ def track_intake_quality(arrivals: DataFrame, output: str, interval: str | None
 
 
 def read_intake_quality(spark: SparkSession, output: str) -> DataFrame:
+    """The counts after the last finished batch."""
     return Store(spark, output).read_latest("intake_quality")
 
 
@@ -138,6 +141,7 @@ def track_visit_completion(
 
 
 def read_visit_completion(spark: SparkSession, output: str) -> DataFrame:
+    """The current row of every subject."""
     return current_rows(Store(spark, output), "visit_completion", "subject")
 
 
@@ -171,4 +175,5 @@ def track_change_from_baseline(
 
 
 def read_change_from_baseline(spark: SparkSession, output: str) -> DataFrame:
+    """One row per follow-up sample and population."""
     return current_rows(Store(spark, output), "changes", "sample").drop("row_idx")

@@ -15,7 +15,6 @@ def spark():
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
         ),
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

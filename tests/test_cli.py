@@ -5,11 +5,13 @@ import os
 import pytest
 
 from cohortlens.cli import COMMANDS, main
-from cohortlens.plans import cohort_sql, frequencies_sql, inputs
+from cohortlens.plans import cohort_sql, frequencies_sql, ingestion_sql, inputs
 from cohortlens.schema import DELIVERY_FIELDS, PANEL
+from cohortlens.streaming.loader import read_comparison
 from tests.support import made_up
 from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.support.expected_models import ExpectedModels
+from tests.support.row_by_row import RowByRowStore
 
 
 @pytest.fixture
@@ -117,3 +119,19 @@ def test_a_stream_that_has_caught_up_changes_nothing_when_rerun(run, odd_trial,
     first = run(*arguments)
     assert "p000" in first
     assert run(*arguments) == first
+
+
+def test_the_comparison_catches_up_with_rows_that_were_streamed_in_earlier(spark, run, odd_trial, tmp_path):
+    trial, store = made_up.odd_trial(), f"--store={tmp_path}/store"
+    loaded = RowByRowStore(trial).load(trial["intake_rows"]).tables()
+    expected = made_up.write_folder(tmp_path / "expected", loaded)
+    stream = (store, "--inbox", inputs.delivery_path(odd_trial), "--checkpoint", tmp_path / "checkpoint")
+    run("copy", "--source", odd_trial, store, "--show", 0)
+
+    assert f"|samples|{len(loaded['samples'])}|" in run("stream-load", *stream).replace(" ", "")
+    run("stream-compare", *stream, "--output", tmp_path / "live")
+    assert_same_rows(read_comparison(spark, f"{tmp_path}/live"), ExpectedModels(expected).compare_responders())
+
+    run("audit", store, "--output", tmp_path)
+    audit = spark.read.parquet(f"{tmp_path}/integrity_audit").toArrow()
+    assert_matches_sql(audit, duckdb_over(expected), ingestion_sql.INTEGRITY_AUDIT)

@@ -1,13 +1,15 @@
 """Properties of the physical plans that small results cannot show."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
 from cohortlens import runtime
+from cohortlens.operators import validation
 from cohortlens.operators.joins import join_on_hot_key, narrowed
-from cohortlens.plans import cohort, cohort_sql, ingestion, ingestion_sql
+from cohortlens.plans import cohort, cohort_sql, ingestion, ingestion_sql, inputs
 from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -88,6 +90,12 @@ def test_cohort_filters_reach_the_scans_and_unused_columns_stay_unread(spark, od
     assert "age:bigint" not in plan
 
 
+@pytest.mark.parametrize("operator", [validation.parse_rows, validation.broken_rules, validation.measurements])
+def test_parsing_code_stays_small_enough_for_the_jvm_to_compile(spark, odd_trial, capsys, operator):
+    operator(inputs.delivery(spark, odd_trial)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
