@@ -1,6 +1,13 @@
 """Scalar building blocks, as Spark SQL text that ``selectExpr``, ``where`` and ``expr`` accept."""
 
-from cohortlens.functions.numeric import exact_mean, percent_of, round_half_even, to_integer, total_of
+from cohortlens.functions.numeric import (
+    exact_mean,
+    percent_of,
+    round_half_even,
+    squared_deviations,
+    to_integer,
+    total_of,
+)
 from cohortlens.functions.sql import aggregates, all_present, constant_rows, is_one_of, literal, position_in, stacked
 
 __all__ = [
@@ -13,6 +20,7 @@ __all__ = [
     "percent_of",
     "position_in",
     "round_half_even",
+    "squared_deviations",
     "stacked",
     "to_integer",
     "total_of",

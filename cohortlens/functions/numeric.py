@@ -32,6 +32,12 @@ def round_half_even(value: str, places: int = 4) -> str:
     return f"(rint(({value}) * 1e{places}) / 1e{places} + 0D)"
 
 
+def squared_deviations(count: str, total: str, squares: str) -> str:
+    """The sum of squared deviations from the mean, from plain sums. Equal values give 0, not rounding noise."""
+    deviations = f"({squares} - try_divide({total} * {total}, {count}))"
+    return f"if({deviations} > 1e-14 * {squares}, {deviations}, 0D)"
+
+
 def exact_mean(integers: str, places: int) -> str:
     """Aggregate: the mean of integers in decimal arithmetic, halves rounded away from zero."""
     return f"double(round(try_divide(sum(CAST({integers} AS decimal(20, 0))), count({integers})), {places}))"

@@ -111,7 +111,7 @@ def fitted_residuals(fits: Fits, shares: DataFrame) -> DataFrame:
 
 def qq_normal(residuals: DataFrame) -> DataFrame:
     """``fitted_residuals`` in order, against normal quantiles of Filliben's (1975) positions, with the fitted line."""
-    ranked, n = numbered(residuals.select("residual", "sample"), ["residual", "sample"], "rank")
+    ranked, n = numbered(residuals.select("residual", "sample").dropna(), ["residual", "sample"], "rank")
     top = 0.5 ** (1 / max(n, 1))
     position = f"""
         CASE WHEN 2 * rank = {n + 1} THEN 0.5D
@@ -131,6 +131,7 @@ def estimated_qq_curve(fits: Fits, shares: DataFrame) -> DataFrame:
     levels = f"array({', '.join(literal(percentile / 100) for percentile in range(1, 100))})"
     points = (
         fits.residuals(shares)
+        .where("residual IS NOT NULL")
         .groupBy("outcome")
         .agg(*aggregates(n="count(*)", curve=f"percentile_approx(residual, {levels}, {SKETCH_ACCURACY})"))
         .selectExpr("outcome", "n", "posexplode(curve) AS (place, residual)")
@@ -144,6 +145,7 @@ def residuals_by_fitted_bin(fits: Fits, shares: DataFrame, width: float = BIN_WI
     """The residuals-against-fitted plot in bins; a drifting mean or spread speaks against the model."""
     return (
         fits.residuals(shares)
+        .where("residual IS NOT NULL")
         .selectExpr("outcome AS population", f"floor(fitted / {literal(float(width))}) AS bin", "residual")
         .groupBy("population", "bin")
         .agg(*aggregates(n="count(*)", mean_residual="avg(residual)", std_residual="stddev_samp(residual)"))

@@ -85,7 +85,8 @@ def _solve(sums: pa.Table, model: Model) -> dict:
         "min_cluster_size": pc.min(cells["min_size"]).as_py(),
         "max_cluster_size": pc.max(cells["max_size"]).as_py(),
     }
-    if counts["n_obs"] <= len(design.terms) or not np.isfinite(moments).all():
+    spare_rows = counts["n_obs"] - len(design.terms)
+    if spare_rows < 0 or not np.isfinite(moments).all():
         return unfitted(design.terms, counts)
     rank_check = NormalEquations(design.blocks(np.ones((cells.num_rows, 1, 1))))
     lags, lag_index = np.unique(sums["lag"].to_numpy()[is_pair], return_inverse=True)
@@ -111,7 +112,7 @@ def _solve(sums: pa.Table, model: Model) -> dict:
 
     score = np.column_stack(np.broadcast_arrays(-2 * rho * means, (rho - 1) * means, 1 - rho, rho))
     meat = design.blocks(np.einsum("ca,cab,cb->c", score, gram, score)[:, None, None])
-    scale = 0.0 if is_exact else residual_squares / (counts["n_obs"] - len(design.terms))
+    scale = 0.0 if is_exact else residual_squares / max(spare_rows, 1)
     robust, naive = system.sandwich_diagonal(meat) * (scale > 0), scale * (1 + rho) * system.inverse_diagonal()
     return {
         **counts,

@@ -73,13 +73,15 @@ class Fits:
         return join_on_hot_key(rows, lines, keys, "left").selectExpr(*observations.columns, *map(fitted, self.outcomes))
 
     def residuals(self, observations: DataFrame) -> DataFrame:
-        """One row per observation used and ``outcome``, with ``observed``, ``fitted`` and ``residual``."""
+        """One row per observation used and ``outcome``, with ``observed``, ``fitted`` and ``residual``.
+
+        The last two are null where there was too little data for a fit.
+        """
         kept = [name for name in observations.columns if name not in self.outcomes]
         rows = ([literal(name), f"double({name})", f"{name}_fitted"] for name in self.outcomes)
         return (
             self.predict(complete_rows(observations, self.model, self.outcomes))
             .selectExpr(*kept, stacked(["outcome", "observed", "fitted"], rows))
-            .where("fitted IS NOT NULL")
             .selectExpr("*", "observed - fitted AS residual")
         )
 

@@ -5,11 +5,20 @@ population. Summaries with exact quantiles read it more than once, so callers pi
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import aggregates, constant_rows, literal, position_in, round_half_even, stacked
+from cohortlens.functions import (
+    aggregates,
+    constant_rows,
+    literal,
+    position_in,
+    round_half_even,
+    squared_deviations,
+    stacked,
+)
 from cohortlens.operators.composition import by_population, without_failed_runs
 from cohortlens.operators.joins import join_on_hot_key, union_all
 from cohortlens.operators.ranking import exact_quantiles, numbered
@@ -86,7 +95,9 @@ def subgroup_summary(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFra
     lies in one finest subgroup, so even the distinct counts add up.
     """
     levels = ["project_id", "sex", "age_band"]
-    moments = {f"{name}_mean": f"avg({name})" for name in panel} | {f"{name}_var": f"var_pop({name})" for name in panel}
+    moments = {f"{name}_mean": f"avg({name})" for name in panel}
+    # Merging partial variances of equal values leaves about 1e-30, which the rounding clears.
+    moments |= {f"{name}_var": round_half_even(f"var_pop({name})", 24) for name in panel}
     finest = (
         without_failed_runs(shares, panel)
         .selectExpr(
@@ -101,9 +112,8 @@ def subgroup_summary(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFra
         .agg(*aggregates(samples="count(*)", subjects="count(DISTINCT subject_id)", **moments))
     )
     rows = ([literal(name), f"{name}_mean", f"{name}_var"] for name in panel)
-    between = "sum(samples * mean * mean) - pow(sum(samples * mean), 2) / sum(samples)"
-    squares = f"sum(samples * variance) + if(min(mean) = max(mean), 0D, greatest({between}, 0D))"
-    subsets = [[level for bit, level in enumerate(levels) if mask >> bit & 1] for mask in range(2 ** len(levels))]
+    between = squared_deviations("sum(samples)", "sum(samples * mean)", "sum(samples * mean * mean)")
+    subsets = [subset for size in range(len(levels) + 1) for subset in combinations(levels, size)]
     return (
         finest.selectExpr("response", *levels, "samples", "subjects", stacked(["population", "mean", "variance"], rows))
         .groupingSets([[*_GROUP, *subset] for subset in subsets], *_GROUP, *levels)
@@ -112,7 +122,7 @@ def subgroup_summary(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFra
                 samples="sum(samples)",
                 subjects="sum(subjects)",
                 mean="sum(samples * mean) / sum(samples)",
-                std=f"sqrt(try_divide({squares}, sum(samples) - 1))",
+                std=f"sqrt(try_divide(sum(samples * variance) + {between}, sum(samples) - 1))",
             )
         )
         .selectExpr(

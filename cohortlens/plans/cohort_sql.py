@@ -1,6 +1,6 @@
 """What the queries in ``cohort`` return, in DuckDB's SQL."""
 
-from cohortlens.plans.inputs_sql import COHORT, PANEL_POSITION, rounded
+from cohortlens.plans.inputs_sql import COHORT, EVERY_POPULATION, PANEL_POSITION, rounded
 
 RESPONSE_COHORT = f"WITH {COHORT} SELECT * FROM cohort"
 
@@ -87,7 +87,7 @@ DISTRIBUTION_PROFILE = f"""
     SELECT population, count(percentage) AS n, min(percentage) AS min, max(percentage) AS max,
            avg(percentage) AS mean, median(percentage) AS median,
            if(n > 2 AND min = max, 0, skewness(percentage)) AS skewness
-    FROM percentages GROUP BY 1"""
+    FROM {EVERY_POPULATION} LEFT JOIN percentages USING (population) GROUP BY 1"""
 
 TIME_TREND = f"""
     WITH {COHORT}

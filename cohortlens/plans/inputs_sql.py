@@ -3,6 +3,7 @@
 from cohortlens.schema import DELIVERY_FIELDS, INTEGER_FIELDS, PANEL
 
 POPULATIONS = ", ".join(PANEL)
+EVERY_POPULATION = f"(SELECT unnest({list(PANEL)}) AS population)"
 PANEL_POSITION = f"list_position({list(PANEL)}, population)"
 
 

@@ -1,6 +1,6 @@
 """What the one exact query in ``profiles`` returns, in DuckDB's SQL."""
 
-from cohortlens.plans.inputs_sql import COHORT, long_form
+from cohortlens.plans.inputs_sql import COHORT, EVERY_POPULATION, long_form
 
 BASELINE_MARKER_AUC = f"""
     WITH {COHORT},
@@ -15,4 +15,4 @@ BASELINE_MARKER_AUC = f"""
     SELECT population, count(*) FILTER (response = 'yes') AS responders,
            count(*) FILTER (response = 'no') AS non_responders,
            sum(wins) FILTER (response = 'yes') / nullif(responders * non_responders, 0) AS auc
-    FROM beaten GROUP BY 1"""
+    FROM {EVERY_POPULATION} LEFT JOIN beaten USING (population) GROUP BY 1"""

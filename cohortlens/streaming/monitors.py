@@ -7,7 +7,7 @@ checkpoint beside it, and the matching ``read_*`` function returns that table. G
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions import aggregates, is_one_of
+from cohortlens.functions import aggregates, is_one_of, squared_deviations
 from cohortlens.operators.cohorts import RESPONSE_KNOWN, STUDY_COHORT, Cohort
 from cohortlens.operators.composition import as_percentages, by_population, relative_frequencies, without_failed_runs
 from cohortlens.operators.follow_up import baselines, change_from_baseline, first_follow_ups
@@ -76,8 +76,7 @@ def _stage_trend(batch: Batch) -> dict[str, DataFrame]:
             counted = current_rows(store, "counted_samples", "sample")
             changes.append(sums(counted.join(replacing, "sample", "left_semi"), -1))
 
-    # Below this share of the squares, a sum of squared deviations is rounding noise from equal values.
-    deviations = "if(squares - total * total / count > 1e-14 * squares, squares - total * total / count, 0D)"
+    deviations = squared_deviations("count", "total", "squares")
     trend = (
         union_all(changes)
         .groupBy("population", "response", "time")

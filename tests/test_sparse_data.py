@@ -96,3 +96,17 @@ def test_one_response_gives_nothing_to_compare(spark, only_responders, query, ro
 def test_separable_subjects_are_still_scored(spark, tiny_trial):
     scores = profiles.predict_response_baseline(spark, tiny_trial).collect()
     assert [row.probability > 0.5 for row in scores] == [row.response == "yes" for row in scores]
+
+
+def test_equal_percentages_have_no_spread_at_all(spark, tmp_path):
+    trial = made_up.odd_trial()
+    trial["cell_counts"] = [(sample, 10, 20, 30, 15, 33) for sample, *_ in trial["cell_counts"]]
+    folder = made_up.write_folder(tmp_path, trial)
+    assert {row.std for row in cohort.subgroup_summary(spark, folder).collect()} == {0.0, None}
+    assert {row.skewness for row in cohort.distribution_profile(spark, folder).collect()} == {0.0}
+
+
+def test_a_single_sample_has_no_residual(spark, tmp_path):
+    folder = made_up.write_folder(tmp_path, {**made_up.TINY_TRIAL, "samples": made_up.TINY_TRIAL["samples"][:1]})
+    assert_same_rows(assumptions.fitted_residuals(spark, folder), [("smp01", "subj1", "yes", 20.0, None, None)])
+    assert assumptions.residuals_by_fitted_bin(spark, folder).isEmpty()
