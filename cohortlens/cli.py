@@ -6,7 +6,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from cohortlens.jobs import ingest, live, reports, scoring
+from cohortlens.jobs import ingest, live, model_checks, reports, scoring
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort
 from cohortlens.plans import catalog
 from cohortlens.session import get_session
@@ -23,7 +23,7 @@ COMMANDS = {
     "baseline": reports.baseline_report,
     "responders": reports.responder_report,
     "dashboard": reports.refresh_dashboard,
-    "validate-model": reports.validate_model,
+    "validate-model": model_checks.validate_model,
     "study": reports.run_study,
     "train": scoring.train_response_model,
     "score": scoring.score_subjects,
@@ -60,6 +60,7 @@ def _flag(name: str) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose commands take their options and help from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="cohortlens", description="Cohort analytics for immune cell counts.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():

@@ -4,14 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cohortlens.functions import literal, stacked
 from cohortlens.jobs.ingest import rebuild_store
 from cohortlens.jobs.outcome import Outcome
-from cohortlens.operators import cohorts, comparison, composition, diagnostics, summaries
+from cohortlens.operators import cohorts, comparison, composition, summaries
 from cohortlens.operators.browsing import PREVIEW_ROWS
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort
-from cohortlens.operators.gee import EXCHANGEABLE
-from cohortlens.operators.joins import union_all
 from cohortlens.runtime import concurrently, pin
 from cohortlens.schema import MIDPOINT_DAY
 from cohortlens.sources.tables import TrialTables, open_trial, write_table, write_tables
@@ -108,66 +105,6 @@ def refresh_dashboard(spark: SparkSession, store: str, output: str, cohort: Coho
     return Outcome(overview)
 
 
-def validate_model(spark: SparkSession, store: str, output: str, cohort: Cohort = STUDY_COHORT) -> Outcome:
-    """Check the responder model's assumptions, write every diagnostic table and return the key figures."""
-    trial = open_trial(spark, store)
-    shares = pin(composition.cohort_shares(trial, cohort))
-
-    def describe_data() -> dict[str, DataFrame]:
-        tables = {
-            "cohort_attrition": lambda: cohorts.cohort_attrition(trial, cohort),
-            "time_points": lambda: cohorts.time_points(trial, cohort),
-            "cluster_size_distribution": lambda: cohorts.cluster_size_distribution(trial, cohort),
-            "distribution_profile": lambda: summaries.distribution_profile(shares),
-        }
-        written = write_tables(spark, output, tables)
-        sizes = stacked(["item", "value"], ([literal(item), item] for item in ("subjects", "samples")))
-        return {
-            "cohort": written["cohort_attrition"].where("stage = 'cohort'").selectExpr(sizes),
-            "skewness": written["distribution_profile"].select("population", "skewness"),
-        }
-
-    def check_full_model() -> dict[str, DataFrame]:
-        fits = comparison.fit_full_model(shares).pinned()
-        tables = {
-            "coefficient_table": diagnostics.coefficient_table(fits),
-            "model_summary": diagnostics.model_summary(fits, shares),
-            "compare_responders": comparison.compare_responders(fits),
-        }
-        write_tables(spark, output, tables)
-        return {"rho": fits.frame.select("outcome", "rho")}
-
-    def check_correlation() -> dict[str, DataFrame]:
-        fits = diagnostics.fit_each_correlation(shares).pinned()
-        residuals = diagnostics.fitted_residuals(fits.under(EXCHANGEABLE), shares)
-        tables = {
-            "correlation_comparison": diagnostics.correlation_comparison(fits),
-            "working_correlation": diagnostics.working_correlation(fits),
-            "robust_vs_naive_se": diagnostics.robust_vs_naive_se(fits.under(EXCHANGEABLE)),
-            "fitted_residuals": residuals,
-            "qq_normal": lambda: diagnostics.qq_normal(residuals),
-        }
-        written = write_tables(spark, output, tables)
-        ratio = "try_divide(baseline.robust_se, baseline.naive_se)"
-        return {
-            "se_ratio": comparison.key_terms(fits).selectExpr("correlation", ratio),
-            "qq_line": written["qq_normal"].where("rank = 1").selectExpr("'slope'", "max(slope)"),
-        }
-
-    def check_centering() -> dict[str, DataFrame]:
-        fits = diagnostics.fit_centered(shares).pinned()
-        write_table(diagnostics.centered_sensitivity(fits), output, "centered_sensitivity")
-        return {"centered_coef": comparison.key_terms(fits).select("correlation", "baseline.coef")}
-
-    checks = concurrently(spark, describe_data, check_full_model, check_correlation, check_centering)
-    figures = union_all(
-        rows.toDF("item", "value").selectExpr(f"{literal(section)} AS section", "item", "double(value) AS value")
-        for sections in checks
-        for section, rows in sections.items()
-    )
-    return Outcome(write_table(figures, output, "key_figures"))
-
-
 def run_study(
     spark: SparkSession,
     delivery: str,

@@ -28,10 +28,12 @@ class Cohort:
 
     @property
     def subject_filter(self) -> str:
+        """SQL that selects the cohort's subjects from rows with decoded names."""
         return f"condition_name = {literal(self.condition)} AND treatment_name = {literal(self.treatment)}"
 
     @property
     def sample_filter(self) -> str:
+        """SQL that selects the cohort's kind of sample."""
         return f"sample_type = {literal(self.sample_type)}"
 
 
@@ -91,29 +93,23 @@ def baseline_cohort(tables: TrialTables, cohort: Cohort = STUDY_COHORT) -> DataF
     return samples.selectExpr("subject_id", "project_id", "response", "sex", "sample_id")
 
 
+def decoded_subjects(tables: TrialTables) -> DataFrame:
+    """Every subject, with the names of its condition and treatment in place of their ids."""
+    return with_names(tables.subjects, tables).selectExpr(
+        "subject_id", "project_id", "condition_name", "treatment_name", "response", "sex", "age"
+    )
+
+
 def subject_profiles(tables: TrialTables) -> DataFrame:
-    """Every subject with decoded names, its number of samples and its visit days, such as ``0,7,14``."""
+    """``decoded_subjects`` with their number of samples and their visit days, such as ``0,7,14``."""
     visits = (
         tables.samples.groupBy("subject_id", TIME)
         .count()
         .groupBy("subject_id")
         .agg(*aggregates(n_samples="sum(count)", days=f"sort_array(collect_list({TIME}))"))
+        .selectExpr("subject_id", "n_samples", "concat_ws(',', CAST(days AS array<string>)) AS visit_days")
     )
-    return (
-        tables.subjects.join(visits, "subject_id", "left")
-        .transform(with_names, tables)
-        .selectExpr(
-            "subject_id",
-            "project_id",
-            "condition_name",
-            "treatment_name",
-            "response",
-            "sex",
-            "age",
-            "coalesce(n_samples, 0) AS n_samples",
-            "concat_ws(',', CAST(days AS array<string>)) AS visit_days",
-        )
-    )
+    return decoded_subjects(tables).join(visits, "subject_id", "left").fillna({"n_samples": 0, "visit_days": ""})
 
 
 def _roster_subjects(tables: TrialTables, cohort: Cohort, **figures: str) -> DataFrame:

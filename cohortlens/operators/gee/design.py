@@ -49,9 +49,11 @@ class CellDesign:
         self._core_terms = len(self.terms) - (len(levels[widest.factor]) - 1 if widest else 0)
 
     def vector(self, per_cell: np.ndarray) -> np.ndarray:
+        """Add up one vector per cell into one over all terms. Entries beyond the basis are ignored."""
         return np.bincount(self._places.ravel(), per_cell[:, self._basis].ravel(), len(self.terms) + 1)[1:]
 
     def blocks(self, per_cell: np.ndarray) -> Blocks:
+        """Add up one symmetric matrix per cell in the same way."""
         height, width = self._core_terms + 1, len(self.terms) + 1
         places = self._places[:, : self._core_effects, None] * width + self._places[:, None, :]
         entries = per_cell[:, self._basis[: self._core_effects]][:, :, self._basis]
@@ -74,6 +76,7 @@ class NormalEquations:
 
     ``A^-1 = U S^-1 U' + E``, where ``S`` is what remains of the core and ``E`` inverts the diagonal
     block. The ``nullity`` weakest directions of ``S`` are left out; by default, those that are noise.
+    ``aliased`` marks the terms that take part in such a direction, and so cannot be estimated.
     """
 
     def __init__(self, matrix: Blocks, nullity: int | None = None):
@@ -92,9 +95,11 @@ class NormalEquations:
         self.aliased = ((lost * norms[:, None]) ** 2).sum(axis=1) > RANK_TOLERANCE
 
     def solve(self, vector: np.ndarray) -> np.ndarray:
+        """``A^-1 vector``."""
         return self._directions @ (vector @ self._directions / self._values) + self._reciprocals * vector
 
     def inverse_diagonal(self) -> np.ndarray:
+        """The diagonal of ``A^-1``."""
         return (self._directions**2 / self._values).sum(axis=1) + self._reciprocals
 
     def sandwich_diagonal(self, meat: Blocks) -> np.ndarray:

@@ -31,6 +31,9 @@ class Effect(NamedTuple):
 class Model:
     """The columns that a model uses. It always has an intercept.
 
+    Fits work from sums of powers. Centre a numeric column whose mean is many hundred times its
+    spread, such as a date, or the robust errors lose digits.
+
     Attributes:
         cluster: identifies the observations that correlate, such as one subject's samples.
         factors: text columns, each constant within a cluster.
@@ -54,10 +57,12 @@ class Model:
 
     @property
     def variables(self) -> tuple[str, ...]:
+        """All numeric columns."""
         return (*self.fixed, *self.varying)
 
     @property
     def effects(self) -> list[Effect]:
+        """The intercept, the main effects and the interactions."""
         def by_level(factor: str, variable: str | None = None) -> Effect:
             label = self.labels.get(factor, factor)
             return Effect(factor, variable, prefix=f"{label}[T.", suffix=f"]:{variable}" if variable else "]")

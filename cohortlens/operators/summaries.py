@@ -44,6 +44,12 @@ def panel_order(panel: Sequence[str] = PANEL) -> Column:
     return F.expr(position_in(panel, "population"))
 
 
+def in_chart_order(rows: DataFrame, panel: Sequence[str] = PANEL, then_by: Sequence[str] = ()) -> DataFrame:
+    """Put ``position`` first: the rows numbered by panel order, then non-responders before responders."""
+    ordered, _ = numbered(rows, [panel_order(panel), "response", *then_by], "position")
+    return ordered.selectExpr("position", *rows.columns)
+
+
 def medians(shares: DataFrame, by: Sequence[str], panel: Sequence[str] = PANEL, **figures: str) -> DataFrame:
     """Per group: the exact ``median`` percentage, ``n`` and any further aggregates of ``percentage``."""
     long = by_population(shares, panel)
@@ -84,8 +90,8 @@ def time_trend(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
     )
     rows = ([literal(name), *(f"{name}_{figure}" for figure in figures)] for name in panel)
     long = days.selectExpr("response", "time", stacked(["population", *figures], rows))
-    ordered, _ = numbered(long, [panel_order(panel), "response", "time"], "position")
-    return ordered.selectExpr("position", *_GROUP, "time", *figures, "try_divide(std, sqrt(count)) AS sem")
+    trend = long.selectExpr(*_GROUP, "time", *figures, "try_divide(std, sqrt(count)) AS sem")
+    return in_chart_order(trend, panel, then_by=["time"])
 
 
 def subgroup_summary(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.jobs import reports
+from cohortlens.jobs import model_checks
 from cohortlens.operators import bootstrap, diagnostics
 from cohortlens.operators.comparison import fit_full_model
 from cohortlens.plans import inputs
@@ -20,7 +20,7 @@ def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every diagnostic table of the responder model, and return the key figures."""
-    return reports.validate_model(spark, data_dir, scratch_location(spark, "validation")).logged()
+    return model_checks.validate_model(spark, data_dir, scratch_location(spark, "validation")).logged()
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

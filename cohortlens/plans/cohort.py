@@ -41,6 +41,11 @@ def cohort_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_roster(open_trial(spark, data_dir))
 
 
+def decoded_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subject with its condition and treatment spelt out; filter it by id to look one up."""
+    return cohorts.decoded_subjects(open_trial(spark, data_dir))
+
+
 def subject_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject with its decoded condition and treatment and its visit days in order."""
     return cohorts.subject_profiles(open_trial(spark, data_dir))
@@ -103,10 +108,14 @@ def descriptive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.descriptive_summary(_pinned_shares(spark, data_dir, "response"))
 
 
+def ordered_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptive summary numbered as reports show it: by panel position, non-responders first."""
+    return summaries.in_chart_order(descriptive_summary(spark, data_dir))
+
+
 def median_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median percentage per population and response, in chart order."""
-    medians = summaries.median_overview(_pinned_shares(spark, data_dir, "response"))
-    return medians.orderBy(summaries.panel_order(), "response")
+    """The exact median percentage per population and response."""
+    return summaries.median_overview(_pinned_shares(spark, data_dir, "response"))
 
 
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ BASELINE_COHORT = f"WITH {COHORT} SELECT subject_id, project_id, response, sex,
 
 COHORT_ROSTER = f"WITH {COHORT} SELECT subject_id, response, sample_id, time_from_treatment_start FROM roster"
 
+DECODED_SUBJECTS = """
+    SELECT subject_id, project_id, condition_name, treatment_name, response, sex, age
+    FROM subjects JOIN conditions USING (condition_id) JOIN treatments USING (treatment_id)"""
+
 SUBJECT_PROFILES = """
     SELECT subject_id, project_id, condition_name, treatment_name, response, sex, age, count(sample_id) AS n_samples,
            coalesce(array_to_string(list_sort(list(DISTINCT time_from_treatment_start)), ','), '') AS visit_days
@@ -79,6 +83,9 @@ DESCRIPTIVE_SUMMARY = f"""
            {rounded("stddev_samp(percentage)", 2)} AS std
     FROM percentages GROUP BY 1, 2"""
 
+ORDERED_SUMMARY = f"""
+    SELECT row_number() OVER (ORDER BY {PANEL_POSITION}, response) AS position, * FROM ({DESCRIPTIVE_SUMMARY})"""
+
 MEDIAN_OVERVIEW = f"""
     WITH {COHORT} SELECT population, response, median(percentage) AS median_pct FROM percentages GROUP BY 1, 2"""
 

@@ -76,6 +76,11 @@ def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.derive_samples(loading.judge_rows(delivery, loading.decide_subjects(delivery)))
 
 
+def first_wins_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of a load: for every subject, sample and set of counts, the delivered row that won."""
+    return loading.winning_rows(inputs.delivery(spark, data_dir))
+
+
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that a load would skip, and list each with the first stage that failed."""
     outcome = ingest.quarantine_delivery(spark, inputs.delivery_path(data_dir), scratch_location(spark, "quarantine"))

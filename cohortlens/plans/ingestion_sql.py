@@ -104,6 +104,11 @@ LOAD_SUBJECTS = f"{_FRESH_LOAD} SELECT * FROM new_subjects"
 
 LOAD_SAMPLES = f"{_FRESH_LOAD} SELECT * FROM new_samples LEFT JOIN new_cell_counts USING (sample_id)"
 
+FIRST_WINS_DEDUP = f"""{_FRESH_LOAD}
+    SELECT 'subjects' AS table_name, subject_id AS key, row_idx FROM new_subjects
+    UNION ALL SELECT 'samples', sample_id, sample_row_idx FROM new_samples
+    UNION ALL SELECT 'cell_counts', sample_id, counts_row_idx FROM new_cell_counts"""
+
 _REJECTED = """
     SELECT row_idx, subject, "sample",
            CASE WHEN NOT decided THEN 'bad_age'

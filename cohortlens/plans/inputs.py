@@ -10,10 +10,12 @@ from cohortlens.sources.tables import open_trial, read_csv_archive, read_deliver
 
 
 def delivery_path(data_dir: str) -> str:
+    """The Parquet delivery of unparsed rows."""
     return f"{data_dir}/intake_rows.parquet"
 
 
 def panel_feed_path(data_dir: str) -> str:
+    """The long-format feed of finer cell types."""
     return f"{data_dir}/panel_counts.parquet"
 
 

@@ -80,6 +80,7 @@ def is_broadcast_join(join: DataFrame) -> bool:
 
 
 def fits_broadcast(size: int) -> bool:
+    """Whether this many bytes may be sent to every executor."""
     return size <= BROADCAST_BYTES
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins on text ids skip their sort wherever every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load compiles more than the default 100 classes, so a stream would recompile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

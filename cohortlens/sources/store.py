@@ -28,10 +28,10 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self._manifest = Location(spark, f"{self.location}/_loads.json")
         self.exists = self._manifest.exists()
-        manifest = json.loads(self._manifest.read_text()) if self.exists else {}
+        manifest = self._read_manifest()
         self._loads: list[dict] = manifest.get("loads", [])
         self._schemas: dict[str, dict] = manifest.get("schemas", {})
 
@@ -65,6 +65,7 @@ class Store:
             rows.write.parquet(folder, mode="overwrite")
             return self.spark.read.schema(rows.schema).parquet(folder)
 
+        self._require_current()
         return dict(zip(tables, concurrently(self.spark, *(partial(write, *item) for item in tables.items()))))
 
     def commit(self, staged: Mapping[str, DataFrame], label: str | None = None) -> None:
@@ -91,6 +92,15 @@ class Store:
     def _loads_of(self, table: str) -> list[int]:
         return [number for number, load in enumerate(self._loads) if table in load["tables"]]
 
+    def _read_manifest(self) -> dict:
+        return json.loads(self._manifest.read_text()) if self._manifest.exists() else {}
+
+    def _require_current(self) -> None:
+        """Keep a writer that was overtaken from overwriting the load that finished in the meantime."""
+        if self._read_manifest().get("loads", []) != self._loads:
+            raise RuntimeError(f"another job has changed the store at {self.location}; run this one again")
+
     def _publish(self, loads: list[dict], schemas: dict[str, dict]) -> None:
+        self._require_current()
         self._manifest.write_text(json.dumps({"loads": loads, "schemas": schemas}))
         self._loads, self._schemas, self.exists = loads, schemas, True

@@ -30,6 +30,14 @@ def test_rows_of_an_abandoned_load_never_surface(spark, tmp_path):
     assert_same_rows(store.read("other"), [(0, 0)])
 
 
+def test_an_overtaken_writer_cannot_overwrite_a_finished_load(spark, tmp_path):
+    slow, fast = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    fast.append({"numbers": spark.range(1)})
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.append({"numbers": spark.range(5, 9)})
+    assert_same_rows(fast.read("numbers"), [(0, 0)])
+
+
 def test_a_half_replaced_store_refuses_readers_until_it_is_rebuilt(spark, tiny_trial, tmp_path):
     store = str(tmp_path)
     first = ingest.copy_store(spark, tiny_trial, store).result.collect()
