@@ -7,11 +7,11 @@ table whose size follows the model, not the data. Outcomes and groups are fitted
 """
 
 from cohortlens.operators.gee.autoregressive import fit_ar1
-from cohortlens.operators.gee.exchangeable import fit_cluster_sums, fit_gee, fit_leaving_out
+from cohortlens.operators.gee.exchangeable import fit_gee, fit_leaving_out, fit_moments
 from cohortlens.operators.gee.fits import Fits
 from cohortlens.operators.gee.gamma import fit_gamma_log
 from cohortlens.operators.gee.model import AR1, EXCHANGEABLE, INDEPENDENCE, Model, complete_rows, design_matrix
-from cohortlens.operators.gee.moments import cluster_sums, merge_cluster_sums
+from cohortlens.operators.gee.moments import cell_moments, cluster_sums, revised_moments
 
 __all__ = [
     "AR1",
@@ -19,13 +19,14 @@ __all__ = [
     "INDEPENDENCE",
     "Fits",
     "Model",
+    "cell_moments",
     "cluster_sums",
     "complete_rows",
     "design_matrix",
     "fit_ar1",
-    "fit_cluster_sums",
     "fit_gamma_log",
     "fit_gee",
     "fit_leaving_out",
-    "merge_cluster_sums",
+    "fit_moments",
+    "revised_moments",
 ]

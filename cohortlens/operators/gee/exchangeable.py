@@ -32,19 +32,19 @@ def fit_gee(
     Every group of ``by`` gets its own terms and fit. Rows that lack a value are left out, and a
     fit with fewer than ``min_clusters`` clusters reports only its counts.
     """
-    sums = cluster_sums(observations, model, outcomes, by)
-    return fit_cluster_sums(sums, model, outcomes, by, correlations, min_clusters)
+    cells = cell_moments(cluster_sums(observations, model, outcomes, by), model, outcomes, by)
+    return fit_moments(cells, model, outcomes, by, correlations, min_clusters)
 
 
-def fit_cluster_sums(
-    sums: DataFrame,
+def fit_moments(
+    cells: DataFrame,
     model: Model,
     outcomes: Sequence[str],
     by: Sequence[str] = (),
     correlations: Sequence[str] = (EXCHANGEABLE,),
     min_clusters: int = 0,
 ) -> Fits:
-    """``fit_gee`` for callers that keep ``cluster_sums`` instead of observations."""
+    """``fit_gee`` for callers that have ``cell_moments`` instead of observations."""
     if not set(correlations) <= {INDEPENDENCE, EXCHANGEABLE}:
         raise ValueError(f"the working correlation must be {INDEPENDENCE} or {EXCHANGEABLE}; see also fit_ar1")
     layout = MomentLayout(model)
@@ -53,7 +53,7 @@ def fit_cluster_sums(
         for name in correlations:
             yield {"correlation": name, **_solve(cells, model, layout, name == EXCHANGEABLE, min_clusters)}
 
-    return Fits(solve_groups(cell_moments(sums, model, outcomes, by), outcomes, by, solve), model, outcomes, by)
+    return Fits(solve_groups(cells, outcomes, by, solve), model, outcomes, by)
 
 
 def fit_leaving_out(observations: DataFrame, model: Model, outcomes: Sequence[str], factor: str) -> Fits:

@@ -7,10 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import literal
-from cohortlens.operators.gee.exchangeable import MAX_ITERATIONS, fit_cluster_sums
+from cohortlens.operators.gee.exchangeable import MAX_ITERATIONS, fit_moments
 from cohortlens.operators.gee.fits import Fits
 from cohortlens.operators.gee.model import Model, complete_rows
-from cohortlens.operators.gee.moments import cluster_sums
+from cohortlens.operators.gee.moments import cell_moments, cluster_sums
 from cohortlens.runtime import pin_measured
 
 # Iteration ends when no coefficient moves by more than this share of its standard error.
@@ -37,7 +37,8 @@ def fit_gamma_log(observations: DataFrame, model: Model, outcomes: Sequence[str]
     predicted, previous = rows.selectExpr("*", *(f"double(NULL) AS {name}_fitted" for name in outcomes)), {}
     for _ in range(MAX_ITERATIONS):
         working = predicted.selectExpr(*columns, *map(working_outcome, outcomes))
-        fits = fit_cluster_sums(cluster_sums(working, model, outcomes, shared_rows=False), model, outcomes).pinned()
+        cells = cell_moments(cluster_sums(working, model, outcomes, shared_rows=False), model, outcomes)
+        fits = fit_moments(cells, model, outcomes).pinned()
         # One row per outcome and term.
         estimates = fits.coefficients().selectExpr("outcome", "term", "coef", "naive_se").dropna().collect()
         if all(

@@ -97,12 +97,6 @@ def cluster_sums(
     return rows.groupBy(*_cluster_keys(model, by)).agg(*aggregates(**sums))
 
 
-def merge_cluster_sums(parts: DataFrame, model: Model, by: Sequence[str] = ()) -> DataFrame:
-    """Add up ``cluster_sums`` that were taken over different observations of the same clusters."""
-    keys = _cluster_keys(model, by)
-    return parts.groupBy(*keys).agg(*aggregates(**{name: f"sum({name})" for name in parts.columns if name not in keys}))
-
-
 def cell_moments(sums: DataFrame, model: Model, outcomes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``outcome``, factor levels and cluster ``size``: the array of ``MomentLayout``'s ``moments``."""
     cell = [*by, "outcome", *model.factors, "size"]
@@ -121,3 +115,27 @@ def cell_moments(sums: DataFrame, model: Model, outcomes: Sequence[str], by: Seq
     )
     moments = ", ".join(f"sum({' * '.join(monomial) or '1D'})" for monomial in MomentLayout(model).monomials)
     return clusters.groupBy(*cell).agg(*aggregates(moments=f"array({moments})"))
+
+
+def revised_moments(
+    cells: DataFrame, earlier: DataFrame, added: DataFrame, model: Model, outcomes: Sequence[str]
+) -> DataFrame:
+    """Bring ``cell_moments`` up to date with the ``cluster_sums`` of ``added`` observations.
+
+    Each cluster that grew is taken out of its old cell and put into its new one. ``earlier`` must
+    hold all earlier sums of those clusters, in any number of parts; other clusters are not touched.
+    """
+    grown = earlier.join(added.select(model.cluster), model.cluster, "left_semi")
+    signed = grown.selectExpr("*", "explode(array(-1, 1)) AS _sign").unionByName(added.selectExpr("*", "1 AS _sign"))
+    keys = _cluster_keys(model, ["_sign"])
+    totals = {name: f"sum({name})" for name in added.columns if name not in keys}
+    whole = signed.groupBy(*keys).agg(*aggregates(**totals))
+    moments = ", ".join(f"sum(_sign * moments[{index}])" for index in range(len(MomentLayout(model).monomials)))
+    # The first moment counts a cell's clusters.
+    return (
+        cell_moments(whole, model, outcomes, by=["_sign"])
+        .unionByName(cells.selectExpr("*", "1 AS _sign"))
+        .groupBy("outcome", *model.factors, "size")
+        .agg(*aggregates(moments=f"array({moments})"))
+        .where("moments[0] > 0")
+    )

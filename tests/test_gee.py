@@ -6,7 +6,6 @@ import pytest
 
 from cohortlens.operators import gee
 from cohortlens.operators.gee.lag_sums import LagSums
-from cohortlens.operators.gee.moments import cell_moments
 from cohortlens.operators.joins import union_all
 from tests.support import dense
 from tests.support.compare import assert_same_rows
@@ -74,11 +73,23 @@ def test_a_factor_may_have_very_many_levels(spark):
 def test_the_solver_gets_no_more_rows_when_the_data_grows(spark):
     def cells(rows: int) -> int:
         observations = spark.range(rows).selectExpr("id div 4 AS plot", "string(id div 4 % 3) AS arm", "rand(1) AS y")
-        return cell_moments(gee.cluster_sums(observations, ARM_ONLY, ["y"]), ARM_ONLY, ["y"]).count()
+        return gee.cell_moments(gee.cluster_sums(observations, ARM_ONLY, ["y"]), ARM_ONLY, ["y"]).count()
 
     assert cells(120) == cells(120_000) == 3
 
 
+def test_revised_moments_give_the_fit_of_all_rows(spark):
+    rows = spark.createDataFrame(field_trial([1, 2, 3, 4, 6] * 12))
+    parts = ("week = 0 AND arm != 'c'", "week = 1 AND arm != 'c'", "week > 1 OR arm = 'c'")
+    first, second, added = (gee.cluster_sums(rows.where(part), RICH, ["y"]) for part in parts)
+    before = gee.cell_moments(gee.cluster_sums(rows.where(f"NOT ({parts[2]})"), RICH, ["y"]), RICH, ["y"])
+
+    revised = gee.revised_moments(before, first.union(second), added, RICH, ["y"])
+
+    expected = gee.fit_gee(rows, RICH, ["y"]).coefficients()
+    assert_same_rows(gee.fit_moments(revised, RICH, ["y"]).coefficients(), expected, tolerance=1e-7)
+
+
 @pytest.mark.parametrize("tuning", [{}, {"coarsening": 2, "block_rows": 100}])
 def test_autoregression_counts_every_pair_of_a_cluster_that_spans_blocks(spark, many_partitions, tuning):
     rows = field_trial([1, 2, 3, 5] * 30 + [400])
