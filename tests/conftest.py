@@ -18,7 +18,9 @@ def spark():
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    # Py4J holds on to every stream's callback, which would keep test modules alive beyond the interpreter's exit.
+    session.sparkContext._gateway.gateway_property.pool.clear()
 
 
 @pytest.fixture

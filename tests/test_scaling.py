@@ -100,3 +100,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("master", "setting"), [("yarn", "hdfs:///shared"), ("local[2]", None)])
+def test_a_temporary_folder_stands_in_only_for_a_missing_setting(monkeypatch, master, setting):
+    monkeypatch.setattr(runtime.tempfile, "mkdtemp", lambda prefix: "temporary")
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
+    assert runtime.shared_folder(session) == (setting or "temporary")
