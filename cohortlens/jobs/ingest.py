@@ -39,7 +39,7 @@ def append_delivery(spark: SparkSession, delivery: str, store: str, delivery_for
     """Add a delivery's new keys to the store as one load, and return how each table grew."""
     written = Store(spark, store)
     rows = DELIVERY_READERS[delivery_format](spark, delivery)
-    number = len(written.labels)
+    number = written.loads
     written.append(loading.normalize(rows, trial_in(written)).tables)
     growth = union_all(
         written.read(table).selectExpr(

@@ -9,11 +9,8 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._context = spark.sparkContext
-        self._hadoop = self._context._jvm.org.apache.hadoop.fs
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.Path(path)
-        self._system = self._path.getFileSystem(self._settings)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -33,18 +30,16 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write through a draft and a rename, so readers see either the old text or the new."""
+    def create(self, text: str) -> None:
+        """Write a new file through a draft and a rename, so that readers see all of it or nothing."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        options = self._context._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        files = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        files.rename(draft, self._path, options)
+        if not self._system.rename(draft, self._path):
+            raise OSError(f"could not create {self.uri}")
 
 
 def require_path(spark: SparkSession, path: str, what: str) -> str:

@@ -3,80 +3,104 @@
 ::
 
     <location>/<table>/load=<n>/*.parquet    the rows that load n added to the table
-    <location>/_loads.json                   the loads that finished, and the tables' schemas
+    <location>/_loads/<version>.json         the newest says which loads have finished
 
-Spark commits one table at a time, but a load touches several. Readers therefore take only the
-loads in ``_loads.json``, which is written last. A load that stops earlier stays invisible, and the
-next attempt overwrites it. One writer may work on a location at a time.
+Spark commits one table at a time, but a load touches several. Readers therefore take only the loads
+in the newest manifest, which is written last and never changed. A load that stops earlier stays
+invisible, and the next attempt overwrites it. One writer may work on a location at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
+from copy import deepcopy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortlens.functions import is_one_of
 from cohortlens.runtime import concurrently
 from cohortlens.sources.files import Location
 
 
+def _empty_state() -> dict:
+    return {"id": uuid.uuid4().hex, "loads": 0, "progress": {}, "tables": {}}
+
+
 class Store:
     """The tables at ``location`` as they were when opened, plus what this object has written."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._manifest = Location(spark, f"{self.location}/_loads.json")
-        self.exists = self._manifest.exists()
-        manifest = self._read_manifest()
-        self._loads: list[dict] = manifest.get("loads", [])
-        self._schemas: dict[str, dict] = manifest.get("schemas", {})
+        self._version = self._newest_version()
+        self._state = json.loads(self._manifest(self._version).read_text()) if self.exists else _empty_state()
 
     @property
-    def labels(self) -> list[str]:
-        """The label of every finished load; a label's index is its load number."""
-        return [load["label"] for load in self._loads]
+    def exists(self) -> bool:
+        """Whether a store was ever started at this location."""
+        return self._version > 0
+
+    @property
+    def id(self) -> str:
+        """Stays the same from load to load, and changes when the store is replaced."""
+        return self._state["id"]
+
+    @property
+    def loads(self) -> int:
+        """How many loads have finished, which is also the number of the next."""
+        return self._state["loads"]
+
+    @property
+    def progress(self) -> Mapping[str, int]:
+        """How far each source has been loaded, such as a stream's last batch."""
+        return self._state["progress"]
 
     def has(self, table: str) -> bool:
         """Whether a finished load has written the table."""
-        return table in self._schemas
+        return table in self._state["tables"]
 
     def read(self, table: str, since: int = 0) -> DataFrame:
         """The rows that load number ``since`` and later ones added, with their ``load`` number."""
         if not self.has(table):
             raise FileNotFoundError(f"no finished load has written {table} to {self.location}")
-        loads = [number for number in self._loads_of(table) if number >= since]
-        schema = StructType.fromJson(self._schemas[table]).add("load", "long")
+        entry = self._state["tables"][table]
+        schema = StructType.fromJson(entry["schema"]).add("load", "long")
+        finished = " OR ".join(f"load BETWEEN {first} AND {last}" for first, last in entry["load_ranges"])
         rows = self.spark.read.schema(schema).parquet(f"{self.location}/{table}")
-        return rows.where(is_one_of("load", loads) if loads else "false")
+        return rows.where(f"load >= {since} AND ({finished})")
 
     def read_latest(self, table: str) -> DataFrame:
         """The newest edition of a table that every load writes in full."""
-        return self.read(table, since=max(self._loads_of(table), default=0)).drop("load")
+        return self.read(table, since=self.loads - 1).drop("load")
 
     def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write tables for the next load and read them back. Others see them after ``commit``."""
 
         def write(table: str, rows: DataFrame) -> DataFrame:
-            folder = f"{self.location}/{table}/load={len(self._loads)}"
+            folder = f"{self.location}/{table}/load={self.loads}"
             rows.write.parquet(folder, mode="overwrite")
             return self.spark.read.schema(rows.schema).parquet(folder)
 
         self._require_current()
         return dict(zip(tables, concurrently(self.spark, *(partial(write, *item) for item in tables.items()))))
 
-    def commit(self, staged: Mapping[str, DataFrame], label: str | None = None) -> None:
-        """Finish the next load. A stream labels it with its batch, to recognise a replay."""
-        load = {"label": label or uuid.uuid4().hex, "tables": sorted(staged)}
-        schemas = {table: rows.schema.jsonValue() for table, rows in staged.items()}
-        self._publish([*self._loads, load], {**schemas, **self._schemas})
-
-    def append(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
+    def commit(self, staged: Mapping[str, DataFrame], progress: Mapping[str, int] | None = None) -> None:
+        """Finish the next load, and record a source's ``progress`` in the same step."""
+        state = deepcopy(self._state)
+        for table, rows in staged.items():
+            entry = state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "load_ranges": []})
+            ranges = entry["load_ranges"]
+            first = ranges.pop()[0] if ranges and ranges[-1][1] == self.loads - 1 else self.loads
+            ranges.append([first, self.loads])
+        state["loads"] += 1
+        state["progress"].update(progress or {})
+        self._publish(state)
+
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to several tables as one load."""
-        self.commit(self.stage(tables), label)
+        self.commit(self.stage(tables))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Start the store afresh with ``tables`` as its only load. They must not be read from this store."""
@@ -85,22 +109,27 @@ class Store:
             writer = rows.selectExpr("*", "0 AS load").write.option("partitionOverwriteMode", "static")
             writer.parquet(f"{self.location}/{table}", mode="overwrite", partitionBy="load")
 
-        self._publish([], {})
+        self._publish(_empty_state())
         concurrently(self.spark, *(partial(write, *item) for item in tables.items()))
         self.commit(tables)
 
-    def _loads_of(self, table: str) -> list[int]:
-        return [number for number, load in enumerate(self._loads) if table in load["tables"]]
+    def _manifest(self, version: int) -> Location:
+        return Location(self.spark, f"{self.location}/_loads/{version:08d}.json")
 
-    def _read_manifest(self) -> dict:
-        return json.loads(self._manifest.read_text()) if self._manifest.exists() else {}
+    def _newest_version(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last without listing them all."""
+        missing = 1
+        while self._manifest(missing).exists():
+            missing *= 2
+        versions = range(missing // 2 + 1, missing)
+        return missing // 2 + bisect_left(versions, True, key=lambda version: not self._manifest(version).exists())
 
     def _require_current(self) -> None:
         """Keep a writer that was overtaken from overwriting the load that finished in the meantime."""
-        if self._read_manifest().get("loads", []) != self._loads:
+        if self._manifest(self._version + 1).exists():
             raise RuntimeError(f"another job has changed the store at {self.location}; run this one again")
 
-    def _publish(self, loads: list[dict], schemas: dict[str, dict]) -> None:
+    def _publish(self, state: dict) -> None:
         self._require_current()
-        self._manifest.write_text(json.dumps({"loads": loads, "schemas": schemas}))
-        self._loads, self._schemas, self.exists = loads, schemas, True
+        self._manifest(self._version + 1).create(json.dumps(state))
+        self._version, self._state = self._version + 1, state

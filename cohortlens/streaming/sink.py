@@ -56,12 +56,11 @@ def write_to_store(
     def write(rows: DataFrame, batch_id: int) -> None:
         store = Store(spark, location)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"{stream_id}/{batch_id}"
-        if label in store.labels:
+        if batch_id <= store.progress.get(stream_id, -1):
             # The load finished but the checkpoint did not. The rows must still flow, to save the state.
             rows.write.format("noop").mode("append").save()
         else:
-            store.commit(stage(Batch(rows, store, stream_id)), label)
+            store.commit(stage(Batch(rows, store, stream_id)), {stream_id: batch_id})
         if afterwards is not None:
             afterwards(store)
 

@@ -10,13 +10,13 @@ from tests.support.stores import Stopped, stopping
 
 def test_a_reader_keeps_the_state_that_it_opened(spark, tmp_path):
     writer = Store(spark, str(tmp_path))
-    writer.append({"numbers": spark.range(2)}, "first")
+    writer.commit(writer.stage({"numbers": spark.range(2)}), {"feed": 7})
     reader = Store(spark, str(tmp_path))
-    writer.append({"numbers": spark.range(2, 3)}, "second")
+    writer.append({"numbers": spark.range(2, 3)})
 
     assert_same_rows(reader.read("numbers"), [(0, 0), (1, 0)])
     later = Store(spark, str(tmp_path))
-    assert later.labels == ["first", "second"]
+    assert (later.id, later.loads, later.progress) == (reader.id, 2, {"feed": 7})
     assert_same_rows(later.read("numbers", since=1), [(2, 1)])
     assert_same_rows(later.read_latest("numbers"), [(2,)])
 
@@ -26,8 +26,21 @@ def test_rows_of_an_abandoned_load_never_surface(spark, tmp_path):
     store.append({"kept": spark.range(1), "other": spark.range(1)})
     store.stage({"kept": spark.range(5), "other": spark.range(5)})
     store.append({"kept": spark.range(1, 2)})
+    store.append({"other": spark.range(2, 3)})
     assert_same_rows(store.read("kept"), [(0, 0), (1, 1)])
-    assert_same_rows(store.read("other"), [(0, 0)])
+    assert_same_rows(store.read("other"), [(0, 0), (2, 2)])
+
+
+def test_the_newest_manifest_counts_and_none_is_ever_changed(spark, tmp_path):
+    seen, table = {}, {"numbers": spark.range(1)}
+    for finished in range(20):
+        store = Store(spark, str(tmp_path))
+        assert store.loads == finished
+        store.commit(table)
+        manifests = {path: path.read_text() for path in tmp_path.glob("_loads/*.json")}
+        assert seen.items() < manifests.items()
+        seen = manifests
+    assert max(map(len, seen.values())) < min(map(len, seen.values())) + 5
 
 
 def test_an_overtaken_writer_cannot_overwrite_a_finished_load(spark, tmp_path):
