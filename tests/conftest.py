@@ -1,3 +1,4 @@
+import gc
 import os
 
 import pytest
@@ -19,8 +20,9 @@ def spark():
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
-    # Py4J holds on to every stream's callback, which would keep test modules alive beyond the interpreter's exit.
+    # Stream callbacks and Hypothesis's collector hook keep modules alive at exit, which DuckDB reports as a leak.
     session.sparkContext._gateway.gateway_property.pool.clear()
+    gc.callbacks.clear()
 
 
 @pytest.fixture
