@@ -4,8 +4,8 @@ No text is ever presented as clean. The risk on clean texts is estimated as the
 ones less the share, given by the class prior, that toxic texts contribute. That estimate is kept
 from going negative, which is what stops the model from memorising its few positive examples.
 
-The model is linear in cues: words and stems that are much commoner in the toxic examples. Counts are
-not divided by a text's length, so a few abusive words are still seen in a long text.
+The model is linear in cues: words and stems that the toxic examples themselves single out. A cue's
+count is discounted only mildly by a text's length, so a few abusive words still show in a long text.
 """
 
 from dataclasses import dataclass
@@ -18,26 +18,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import Words, split_words, text_function
-from cohortlens.llm.frames import known_labels, sample_ids, shuffle_partitions, with_texts
+from cohortlens.llm.frames import known_labels, sample_ids, with_texts
 from cohortlens.llm.subwords import Spellings
 from cohortlens.runtime import pin, pin_measured
 
-STEM_LETTERS = (4, 5, 6, 7, 8)
-# A cue needs this log-likelihood ratio, and this estimated share of toxic texts among those that have it.
+STEM_LETTERS = (3, 4, 5, 6, 7, 8)
+# A candidate needs this log-likelihood ratio, and this estimated share of toxic texts among those that have it.
 MIN_EVIDENCE, MIN_PRECISION = 3.0, 0.5
-_FEATURE_BITS = 40
+# The evidence at which a candidate, being one of very many, is as likely to be real as to be chance.
+EVEN_ODDS_EVIDENCE = 8.0
+# A candidate becomes a cue if it is among the strongest so many in at least so many toxic examples.
+STRONGEST, MIN_VOTES = 3, 2
+# Beyond this many words, counts are discounted by the square root of the length.
+USUAL_WORDS = 200
+PENALTY, RATE = 0.01, 0.2
+
+_FEATURE_BITS, _KIND_BITS = 40, 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues in rising order, a weight for each, and the logit of a text that has none."""
+    """The hashes of the candidate cues, strongest first, a weight for each, and the logit of a text that has none."""
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, how likely a whole text is toxic. Null and empty texts have no cue and get the lowest score.
+        """From 0 to 1, how likely a whole text is toxic. Null and empty texts have no cue, and get the bias alone.
 
         The score depends on the text only, so repeated rows, other columns and empty tables need no care.
         """
@@ -55,8 +63,7 @@ def train_toxicity_model(
     prior: float | None = None,
     max_positives: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_cues: int = 1_024,
-    steps: int = 400,
+    max_cues: int = 2_048,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit to the documents that ``labels[column]`` marks 1, against all of ``docs`` as unlabelled text.
@@ -81,13 +88,18 @@ def train_toxicity_model(
         unlabelled="count_if(NOT positive)",
     )
     sample = pin(with_texts(ids, docs).select("doc_id", "positive", "text"))
-    cues = _choose_cues(sample, sizes["positives"], sizes["unlabelled"], prior, max_cues)
+    cues, evidence = _candidates(sample, sizes["positives"], sizes["unlabelled"], prior, max_cues)
 
     find = text_function(lambda texts: _find_cues(texts, cues).as_lists(), "array<struct<cue: long, value: double>>")
     table = sample.select("doc_id", "positive", find("text").alias("found")).toArrow()
     table = table.sort_by([("positive", "ascending"), ("doc_id", "ascending")])
-    matrix = CueMatrix.from_lists(table["found"].combine_chunks())
-    return ToxicityModel(cues, *minimise_risk(matrix, table["positive"].to_numpy(), len(cues), prior, steps))
+    matrix, positive = CueMatrix.from_lists(table["found"].combine_chunks()), table["positive"].to_numpy()
+    # Words that merely stand beside real cues, as all words of a much-copied toxic text do, get no votes.
+    leading = np.arange(len(matrix.rows)) - np.searchsorted(matrix.rows, matrix.rows) < STRONGEST
+    elected = np.bincount(matrix.cues[leading & positive[matrix.rows]], minlength=len(cues)) >= MIN_VOTES
+    matrix = matrix._replace(values=matrix.values * elected[matrix.cues])
+    trust = elected * _sigmoid(evidence - EVEN_ODDS_EVIDENCE)
+    return ToxicityModel(cues, *minimise_risk(matrix, positive, trust, prior))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -96,7 +108,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 class CueMatrix(NamedTuple):
-    """A sparse matrix of ``texts`` rows, with its entries in row order."""
+    """A sparse matrix of ``texts`` rows, with its entries in order of row and cue."""
 
     rows: np.ndarray
     cues: np.ndarray
@@ -116,36 +128,39 @@ class CueMatrix(NamedTuple):
         return cls(pc.list_parent_indices(lists).to_numpy(), cues, values, len(lists))
 
 
-def minimise_risk(
-    matrix: CueMatrix, positive: np.ndarray, cues: int, prior: float, steps: int
-) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative risk under the logistic loss, by Adam.
+def non_negative_risk(scores: np.ndarray, positive: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
+    """The estimated error rate under the sigmoid loss, and its derivative by each score.
 
-    The risk is ``prior * R_p(toxic) + max(0, R_u(clean) - prior * R_p(clean))``. Whenever the second
-    estimate is negative, the step raises it instead. Weights stay non-negative and pay a small penalty,
-    so a cue that adds nothing to the others ends at zero.
+    It is ``prior * mean_p(1 - score) + max(0, mean_u(score) - prior * mean_p(score))``, with means
+    over the positive and over the unlabelled examples.
     """
     toxic_mass = np.where(positive, prior / positive.sum(), 0.0)
     clean_mass = np.where(positive, -toxic_mass, 1 / (~positive).sum())
-    penalty = PENALTY * toxic_mass.max()
-    parameters = np.append(np.zeros(cues), np.log(prior))
-    mean, square = np.zeros(cues + 1), np.zeros(cues + 1)
+    clean_risk = clean_mass @ scores
+    return toxic_mass @ (1 - scores) + max(clean_risk, 0), clean_mass * (clean_risk >= 0) - toxic_mass
+
+
+def minimise_risk(
+    matrix: CueMatrix, positive: np.ndarray, trust: np.ndarray, prior: float, steps: int = 400
+) -> tuple[np.ndarray, float]:
+    """The weights and the bias that minimise ``non_negative_risk``, by Adam.
+
+    A weight is one shared value times the cue's ``trust``, plus a penalised part of its own. A cue that
+    has so far always had others beside it thus still counts when it stands alone.
+    """
+    penalty = PENALTY * prior / positive.sum()
+    parameters = np.r_[np.zeros(len(trust)), 3.0, -3.0]
+    own, shared, bias = parameters[:-2], parameters[-2:-1], parameters[-1:]
+    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
-        logits = matrix.times(parameters[:-1]) + parameters[-1]
-        scores = _sigmoid(logits)
-        if clean_mass @ np.logaddexp(0, logits) >= 0:
-            slopes = clean_mass * scores - toxic_mass * (1 - scores)
-        else:
-            slopes = -clean_mass * scores
-        gradient = np.append(np.bincount(matrix.cues, matrix.values * slopes[matrix.rows], cues) + penalty, slopes.sum())
+        scores = _sigmoid(matrix.times(own + shared * trust) + bias)
+        slopes = non_negative_risk(scores, positive, prior)[1] * scores * (1 - scores)
+        by_cue = np.bincount(matrix.cues, matrix.values * slopes[matrix.rows], len(trust))
+        gradient = np.r_[by_cue + penalty * own, by_cue @ trust, slopes.sum()]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         rate = RATE * (1 - (step - 1) / steps)
         parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
-
-
-PENALTY, RATE = 0.1, 0.2
+    return own + shared * trust, float(bias[0])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -153,23 +168,28 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _spell(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The runs of letters and digits, and a row of feature hashes per distinct one: its stems and itself, or -1."""
+    """The runs of letters and digits, and a row of features per distinct one: its stems, or -1, and itself.
+
+    A feature is a hash whose lowest bits tell its kind, which rises from the shortest stem to the whole word.
+    """
     words = split_words(pc.replace_substring_regex(texts, r"[^\pL\pM\pN \n]+", " "))
     spellings = Spellings(words.vocabulary)
     hashes = np.column_stack([*map(spellings.stems, STEM_LETTERS), spellings.whole()])
-    features = (hashes >> (64 - _FEATURE_BITS)).astype(np.int64)
+    features = (hashes >> (64 - _FEATURE_BITS + _KIND_BITS)).astype(np.int64) << _KIND_BITS | np.arange(hashes.shape[1])
     features[:, :-1][hashes[:, :-1] == hashes[:, -1:]] = -1
     return words, features
 
 
 def _find_cues(texts: pa.Array, cues: np.ndarray) -> CueMatrix:
-    """For every text and cue, ``log(1 + count)``."""
+    """For every text and cue, the logarithm of 1 plus its discounted count. A word counts for its strongest cue only."""
     words, features = _spell(texts)
-    places = pc.index_in(features.ravel(), pa.array(cues)).fill_null(-1).to_numpy().reshape(features.shape)
-    telling = (places >= 0).any(axis=1)[words.codes]
-    found = places[words.codes[telling]]
-    keys, counts = np.unique((words.rows[telling, None] << 32 | found)[found >= 0], return_counts=True)
-    return CueMatrix(keys >> 32, keys % (1 << 32), np.log1p(counts), words.texts)
+    places = pc.index_in(features.ravel(), pa.array(cues)).fill_null(len(cues)).to_numpy().reshape(features.shape)
+    strongest = places.min(axis=1)[words.codes]
+    telling = strongest < len(cues)
+    keys, counts = np.unique(words.rows[telling] << 32 | strongest[telling], return_counts=True)
+    rows = keys >> 32
+    discounts = np.sqrt(np.minimum(USUAL_WORDS / words.total()[rows], 1))
+    return CueMatrix(rows, keys % (1 << 32), np.log1p(counts * discounts), words.texts)
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:
@@ -181,18 +201,28 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), keys % (1 << _FEATURE_BITS))
 
 
-def _choose_cues(sample: DataFrame, positives: int, unlabelled: int, prior: float, limit: int) -> np.ndarray:
-    """The features whose presence in the positive texts is hardest to explain by their rate in the unlabelled ones."""
+def _candidates(
+    sample: DataFrame, positives: int, unlabelled: int, prior: float, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose presence in positive texts their rate in unlabelled ones explains least, and by how much."""
     features = text_function(_distinct_features, "array<long>")("text")
     counts = (
         sample.select("positive", F.explode(features).alias("feature"))
         .groupBy("feature")
         .agg(F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("any"))
-        .where("toxic > 1")
+        .where(F.col("toxic") >= MIN_VOTES)
     )
     toxic_rate = F.col("toxic") / positives
     # Even a feature of toxic texts alone is this common among all texts.
     usual_rate = F.greatest((F.col("any") + 1) / (unlabelled + 1), toxic_rate * prior)
     evidence = F.col("toxic") * F.log(toxic_rate / usual_rate) - positives * (toxic_rate - usual_rate)
-    chosen = counts.where((evidence >= MIN_EVIDENCE) & (toxic_rate * prior >= usual_rate * MIN_PRECISION))
-    return np.sort(chosen.orderBy(evidence.desc(), "feature").limit(limit).select("feature").toArrow()["feature"].to_numpy())
+    # Of two stems with about equal evidence the longer is the safer, as fewer harmless words begin with it.
+    strength = evidence * (1 + 0.02 * (F.col("feature") % (1 << _KIND_BITS)))
+    best = (
+        counts.where((evidence >= MIN_EVIDENCE) & (toxic_rate * prior >= usual_rate * MIN_PRECISION))
+        .orderBy(strength.desc(), "feature")
+        .limit(limit)
+        .select("feature", evidence.alias("evidence"))
+        .toArrow()
+    )
+    return best["feature"].to_numpy(), best["evidence"].to_numpy()
