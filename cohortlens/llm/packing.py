@@ -5,7 +5,7 @@ which there are no more than the capacity, and every piece then finds its own pl
 """
 
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -43,9 +43,7 @@ def cut_pieces(
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").mapInArrow(cut, schema)
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, large_shares: Sequence[float] = (1 / 3, 1 / 4, 1 / 8), groups: int = 256
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, large_share: float = 1 / 3, groups: int = 256) -> DataFrame:
     """Give each of the pieces of ``cut_pieces`` a ``sequence_id`` and an ``offset``; both are gapless from 0.
 
     See ``plan_packing`` for the method and its parameters. Pieces of equal length are ranked by id,
@@ -59,12 +57,13 @@ def pack_pieces(
 
     # Full pieces rank first and fill a sequence each, so the plan need not spend groups on them.
     full = histogram.pop(capacity, 0)
-    planned = np.array(plan_packing(histogram, capacity, large_shares, groups).placements, np.int64).reshape(-1, 4)
+    planned = np.array(plan_packing(histogram, capacity, large_share, groups).placements, np.int64).reshape(-1, 4)
     placements = np.vstack([[0, 0, max(full, 1), 0], planned + [full, full, 0, 0]])
 
     def place(numbers: pa.Array, lengths: pa.Array) -> pa.Array:
         ranks = numbers.to_numpy() - 1
-        first_rank, first_sequence, sequences, offset = placements[np.searchsorted(placements[:, 0], ranks, "right") - 1].T
+        own = np.searchsorted(placements[:, 0], ranks, "right") - 1
+        first_rank, first_sequence, sequences, offset = placements[own].T
         turn, sequence = np.divmod(ranks - first_rank, sequences)
         return pa.StructArray.from_arrays(
             [first_sequence + sequence, offset + turn * lengths.to_numpy()], ["sequence_id", "offset"]

@@ -5,7 +5,7 @@ handled as one run. A plan's size and cost therefore depend on the capacity, not
 """
 
 import bisect
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -35,18 +35,17 @@ class Plan(NamedTuple):
     placements: list[Placement]
 
 
-def plan_packing(histogram: dict[int, int], capacity: int, large_shares: Sequence[float], groups: int) -> Plan:
+def plan_packing(histogram: dict[int, int], capacity: int, large_share: float, groups: int) -> Plan:
     """Pack ``histogram[length]`` items of every length into few sequences.
 
-    Items longer than a share of the capacity are large. They are cut into ``groups`` groups of equal
-    cardinality and rounded up to their group's longest. The configuration program is solved for those
-    few sizes, the actual items replace the rounded ones, and all others go in by best fit. Which
-    share works best depends on the lengths, so each is tried and the shortest plan is kept.
+    Items longer than ``large_share`` of the capacity are large. They are cut into ``groups`` groups of
+    equal cardinality and rounded up to their group's longest. The configuration program is solved for
+    those few sizes, and the actual items replace the rounded ones. The small items, and the few large
+    ones that only a fraction of a configuration covers, then go in by best fit.
     """
     lengths = np.array(sorted(histogram, reverse=True), np.int64)
     first_ranks = bounds_of(np.array([histogram[length] for length in lengths], np.int64))
-    plans = (_Packer(lengths, first_ranks, capacity).pack(share, groups) for share in large_shares)
-    return min(plans, key=lambda plan: plan.sequences)
+    return _Packer(lengths, first_ranks, capacity).pack(large_share, groups)
 
 
 class _Packer:
@@ -81,7 +80,7 @@ class _Packer:
 
     def _changes(self, start: int, end: int) -> np.ndarray:
         """The ranks strictly between the two at which a new length begins."""
-        return self._first_ranks[np.searchsorted(self._first_ranks, start, "right") : np.searchsorted(self._first_ranks, end)]
+        return self._first_ranks[slice(*np.searchsorted(self._first_ranks, [start + 1, end]))]
 
     def _substitute(self, slots: np.ndarray, count: int) -> None:
         """Open ``count`` sequences, and fill each slot with the actual items from the given rank on."""
