@@ -118,16 +118,15 @@ def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
     """Ways to fill a sequence, as counts per size, and how often to use each so that the total is least.
 
     This is the linear program of Gilmore and Gomory (1961), solved by the revised simplex method;
-    a knapsack supplies the configurations that are worth bringing in.
+    a knapsack supplies the configurations that are worth bringing in. The inverse is only ever updated:
+    threaded LAPACK can deadlock in a process that has forked, as one does to start Spark.
     """
     if not len(sizes):
         return
-    basis = np.diag(capacity // sizes)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands tie at every step, which could make the method cycle. A tiny, uneven surplus breaks the ties.
-    demands = demands + 1e-4 * np.random.default_rng(0).uniform(1, 2, len(sizes))
+    amounts = inverse @ (demands + 1e-4 * np.random.default_rng(0).uniform(1, 2, len(sizes)))
     while True:
-        inverse = np.linalg.inv(basis)
-        amounts = np.maximum(inverse @ demands, 0)
         offered = _most_valuable(sizes, inverse.sum(axis=0), capacity)
         if (offered @ inverse.sum(axis=0)).max() <= 1 + 10 * _TOLERANCE:
             break
