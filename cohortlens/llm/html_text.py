@@ -9,6 +9,7 @@ What a page itself declares to be navigation, an advert, a comment and so on has
 """
 
 import math
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from cohortlens.llm.html_tree import HEADINGS, Node, parse_page
 PROSE = HEADINGS | {"", "blockquote", "dl", "figure", "hgroup", "ol", "p", "pre", "table", "ul"}
 # A separate part of the content needs this share of the core's density sum.
 MIN_SUM_SHARE = 0.25
+# Density sums count this much more inside an article that has a top-level heading, as comments can outgrow it.
+ARTICLE_WEIGHT = 10
 # A block with so many links, and so much of its text in them, is a menu wherever it stands.
 MENU_LINKS, MENU_SHARE = 3, 0.8
 
@@ -52,13 +55,11 @@ def article_of(html: str) -> str:
     nodes = parse_page(html)
     excluded = _excluded(nodes)
     densities = [0.0 if out else composite_density(node, nodes[0]) for node, out in zip(nodes, excluded)]
-    # A block that holds nothing but its own text is a leaf: that text's density is already the block's.
-    sums = [
-        0.0 if node.end <= index + 2 else sum(densities[child] for child in node.children)
-        for index, node in enumerate(nodes)
-    ]
-    kept = {index for root in _content_roots(nodes, densities, sums) for index in range(root, nodes[root].end)}
-    return "\n\n".join(nodes[index].text for index in sorted(kept) if nodes[index].text and not excluded[index])
+    roots = _content_roots(nodes, densities, _density_sums(nodes, densities))
+    kept = sorted({index for root in roots for index in range(root, nodes[root].end)})
+    blocks = [index for index in kept if nodes[index].text and not excluded[index]]
+    title = _title_before(nodes, blocks[0]) if blocks else []
+    return "\n\n".join(filter(None, (nodes[index].text for index in sorted({*title, *blocks}))))
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -71,15 +72,23 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(max(rarity, 1), math.log(linkage + math.e))
 
 
+def _density_sums(nodes: list[Node], densities: list[float]) -> list[float]:
+    sums, weights = [], []
+    for index, node in enumerate(nodes):
+        inherited = weights[node.parent] if index else 1
+        weights.append(ARTICLE_WEIGHT if node.tag == "article" and node.titled else inherited)
+        # A block that holds nothing but its own text is a leaf: that text's density is already the block's.
+        is_leaf = node.end <= index + 2
+        sums.append(0.0 if is_leaf else weights[index] * sum(densities[child] for child in node.children))
+    return sums
+
+
 def _excluded(nodes: list[Node]) -> list[bool]:
     """Which nodes lie in furniture or in a menu. To the nodes above, their text counts as links from now on."""
     excluded = [False] * len(nodes)
-    titled = [node.tag in ("h1", "main") for node in nodes]
-    for index in range(len(nodes) - 1, 0, -1):
-        titled[nodes[index].parent] |= titled[index]
     for index, node in enumerate(nodes[1:], 1):
         # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
-        wrapper = titled[index] and 2 * node.chars > nodes[0].chars and node.tag in ("div", "form", "article", "section")
+        wrapper = node.titled and 2 * node.chars > nodes[0].chars and node.tag in ("div", "form", "article", "section")
         excluded[index] = excluded[node.parent] or (node.furniture and not wrapper) or _is_menu(nodes, node)
 
     gained = [0] * len(nodes)
@@ -108,20 +117,26 @@ def _content_roots(nodes: list[Node], densities: list[float], sums: list[float])
 
     # Where the page marks the bounds of the article that the core belongs to, they hold.
     for landmark in ("article", "main"):
-        around = [index for index in path if nodes[index].tag == landmark]
-        within = [index for index in range(core, nodes[core].end) if nodes[index].tag == landmark and sums[index]]
-        if around or within:
-            return around[-1:] or [index for index in within if sums[index] >= MIN_SUM_SHARE * max(map(sums.__getitem__, within))]
+        if around := [index for index in path if nodes[index].tag == landmark]:
+            return around[-1:]
+        if within := {n: sums[n] for n in range(core, nodes[core].end) if nodes[n].tag == landmark and sums[n]}:
+            least = MIN_SUM_SHARE * max(within.values())
+            return [index for index, total in within.items() if total >= least]
 
     roots = [core]
-    for inner, outer in zip(path, path[1:]):
+    for inner, outer in pairwise(path):
         for sibling in nodes[outer].children:
             if sibling == inner or not densities[sibling]:
                 continue
-            node = nodes[sibling]
-            is_title = sibling < inner and any(nodes[index].tag == "h1" for index in (sibling, *node.children))
-            is_prose = outer and node.tag in PROSE
-            is_part = densities[sibling] >= threshold and max(sums[sibling : node.end]) >= MIN_SUM_SHARE * sums[core]
-            if (is_title and (outer or node.tag == "h1")) or is_prose or is_part:
+            is_weighty = max(sums[sibling : nodes[sibling].end]) >= MIN_SUM_SHARE * sums[core]
+            if (outer and nodes[sibling].tag in PROSE) or (is_weighty and densities[sibling] >= threshold):
                 roots.append(sibling)
     return roots
+
+
+def _title_before(nodes: list[Node], first_block: int) -> list[int]:
+    """Unless the content begins with a heading: the last top-level one before it that is no link or furniture."""
+    if nodes[nodes[first_block].parent].tag in HEADINGS:
+        return []
+    titles = [node for node in nodes[:first_block] if node.tag == "h1" and node.link_chars < node.chars]
+    return titles[-1].children if titles else []

@@ -18,27 +18,32 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 # Elements, roles, and words of a class or id by which pages declare what surrounds their content.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
     " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
     " share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
-# The start of one of these ends an open one of the listed kinds, unless a list or table was opened in between.
-_IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+# The start of one of these ends an open peer, unless a list or table was opened in between.
+_IMPLIED_ENDS = {tag: peers for peers in [("li",), ("dt", "dd"), ("td", "th"), ("tr",)] for tag in peers}
 _SCOPES = ("ul", "ol", "menu", "dl", "table")
 # Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to parse a number of thousands of digits. Eight are already beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
 class Node:
     """A block element or, without a tag, a run of text. Its descendants follow it in the list, up to ``end``.
 
-    The counts cover the whole subtree. Inline elements other than links only format text, and are not counted.
+    The counts cover the whole subtree, and ``titled`` says that it holds an ``h1`` or ``main``. Inline
+    elements other than links only format text, and are not counted.
     """
 
     tag: str
@@ -46,6 +51,7 @@ class Node:
     end: int = 0
     text: str = ""
     furniture: bool = False
+    titled: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -56,7 +62,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of any html, however broken or deeply nested. The first is the body."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     return builder.finish()
 
 
@@ -177,6 +183,7 @@ class _TreeBuilder(HTMLParser):
         node.end = len(self._nodes)
         parent = self._nodes[node.parent]
         parent.children.append(index)
+        parent.titled |= node.titled or node.tag in ("h1", "main")
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.tags += node.tags + bool(node.tag)
