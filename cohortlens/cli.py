@@ -9,6 +9,7 @@ from dataclasses import asdict
 from cohortlens.jobs import ingest, live, model_checks, reports, scoring
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort
 from cohortlens.plans import catalog
+from cohortlens.schema import PANEL
 from cohortlens.session import get_session
 
 COMMANDS = {
@@ -39,8 +40,10 @@ COMMANDS = {
 
 _OPTIONS = {
     "delivery": {"help": "file or folder with the delivered rows"},
-    "delivery_format": {"help": "format of the delivery (default: %(default)s)", "choices": ingest.DELIVERY_READERS},
+    "delivery_format": {"help": "format of the delivery (default: %(default)s)", "choices": ingest.DELIVERY_FORMATS},
     "allow_empty": {"help": "accept a delivery without rows, which leaves an empty store", "action": "store_true"},
+    "again": {"help": "load the delivery even if the store has already taken in these files", "action": "store_true"},
+    "buckets": {"help": "buckets of each large table (default: one per core)", "type": int},
     "store": {"help": "location of the trial store"},
     "source": {"help": "a store, or a folder with one <table>.parquet per table"},
     "output": {"help": "folder for the result tables"},
@@ -54,11 +57,29 @@ _OPTIONS = {
     "data_dir": {"help": "a store or a folder of tables, with the raw feeds that the query reads"},
 }
 
+_QUERY_OPTIONS = {
+    "subject": {"help": "id of the one subject to look up"},
+    "population": {"help": "cell population", "choices": PANEL},
+    "day": {"help": "days since the start of treatment", "type": int},
+    "where": {"help": "SQL condition on the rows"},
+    "sort_by": {"help": "column to sort by"},
+    "descending": {"help": "direction of the sort", "action": argparse.BooleanOptionalAction},
+    "page": {"help": "page number, from 1", "type": int},
+    "width": {"help": "width of a bin", "type": float},
+}
+
 
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _add_query_options(command: argparse.ArgumentParser) -> None:
+    for option, settings in _QUERY_OPTIONS.items():
+        takers = ", ".join(name for name in catalog.QUERIES if option in catalog.options_of(name))
+        described = settings | {"help": f"{settings['help']} (for {takers})"}
+        command.add_argument(_flag(option), default=argparse.SUPPRESS, **described)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose commands take their options and help from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="cohortlens", description="Cohort analytics for immune cell counts.")
@@ -71,6 +92,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name == "cohort":
                 for field, default in asdict(STUDY_COHORT).items():
                     command.add_argument(_flag(field), default=default, help="of the cohort (default: %(default)s)")
+            elif parameter.kind is parameter.VAR_KEYWORD:
+                _add_query_options(command)
             elif parameter.default is parameter.empty:
                 command.add_argument(_flag(parameter.name), required=True, **_OPTIONS[parameter.name])
             else:
@@ -81,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and print its report. Missing input gives a message and exit status 1."""
+    """Run one job and print its report. Missing input or a wrong option gives a message and exit status 1."""
     options = vars(build_parser().parse_args(argv))
     job, rows_to_show = COMMANDS[options.pop("command")], options.pop("show")
     if "cohort" in inspect.signature(job).parameters:
@@ -90,8 +113,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel(options.pop("log_level"))
     try:
         outcome = job(spark, **options)
-    except FileNotFoundError as missing:
-        print(f"cohortlens: {missing}", file=sys.stderr)
+    except (FileNotFoundError, catalog.UnknownOption) as mistake:
+        print(f"cohortlens: {mistake}", file=sys.stderr)
         return 1
     for line in outcome.report:
         print(line)

@@ -1,26 +1,29 @@
 """Scalar building blocks, as Spark SQL text that ``selectExpr``, ``where`` and ``expr`` accept."""
 
-from cohortlens.functions.numeric import (
-    exact_mean,
-    percent_of,
-    round_half_even,
-    squared_deviations,
-    to_integer,
-    total_of,
+from cohortlens.functions.numeric import centred_sums, exact_mean, percent_of, round_half_even, to_integer, total_of
+from cohortlens.functions.sql import (
+    aggregates,
+    all_present,
+    constant_rows,
+    is_one_of,
+    literal,
+    position_in,
+    quoted,
+    stacked,
 )
-from cohortlens.functions.sql import aggregates, all_present, constant_rows, is_one_of, literal, position_in, stacked
 
 __all__ = [
     "aggregates",
     "all_present",
+    "centred_sums",
     "constant_rows",
     "exact_mean",
     "is_one_of",
     "literal",
     "percent_of",
     "position_in",
+    "quoted",
     "round_half_even",
-    "squared_deviations",
     "stacked",
     "to_integer",
     "total_of",

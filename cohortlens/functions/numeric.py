@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from cohortlens.functions.sql import literal
+from cohortlens.functions.sql import literal, quoted
 
 # An optional sign and ASCII digits, with ASCII white space around them.
 _INTEGER_PATTERN = r"\A\s*+[+-]?[0-9]++\s*+\z"
@@ -16,7 +16,7 @@ def to_integer(text: str) -> str:
 
 def total_of(columns: Sequence[str]) -> str:
     """The sum of integer columns, or null if it does not fit their type."""
-    return reduce(lambda total, column: f"try_add({total}, {column})", columns)
+    return reduce(lambda total, column: f"try_add({total}, {column})", map(quoted, columns))
 
 
 def percent_of(count: str, total: str) -> str:
@@ -32,10 +32,15 @@ def round_half_even(value: str, places: int = 4) -> str:
     return f"(rint(({value}) * 1e{places}) / 1e{places} + 0D)"
 
 
-def squared_deviations(count: str, total: str, squares: str) -> str:
-    """The sum of squared deviations from the mean, from plain sums. Equal values give 0, not rounding noise."""
-    deviations = f"({squares} - try_divide({total} * {total}, {count}))"
-    return f"if({deviations} > 1e-14 * {squares}, {deviations}, 0D)"
+def centred_sums(value: str) -> str:
+    """Aggregate: a struct of ``count``, ``mean`` and ``squares``, the sum of squared deviations from that mean.
+
+    Where all values are equal, the mean is exactly that value and the sum exactly 0.
+    """
+    return f"""struct(
+        count({value}) AS count,
+        if(min({value}) = max({value}), min({value}), avg({value})) AS mean,
+        if(min({value}) = max({value}), 0D, count({value}) * var_pop({value})) AS squares)"""
 
 
 def exact_mean(integers: str, places: int) -> str:

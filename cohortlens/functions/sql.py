@@ -19,34 +19,39 @@ def literal(value: str | float | None) -> str:
     return f"{value}L"
 
 
-def is_one_of(column: str, values: Iterable[str | int]) -> str:
-    """Whether ``column`` equals one of ``values``."""
-    return f"{column} IN ({', '.join(map(literal, values))})"
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_one_of(expression: str, values: Iterable[str | int]) -> str:
+    """Whether ``expression`` equals one of ``values``."""
+    return f"{expression} IN ({', '.join(map(literal, values))})"
 
 
 def all_present(columns: Iterable[str]) -> str:
     """Whether no column is null. Unlike ``dropna``, each part can be pushed down to its own scan."""
-    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    return " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)
 
 
 def position_in(values: Iterable[str], column: str) -> str:
     """The place of ``column`` among ``values``, from 1; sorting by it gives their order."""
-    return f"array_position(array({', '.join(map(literal, values))}), {column})"
+    return f"array_position(array({', '.join(map(literal, values))}), {quoted(column)})"
 
 
 def stacked(names: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
     """A generator that turns each input row into ``rows``: lists of expressions, one per name."""
     rows = list(rows)
     cells = ", ".join(cell for row in rows for cell in row)
-    return f"stack({len(rows)}, {cells}) AS ({', '.join(names)})"
+    return f"stack({len(rows)}, {cells}) AS ({', '.join(map(quoted, names))})"
 
 
 def constant_rows(spark: SparkSession, **columns: Iterable[str | float | None]) -> DataFrame:
     """A few fixed rows, given column by column. Unlike ``createDataFrame`` it needs no Python worker."""
     rows = ", ".join(f"({', '.join(map(literal, row))})" for row in zip(*columns.values(), strict=True))
-    return spark.sql(f"VALUES {rows} AS constants({', '.join(columns)})")
+    return spark.sql(f"VALUES {rows} AS constants({', '.join(map(quoted, columns))})")
 
 
 def aggregates(**expressions: str) -> list[Column]:
     """Named SQL aggregates as the columns that ``agg`` takes."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+    return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

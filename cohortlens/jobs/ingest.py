@@ -1,6 +1,6 @@
 """Jobs that build, extend, copy and check a trial store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions import literal
 from cohortlens.jobs.outcome import Outcome
@@ -8,69 +8,102 @@ from cohortlens.operators import audit, loading, panels
 from cohortlens.operators.cohorts import sample_records
 from cohortlens.operators.joins import union_all
 from cohortlens.runtime import concurrently
-from cohortlens.schema import TRIAL_SCHEMAS
+from cohortlens.schema import BUCKET_KEYS, TRIAL_SCHEMAS
 from cohortlens.sources.csv_files import read_csv_delivery
-from cohortlens.sources.files import Location
+from cohortlens.sources.files import Location, require_path, working_folder
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import open_trial, read_delivery, read_panel_feed, trial_in, write_table
 
-DELIVERY_READERS = {"csv": read_csv_delivery, "parquet": read_delivery}
+DELIVERY_FORMATS = ("csv", "parquet")
 LONG_TABLE = "long_counts"
 QUARANTINE_TABLE = "quarantine"
 
+# Under this prefix and its signature, a store's progress holds the number of the load that took in a delivery.
+_DELIVERY = "delivery "
+
 
 def rebuild_store(
-    spark: SparkSession, delivery: str, store: str, delivery_format: str = "csv", allow_empty: bool = False
+    spark: SparkSession,
+    delivery: str,
+    store: str,
+    delivery_format: str = "csv",
+    allow_empty: bool = False,
+    buckets: int | None = None,
 ) -> Outcome:
     """Replace the store with the contents of one delivery, and return its samples in full."""
-    rows = DELIVERY_READERS[delivery_format](spark, delivery)
-    if not allow_empty and rows.isEmpty():
-        raise FileNotFoundError(f"no delivered rows at {delivery}")
-    load = loading.normalize(rows)
-    written = Store(spark, store)
-    written.replace(load.tables)
-
-    sizes = dict(audit.row_counts({table: written.read(table) for table in load.tables}).collect())
+    with working_folder(spark) as scratch:
+        rows = _read(spark, delivery, delivery_format, scratch)
+        if not allow_empty and rows.isEmpty():
+            raise FileNotFoundError(f"no delivered rows at {delivery}")
+        written = Store(spark, store, buckets)
+        written.replace(loading.normalize(rows, scratch=scratch).tables)
+
+    sizes = written.staged_rows
     report = [*(f"{table}: {sizes[table]} rows" for table in TRIAL_SCHEMAS), _skipped(sizes[loading.REJECTED_TABLE])]
     return Outcome(sample_records(trial_in(written)), report)
 
 
-def append_delivery(spark: SparkSession, delivery: str, store: str, delivery_format: str = "parquet") -> Outcome:
-    """Add a delivery's new keys to the store as one load, and return how each table grew."""
+def append_delivery(
+    spark: SparkSession, delivery: str, store: str, delivery_format: str = "parquet", again: bool = False
+) -> Outcome:
+    """Add a delivery's new keys to the store as one load, and return how each table grew.
+
+    The store remembers which files it has loaded. Given the same ones, it only repeats their report.
+    """
     written = Store(spark, store)
-    rows = DELIVERY_READERS[delivery_format](spark, delivery)
-    number = written.loads
-    written.append(loading.normalize(rows, trial_in(written)).tables)
+    source = _DELIVERY + Location(spark, require_path(spark, delivery, "delivery")).signature()
+    if again or source not in written.progress:
+        with working_folder(spark) as scratch:
+            load = loading.normalize(_read(spark, delivery, delivery_format, scratch), trial_in(written), None, scratch)
+            written.append(load.tables, {source: written.loads})
+
+    number = written.progress[source]
     growth = union_all(
         written.read(table).selectExpr(
             f"{literal(table)} AS table_name",
             f"count_if(load < {number}) AS rows_before",
             f"count_if(load = {number}) AS rows_added",
-            "count(*) AS rows_after",
+            f"count_if(load <= {number}) AS rows_after",
         )
         for table in TRIAL_SCHEMAS
     )
-    return Outcome(growth, [_skipped(written.read(loading.REJECTED_TABLE, since=number).count())])
+    skipped = written.staged_rows.get(loading.REJECTED_TABLE)
+    if skipped is None:
+        skipped = written.read(loading.REJECTED_TABLE, since=number).where(f"load = {number}").count()
+    return Outcome(growth, [_skipped(skipped)])
 
 
 def quarantine_delivery(spark: SparkSession, delivery: str, output: str, delivery_format: str = "parquet") -> Outcome:
     """Write the rows that a load into an empty store would skip, without loading anything."""
-    rows = DELIVERY_READERS[delivery_format](spark, delivery)
-    judged = loading.judge_rows(rows, loading.decide_subjects(rows))
-    rejected = write_table(loading.rejected_rows(judged), output, loading.REJECTED_TABLE)
+    with working_folder(spark) as scratch:
+        judged = loading.judge_rows(_read(spark, delivery, delivery_format, scratch), scratch=scratch)
+        rejected = write_table(loading.rejected_rows(judged), output, loading.REJECTED_TABLE)
     return Outcome(rejected, [_skipped(rejected.count())])
 
 
+def _read(spark: SparkSession, delivery: str, delivery_format: str, scratch: str) -> DataFrame:
+    if delivery_format not in DELIVERY_FORMATS:
+        raise ValueError(f"a delivery's format must be one of {DELIVERY_FORMATS}")
+    if delivery_format == "csv":
+        return read_csv_delivery(spark, delivery, scratch=scratch)
+    return read_delivery(spark, delivery)
+
+
 def _skipped(rows: int) -> str:
     return f"skipped: {rows} rows"
 
 
-def copy_store(spark: SparkSession, source: str, store: str) -> Outcome:
-    """Replace the store with the six tables at another location, and profile what was written."""
+def copy_store(spark: SparkSession, source: str, store: str, buckets: int | None = None) -> Outcome:
+    """Replace the store with the tables at another location, as one load, and profile what was written.
+
+    A copy of a store also gets its rejected rows and its record of deliveries and streams, so loading can go on there.
+    """
     if Location(spark, source).uri == Location(spark, store).uri:
         raise ValueError(f"cannot replace the store at {store} with rows read from it")
-    written = Store(spark, store)
-    written.replace(open_trial(spark, source).frames())
+    original, written = Store(spark, source), Store(spark, store, buckets)
+    others = {table: original.read(table).drop("load") for table in original.keys if table not in TRIAL_SCHEMAS}
+    progress = {name: 0 if name.startswith(_DELIVERY) else mark for name, mark in original.progress.items()}
+    written.replace(open_trial(spark, source).frames() | others, progress, original.keys | BUCKET_KEYS)
     return Outcome(audit.column_profile(trial_in(written).frames()))
 
 

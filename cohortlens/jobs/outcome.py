@@ -1,12 +1,11 @@
 """What a job hands back."""
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-logger = logging.getLogger("cohortlens")
+from cohortlens.runtime import logger
 
 
 class Outcome(NamedTuple):

@@ -7,12 +7,13 @@ hash of subject and resample: they do not depend on partitioning, and a retried
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, constant_rows, literal, stacked
+from cohortlens.functions import aggregates, constant_rows, literal, quoted, stacked
 from cohortlens.operators.composition import without_failed_runs
 from cohortlens.operators.joins import union_all
 from cohortlens.schema import PANEL, RESPONSES
@@ -29,7 +30,7 @@ def bootstrap_response_gap(
     sums = {
         f"{response}_{name}": f"sum(if(response = {literal(response)}, {value}, 0D))"
         for response in RESPONSES
-        for name, value in {"samples": "1D", **dict(zip(panel, panel))}.items()
+        for name, value in [("samples", "1D"), *enumerate(map(quoted, panel))]
     }
 
     def resample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,8 +44,8 @@ def bootstrap_response_gap(
                 totals[:, 1:] += values @ draws[_uniform_words(keys, resamples)]
         yield pa.RecordBatch.from_arrays([np.arange(resamples + 1), *totals], ["resample", *sums])
 
-    def gap(population: str) -> list[str]:
-        means = [f"try_divide({response}_{population}, {response}_samples)" for response in ("yes", "no")]
+    def gap(place: int, population: str) -> list[str]:
+        means = [f"try_divide({response}_{place}, {response}_samples)" for response in ("yes", "no")]
         return [literal(population), " - ".join(means)]
 
     resampled = (
@@ -59,7 +60,7 @@ def bootstrap_response_gap(
         union_all([resampled, constant_rows(shares.sparkSession, resample=[0])])
         .groupBy("resample")
         .agg(*aggregates(**{name: f"sum({name})" for name in sums}))
-        .selectExpr("resample", stacked(["population", "gap"], map(gap, panel)))
+        .selectExpr("resample", stacked(["population", "gap"], starmap(gap, enumerate(panel))))
         .groupBy("population")
         .agg(
             *aggregates(

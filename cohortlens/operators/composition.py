@@ -4,7 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, is_one_of, literal, percent_of, round_half_even, stacked, total_of
+from cohortlens.functions import (
+    aggregates,
+    all_present,
+    is_one_of,
+    literal,
+    percent_of,
+    quoted,
+    round_half_even,
+    stacked,
+    total_of,
+)
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort, measured_samples, response_cohort
 from cohortlens.schema import PANEL, TIME
 from cohortlens.trial import TrialTables
@@ -22,24 +32,25 @@ def with_total(counts: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
 
 def wide_shares(counts: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
     """Add ``total_count`` and one ``<population>_pct`` column per population."""
-    shares = (f"{percent_of(population, 'total_count')} AS {population}_pct" for population in panel)
+    shares = (f"{percent_of(quoted(name), 'total_count')} AS {quoted(f'{name}_pct')}" for name in panel)
     return with_total(counts, panel).selectExpr("*", *shares)
 
 
 def as_percentages(counts: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
     """Replace each count by its unrounded percentage of the sample; a total of 0 gives nulls."""
-    columns = (f"{percent_of(name, 'total_count')} AS {name}" if name in panel else name for name in counts.columns)
-    return with_total(counts, panel).selectExpr(*columns)
+    shares = {name: f"{percent_of(quoted(name), 'total_count')} AS {quoted(name)}" for name in panel}
+    return with_total(counts, panel).selectExpr(*(shares.get(name, quoted(name)) for name in counts.columns))
 
 
 def without_failed_runs(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
     """The rows of ``as_percentages`` that have percentages; a sample has all of them or none."""
-    return shares.where(f"{panel[0]} IS NOT NULL")
+    return shares.where(f"{quoted(panel[0])} IS NOT NULL")
 
 
 def by_population(wide: DataFrame, panel: Sequence[str] = PANEL, value: str = "percentage") -> DataFrame:
     """Turn the panel's columns into rows of ``population`` and ``value``, keeping nulls."""
-    return wide.unpivot([name for name in wide.columns if name not in panel], list(panel), "population", value)
+    kept = [quoted(name) for name in wide.columns if name not in panel]
+    return wide.unpivot(kept, list(map(quoted, panel)), "population", value)
 
 
 def relative_frequencies(counts: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
@@ -56,7 +67,7 @@ def cohort_shares(tables: TrialTables, cohort: Cohort = STUDY_COHORT, panel: Seq
 def slice_measurements(long: DataFrame, **wanted: Sequence[str | int]) -> DataFrame:
     """The rows whose named columns each hold one of the wanted values, as in ``time=[0, 7]``."""
     for column, values in wanted.items():
-        long = long.where(is_one_of(column, values) if values else "false")
+        long = long.where(is_one_of(quoted(column), values) if values else "false")
     return long
 
 
@@ -68,12 +79,12 @@ def visit_profiles(
     Only subjects with a usable sample on every one of the days appear; their response may be null.
     """
     means = {
-        profile_column(population, day): f"avg({population}) FILTER (WHERE time = {day})"
+        profile_column(population, day): f"avg({quoted(population)}) FILTER (WHERE time = {day})"
         for day in days
         for population in panel
     }
     shares = as_percentages(measured_samples(tables, cohort).where(is_one_of("time", days)), panel)
-    return shares.groupBy("subject_id", "response").agg(*aggregates(**means)).dropna(subset=list(means))
+    return shares.groupBy("subject_id", "response").agg(*aggregates(**means)).where(all_present(means))
 
 
 def profile_column(population: str, day: int) -> str:
@@ -90,20 +101,21 @@ def subject_time_series(tables: TrialTables, panel: Sequence[str] = PANEL) -> Da
     visits = (
         without_failed_runs(as_percentages(samples, panel), panel)
         .groupBy("subject_id", "sample_type", "time")
-        .agg(*aggregates(n_samples="count(*)", **{name: f"avg({name})" for name in panel}))
+        .agg(*aggregates(n_samples="count(*)", **{name: f"avg({quoted(name)})" for name in panel}))
     )
     series = "PARTITION BY subject_id, sample_type ORDER BY time"
     so_far = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     compared = visits.selectExpr(
         "*",
         f"first(time) OVER ({so_far}) = 0 AS has_baseline",
-        *(f"first({name}) OVER ({so_far}) AS {name}_first" for name in panel),
-        *(f"lag({name}) OVER ({series}) AS {name}_previous" for name in panel),
+        *(f"first({quoted(name)}) OVER ({so_far}) AS {quoted(f'{name}_first')}" for name in panel),
+        *(f"lag({quoted(name)}) OVER ({series}) AS {quoted(f'{name}_previous')}" for name in panel),
     )
     figures = ["mean_pct", "change_from_baseline", "change_from_previous"]
-    rows = (
-        [literal(name), name, f"if(has_baseline, {name} - {name}_first, NULL)", f"{name} - {name}_previous"]
-        for name in panel
-    )
-    long = compared.selectExpr("*", stacked(["population", *figures], rows))
+
+    def row(name: str) -> list[str]:
+        mean, first, previous = (quoted(name + ending) for ending in ("", "_first", "_previous"))
+        return [literal(name), mean, f"if(has_baseline, {mean} - {first}, NULL)", f"{mean} - {previous}"]
+
+    long = compared.selectExpr("*", stacked(["population", *figures], map(row, panel)))
     return long.selectExpr("subject_id", "sample_type", "population", "time", "n_samples", *figures)

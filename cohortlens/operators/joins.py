@@ -1,62 +1,99 @@
 """Joins and unions shared by the other operators."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import is_one_of
-from cohortlens.runtime import estimated_size, fits_broadcast, is_broadcast_join, measured_size
+from cohortlens.functions import is_one_of, quoted
+from cohortlens.runtime import estimated_size, fits_broadcast, pin_sized, shuffle_partitions, will_broadcast
 
-# A key with this share of the rows is salted. There can be no more than 200 of them.
-HOT_SHARE = 0.005
+# A key with this share of the rows, and this many, is salted. There can be no more than 200 of them.
+HOT_SHARE, MIN_HOT_ROWS = 0.005, 16
 
 # Salts are hashed to partitions, so it takes several per partition to load them evenly.
 SALTS_PER_PARTITION = 4
 
+# Up to this many keys become a filter on a scan, which then skips buckets and row groups.
+MAX_PUSHED_KEYS = 1000
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, from one pass over the keys alone.
+
+    A sketch counts the commonest keys to within a twentieth of ``HOT_SHARE``, and only those whose count is high stay.
+    """
+    sketch = f"approx_top_k({_key_hash(on)}, {round(1 / HOT_SHARE)}, 10000)"
+    commonest, total = rows.selectExpr(sketch, "count(*)").first()
+    return [key for key, count in commonest or () if count >= max(HOT_SHARE * total, MIN_HOT_ROWS)]
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, on))})"
+
 
 def join_on_hot_key(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    known_hot_keys: Callable[[], list[int]] | None = None,
 ) -> DataFrame:
     """Join on a key that may hold a large share of ``rows``, such as a control donor's id.
 
-    Unless Spark broadcasts one side, a pass over the keys of ``rows`` finds the hot ones. Their rows
-    are salted by a hash of the column ``spread_by``, which a retried task repeats exactly, and their
+    Unless ``lookup`` is sure to be broadcast, ``hot_keys`` are found or taken from ``known_hot_keys``. Their
+    rows are salted by a hash of the column ``spread_by``, which a retried task repeats exactly, and their
     ``lookup`` rows are copied to every salt. ``how`` may be any join type that preserves only ``rows``.
 
     Milder skew, or all skew without ``spread_by``, is left to adaptive execution. That splits a
     partition only if no neighbouring aggregation or join shares the shuffle, which the extra join
     column rules out.
     """
-    key_hash, hot_keys = f"xxhash64({', '.join(on)})", []
+    key_hash, hot = _key_hash(on), []
     if spread_by is not None:
-        plain = rows.join(lookup, list(on), how)
-        if is_broadcast_join(plain):
-            return plain
-        hot_keys = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-
-    if hot_keys:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = f"if({is_one_of(key_hash, hot_keys)}, {SALTS_PER_PARTITION * partitions}, 1)"
-        row_salt, lookup_salts = f"pmod(hash({spread_by}), {salts})", f"explode(sequence(0, {salts} - 1))"
+        if will_broadcast(lookup):
+            return rows.join(lookup, list(on), how)
+        hot = known_hot_keys() if known_hot_keys else hot_keys(rows, on)
+
+    if hot:
+        salts = f"if({is_one_of(key_hash, hot)}, {SALTS_PER_PARTITION * shuffle_partitions(rows)}, 1)"
+        row_salt, lookup_salts = f"pmod(hash({quoted(spread_by)}), {salts})", f"explode(sequence(0, {salts} - 1))"
     else:
         row_salt = lookup_salts = "0"
 
     def slotted(frame: DataFrame, salt: str) -> DataFrame:
-        return frame.selectExpr("*", f"{salt} AS _salt").selectExpr(*frame.columns, f"{key_hash} ^ _salt AS _slot")
+        return frame.selectExpr("*", f"{salt} AS _salt").selectExpr("* EXCEPT (_salt)", f"{key_hash} ^ _salt AS _slot")
 
     return slotted(rows, row_salt).join(slotted(lookup, lookup_salts), ["_slot", *on], how).drop("_slot")
 
 
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A part of ``table`` that has every row whose key is in the one-column frame ``keys``.
+def narrower(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large table down to the rows whose key is in the one-column frame ``keys``.
 
-    A small batch should not shuffle a large store. If the table is large and the keys are few,
-    they are broadcast and the table is filtered as it is scanned. Otherwise it is returned whole.
+    A batch should not shuffle the store. A few keys are pushed into the scan, more are broadcast, and
+    still more are shuffled to the table's buckets and hashed there. A small table is returned whole.
+    However many tables are narrowed, the keys are computed and measured at most once.
     """
-    if fits_broadcast(estimated_size(table)) or not fits_broadcast(measured_size(keys)):
-        return table
-    return table.join(keys.hint("broadcast"), keys.columns, "left_semi")
+    distinct = cache(lambda: pin_sized(keys.dropna().distinct(), keys="count(*)"))
+
+    def narrow(table: DataFrame) -> DataFrame:
+        if fits_broadcast(estimated_size(table)):
+            return table
+        wanted, measures = distinct()
+        if not fits_broadcast(measures["size"]):
+            return table.join(wanted.hint("shuffle_hash"), keys.columns, "left_semi")
+        if measures["keys"] > MAX_PUSHED_KEYS:
+            return table.join(wanted.hint("broadcast"), keys.columns, "left_semi")
+        few = [key for (key,) in wanted.collect()]
+        return table.where(is_one_of(quoted(keys.columns[0]), few) if few else "false")
+
+    return narrow
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``narrower`` for a single table."""
+    return narrower(keys)(table)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

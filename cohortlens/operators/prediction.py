@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import aggregates, constant_rows, literal, stacked
+from cohortlens.functions import aggregates, constant_rows, literal, quoted, stacked
 from cohortlens.operators.cohorts import RESPONSE_KNOWN
 from cohortlens.operators.composition import profile_column
 from cohortlens.operators.joins import union_all
@@ -29,7 +29,7 @@ def marker_auc(profiles: DataFrame, day: int = 0, panel: Sequence[str] = PANEL)
     That share follows from the responders' rank sum, tied values sharing their mean rank, so no
     pairs are formed.
     """
-    values = stacked(["population", "value"], ([literal(name), profile_column(name, day)] for name in panel))
+    values = stacked(["population", "value"], ([literal(name), quoted(profile_column(name, day))] for name in panel))
     long = profiles.where(RESPONSE_KNOWN).selectExpr("subject_id", f"{_RESPONDER} AS responded", values)
     ranked, rows = numbered(long, ["population", "value", "subject_id"], "position")
     ties = ranked.groupBy("population", "value").agg(
@@ -57,17 +57,19 @@ def predictors(days: Sequence[int], panel: Sequence[str] = PANEL) -> list[str]:
 
 def _fit_logistic(subjects: DataFrame, features: Sequence[str]) -> dict[str, float] | None:
     """Unpenalised maximum-likelihood coefficients by term, or None unless both responses occur."""
-    labelled = subjects.where(RESPONSE_KNOWN).selectExpr(f"double({_RESPONDER}) AS label", *features)
+    plainly_named = (f"{quoted(name)} AS x{place}" for place, name in enumerate(features))
+    labelled = subjects.where(RESPONSE_KNOWN).selectExpr(f"double({_RESPONDER}) AS label", *plainly_named)
     if not labelled.selectExpr("min(label) < max(label)").first()[0]:
         return None
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
+    examples = VectorAssembler(inputCols=labelled.columns[1:], outputCol="features").transform(labelled)
     model = GeneralizedLinearRegression(family="binomial", tol=1e-7, maxIter=50).fit(examples)
     coefficients = dict(zip([INTERCEPT, *features], map(float, [model.intercept, *model.coefficients])))
     return coefficients if all(map(math.isfinite, coefficients.values())) else None
 
 
 def _probability(coefficients: Mapping[str, float | None]) -> str:
-    terms = (f"double({literal(coef)}) * {1 if term == INTERCEPT else term}" for term, coef in coefficients.items())
+    values = {term: 1 if term == INTERCEPT else quoted(term) for term in coefficients}
+    terms = (f"double({literal(coef)}) * {values[term]}" for term, coef in coefficients.items())
     return f"1 / (1 + exp(-({' + '.join(terms)})))"
 
 
@@ -94,7 +96,7 @@ def cross_validate_response(profiles: DataFrame, features: Sequence[str], folds:
     the other folds lack one of the responses there is nothing to learn, and the probability is one half.
     """
     dealt, _ = numbered(profiles.where(RESPONSE_KNOWN), [F.xxhash64("subject_id"), "subject_id"], "turn")
-    subjects = dealt.selectExpr(*profiles.columns, f"(turn - 1) % {folds} AS fold")
+    subjects = dealt.selectExpr("* EXCEPT (turn)", f"(turn - 1) % {folds} AS fold")
     fits = (partial(_fit_logistic, subjects.where(f"fold != {fold}"), features) for fold in range(folds))
     scores = (
         f"WHEN {fold} THEN {_probability(model or {INTERCEPT: 0.0})}"

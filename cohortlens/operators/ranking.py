@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from cohortlens.functions import aggregates, literal
+from cohortlens.functions import aggregates, literal, quoted
 from cohortlens.operators.joins import join_on_hot_key
 from cohortlens.runtime import broadcast_within_limit, pin_measured, pin_sized
 
@@ -27,7 +27,7 @@ def numbered(frame: DataFrame, order_by: Sequence[str | Column], name: str) -> t
         last_id="coalesce(max(_id), 0)",
     )
     if measures["last_id"] >> _ROW_BITS == 0:
-        return ranges.selectExpr(*frame.columns, f"_id + 1 AS {name}"), measures["rows"]
+        return ranges.selectExpr(*map(quoted, frame.columns), f"_id + 1 AS {quoted(name)}"), measures["rows"]
 
     ranges = ranges.selectExpr("*", f"shiftright(_id, {_ROW_BITS}) AS _range")
     # One row per shuffle partition, whatever the size of the data.
@@ -37,7 +37,7 @@ def numbered(frame: DataFrame, order_by: Sequence[str | Column], name: str) -> t
         .selectExpr("_range", "sum(rows) OVER (ORDER BY _range) - last_id AS _shift")
     )
     positioned = ranges.join(shifts.hint("broadcast"), "_range")
-    return positioned.selectExpr(*frame.columns, f"_id + _shift AS {name}"), measures["rows"]
+    return positioned.selectExpr(*map(quoted, frame.columns), f"_id + _shift AS {quoted(name)}"), measures["rows"]
 
 
 def exact_quantiles(
@@ -59,7 +59,7 @@ def exact_quantiles(
     """
     exact_ranks = {name: f"least(greatest(n * {literal(q)} + 0.5D, 1D), n)" for name, q in quantiles.items()}
     ranks = [f"{side}({rank})" for rank in exact_ranks.values() for side in ("floor", "ceil")]
-    values = frame.selectExpr(*by, f"{value} AS _value").dropna(subset="_value")
+    values = frame.selectExpr(*by, f"{quoted(value)} AS _value").dropna(subset="_value")
 
     candidates = values.selectExpr("*", "bigint(NULL) AS n", "0L AS _below")
     low, high = map(literal, usual_range)

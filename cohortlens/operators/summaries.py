@@ -5,18 +5,19 @@ population. Summaries with exact quantiles read it more than once, so callers pi
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import (
     aggregates,
+    centred_sums,
     constant_rows,
     literal,
     position_in,
+    quoted,
     round_half_even,
-    squared_deviations,
     stacked,
 )
 from cohortlens.operators.composition import by_population, without_failed_runs
@@ -47,7 +48,7 @@ def panel_order(panel: Sequence[str] = PANEL) -> Column:
 def in_chart_order(rows: DataFrame, panel: Sequence[str] = PANEL, then_by: Sequence[str] = ()) -> DataFrame:
     """Put ``position`` first: the rows numbered by panel order, then non-responders before responders."""
     ordered, _ = numbered(rows, [panel_order(panel), "response", *then_by], "position")
-    return ordered.selectExpr("position", *rows.columns)
+    return ordered.selectExpr("position", *map(quoted, rows.columns))
 
 
 def medians(shares: DataFrame, by: Sequence[str], panel: Sequence[str] = PANEL, **figures: str) -> DataFrame:
@@ -85,10 +86,9 @@ def distribution_profile(shares: DataFrame, panel: Sequence[str] = PANEL) -> Dat
 def time_trend(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
     """Mean percentage and its standard error per population, response and day, numbered in chart order."""
     figures = {"mean": "avg", "std": "stddev_samp", "count": "count"}
-    days = shares.groupBy("response", "time").agg(
-        *aggregates(**{f"{name}_{figure}": f"{of}({name})" for name in panel for figure, of in figures.items()})
-    )
-    rows = ([literal(name), *(f"{name}_{figure}" for figure in figures)] for name in panel)
+    wide = {f"{name}_{figure}": f"{of}({quoted(name)})" for name in panel for figure, of in figures.items()}
+    days = shares.groupBy("response", "time").agg(*aggregates(**wide))
+    rows = ([literal(name), *(quoted(f"{name}_{figure}") for figure in figures)] for name in panel)
     long = days.selectExpr("response", "time", stacked(["population", *figures], rows))
     trend = long.selectExpr(*_GROUP, "time", *figures, "try_divide(std, sqrt(count)) AS sem")
     return in_chart_order(trend, panel, then_by=["time"])
@@ -101,9 +101,7 @@ def subgroup_summary(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFra
     lies in one finest subgroup, so even the distinct counts add up.
     """
     levels = ["project_id", "sex", "age_band"]
-    moments = {f"{name}_mean": f"avg({name})" for name in panel}
-    # Merging partial variances of equal values leaves about 1e-30, which the rounding clears.
-    moments |= {f"{name}_var": round_half_even(f"var_pop({name})", 24) for name in panel}
+    sums = {name: centred_sums(quoted(name)) for name in panel}
     finest = (
         without_failed_runs(shares, panel)
         .selectExpr(
@@ -112,28 +110,39 @@ def subgroup_summary(shares: DataFrame, panel: Sequence[str] = PANEL) -> DataFra
             "project_id",
             "coalesce(sex, 'unknown') AS sex",
             "coalesce(string(age - pmod(age, 10)), 'unknown') AS age_band",
-            *panel,
+            *map(quoted, panel),
         )
         .groupBy("response", *levels)
-        .agg(*aggregates(samples="count(*)", subjects="count(DISTINCT subject_id)", **moments))
+        .agg(*aggregates(subjects="count(DISTINCT subject_id)", **sums))
+    )
+    subgroups = stacked(levels, product(*([level, "string(NULL)"] for level in levels)))
+    parts = by_population(finest, panel, "sums").selectExpr(*_GROUP, subgroups, "subjects", "sums.*")
+    return pooled(parts, [*_GROUP, *levels], subjects="sum(subjects)").selectExpr(
+        *_GROUP,
+        *(f"coalesce({level}, 'all') AS {level}" for level in levels),
+        "count AS samples",
+        "subjects",
+        "mean",
+        "std",
     )
-    rows = ([literal(name), f"{name}_mean", f"{name}_var"] for name in panel)
-    between = squared_deviations("sum(samples)", "sum(samples * mean)", "sum(samples * mean * mean)")
-    subsets = [subset for size in range(len(levels) + 1) for subset in combinations(levels, size)]
+
+
+def pooled(parts: DataFrame, by: Sequence[str], **others: str) -> DataFrame:
+    """Merge the ``centred_sums`` of each group's few parts into ``count``, ``mean``, ``squares`` and ``std``.
+
+    A part with negated count and squares is taken back out. Only differences of means are ever
+    squared (Chan, Golub and LeVeque, 1983), so a tiny spread around a large mean keeps its digits.
+    """
+    group = f"(PARTITION BY {', '.join(map(quoted, by))})"
+    excess = f"try_divide(sum(count * (mean - _lowest)) OVER {group}, sum(count) OVER {group})"
+    squares = "greatest(sum(squares + count * pow(mean - _lowest - _excess, 2)), 0D)"
     return (
-        finest.selectExpr("response", *levels, "samples", "subjects", stacked(["population", "mean", "variance"], rows))
-        .groupingSets([[*_GROUP, *subset] for subset in subsets], *_GROUP, *levels)
-        .agg(
-            *aggregates(
-                samples="sum(samples)",
-                subjects="sum(subjects)",
-                mean="sum(samples * mean) / sum(samples)",
-                std=f"sqrt(try_divide(sum(samples * variance) + {between}, sum(samples) - 1))",
-            )
-        )
-        .selectExpr(
-            *_GROUP, *(f"coalesce({level}, 'all') AS {level}" for level in levels), "samples", "subjects", "mean", "std"
-        )
+        parts.selectExpr("*", f"min(mean) OVER {group} AS _lowest")
+        .selectExpr("*", f"{excess} AS _excess")
+        .groupBy(*by)
+        .agg(*aggregates(count="sum(count)", mean="max(_lowest + _excess)", squares=squares, **others))
+        .where("count > 0")
+        .selectExpr("*", "sqrt(try_divide(squares, count - 1)) AS std")
     )
 
 
@@ -188,9 +197,9 @@ def estimated_quartiles(shares: DataFrame, by: Sequence[str], panel: Sequence[st
     """Per group and population: exact ``n``, ``min`` and ``max``, and quartiles from one mergeable sketch."""
     wanted = f"array({', '.join(map(literal, QUARTILES.values()))})"
     figures = {
-        name: f"""struct(count({name}) AS n, min({name}) AS min, max({name}) AS max,
-                         percentile_approx({name}, {wanted}, {SKETCH_ACCURACY}) AS quartiles)"""
-        for name in panel
+        name: f"""struct(count({column}) AS n, min({column}) AS min, max({column}) AS max,
+                         percentile_approx({column}, {wanted}, {SKETCH_ACCURACY}) AS quartiles)"""
+        for name, column in zip(panel, map(quoted, panel))
     }
     return (
         by_population(shares.groupBy(*by).agg(*aggregates(**figures)), panel, "box")

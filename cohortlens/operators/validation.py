@@ -1,11 +1,12 @@
 """Judging a raw delivery: parsing, the store's value rules, and disagreements that a load would hide."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cohortlens.functions import aggregates, constant_rows, is_one_of, literal, stacked, to_integer
-from cohortlens.operators.joins import join_on_hot_key
+from cohortlens.operators.joins import hot_keys, join_on_hot_key
 from cohortlens.runtime import pin, pin_lookup
 from cohortlens.schema import (
     DELIVERY_FIELDS,
@@ -135,9 +136,10 @@ def resent_changes(delivery: DataFrame, tables: TrialTables) -> DataFrame:
     pairs = ([literal(field), f"string(stored_{field})", f"string({value})"] for field, value in fields.items())
     # Joining comes before parsing, because few rows of a delivery repeat a stored sample.
     rows = delivery.selectExpr("*", "coalesce(sample, '') AS sample_id")
-    resent = join_on_hot_key(rows, samples, ["sample_id"], spread_by="row_idx")
+    salting = {"spread_by": "row_idx", "known_hot_keys": cache(lambda: hot_keys(rows, ["sample_id"]))}
+    resent = join_on_hot_key(rows, samples, ["sample_id"], **salting)
     return (
-        typed(join_on_hot_key(resent, counts, ["sample_id"], "left"))
+        typed(join_on_hot_key(resent, counts, ["sample_id"], "left", **salting))
         .selectExpr("row_idx", "sample", stacked(["field", "stored_value", "delivered_value"], pairs))
         .where("stored_value != delivered_value")
     )

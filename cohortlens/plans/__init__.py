@@ -1,4 +1,4 @@
-"""Ready-made queries. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
+"""Ready-made queries. Each is a function of ``(spark, data_dir)`` that returns a DataFrame; a few take options.
 
 ``data_dir`` holds the six trial tables, as a store or as ``<table>.parquet``, and for the queries
 that need them the raw feeds ``intake_rows.parquet``, ``csv_lines.parquet`` and ``panel_counts.parquet``.

@@ -17,7 +17,18 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> Outcome:
+class UnknownOption(ValueError):
+    """A query was given an option that it does not have."""
+
+
+def options_of(name: str) -> list[str]:
+    """The parameters that a query takes beyond its input."""
+    return list(inspect.signature(QUERIES[name]).parameters)[2:]
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, **options) -> Outcome:
     """Run one ready-made query and, if an output folder is given, write its result there."""
-    result = QUERIES[name](spark, data_dir)
+    if unknown := sorted(set(options) - set(options_of(name))):
+        raise UnknownOption(f"{name} has no option {unknown[0]}; it takes {', '.join(options_of(name)) or 'none'}")
+    result = QUERIES[name](spark, data_dir, **options)
     return Outcome(write_table(result, output, name) if output else result)

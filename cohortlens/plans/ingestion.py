@@ -31,7 +31,7 @@ def idempotent_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery twice and show the second load's growth: no name, subject or sample."""
     store = inputs.writable_store(spark, data_dir)
     ingest.append_delivery(spark, inputs.delivery_path(data_dir), store)
-    return ingest.append_delivery(spark, inputs.delivery_path(data_dir), store).logged()
+    return ingest.append_delivery(spark, inputs.delivery_path(data_dir), store, again=True).logged()
 
 
 def normalize_trial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,7 @@ def load_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples and counts that the delivery gives an empty store, traced to the rows that supplied them."""
-    delivery = inputs.delivery(spark, data_dir)
-    return loading.derive_samples(loading.judge_rows(delivery, loading.decide_subjects(delivery)))
+    return loading.derive_samples(loading.judge_rows(inputs.delivery(spark, data_dir)))
 
 
 def first_wins_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

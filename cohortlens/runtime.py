@@ -1,22 +1,32 @@
 """Running plans on a cluster: reliable intermediate results, checked broadcasts, parallel actions."""
 
+import logging
 import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cohortlens.functions import quoted
+
+logger = logging.getLogger("cohortlens")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _FIXED_WIDTH = ("boolean", "int", "bigint", "double")
 _folder_lock = threading.Lock()
+_marked_for_broadcast: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,10 +55,28 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_columns(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Like ``pin``, but as Parquet in a new ``folder``, so that readers can skip columns and partitions."""
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def local_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """Rows that are already at hand, such as a file listing, as a frame that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    columns = [list(column) for column in zip(*rows)] or [[]] * len(fields)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions the frame's session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pin_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Pin ``frame`` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()
-    metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    metrics = [F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in aggregates.items()]
     return pin(frame.observe(observation, *metrics)), observation.get
 
 
@@ -57,14 +85,10 @@ def pin_sized(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str,
     return pin_measured(frame, size=_total_bytes(frame), **aggregates)
 
 
-def measured_size(frame: DataFrame) -> int:
-    """The frame's bytes, counted in a pass of its own."""
-    return frame.selectExpr(_total_bytes(frame)).first()[0]
-
-
 def _total_bytes(frame: DataFrame) -> str:
     widths = [str(8 * len(frame.columns))]
-    widths += [f"coalesce(octet_length(string({name})), 0)" for name, kind in frame.dtypes if kind not in _FIXED_WIDTH]
+    varying = (quoted(name) for name, kind in frame.dtypes if kind not in _FIXED_WIDTH)
+    widths += [f"coalesce(octet_length(string({name})), 0)" for name in varying]
     return f"coalesce(sum({' + '.join(widths)}), 0)"
 
 
@@ -73,10 +97,10 @@ def estimated_size(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_broadcast_join(join: DataFrame) -> bool:
-    """Whether Spark plans the frame's last join as a broadcast, because of a hint or of a side's known size."""
-    last_join = re.search(r"\w+Join\b", join._jdf.queryExecution().sparkPlan().toString())
-    return last_join is None or last_join[0].startswith("Broadcast")
+def will_broadcast(frame: DataFrame) -> bool:
+    """Whether a join is sure to broadcast the frame: it was marked here, or Spark knows it to be small enough."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame in _marked_for_broadcast or estimated_size(frame) <= threshold
 
 
 def fits_broadcast(size: int) -> bool:
@@ -86,7 +110,11 @@ def fits_broadcast(size: int) -> bool:
 
 def broadcast_within_limit(frame: DataFrame, size: int) -> DataFrame:
     """Mark ``frame`` for broadcast if its measured ``size`` allows; otherwise joins shuffle it."""
-    return frame.hint("broadcast") if fits_broadcast(size) else frame
+    if not fits_broadcast(size):
+        return frame
+    marked = frame.hint("broadcast")
+    _marked_for_broadcast.add(marked)
+    return marked
 
 
 def pin_lookup(frame: DataFrame) -> DataFrame:

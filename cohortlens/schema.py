@@ -49,6 +49,9 @@ TRIAL_SCHEMAS = {
 }
 TRIAL_COLUMNS = {table: [column.split()[0] for column in schema.split(",")] for table, schema in TRIAL_SCHEMAS.items()}
 
+# The three large tables are stored in buckets of their keys.
+BUCKET_KEYS = {table: TRIAL_COLUMNS[table][0] for table in ("subjects", "samples", "cell_counts")}
+
 DELIVERY_SCHEMA = f"row_idx bigint, exported_at timestamp, {_TEXT_COLUMNS}"
 CSV_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 PANEL_FEED_SCHEMA = "row_idx bigint, sample_id string, cell_type string, cell_count bigint"

@@ -1,22 +1,34 @@
 """Headered CSV deliveries whose files differ in column order.
 
 Spark's CSV source applies one header to a whole folder and forgets the order of rows. The loader
-needs each file's own header and the source order, so files are scanned as splittable text and each
-line is bound to the header of the file that it came from.
+needs each file's own header and the source order. So the headers are read first, the files are then
+scanned once as splittable text, and only the wanted fields of each line are kept, as Parquet.
+
+What is held outside the executors has one entry per file or split, like Spark's own plan of the scan.
 """
 
+import csv
+import json
+import re
 from collections.abc import Sequence
-from urllib.parse import urlsplit
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.functions import aggregates, literal
-from cohortlens.runtime import pin, pin_lookup
+from cohortlens.functions import aggregates, literal, quoted
+from cohortlens.runtime import local_table, logger, pin_columns, scratch_location
 from cohortlens.schema import DELIVERY_FIELDS
-from cohortlens.sources.files import Location, require_path
+from cohortlens.sources.files import Location, as_pattern, require_path
 
 LINES_PER_PART = 250_000
 
+# In a folder from ``write_csv_files``, this file gives the true name of each entry.
+NAMES_FILE = "_names.json"
+
+_CSV_NAME = r"(?is)\A(?:.*\.csv(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?|part-\d+.*\.txt)$"
+_HEADERS_AT_ONCE = 16
+
 # A comma and the field after it: either text in double quotes, with inner quotes doubled, or bare text.
 _FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _FIELDS = f"""
@@ -27,100 +39,118 @@ _FIELDS = f"""
     END"""
 
 
-def read_csv_delivery(spark: SparkSession, path: str, fields: Sequence[str] = DELIVERY_FIELDS) -> DataFrame:
-    """Read a CSV file, or a folder of them, as ``row_idx``, ``file_name`` and ``fields`` as text.
-
-    An entry of the folder may itself be a folder of parts, each with a header, as Spark and
-    ``write_csv_files`` leave a large file. Rows are numbered from 1 by file name, part and line.
-    Empty lines give no row, and a field that a line or a header lacks is ``''``. A record is one
-    line: quoted fields may hold commas and quotes, but no line break.
-    """
-    text = spark.read.option("recursiveFileLookup", "true").text(require_path(spark, path, "CSV input"))
-    # Pinning fixes the splits and the order inside them, which the ids below rely on.
-    lines = pin(
-        text.selectExpr(
-            "_metadata.file_path AS part",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line_id",
-            f"if(value = '', NULL, {_FIELDS}) AS cells",
-        )
-    )
-    filled = lines.where("cells IS NOT NULL").selectExpr("*", "monotonically_increasing_id() AS filled_id")
-    splits = pin_lookup(_describe_splits(lines, filled, _file_name(spark, path), fields))
-    return (
-        filled.join(splits, ["part", "split"])
-        .where("line_id != header_id")
-        .selectExpr(
-            "filled_id + shift AS row_idx",
-            "file_name",
-            *(f"coalesce(get(cells, places[{index}]), '') AS {field}" for index, field in enumerate(fields)),
-        )
-    )
+class _Part(NamedTuple):
+    """A physical file, and the name of the delivered file that it is, or is a part of."""
 
+    file_name: str
+    path: str
+    location: Location
 
-def _file_name(spark: SparkSession, path: str) -> str:
-    """SQL for the name of the delivered file that the physical file ``part`` belongs to."""
-    root = Location(spark, path)
-    depth = urlsplit(root.uri).path.rstrip("/").count("/") - root.is_file()
-    entry = f"regexp_extract(part, '^[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/([^/]*)')"
-    name = f"url_decode(replace({entry}, '+', '%2B'))"
-    # Under ``file_name=``, the writer's own encoding lies beneath Spark's escaping of folder names.
-    return f"if(startswith({name}, 'file_name='), url_decode(url_decode(substr({name}, 11))), {name})"
 
+def read_csv_delivery(
+    spark: SparkSession, path: str, fields: Sequence[str] = DELIVERY_FIELDS, scratch: str | None = None
+) -> DataFrame:
+    """Read a CSV file, or a folder of them, as ``row_idx``, ``file_name`` and ``fields`` as text.
 
-def _describe_splits(lines: DataFrame, filled: DataFrame, file_name: str, fields: Sequence[str]) -> DataFrame:
-    """Per input split: where its header puts each field, and the shift from line ids to row numbers.
+    In a folder, the ``*.csv`` files count, compressed or not, and all others are reported and left out.
+    One that Spark would skip for its name is refused. An entry may itself be a folder of parts, each with
+    a header, as Spark and ``write_csv_files`` leave a large file.
 
-    The running total sees one row per split, a list that Spark already holds to plan the scan.
+    Rows are numbered from 1 by file name, part and line. Empty lines give no row, and a field that a line
+    or a header lacks is ``''``. A record is one line: quoted fields may hold commas and quotes, but no
+    line break. The result is read from a copy under ``scratch``, by default a new shared folder.
     """
+    root = Location(spark, require_path(spark, path, "CSV input"))
+    parts = _list_parts(spark, root)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        headers = [next(csv.reader([line])) for line in pool.map(lambda part: part.location.first_line(), parts)]
     # Where a header repeats a name, the last such column counts.
-    places = ", ".join(
-        f"int(size(header) - nullif(array_position(reverse(header), {literal(field)}), 0))" for field in fields
-    )
-    headers = (
-        lines.where("split = 0")
-        .groupBy("part")
-        .agg(*aggregates(header_id="min(line_id)", header="min_by(cells, line_id)"))
-        .selectExpr("part", "header_id", f"{file_name} AS file_name", f"array({places}) AS places")
-    )
-    return (
-        filled.groupBy("part", "split")
-        .agg(*aggregates(lines="count(*)", first_line_id="min(line_id)", last_filled_id="max(filled_id)"))
-        .join(headers, "part")
+    places = [list(map({name: place for place, name in enumerate(header)}.get, fields)) for header in headers]
+    bound = [(part.location.scan_uri, number, places[number]) for number, part in enumerate(parts)]
+    bindings = local_table(spark, "uri string, part int, places array<int>", bound)
+
+    is_wanted = "true" if root.is_file() else f"_metadata.file_name RLIKE {literal(_CSV_NAME)}"
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(as_pattern(root.absolute))
+        .where(f"{is_wanted} AND value != ''")
+        .selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _line",
+            f"{_FIELDS} AS cells",
+        )
+        .join(bindings.hint("broadcast"), "uri", "left")
         .selectExpr(
-            "part",
-            "split",
-            "file_name",
-            "header_id",
-            "places",
-            "sum(lines - int(first_line_id = header_id)) OVER (ORDER BY file_name, part, split)"
-            " - last_filled_id AS shift",
+            "coalesce(part, raise_error('a file arrived while the delivery was being read: ' || uri)) AS _part",
+            "_split",
+            "_line",
+            *(f"coalesce(get(cells, places[{index}]), '') AS {quoted(field)}" for index, field in enumerate(fields)),
         )
     )
+    # The copy also fixes the splits and the order inside them, which the line ids rely on.
+    staged = pin_columns(lines, f"{scratch or scratch_location(spark, 'delivery')}/fields")
+    return (
+        staged.join(_describe_splits(staged, parts, headers).hint("broadcast"), ["_part", "_split"])
+        .where("_line >= _first_line")
+        .selectExpr("_line - _first_line + _first_row AS row_idx", "_file_name AS file_name", *map(quoted, fields))
+    )
+
+
+def _list_parts(spark: SparkSession, root: Location) -> list[_Part]:
+    """The files to read, in source order."""
+    files, names = root.files(), {}
+    if any(file.path == NAMES_FILE for file in files):
+        names = json.loads(Location(spark, f"{root.absolute}/{NAMES_FILE}").read_text())
+    parts, is_single = [], root.is_file()
+    for file in files:
+        steps = file.path.split("/")
+        is_csv, is_hidden = is_single or re.match(_CSV_NAME, steps[-1]), any(step[0] in "_." for step in steps)
+        if is_csv and is_hidden:
+            raise ValueError(f"Spark does not read names that begin with '_' or '.'; rename {file.location.absolute}")
+        if is_csv:
+            parts.append(_Part(names.get(steps[0], steps[0]), file.path, file.location))
+        elif not is_hidden:
+            logger.warning("left out, because it is not named like a CSV file: %s", file.location.absolute)
+    return sorted(parts, key=lambda part: (part.file_name, part.path))
+
+
+def _describe_splits(staged: DataFrame, parts: Sequence[_Part], headers: Sequence[Sequence[str]]) -> DataFrame:
+    """Per input split: its file's name, the id of its first line that is no header, and that line's row number."""
+    splits = staged.groupBy("_part", "_split").agg(*aggregates(first_line="min(_line)", lines="count(*)")).collect()
+    described, next_row = [], 1
+    for part, split, first_line, lines in sorted(splits):
+        skipped = int(split == 0 and bool(headers[part]))
+        described.append((part, split, parts[part].file_name, first_line + skipped, next_row))
+        next_row += lines - skipped
+    schema = "_part int, _split bigint, _file_name string, _first_line bigint, _first_row bigint"
+    return local_table(staged.sparkSession, schema, described)
 
 
 def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Unpack a table of ``file_name``, ``line_no`` and ``line`` into a new folder of CSV files.
 
-    Every file becomes ``file_name=<name>/part=<n>/``, cut into parts that each start with the
-    file's header, so that no single task has to write a huge file.
+    Any text can be a name, so a file becomes ``file=<rank>/part=<n>/`` and ``NAMES_FILE`` keeps its name.
+    It is cut into parts that each start with its header, so that no single task has to write a huge file.
     """
+    spark = lines.sparkSession
     parts = lines.selectExpr(
         "file_name", f"lpad(greatest(line_no, 0) div {lines_per_part}, 19, '0') AS part", "line_no", "line"
     )
-    repeated_headers = (
-        parts.groupBy("file_name", "part")
-        .agg(*aggregates(first="min(struct(line_no, line))"))
-        .selectExpr("*", "min(first) OVER (PARTITION BY file_name) AS header")
-        .where("header.line_no < first.line_no")
-        .selectExpr("file_name", "part", "header.*")
-    )
+    firsts = parts.groupBy("file_name", "part").agg(*aggregates(first="min(struct(line_no, line))")).collect()
+    headers, repeated_headers = {}, []
+    for name, part, first in sorted(firsts):
+        if headers.setdefault(name, first) != first:
+            repeated_headers.append((name, part, *headers[name]))
+    ranks = local_table(spark, "file int, file_name string", list(enumerate(headers)))
     (
-        parts.unionByName(repeated_headers)
-        .selectExpr("url_encode(file_name) AS file_name", "part", "line_no", "line")
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
+        parts.union(local_table(spark, "file_name string, part string, line_no bigint, line string", repeated_headers))
+        .join(ranks.hint("broadcast"), "file_name")
+        .select("file", "part", "line_no", "line")
+        .repartition("file", "part")
+        .sortWithinPartitions("file", "part", "line_no")
         .drop("line_no")
-        .write.partitionBy("file_name", "part")
+        .write.partitionBy("file", "part")
         .text(folder)
     )
+    Location(spark, f"{folder}/{NAMES_FILE}").create(json.dumps({f"file={n}": name for n, name in enumerate(headers)}))

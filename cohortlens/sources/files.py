@@ -1,16 +1,28 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import hashlib
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from copy import copy
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from cohortlens.runtime import scratch_location
+
 
 class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._new("org.apache.hadoop.fs.Path", path)
+        self._system = self._path.getFileSystem(self._settings)
+
+    def _new(self, java_class: str, *arguments):
+        return getattr(self._jvm, java_class)(*arguments)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -18,32 +30,86 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    @property
+    def absolute(self) -> str:
+        """The path with its scheme and from its root, not encoded."""
+        return self._system.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute URI, percent-encoded as Spark reports file paths."""
-        return self._system.makeQualified(self._path).toUri().toString()
+        """The absolute URI, percent-encoded."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
+    @property
+    def scan_uri(self) -> str:
+        """The URI as a scan reports it in ``_metadata.file_path``."""
+        return self._new("org.apache.hadoop.fs.Path", self.absolute).toUri().toString()
+
+    def files(self) -> list["File"]:
+        """This file, or all files under this folder, hidden ones included, in the order of their paths."""
+        found = []
+        for status in self._system.listStatus(self._path):
+            entry = copy(self)
+            entry._path = status.getPath()
+            name = entry._path.getName()
+            if status.isDirectory():
+                found += [file._replace(path=f"{name}/{file.path}") for file in entry.files()]
+            else:
+                found.append(File(name, status.getLen(), status.getModificationTime(), entry))
+        return sorted(found, key=lambda file: file.path)
+
+    def signature(self) -> str:
+        """A digest of the path and of its files' names, sizes and times. It changes when they do."""
+        described = [self.absolute, *((file.path, file.size, file.modified) for file in self.files())]
+        return hashlib.sha1(repr(described).encode()).hexdigest()
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def first_line(self) -> str:
+        """The first line of a text file, compressed or not, without a byte order mark."""
+        codec = self._new("org.apache.hadoop.io.compress.CompressionCodecFactory", self._settings).getCodec(self._path)
+        with closing(self._system.open(self._path)) as stream:
+            text = self._new("java.io.InputStreamReader", codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return (self._new("java.io.BufferedReader", text).readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
 
     def create(self, text: str) -> None:
         """Write a new file through a draft and a rename, so that readers see all of it or nothing."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft)
-        try:
+        with closing(self._system.create(draft)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not create {self.uri}")
 
 
+class File(NamedTuple):
+    """A file's path below the listed folder, its bytes and the time of its last change."""
+
+    path: str
+    size: int
+    modified: int
+    location: Location
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches this path alone. Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or raise ``FileNotFoundError`` that says ``what`` is missing."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no {what} at {path}")
     return path
+
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named shared folder for intermediate tables, and remove it after the block."""
+    folder = Location(spark, scratch_location(spark, "work"))
+    folder._system.mkdirs(folder._path)
+    try:
+        yield folder.absolute
+    finally:
+        folder._system.delete(folder._path, True)

@@ -3,11 +3,12 @@
 ::
 
     <location>/<table>/load=<n>/*.parquet    the rows that load n added to the table
-    <location>/_loads/<version>.json         the newest says which loads have finished
+    <location>/edition-<v>/<table>/...       the same, for a store that has replaced an earlier one
+    <location>/_loads/<version>.json         the newest says which edition counts and which loads have finished
 
 Spark commits one table at a time, but a load touches several. Readers therefore take only the loads
-in the newest manifest, which is written last and never changed. A load that stops earlier stays
-invisible, and the next attempt overwrites it. One writer may work on a location at a time.
+in the newest manifest, which is written last and never changed. A load or a replacement that stops
+earlier stays invisible, and the next attempt overwrites it. One writer may work on a location at a time.
 """
 
 import json
@@ -17,23 +18,36 @@ from collections.abc import Mapping
 from copy import deepcopy
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.runtime import concurrently
+from cohortlens.schema import BUCKET_KEYS
+from cohortlens.sources.buckets import Bucketing
 from cohortlens.sources.files import Location
 
 
-def _empty_state() -> dict:
-    return {"id": uuid.uuid4().hex, "loads": 0, "progress": {}, "tables": {}}
+def _empty_state(edition: str = "") -> dict:
+    return {"id": uuid.uuid4().hex, "edition": edition, "loads": 0, "progress": {}, "tables": {}}
 
 
 class Store:
-    """The tables at ``location`` as they were when opened, plus what this object has written."""
+    """The tables at ``location`` as they were when opened, plus what this object has written.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Tables in which loads look up keys are bucketed by that key. A table keeps the number of ``buckets``
+    that it started with, by default one per core.
+
+    Attributes:
+        staged_rows: how many rows this object last wrote to each table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self.staged_rows: dict[str, int] = {}
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._staged_bucketing: dict[str, Bucketing | None] = {}
         self._version = self._newest_version()
         self._state = json.loads(self._manifest(self._version).read_text()) if self.exists else _empty_state()
 
@@ -57,61 +71,101 @@ class Store:
         """How far each source has been loaded, such as a stream's last batch."""
         return self._state["progress"]
 
+    @property
+    def keys(self) -> dict[str, str | None]:
+        """Every table, with the key by which it is bucketed, if any."""
+        return {table: (bucketing := self._bucketing(table)) and bucketing.key for table in self._state["tables"]}
+
     def has(self, table: str) -> bool:
         """Whether a finished load has written the table."""
         return table in self._state["tables"]
 
+    def folder(self, table: str) -> str:
+        """Where the table's loads lie."""
+        return "/".join(filter(None, [self.location, self._state.get("edition"), table]))
+
     def read(self, table: str, since: int = 0) -> DataFrame:
-        """The rows that load number ``since`` and later ones added, with their ``load`` number."""
+        """The rows that load number ``since`` and later ones added, with their ``load``. Others are not even listed."""
         if not self.has(table):
             raise FileNotFoundError(f"no finished load has written {table} to {self.location}")
-        entry = self._state["tables"][table]
+        entry, folder = self._state["tables"][table], self.folder(table)
         schema = StructType.fromJson(entry["schema"]).add("load", "long")
-        finished = " OR ".join(f"load BETWEEN {first} AND {last}" for first, last in entry["load_ranges"])
-        rows = self.spark.read.schema(schema).parquet(f"{self.location}/{table}")
-        return rows.where(f"load >= {since} AND ({finished})")
+        ranges = [(max(first, since), last) for first, last in entry["load_ranges"] if last >= since]
+        loads = [load for first, last in ranges for load in range(first, last + 1)]
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        if bucketing := self._bucketing(table):
+            wanted = " OR ".join(f"load BETWEEN {first} AND {last}" for first, last in ranges)
+            return bucketing.read(self.spark, folder, schema, loads, self.id).where(wanted)
+        folders = (f"{folder}/load={load}" for load in loads)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*folders)
 
     def read_latest(self, table: str) -> DataFrame:
         """The newest edition of a table that every load writes in full."""
         return self.read(table, since=self.loads - 1).drop("load")
 
-    def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write tables for the next load and read them back. Others see them after ``commit``."""
+    def stage(
+        self, tables: Mapping[str, DataFrame], keys: Mapping[str, str | None] = BUCKET_KEYS
+    ) -> dict[str, DataFrame]:
+        """Write tables for the next load and read them back. Others see them after ``commit``.
+
+        A table that is new to the store is bucketed by its entry in ``keys``.
+        """
 
         def write(table: str, rows: DataFrame) -> DataFrame:
-            folder = f"{self.location}/{table}/load={self.loads}"
-            rows.write.parquet(folder, mode="overwrite")
+            folder, observation = f"{self.folder(table)}/load={self.loads}", Observation()
+            if bucketing := self._staged_bucketing[table]:
+                bucketing.write(bucketing.dealt(rows).observe(observation, F.expr("count(*) AS rows")), folder)
+            else:
+                rows.observe(observation, F.expr("count(*) AS rows")).write.parquet(folder, mode="overwrite")
+            self.staged_rows[table] = observation.get["rows"]
             return self.spark.read.schema(rows.schema).parquet(folder)
 
         self._require_current()
+        for table in tables:
+            new = Bucketing(keys[table], self._buckets) if keys.get(table) else None
+            self._staged_bucketing[table] = self._bucketing(table) if self.has(table) else new
         return dict(zip(tables, concurrently(self.spark, *(partial(write, *item) for item in tables.items()))))
 
     def commit(self, staged: Mapping[str, DataFrame], progress: Mapping[str, int] | None = None) -> None:
         """Finish the next load, and record a source's ``progress`` in the same step."""
         state = deepcopy(self._state)
         for table, rows in staged.items():
-            entry = state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "load_ranges": []})
-            ranges = entry["load_ranges"]
+            new = {"schema": rows.schema.jsonValue(), "bucketing": self._staged_bucketing.get(table), "load_ranges": []}
+            ranges = state["tables"].setdefault(table, new)["load_ranges"]
             first = ranges.pop()[0] if ranges and ranges[-1][1] == self.loads - 1 else self.loads
             ranges.append([first, self.loads])
         state["loads"] += 1
         state["progress"].update(progress or {})
-        self._publish(state)
+        self._require_current()
+        self._manifest(self._version + 1).create(json.dumps(state))
+        self._version, self._state = self._version + 1, state
 
-    def append(self, tables: Mapping[str, DataFrame]) -> None:
+    def append(self, tables: Mapping[str, DataFrame], progress: Mapping[str, int] | None = None) -> None:
         """Add rows to several tables as one load."""
-        self.commit(self.stage(tables))
-
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Start the store afresh with ``tables`` as its only load. They must not be read from this store."""
-
-        def write(table: str, rows: DataFrame) -> None:
-            writer = rows.selectExpr("*", "0 AS load").write.option("partitionOverwriteMode", "static")
-            writer.parquet(f"{self.location}/{table}", mode="overwrite", partitionBy="load")
-
-        self._publish(_empty_state())
-        concurrently(self.spark, *(partial(write, *item) for item in tables.items()))
-        self.commit(tables)
+        self.commit(self.stage(tables), progress)
+
+    def replace(
+        self,
+        tables: Mapping[str, DataFrame],
+        progress: Mapping[str, int] | None = None,
+        keys: Mapping[str, str | None] = BUCKET_KEYS,
+    ) -> None:
+        """Start the store afresh with ``tables`` as its only load.
+
+        They are written beside the old tables, which stay readable until one manifest switches over.
+        The old files are left for readers that are still at work; remove them when those have finished.
+        """
+        before, self._state = self._state, _empty_state(f"edition-{self._version + 1}" if self.exists else "")
+        try:
+            self.commit(self.stage(tables, keys), progress)
+        finally:
+            if not self.loads:
+                self._state = before
+
+    def _bucketing(self, table: str) -> Bucketing | None:
+        saved = self._state["tables"][table].get("bucketing")
+        return saved and Bucketing(*saved)
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.location}/_loads/{version:08d}.json")
@@ -128,8 +182,3 @@ class Store:
         """Keep a writer that was overtaken from overwriting the load that finished in the meantime."""
         if self._manifest(self._version + 1).exists():
             raise RuntimeError(f"another job has changed the store at {self.location}; run this one again")
-
-    def _publish(self, state: dict) -> None:
-        self._require_current()
-        self._manifest(self._version + 1).create(json.dumps(state))
-        self._version, self._state = self._version + 1, state

@@ -7,13 +7,14 @@ checkpoint beside it, and the matching ``read_*`` function returns that table. G
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions import aggregates, is_one_of, squared_deviations
+from cohortlens.functions import aggregates, centred_sums, is_one_of
 from cohortlens.operators.cohorts import RESPONSE_KNOWN, STUDY_COHORT, Cohort
 from cohortlens.operators.composition import as_percentages, by_population, relative_frequencies, without_failed_runs
 from cohortlens.operators.follow_up import baselines, change_from_baseline, first_follow_ups
 from cohortlens.operators.joins import narrowed, union_all
+from cohortlens.operators.summaries import pooled
 from cohortlens.operators.validation import UNPARSED, breaks_a_rule, measurements, typed
-from cohortlens.runtime import fits_broadcast, pin_sized
+from cohortlens.runtime import broadcast_within_limit, fits_broadcast, pin, pin_sized, scratch_location
 from cohortlens.schema import PANEL, PLANNED_VISITS, TIME
 from cohortlens.sources.store import Store
 from cohortlens.streaming.sink import Batch, Stage, current_rows, earliest_per_key, write_to_store
@@ -46,7 +47,7 @@ def track_time_trend(
     """Keep the mean percentage and its standard error per population, response and day.
 
     Rows are judged by their own fields, and each sample counts once. A batch adds its samples to
-    running sums, and takes back the few samples for which it brought an earlier row.
+    running centred sums, and takes back the few samples for which it brought an earlier row.
     """
     rows = measurements(arrivals).where(f"{cohort.subject_filter} AND {cohort.sample_filter} AND {RESPONSE_KNOWN}")
     shares = without_failed_runs(as_percentages(rows)).where("time >= 0")
@@ -56,35 +57,29 @@ def track_time_trend(
 
 
 def _stage_trend(batch: Batch) -> dict[str, DataFrame]:
-    def sums(samples: DataFrame, sign: int) -> DataFrame:
-        return by_population(samples).selectExpr(
+    def summarised(samples: DataFrame, sign: int = 1) -> DataFrame:
+        days = samples.groupBy("responded", "time").agg(*aggregates(**{name: centred_sums(name) for name in PANEL}))
+        return by_population(days, value="sums").selectExpr(
             "population",
             "if(responded, 'yes', 'no') AS response",
             "time",
-            f"{sign}L AS count",
-            f"{sign} * percentage AS total",
-            f"{sign} * percentage * percentage AS squares",
+            f"{sign} * sums.count AS count",
+            "sums.mean",
+            f"{sign} * sums.squares AS squares",
         )
 
-    store = batch.store
+    store, group = batch.store, ["population", "response", "time"]
     staged = store.stage({"counted_samples": batch.rows})
-    changes = [sums(staged["counted_samples"], 1)]
-    if store.has("time_trend"):
-        changes.append(store.read_latest("time_trend"))
-        replacing = staged["counted_samples"].where("replaces")
-        if not replacing.isEmpty():
-            counted = current_rows(store, "counted_samples", "sample")
-            changes.append(sums(counted.join(replacing, "sample", "left_semi"), -1))
-
-    deviations = squared_deviations("count", "total", "squares")
-    trend = (
-        union_all(changes)
-        .groupBy("population", "response", "time")
-        .agg(*aggregates(count="sum(count)", total="sum(total)", squares="sum(squares)"))
-        .where("count > 0")
-        .selectExpr("*", "total / count AS mean", f"sqrt(try_divide({deviations}, count - 1)) AS std")
-        .selectExpr("*", "std / sqrt(count) AS sem")
-    )
+    arrived = staged["counted_samples"]
+    parts = [summarised(arrived), *([store.read_latest("time_trend")] if store.has("time_trend") else [])]
+    if store.has("time_trend") and not (replacing := arrived.where("replaces").select("sample")).isEmpty():
+        counted = current_rows(store, "counted_samples", "sample")
+        parts.append(pin(summarised(narrowed(counted, replacing).join(replacing, "sample", "left_semi"), -1)))
+        # Taking back an outlier can cancel nearly all digits of a spread. The samples are then summed afresh.
+        revised = pooled(union_all(parts), group, gross="sum(abs(squares))")
+        if not revised.where("count > 1 AND squares < 1e-4 * gross").isEmpty():
+            parts[1:] = [summarised(counted.join(replacing, "sample", "left_anti"))]
+    trend = pooled(union_all(parts), group).selectExpr("*", "std / sqrt(count) AS sem")
     return staged | store.stage({"time_trend": trend})
 
 
@@ -153,11 +148,15 @@ def track_change_from_baseline(
     runs inside each batch, and the written table serves as the record of which samples have come.
     """
     stored_baselines, measures = pin_sized(baselines(tables))
+    if not fits_broadcast(measures["size"]):
+        bucketed = Store(arrivals.sparkSession, scratch_location(arrivals.sparkSession, "baselines"))
+        bucketed.replace({"baselines": stored_baselines}, keys={"baselines": "subject"})
+        stored_baselines = bucketed.read_latest("baselines")
 
     def stage(batch: Batch) -> dict[str, DataFrame]:
         rows = batch.rows.fillna("", ["subject", "sample"])
         if fits_broadcast(measures["size"]):
-            lookup = stored_baselines.hint("broadcast")
+            lookup = broadcast_within_limit(stored_baselines, measures["size"])
         else:
             lookup = narrowed(stored_baselines, rows.select("subject"))
         winners = first_follow_ups(rows, lookup, tables)
@@ -168,7 +167,7 @@ def track_change_from_baseline(
             winners = winners.selectExpr("* EXCEPT (seen_at)", "seen_at IS NOT NULL AS replaces")
         else:
             winners = winners.selectExpr("*", "false AS replaces")
-        return batch.store.stage({"changes": change_from_baseline(winners)})
+        return batch.store.stage({"changes": change_from_baseline(winners)}, keys={"changes": "sample"})
 
     return _track(arrivals, output, stage, interval, mode="append")
 

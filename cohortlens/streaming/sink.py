@@ -26,11 +26,15 @@ _settings_lock = threading.Lock()
 
 
 class Batch(NamedTuple):
-    """One micro-batch, the store as the earlier batches left it, and the stream's lasting id."""
+    """One micro-batch, the store as the earlier batches left it, and the stream's lasting id.
+
+    What a stage adds to ``progress`` is committed with its load.
+    """
 
     rows: DataFrame
     store: Store
     stream_id: str
+    progress: dict[str, int]
 
 
 # Stages a batch's tables in its store, and returns them as ``Store.stage`` does.
@@ -60,7 +64,8 @@ def write_to_store(
             # The load finished but the checkpoint did not. The rows must still flow, to save the state.
             rows.write.format("noop").mode("append").save()
         else:
-            store.commit(stage(Batch(rows, store, stream_id)), {stream_id: batch_id})
+            batch = Batch(rows, store, stream_id, {stream_id: batch_id})
+            store.commit(stage(batch), batch.progress)
         if afterwards is not None:
             afterwards(store)
 

@@ -5,11 +5,15 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from cohortlens.operators.joins import hot_keys
 from cohortlens.schema import TRIAL_SCHEMAS
 
 
 class TrialTables:
-    """The six tables as attributes. Each is opened on first use and then kept."""
+    """The six tables as attributes. Each is opened on first use and then kept.
+
+    ``hot_subjects()`` gives the ``hot_keys`` of the samples by subject. They too are found only once.
+    """
 
     projects: DataFrame
     conditions: DataFrame
@@ -20,6 +24,7 @@ class TrialTables:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = cache(open_table)
+        self.hot_subjects = cache(lambda: hot_keys(self.samples, ["subject_id"]))
 
     @classmethod
     def of(cls, frames: Mapping[str, DataFrame]) -> "TrialTables":

@@ -51,6 +51,8 @@ def many_partitions(configure):
 
 @pytest.fixture(scope="session")
 def shared_trial() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01/", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

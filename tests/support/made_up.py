@@ -94,6 +94,17 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence]) -> str:
     return str(folder)
 
 
+def one_cohort(samples: Sequence[tuple[str, int, Sequence[int] | None]]) -> dict[str, list]:
+    """A trial of like responders, from each sample's subject, day and counts. Samples are named ``s0`` onwards."""
+    return {
+        "conditions": [(1, "melanoma")],
+        "treatments": [(1, "quorvanib")],
+        "subjects": [(subject, "p", 1, 1, 40, "F", "yes") for subject in dict.fromkeys(row[0] for row in samples)],
+        "samples": [(f"s{number}", subject, "PBMC", day) for number, (subject, day, _) in enumerate(samples)],
+        "cell_counts": [(f"s{number}", *counts) for number, (*_, counts) in enumerate(samples) if counts],
+    }
+
+
 def write_delivery(path: Path, rows: Sequence[Mapping]) -> str:
     path.parent.mkdir(exist_ok=True)
     pq.write_table(arrow_table("intake_rows", rows), path)

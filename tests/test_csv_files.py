@@ -1,12 +1,16 @@
 """CSV deliveries against Python's own reader. All file contents are made up, odd lines included."""
 
 import csv
+import gzip
 import random
 
+import pytest
+
+from cohortlens.plans import ingestion, ingestion_sql
 from cohortlens.schema import DELIVERY_FIELDS
 from cohortlens.sources.csv_files import read_csv_delivery, write_csv_files
 from tests.support import made_up
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over
 
 
 def plain_scan(files: dict[str, list[str]], fields) -> list[tuple]:
@@ -26,7 +30,7 @@ def test_archived_files_survive_being_cut_into_parts(spark, tmp_path):
 
     write_csv_files(spark.createDataFrame(made_up.arrow_table("csv_lines", archive)), str(folder), lines_per_part=100)
 
-    parts = list(folder.glob("file_name=b.csv/*/part-*"))
+    parts = list(folder.glob(f"file={sorted(files).index('b.csv')}/*/part-*"))
     assert len(parts) > 2
     assert {part.read_text().splitlines()[0] for part in parts} == {files["b.csv"][0]}
     assert_same_rows(read_csv_delivery(spark, str(folder)), plain_scan(files, DELIVERY_FIELDS))
@@ -54,3 +58,36 @@ def test_a_single_file_with_an_empty_header(spark, tmp_path):
     (tmp_path / "only.csv").write_text("\nx\n1\n")
     rows = read_csv_delivery(spark, str(tmp_path / "only.csv"), ["x"])
     assert_same_rows(rows, [(1, "only.csv", ""), (2, "only.csv", "")])
+
+
+@pytest.mark.parametrize("query", [ingestion.csv_scan, ingestion.rebuild_store_from_csv])
+def test_any_text_can_name_an_archived_file(spark, tmp_path, query):
+    names = ["", "A.csv", "_batch", ".", "../up", "x" * 200, "выгрузка_лаборатории_январь.csv" * 3, "検査室の一月の出力" * 12]
+    lines = []
+    for number, name in enumerate(names):
+        rows = [made_up.delivery_row(0, sample=sample, b_cell=str(number)) for sample in ("shared", f"own{number}")]
+        records = [DELIVERY_FIELDS, *([row[field] for field in DELIVERY_FIELDS] for row in rows)]
+        lines += [(name, line_no, made_up.csv_line(record)) for line_no, record in enumerate(records)]
+    folder = made_up.write_folder(tmp_path, {"csv_lines": lines})
+    statement = getattr(ingestion_sql, query.__name__.upper())
+    assert_matches_sql(query(spark, folder).toArrow(), duckdb_over(folder), statement)
+
+
+def test_no_file_of_a_folder_is_lost_or_mistaken_in_silence(spark, tmp_path, caplog):
+    (tmp_path / "партия [2].CSV").write_text("x\n2\n")
+    (tmp_path / "batch3.csv.gz").write_bytes(gzip.compress(b"y,x\n0,3\n"))
+    (tmp_path / "README.txt").write_text("x\nnot a row\n")
+    expected = [(1, "batch3.csv.gz", "3"), (2, "партия [2].CSV", "2")]
+    assert_same_rows(read_csv_delivery(spark, str(tmp_path), ["x"]), expected)
+    assert "README.txt" in caplog.text
+
+    (tmp_path / "_batch1.csv").write_text("x\n1\n")
+    with pytest.raises(ValueError, match="rename .*_batch1.csv"):
+        read_csv_delivery(spark, str(tmp_path), ["x"])
+
+
+def test_the_staged_copy_holds_neither_unknown_columns_nor_paths(spark, tmp_path):
+    (tmp_path / "only.csv").write_text("comment,x\na long remark,1\n")
+    read_csv_delivery(spark, str(tmp_path / "only.csv"), ["x"], scratch=str(tmp_path / "scratch"))
+    staged = spark.read.parquet(str(tmp_path / "scratch/fields"))
+    assert [name for name, kind in staged.dtypes if kind not in ("int", "bigint")] == ["x"]

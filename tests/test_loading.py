@@ -62,7 +62,8 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_store(spark, odd_trial, tmp_pat
 
     expected = RowByRowStore().load(rows)
     assert_store_holds(spark, store, expected)
-    assert_same_rows(spark.read.parquet(f"{store}/projects").drop("load"), expected.tables()["projects"])
+    files = spark.read.parquet(Store(spark, store).folder("projects"))
+    assert_same_rows(files.drop("load"), expected.tables()["projects"])
     assert f"samples: {len(expected.tables()['samples'])} rows" in outcome.report
     assert f"skipped: {len(expected.rejected)} rows" in outcome.report
 
@@ -78,6 +79,23 @@ def test_an_append_stopped_midway_is_invisible_and_can_be_rerun(spark, odd_trial
     assert_store_holds(spark, store, RowByRowStore(trial).load(trial["intake_rows"]))
 
 
+def test_an_append_stopped_after_its_commit_is_not_loaded_twice(spark, tiny_trial, tmp_path):
+    # Loaded twice, the first row would give the sample its counts.
+    rows = [delivery_row(1, sample="x", sample_type="BLOOD"), delivery_row(2, sample="x", b_cell="?")]
+    store, delivery = str(tmp_path / "store"), made_up.write_delivery(tmp_path / "rows.parquet", rows)
+    ingest.copy_store(spark, tiny_trial, store)
+    with stopping(Store, "commit", after=True), pytest.raises(Stopped):
+        ingest.append_delivery(spark, delivery, store)
+
+    outcome = ingest.append_delivery(spark, delivery, store)
+    assert ("samples", 10, 1, 11) in outcome.result.collect() and outcome.report == ["skipped: 2 rows"]
+    assert_store_holds(spark, store, RowByRowStore(made_up.TINY_TRIAL).load(rows))
+
+    assert ("cell_counts", 10, 1, 11) in ingest.append_delivery(spark, delivery, store, again=True).result.collect()
+    made_up.write_delivery(tmp_path / "rows.parquet", [delivery_row(3, sample="y")])
+    assert ("samples", 11, 1, 12) in ingest.append_delivery(spark, delivery, store).result.collect()
+
+
 def test_the_quarantine_keeps_all_raw_fields(spark, tmp_path):
     rows = [delivery_row(1), delivery_row(2, b_cell=" n/a ", response="")]
     ingest.quarantine_delivery(spark, made_up.write_delivery(tmp_path / "rows.parquet", rows), str(tmp_path))

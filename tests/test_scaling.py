@@ -7,10 +7,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cohortlens import runtime
-from cohortlens.operators import validation
+from cohortlens.jobs import ingest
+from cohortlens.operators import joins, validation
 from cohortlens.operators.joins import join_on_hot_key, narrowed
 from cohortlens.plans import cohort, cohort_sql, ingestion, ingestion_sql, inputs
+from cohortlens.sources.store import Store
+from cohortlens.streaming import loader
+from tests.support import made_up
 from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over
+from tests.support.row_by_row import RowByRowStore
+from tests.support.stores import assert_store_holds
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -51,6 +57,41 @@ def test_salting_spreads_hot_and_null_keys_and_keeps_the_result(spark, configure
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_only_keys_that_really_are_common_count_as_hot(spark):
+    rows = spark.range(50_000, numPartitions=8).selectExpr("id", "if(id % 100 = 0, 0, id) AS subject")
+    assert joins.hot_keys(rows, ["id"]) == joins.hot_keys(rows.limit(9), ["id"]) == []
+    assert joins.hot_keys(rows, ["subject"]) == list(spark.sql("SELECT xxhash64(0L)").first())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, runtime.BROADCAST_BYTES], ids=["large", "small"])
+def test_a_load_never_shuffles_the_stored_tables(spark, odd_trial, configure, monkeypatch, capsys, broadcast_bytes):
+    store, checkpoint = inputs.writable_store(spark, odd_trial), type(spark.range(0)).checkpoint
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda frame: frame.explain() or checkpoint(frame))
+
+    ingest.append_delivery(spark, inputs.delivery_path(odd_trial), store)
+
+    ancestors, above_stored = {}, []
+    for indent, step in re.findall(r"(?m)^([ :+]*)- (.*)", capsys.readouterr().out):
+        ancestors = {depth: above for depth, above in ancestors.items() if depth < len(indent)} | {len(indent): step}
+        if step.startswith("FileScan parquet spark_catalog"):
+            above_stored.append(re.findall(r"(?m)^(?:Exchange|\w+Join)", "\n".join(ancestors.values()))[-1])
+    assert len(above_stored) >= 3 and "Exchange" not in above_stored
+    trial = made_up.odd_trial()
+    assert_store_holds(spark, store, RowByRowStore(trial).load(trial["intake_rows"]))
+
+
+def test_changed_samples_start_from_the_new_loads(spark, tiny_trial, monkeypatch, capsys):
+    store, checkpoint = Store(spark, inputs.writable_store(spark, tiny_trial)), type(spark.range(0)).checkpoint
+    store.append({"samples": spark.createDataFrame(made_up.arrow_table("samples", [("new", "subj1", "WB", 3)]))})
+    monkeypatch.setattr(joins, "estimated_size", lambda table: 10**15)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda frame: frame.explain() or checkpoint(frame))
+    assert_same_rows(loader.changed_samples(store, since=1).select("sample_id", "change"), [("new", "added")])
+    plans = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*load#\d+L >= 1", plans) and plans.count("EqualTo(sample_id,new)") == 2
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, monkeypatch, plan_of):
     configure(NO_BROADCASTS)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
@@ -64,9 +105,10 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, monkeypat
     [
         (ingestion.rebuild_store_from_csv, ingestion_sql.REBUILD_STORE_FROM_CSV),
         (ingestion.subject_conflicts, ingestion_sql.SUBJECT_CONFLICTS),
+        (ingestion.resent_sample_changes, ingestion_sql.RESENT_SAMPLE_CHANGES),
         (cohort.box_summary, cohort_sql.BOX_SUMMARY),
     ],
-    ids=["rebuild", "conflicts", "box_summary"],
+    ids=["rebuild", "conflicts", "resent", "box_summary"],
 )
 @pytest.mark.usefixtures("many_partitions")
 def test_results_hold_when_nothing_fits_a_broadcast(spark, odd_trial, configure, monkeypatch, query, sql):
@@ -75,11 +117,15 @@ def test_results_hold_when_nothing_fits_a_broadcast(spark, odd_trial, configure,
     assert_matches_sql(query(spark, odd_trial).toArrow(), duckdb_over(odd_trial), sql)
 
 
-def test_only_few_keys_narrow_a_large_table(spark, monkeypatch):
+@pytest.mark.parametrize(("keys", "step"), [(3, "Filter"), (100, "BroadcastHashJoin"), (500, "ShuffledHashJoin")])
+def test_any_number_of_keys_narrows_a_large_table(spark, configure, monkeypatch, plan_of, keys, step):
+    configure(NO_BROADCASTS)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 10)
     large, small = spark.range(1000), spark.range(10)
-    assert_same_rows(narrowed(large, spark.range(3).union(spark.range(3))), [(0,), (1,), (2,)])
-    assert narrowed(large, spark.range(500)) is large
+    part = narrowed(large, spark.range(keys).union(spark.range(keys)))
+    assert_same_rows(part, spark.range(keys))
+    assert step in plan_of(part)
     assert narrowed(small, spark.range(3)) is small
 
 

@@ -1,8 +1,10 @@
 import pytest
 
 from cohortlens.jobs import ingest
+from cohortlens.plans import inputs
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import open_trial
+from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import TINY_TRIAL
 from tests.support.stores import Stopped, stopping
@@ -51,14 +53,36 @@ def test_an_overtaken_writer_cannot_overwrite_a_finished_load(spark, tmp_path):
     assert_same_rows(fast.read("numbers"), [(0, 0)])
 
 
-def test_a_half_replaced_store_refuses_readers_until_it_is_rebuilt(spark, tiny_trial, tmp_path):
+def test_a_failed_replacement_leaves_the_old_store_readable(spark, tiny_trial, odd_trial, tmp_path):
     store = str(tmp_path)
-    first = ingest.copy_store(spark, tiny_trial, store).result.collect()
+    ingest.copy_store(spark, tiny_trial, store)
     with stopping(Store, "commit"), pytest.raises(Stopped):
-        ingest.copy_store(spark, tiny_trial, store)
-    with pytest.raises(FileNotFoundError, match="no finished load"):
-        open_trial(spark, store).frames()
-    assert_same_rows(ingest.copy_store(spark, tiny_trial, store).result, first)
+        ingest.rebuild_store(spark, inputs.delivery_path(odd_trial), store, "parquet")
+    reader = open_trial(spark, store)
+    for table, rows in reader.frames().items():
+        assert_same_rows(rows, TINY_TRIAL[table])
+
+    ingest.copy_store(spark, odd_trial, store)
+    assert_same_rows(open_trial(spark, store).samples, made_up.odd_trial()["samples"])
+    assert_same_rows(reader.samples, TINY_TRIAL["samples"])
+
+
+def test_reading_from_a_load_on_opens_no_earlier_folder(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(3):
+        store.append({"numbers": spark.range(number, number + 1)})
+    assert {path.split("/")[-2] for path in store.read_latest("numbers").inputFiles()} == {"load=2"}
+    assert store.read("numbers", since=3).isEmpty()
+
+
+def test_a_table_keeps_the_buckets_that_it_started_with(spark, tmp_path):
+    location = str(tmp_path / "a 50% odd störe")
+    for buckets, ids in [(3, spark.range(50)), (5, spark.range(50, 100))]:
+        Store(spark, location, buckets).append({"samples": ids.selectExpr("string(id) AS sample_id"), "plain": ids})
+    store = Store(spark, location)
+    assert len(list(tmp_path.glob("*/samples/load=1/*.parquet"))) == 3
+    assert_same_rows(store.read("samples").where("sample_id IN ('7', '77')"), [("7", 0), ("77", 1)])
+    assert store.read("plain").count() == 100
 
 
 def test_a_store_cannot_be_replaced_by_itself(spark, tiny_trial, tmp_path):
