@@ -1,95 +1,114 @@
-"""K-means over whole immune profiles, in a handful of passes.
+"""K-means over whole immune profiles, with all restarts in the same passes.
 
-K-means needs many restarts to avoid a poor local optimum, and each takes dozens of passes. So the
-restarts run on a summary instead: all points, condensed to the weighted centres of a grid whose
-number of cells is checked. The best result is then refined on the points themselves. Nothing is
-sampled, so rare extreme profiles count, and the groups do not depend on how the data is partitioned.
+K-means needs many restarts to avoid a poor local optimum. Here every pass is one Spark aggregation
+over all points that advances all of them, and only their centres come back. Seeds are drawn by a hash
+of the point, so the groups do not depend on how the data is partitioned.
 """
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, literal
+from cohortlens.functions import aggregates, literal, quoted
+from cohortlens.runtime import logger
 
 CLUSTERS = 4
 RESTARTS = 20
-MAX_GRID_CELLS = 5000
-MAX_PASSES = 50
+MAX_PASSES = 1000
 
-# Refinement ends when at most this share of the points is nearer to another cluster's mean than to its own.
-MISPLACED_SHARE = 0.02
+# A restart has run its course when a pass lowers its cost by less than this share.
+STALLED = 1e-3
 
-# Candidate grids, finest first. The last is wider than any percentage of 64-bit counts.
-_GRID_WIDTHS = (2.0**-12, 2.0**-8, 2.0**-4, 0.25, 0.5, 1.0, 2.0, 3.0, 4.0, 6.0, 8.0, 16.0, 128.0, 2.0**80)
 
+class _Pass(NamedTuple):
+    """Per restart: the sum of squared distances to the old centres, and the means of their clusters."""
 
-def cluster_profiles(points: DataFrame, features: Sequence[str], k: int = CLUSTERS, seed: int = 0) -> DataFrame:
-    """Add ``cluster``, from 0, and the Euclidean ``distance`` to that cluster's mean. Pin ``points`` first."""
-    means = {name: f"avg({name})" for name in features}
-    cells = points.groupBy(*aggregates(cell=_finest_grid(points, features))).agg(*aggregates(n="count(*)", **means))
-    summary = np.array([row[1:] for row in sorted(cells.collect())], dtype=float)
-    if len(summary) == 0:
-        return points.selectExpr("*", "bigint(NULL) AS cluster", "double(NULL) AS distance")
-    centres = _best_centres(summary[:, 1:], summary[:, 0], k, np.random.default_rng(seed))
+    costs: np.ndarray
+    means: np.ndarray
 
-    # ``cluster`` assigns the points whose means are ``centres``; a pass tries the assignment that follows.
-    cluster = "-1L"
-    for _ in range(MAX_PASSES):
-        squares = _squared_distances(features, centres)
-        nearest = f"array_position({squares}, array_min({squares})) - 1"
-        trial = points.selectExpr(*features, f"{cluster} AS cluster", f"{nearest} AS nearest").groupBy("nearest")
-        groups = trial.agg(*aggregates(n="count(*)", moved="count_if(cluster != nearest)", **means)).collect()
-        if sum(group.moved for group in groups) <= MISPLACED_SHARE * sum(group.n for group in groups):
-            break
-        cluster = nearest
-        for group in groups:
-            centres[group.nearest] = [group[name] for name in features]
-    distance = f"sqrt({_squared_distances(features, centres)}[cluster])"
-    return points.selectExpr("*", f"{cluster} AS cluster").selectExpr("*", f"{distance} AS distance")
 
+def cluster_profiles(points: DataFrame, features: Sequence[str], k: int = CLUSTERS, seed: int = 0) -> DataFrame:
+    """Add ``cluster``, from 0, and the Euclidean ``distance`` to that cluster's mean. Pin ``points`` first.
 
-def _finest_grid(points: DataFrame, features: Sequence[str]) -> str:
-    """SQL for a point's cell in the finest grid that has about ``MAX_GRID_CELLS`` occupied cells at most."""
-
-    def cell(width: float) -> str:
-        coordinates = (f"floor({name} / {literal(width)} + 0.5D)" for name in features)
-        return f"xxhash64({', '.join(coordinates)})"
-
-    grids = [cell(width) for width in _GRID_WIDTHS]
-    sizes = points.selectExpr(*(f"hll_sketch_estimate(hll_sketch_agg({grid}))" for grid in grids)).first()
-    return next(grid for grid, size in zip(grids, sizes) if size <= MAX_GRID_CELLS)
+    The best restart goes on until no point changes its cluster. With under ``k`` distinct points, each is a cluster.
+    """
+    columns = [f"double({quoted(name)})" for name in features]
+    centres = _seeds(points, columns, k, seed)
+    if not centres.size:
+        return points.selectExpr("*", "bigint(NULL) AS cluster", "double(NULL) AS distance")
 
+    costs, racing = np.full(RESTARTS, np.inf), np.arange(RESTARTS)
+    while len(racing):
+        step = _advance(points, columns, centres[racing])
+        improving = step.costs < costs[racing] * (1 - STALLED)
+        costs[racing], centres[racing] = step.costs, step.means
+        racing = racing[improving]
+    # Restarts that differ only by rounding count as tied, and the first of them wins.
+    means = centres[np.argmax(costs <= costs.min() * (1 + 1e-9))]
+    means = means[np.lexsort(means.T[::-1])]
 
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> str:
-    def squared(centre: np.ndarray) -> str:
-        gaps = (f"({name} - {literal(value)})" for name, value in zip(features, centre))
+    for _ in range(MAX_PASSES):
+        best, means = means, _advance(points, columns, means[None]).means[0]
+        if np.abs(means - best).max() <= 1e-9 * np.ptp(best, axis=0).max() + 1e-14 * np.abs(best).max():
+            break
+    else:
+        logger.warning("k-means has not settled after %d passes; some points lie nearer to another cluster", MAX_PASSES)
+    to_best, to_means = (_squared_distances(columns, _array(some), len(some)) for some in (best, means))
+    clustered = points.selectExpr("*", f"array_position({to_best}, array_min({to_best})) - 1 AS cluster")
+    return clustered.selectExpr("*", f"sqrt({to_means}[cluster]) AS distance")
+
+
+def _seeds(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> np.ndarray:
+    """``[restart, cluster, feature]`` by k-means++ (Arthur and Vassilvitskii, 2007), in one pass per cluster.
+
+    The point with the lowest exponential draw over its squared distance is a sample in proportion to that distance.
+    """
+    centres = np.empty((RESTARTS, 0, len(columns)))
+    for cluster in range(k):
+        draw = f"xxhash64({', '.join(columns)}, _restart, {literal(seed * k + cluster)})"
+        key = f"try_divide(-ln((shiftrightunsigned({draw}, 12) + 0.5D) / {literal(2.0**52)}), coalesce(_square, 1))"
+        chosen = aggregates(point=f"min_by(array({', '.join(columns)}), {key})")
+        drawn = sorted(_assigned(points, columns, centres).groupBy("_restart").agg(*chosen).dropna().collect())
+        if len(drawn) < RESTARTS:
+            break
+        centres = np.concatenate([centres, [[point] for _, point in drawn]], axis=1)
+    return centres
+
+
+def _advance(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> _Pass:
+    """One step of Lloyd's algorithm for every given restart. A centre without points stays where it is."""
+    means = {f"mean_{place}": f"avg({column})" for place, column in enumerate(columns)}
+    clusters = _assigned(points, columns, centres).groupBy("_restart", "_nearest")
+    step = _Pass(np.zeros(len(centres)), centres.copy())
+    for restart, cluster, cost, *mean in clusters.agg(*aggregates(cost="sum(_square)", **means)).collect():
+        step.costs[restart] += cost
+        step.means[restart, cluster] = mean
+    return step
+
+
+def _assigned(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
+    """Every point once per ``_restart``, with its ``_nearest`` centre and the ``_square`` of their distance."""
+    # The centres travel as one array value, so every pass reuses the same compiled code.
+    copies = points.selectExpr("*", f"posexplode({_array(centres)}) AS (_restart, _centres)")
+    if not centres.size:
+        return copies.selectExpr("*", "double(NULL) AS _square")
+    squares = _squared_distances(columns, "_centres", centres.shape[1])
+    return copies.selectExpr("*", f"{squares} AS _squares").selectExpr(
+        "*", "array_min(_squares) AS _square", "array_position(_squares, array_min(_squares)) - 1 AS _nearest"
+    )
+
+
+def _squared_distances(columns: Sequence[str], centres: str, count: int) -> str:
+    def squared(cluster: int) -> str:
+        gaps = (f"({column} - {centres}[{cluster}][{place}])" for place, column in enumerate(columns))
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return f"array({', '.join(map(squared, centres))})"
-
-
-def _best_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several weighted k-means++ runs (Arthur and Vassilvitskii, 2007), in a fixed order."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
+    return f"array({', '.join(map(squared, range(count)))})"
 
-    def run() -> tuple[float, np.ndarray]:
-        centres, odds = np.empty((0, cells.shape[1])), weights
-        while len(centres) < k and odds.sum() > 0:
-            centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
-            odds = weights * squares(centres).min(axis=0)
-        cost = np.inf
-        while True:
-            distances = squares(centres)
-            previous, cost = cost, weights @ distances.min(axis=0)
-            if cost >= previous * (1 - 1e-4):
-                return cost, centres
-            members = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-            totals = members.sum(axis=1, keepdims=True)
-            centres = np.where(totals > 0, members @ cells / np.maximum(totals, 1), centres)
 
-    _, best = min((run() for _ in range(RESTARTS)), key=lambda result: result[0])
-    return best[np.lexsort(best.T[::-1])]
+def _array(values: np.ndarray) -> str:
+    """A nested array as one constant."""
+    return f"from_json('{json.dumps(values.tolist())}', '{'array<' * values.ndim}double{'>' * values.ndim}')"

@@ -17,7 +17,7 @@ from cohortlens.plans.inputs_sql import COHORT, TYPED, long_form
 from cohortlens.runtime import pin
 from cohortlens.schema import PANEL
 from cohortlens.sources.tables import open_trial
-from tests.support import dense
+from tests.support import dense, made_up
 from tests.support.compare import assert_same_rows, duckdb_over
 from tests.support.expected_models import ExpectedModels
 
@@ -139,6 +139,19 @@ def test_clusters_of_many_points_notice_a_few_extreme_ones(spark):
     assert_same_rows(cluster_profiles(points.repartition(3), ["x", "y"]), found.itertuples(index=False))
 
 
+def test_profiles_that_differ_only_in_far_digits_fill_all_clusters(spark, tmp_path):
+    others = np.random.default_rng(0).integers(0, 1000, (600, 4)).tolist()
+    trial = made_up.one_cohort([(f"subject{n:03}", 0, (4294967295, *counts)) for n, counts in enumerate(others)])
+    found = profiles.baseline_profile_clusters(spark, made_up.write_folder(tmp_path, trial)).toPandas()
+    counts = np.array([row[1:] for row in trial["cell_counts"]])
+    assert_good_clusters(100 * counts / counts.sum(axis=1, keepdims=True), found.sort_values("subject_id"))
+
+
+def test_fewer_distinct_points_than_clusters(spark):
+    found = cluster_profiles(pin(spark.range(9).selectExpr("id % 2 AS x")), ["x"])
+    assert_same_rows(found.distinct(), [(0, 0, 0.0), (1, 1, 0.0)])
+
+
 def assert_good_clusters(points: np.ndarray, found) -> None:
     labels = found.cluster.to_numpy()
     assert set(labels) == {0, 1, 2, 3}
