@@ -7,14 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, literal, stacked
+from cohortlens.functions import aggregates, literal, quoted, stacked
 from cohortlens.operators.gee.design import CellDesign, NormalEquations
 from cohortlens.operators.gee.fits import EXACT_FIT_TOLERANCE, Fits, moments_of, solve_groups, term_rows, unfitted
-from cohortlens.operators.gee.lag_sums import PAIR_SUMS, LagSums
+from cohortlens.operators.gee.lag_sums import BLOCK_ROWS, PAIR_SUMS, lag_sums
 from cohortlens.operators.gee.model import AR1, Model, complete_rows
 from cohortlens.operators.joins import union_all
 from cohortlens.operators.ranking import numbered
-from cohortlens.runtime import pin_measured
 
 MAX_ITERATIONS = 500
 RHO_TOLERANCE = 1e-12
@@ -23,25 +22,29 @@ RHO_TOLERANCE = 1e-12
 _DECAY_GRID = np.append(np.linspace(0, 0.9, 37), 1 - np.geomspace(0.08, 1e-12, 50))
 
 
-def fit_ar1(observations: DataFrame, model: Model, outcomes: Sequence[str], order_by: Sequence[str], **tuning) -> Fits:
+def fit_ar1(
+    observations: DataFrame,
+    model: Model,
+    outcomes: Sequence[str],
+    order_by: Sequence[str],
+    block_rows: int = BLOCK_ROWS,
+) -> Fits:
     """Regress each outcome on the model's factors. ``order_by`` must order a cluster's rows without ties.
 
     Rho is the ``r`` in [0, 1) that minimises the sum of ``(later - r**d * earlier)**2 / (1 - rho**(2*d))``
-    over the residuals of all pairs within a cluster. ``tuning`` goes to ``LagSums``.
+    over the residuals of all pairs within a cluster. The sort reads ``observations`` twice, so pin costly ones.
     """
     if model.variables:
         raise ValueError("an autoregressive model takes factors only")
-    used = complete_rows(observations, model, outcomes).selectExpr(model.cluster, *order_by, *model.factors, *outcomes)
-    rows, _ = numbered(used, [model.cluster, *order_by], "_position")
-    lag_sums = LagSums(model, outcomes, **tuning)
-    near, measures = pin_measured(
-        union_all([_cell_sums(rows, model, outcomes), lag_sums.near(rows)]), longest="coalesce(max(max_size), 0)"
+    used = map(quoted, [model.cluster, *order_by, *model.factors, *outcomes])
+    rows, count = numbered(
+        complete_rows(observations, model, outcomes).selectExpr(*used), [model.cluster, *order_by], "_position"
     )
 
     def solve(sums: pa.Table) -> Iterable[dict]:
         yield {"correlation": AR1, **_solve(sums, model)}
 
-    sums = union_all([near, *lag_sums.far(rows, measures["longest"])])
+    sums = union_all([_cell_sums(rows, model, outcomes), lag_sums(rows, count, model, outcomes, block_rows)])
     return Fits(solve_groups(sums, outcomes, (), solve), model, outcomes)
 
 
@@ -56,8 +59,8 @@ def _cell_sums(rows: DataFrame, model: Model, outcomes: Sequence[str]) -> DataFr
         "ends": "min_by(double({y}), _position) + max_by(double({y}), _position)",
         "squares": "sum(double({y}) * {y})",
     }
-    per_cluster = {f"{name}_{figure}": sql.format(y=name) for name in outcomes for figure, sql in figures.items()}
-    per_outcome = ([literal(name), *(f"{name}_{figure}" for figure in figures)] for name in outcomes)
+    per_cluster = {f"{y}_{figure}": sql.format(y=quoted(y)) for y in outcomes for figure, sql in figures.items()}
+    per_outcome = ([literal(y), *(quoted(f"{y}_{figure}") for figure in figures)] for y in outcomes)
     features = ("1D", "double(size)", "total", "ends")
     moments = ", ".join([*(f"sum({a} * {b})" for a in features for b in features), "sum(squares)"])
     return (
@@ -128,8 +131,8 @@ def _solve(sums: pa.Table, model: Model) -> dict:
 def _best_decay(lags: np.ndarray, cross: np.ndarray, spread: np.ndarray, rho: float) -> float:
     """The minimiser in [0, 1), from per-lag sums of ``later * earlier`` and of ``earlier ** 2``."""
     weights = 1 / (1 - rho ** (2 * lags))
-    decays = _DECAY_GRID[:, None] ** lags
-    best = np.argmin(decays * (decays * spread - 2 * cross) @ weights)
+    decays = (rate**lags for rate in _DECAY_GRID)
+    best = np.argmin([decay * (decay * spread - 2 * cross) @ weights for decay in decays])
     low, high = _DECAY_GRID[max(best - 1, 0)], _DECAY_GRID[min(best + 1, len(_DECAY_GRID) - 1)]
     while high - low > 1e-15:
         middle = (low + high) / 2

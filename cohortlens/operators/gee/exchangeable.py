@@ -7,17 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from cohortlens.functions import aggregates, literal, quoted, stacked
 from cohortlens.operators.gee.design import CellDesign, NormalEquations
 from cohortlens.operators.gee.fits import EXACT_FIT_TOLERANCE, Fits, moments_of, solve_groups, term_rows, unfitted
 from cohortlens.operators.gee.model import EXCHANGEABLE, INDEPENDENCE, Model
 from cohortlens.operators.gee.moments import BETWEEN, WITHIN, MomentLayout, cell_moments, cluster_sums
+from cohortlens.operators.joins import union_all
+from cohortlens.runtime import pin, pin_measured
 
 MAX_ITERATIONS = 60
 RHO_TOLERANCE = 1e-10
 
-# The refits of one outcome are shared out over this many groups, which Spark may run in parallel.
-REFIT_GROUPS = 8
-
 
 def fit_gee(
     observations: DataFrame,
@@ -47,35 +47,60 @@ def fit_moments(
     """``fit_gee`` for callers that have ``cell_moments`` instead of observations."""
     if not set(correlations) <= {INDEPENDENCE, EXCHANGEABLE}:
         raise ValueError(f"the working correlation must be {INDEPENDENCE} or {EXCHANGEABLE}; see also fit_ar1")
-    layout = MomentLayout(model)
+    layout, keys = MomentLayout(model), [*by, "outcome"]
 
     def solve(cells: pa.Table) -> Iterable[dict]:
         for name in correlations:
-            yield {"correlation": name, **_solve(cells, model, layout, name == EXCHANGEABLE, min_clusters)}
-
-    return Fits(solve_groups(cells, outcomes, by, solve), model, outcomes, by)
+            yield {"correlation": name, **_solve(cells, model, layout, name == EXCHANGEABLE)}
+
+    def solved(cells: DataFrame) -> DataFrame:
+        # Many groups cost far more to solve than their bytes suggest, so their partitions must not be merged.
+        dealt = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *keys) if by else cells
+        return solve_groups(dealt, outcomes, by, solve)
+
+    if not min_clusters:
+        return Fits(solved(cells), model, outcomes, by)
+
+    # Groups that are too small are settled here and never reach the solver. A cell's first moment counts its clusters.
+    clusters = f"bigint(sum(moments[0]) OVER (PARTITION BY {', '.join(map(quoted, keys))})) AS n_clusters"
+    sized = pin(cells.selectExpr("*", clusters))
+    counts = aggregates(
+        n_obs="bigint(sum(size * moments[0]))", min_cluster_size="min(size)", max_cluster_size="max(size)"
+    )
+    names = stacked(["correlation"], ([literal(name)] for name in correlations))
+    refused = sized.where(f"n_clusters < {min_clusters}").groupBy(*keys, "n_clusters").agg(*counts)
+    accepted = solved(sized.where(f"n_clusters >= {min_clusters}"))
+    if not by:
+        accepted = accepted.join(refused, "outcome", "left_anti")
+    fits = union_all([accepted, refused.selectExpr("*", names, "false AS converged", "false AS well_posed")])
+    return Fits(fits, model, outcomes, by)
 
 
 def fit_leaving_out(observations: DataFrame, model: Model, outcomes: Sequence[str], factor: str) -> Fits:
     """One exchangeable fit per level of ``factor``, without that level, which column ``left_out`` names.
 
     Dropping a level only drops its cells, so all refits share a single pass over the observations.
+    They are dealt out to one task per core, or per level if those are fewer.
     """
     layout = MomentLayout(model)
+    cells, measures = pin_measured(
+        cell_moments(cluster_sums(observations, model, outcomes), model, outcomes),
+        levels=f"approx_count_distinct({quoted(factor)})",
+    )
+    groups = max(min(measures["levels"], cells.sparkSession.sparkContext.defaultParallelism), 1)
 
     def solve(cells: pa.Table) -> Iterable[dict]:
         levels = sorted(cells[factor].unique().to_pylist())
-        for level in levels[cells["_group"][0].as_py() :: REFIT_GROUPS]:
+        for level in levels[cells["_group"][0].as_py() :: groups]:
             fit = _solve(cells.filter(pc.not_equal(cells[factor], level)), model, layout, estimate_rho=True)
             yield {"left_out": level, "correlation": EXCHANGEABLE, **fit}
 
-    cells = cell_moments(cluster_sums(observations, model, outcomes), model, outcomes)
-    copies = cells.selectExpr("*", f"explode(sequence(0, {REFIT_GROUPS - 1})) AS _group")
-    fits = solve_groups(copies, outcomes, ["_group"], solve, "left_out string").drop("_group")
-    return Fits(fits, model, outcomes, by=["left_out"])
+    copies = cells.selectExpr("*", f"explode(sequence(0, {groups - 1})) AS _group")
+    fits = solve_groups(copies.repartitionById(groups, "_group"), outcomes, ["_group"], solve, "left_out string")
+    return Fits(fits.drop("_group"), model, outcomes, by=["left_out"])
 
 
-def _solve(cells: pa.Table, model: Model, layout: MomentLayout, estimate_rho: bool, min_clusters: int = 0) -> dict:
+def _solve(cells: pa.Table, model: Model, layout: MomentLayout, estimate_rho: bool) -> dict:
     """Alternate between generalised least squares and the moment estimate of rho, starting from 0."""
     if cells.num_rows == 0:
         return unfitted()
@@ -92,7 +117,7 @@ def _solve(cells: pa.Table, model: Model, layout: MomentLayout, estimate_rho: bo
     }
     spare_rows = counts["n_obs"] - len(design.terms)
     spare_pairs = clusters @ (sizes * (sizes - 1) / 2) - len(design.terms)
-    if spare_rows <= 0 or counts["n_clusters"] < min_clusters or not np.isfinite(moments).all():
+    if spare_rows <= 0 or not np.isfinite(moments).all():
         return unfitted(design.terms, counts)
 
     products = within + sizes[:, None, None] * between

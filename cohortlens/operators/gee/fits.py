@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlens.functions import aggregates, constant_rows, literal, stacked
+from cohortlens.functions import aggregates, constant_rows, literal, quoted, stacked
 from cohortlens.operators.gee.model import Model, complete_rows
 from cohortlens.operators.joins import join_on_hot_key, union_all
-from cohortlens.runtime import broadcast_within_limit, pin_sized
+from cohortlens.runtime import broadcast_within_limit, logger, pin_sized
 
 # Below this share of the outcome's sum of squares, the residual sum of squares is rounding noise.
 EXACT_FIT_TOLERANCE = 1e-14
@@ -24,6 +24,8 @@ _FIT_COLUMNS = """
     rho double, scale double, converged boolean, well_posed boolean,
     terms array<struct<term string, coef double, robust_se double, naive_se double, p_value double>>,
     lines array<struct<levels array<string>, line array<double>>>"""
+_UNSETTLED = """concat_ws(', ', sort_array(
+    collect_set(if(NOT converged AND rho IS NOT NULL, outcome || ' under ' || correlation, NULL))))"""
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,12 @@ class Fits:
     pinned_size: int | None = None
 
     def pinned(self) -> "Fits":
-        """The same fits computed once, for callers that use them several times."""
+        """The same fits computed once. Outcomes whose iteration did not settle are named in a warning."""
         if self.pinned_size is not None:
             return self
-        frame, measures = pin_sized(self.frame)
+        frame, measures = pin_sized(self.frame, unsettled=_UNSETTLED)
+        if measures["unsettled"]:
+            logger.warning("the fit has not settled for %s; do not rely on its numbers", measures["unsettled"])
         return replace(self, frame=frame, pinned_size=measures["size"])
 
     def under(self, correlation: str) -> "Fits":
@@ -61,24 +65,26 @@ class Fits:
         Of fits with several correlations, first choose one with ``under``.
         """
         fits, keys = self.pinned(), [*self.by, "_levels"]
-        line_of = {f"_{name}_line": f"first(line) FILTER (WHERE outcome = '{name}')" for name in self.outcomes}
+        line_of = {f"_{name}_line": f"first(line) FILTER (WHERE outcome = {literal(name)})" for name in self.outcomes}
         lines = fits.frame.selectExpr(*self.by, "outcome", "inline(lines) AS (_levels, line)")
         lines = broadcast_within_limit(lines.groupBy(*keys).agg(*aggregates(**line_of)), fits.pinned_size)
 
         def fitted(outcome: str) -> str:
-            terms = (f"_{outcome}_line[{index}] * {x}" for index, x in enumerate(["1", *self.model.variables]))
-            return f"{' + '.join(terms)} AS {outcome}_fitted"
+            line, values = quoted(f"_{outcome}_line"), ["1", *map(quoted, self.model.variables)]
+            terms = (f"{line}[{index}] * {value}" for index, value in enumerate(values))
+            return f"{' + '.join(terms)} AS {quoted(f'{outcome}_fitted')}"
 
-        rows = observations.selectExpr("*", f"array({', '.join(self.model.factors)}) AS _levels")
-        return join_on_hot_key(rows, lines, keys, "left").selectExpr(*observations.columns, *map(fitted, self.outcomes))
+        rows = observations.selectExpr("*", f"array({', '.join(map(quoted, self.model.factors))}) AS _levels")
+        joined = join_on_hot_key(rows, lines, keys, "left")
+        return joined.selectExpr(*map(quoted, observations.columns), *map(fitted, self.outcomes))
 
     def residuals(self, observations: DataFrame) -> DataFrame:
         """One row per observation used and ``outcome``, with ``observed``, ``fitted`` and ``residual``.
 
         The last two are null where there was too little data for a fit.
         """
-        kept = [name for name in observations.columns if name not in self.outcomes]
-        rows = ([literal(name), f"double({name})", f"{name}_fitted"] for name in self.outcomes)
+        kept = [quoted(name) for name in observations.columns if name not in self.outcomes]
+        rows = ([literal(name), f"double({quoted(name)})", quoted(f"{name}_fitted")] for name in self.outcomes)
         return (
             self.predict(complete_rows(observations, self.model, self.outcomes))
             .selectExpr(*kept, stacked(["outcome", "observed", "fitted"], rows))

@@ -2,16 +2,15 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import literal
+from cohortlens.functions import is_one_of, literal, quoted
 from cohortlens.operators.gee.exchangeable import MAX_ITERATIONS, fit_moments
 from cohortlens.operators.gee.fits import Fits
 from cohortlens.operators.gee.model import Model, complete_rows
 from cohortlens.operators.gee.moments import cell_moments, cluster_sums
-from cohortlens.runtime import pin_measured
+from cohortlens.runtime import pin, pin_measured
 
 # Iteration ends when no coefficient moves by more than this share of its standard error.
 STEP_TOLERANCE = 1e-6
@@ -23,29 +22,34 @@ def fit_gamma_log(observations: DataFrame, model: Model, outcomes: Sequence[str]
     Under this variance and link all observations weigh the same, so a scoring step is a Gaussian
     fit of the working outcome ``eta + (y - mu) / mu``. Each step is one pass for all outcomes.
     """
-    columns = [model.cluster, *model.factors, *model.variables]
+    columns = [quoted(name) for name in (model.cluster, *model.factors, *model.variables)]
+    used = pin(complete_rows(observations, model, ()).selectExpr(*columns, *map(quoted, outcomes)))
     # Sorted once, a cluster's rows collapse before the shuffle of every step.
     rows, log_means = pin_measured(
-        complete_rows(observations, model, ()).selectExpr(*columns, *outcomes).orderBy(model.cluster, *outcomes),
-        **{name: f"ln(avg(if({name} > 0, {name}, NULL)))" for name in outcomes},
+        used.orderBy(*map(quoted, [model.cluster, *outcomes])),
+        **{name: f"ln(avg(if({quoted(name)} > 0, {quoted(name)}, NULL)))" for name in outcomes},
     )
 
     def working_outcome(name: str) -> str:
-        eta = f"coalesce({name}_fitted, {literal(log_means[name])})"
-        return f"if({name} > 0, {eta} + {name} * exp(-{eta}) - 1, NULL) AS {name}"
+        y, eta = quoted(name), f"coalesce({quoted(f'{name}_fitted')}, {literal(log_means[name])})"
+        return f"if({y} > 0, {eta} + {y} * exp(-{eta}) - 1, NULL) AS {y}"
 
-    predicted, previous = rows.selectExpr("*", *(f"double(NULL) AS {name}_fitted" for name in outcomes)), {}
+    predicted = rows.selectExpr("*", *(f"double(NULL) AS {quoted(f'{name}_fitted')}" for name in outcomes))
+    previous = {}
     for _ in range(MAX_ITERATIONS):
         working = predicted.selectExpr(*columns, *map(working_outcome, outcomes))
         cells = cell_moments(cluster_sums(working, model, outcomes, shared_rows=False), model, outcomes)
         fits = fit_moments(cells, model, outcomes).pinned()
         # One row per outcome and term.
         estimates = fits.coefficients().selectExpr("outcome", "term", "coef", "naive_se").dropna().collect()
-        if all(
-            abs(coef - previous.get((outcome, term), math.inf)) <= STEP_TOLERANCE * error + 1e-10
+        moving = {
+            outcome
             for outcome, term, coef, error in estimates
-        ):
+            if abs(coef - previous.get((outcome, term), math.inf)) > STEP_TOLERANCE * error + 1e-10
+        }
+        if not moving:
             return fits
         previous = {(outcome, term): coef for outcome, term, coef, _ in estimates}
         predicted = fits.predict(rows)
-    return replace(fits, frame=fits.frame.selectExpr("* EXCEPT (converged)", "false AS converged"))
+    settled = f"converged AND NOT {is_one_of('outcome', moving)} AS converged"
+    return Fits(fits.frame.selectExpr("* EXCEPT (converged)", settled), model, outcomes).pinned()

@@ -1,163 +1,96 @@
-"""Sums over all pairs of a cluster's rows, by how far apart they are, without forming a single pair.
+"""Exact sums over all pairs of a cluster's rows, by how far apart they are, without forming a single pair.
 
-Rows are cut into equal blocks, whatever the cluster sizes, and each block gives its sums for lags up
-to a horizon by FFT. For clusters shorter than a quarter of the horizon, that is all there is to do.
-
-A longer cluster has further lags, and these are summed by multilevel summation (Brandt and Lubrecht,
-1990). The sums are only ever weighted by a function of the lag that gets smoother as the lag grows.
-So the rows are spread onto a coarser grid with interpolation weights, and the same block step runs
-there, reaching that much further; and so on, until the longest cluster is spanned. Smooth ramps hand
-each lag over from one level to the next. Weighted totals are right to about nine digits.
+Rows are cut into equal blocks, whatever the cluster sizes. One task correlates a block of later rows
+with a block of earlier ones by FFT. Every block meets itself, which covers the many short clusters in it
+at once. A cluster that runs over a block's end also meets each later block that it reaches.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, literal
+from cohortlens.functions import aggregates, quoted
 from cohortlens.operators.gee.model import Model
 from cohortlens.operators.joins import join_on_hot_key
-from cohortlens.runtime import pin, pin_lookup
+from cohortlens.runtime import pin_lookup
 
 # Sums over the pairs at one lag: 1, later y, earlier y, earlier y squared, later times earlier y.
 PAIR_SUMS = ("pairs", "later", "earlier", "earlier_squared", "product")
 
-# The coarse grid points around a row that it is spread over.
-_STENCIL = range(-4, 6)
+BLOCK_ROWS = 131_072
 
 
-@dataclass(frozen=True)
-class LagSums:
+def lag_sums(rows: DataFrame, count: int, model: Model, outcomes: Sequence[str], block_rows: int) -> DataFrame:
     """``PAIR_SUMS`` per ``outcome``, factor levels and ``lag``, as an array ``moments``.
 
-    Input rows carry a ``_position`` that is consecutive within each cluster. ``coarsening`` is the
-    ratio between two grids and ``block_rows`` the work of one step; both affect only the cost.
+    The ``count`` rows carry a ``_position`` up to ``count`` that is consecutive within each cluster.
+    ``block_rows`` is the work of one task, and affects only the cost.
     """
-
-    model: Model
-    outcomes: Sequence[str]
-    coarsening: int = 8
-    block_rows: int = 65_536
-
-    @property
-    def horizon(self) -> int:
-        """Long enough for a ramp to span some hundred points of the next grid, which makes it smooth there."""
-        return 128 * self.coarsening
-
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The share of every lag that is summed from the rows themselves."""
-        return self._sum_level(self._signals(rows), level=0)
-
-    def far(self, rows: DataFrame, longest: int) -> list[DataFrame]:
-        """The other shares, one frame per coarser level that a cluster of ``longest`` rows needs."""
-        levels, reach, cluster = [], self.horizon // 4, self.model.cluster
-        if longest > reach:
-            sizes = rows.groupBy(cluster).agg(*aggregates(_size="count(*)")).where(f"_size > {reach}")
-            points = join_on_hot_key(self._signals(rows), pin_lookup(sizes), [cluster], spread_by="_position")
-        while longest > reach:
-            points = pin(self._coarsened(points.where(f"_size > {reach}")))
-            levels.append(self._sum_level(points, level=len(levels) + 1))
-            reach *= self.coarsening
-        return levels
-
-    def _signals(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            "_position",
-            self.model.cluster,
-            *self.model.factors,
-            "1D AS _one",
-            *(f"double({outcome}) AS {outcome}" for outcome in self.outcomes),
-            *(f"double({outcome}) * {outcome} AS {outcome}_squared" for outcome in self.outcomes),
-        )
-
-    def _coarsened(self, points: DataFrame) -> DataFrame:
-        """Spread every point over its stencil with Lagrange weights, which preserves all smooth weighted sums."""
-        weights = ", ".join(
-            literal(math.prod((offset - other) / (node - other) for other in _STENCIL if other != node))
-            for offset in np.arange(self.coarsening) / self.coarsening
-            for node in _STENCIL
-        )
-        keys = [self.model.cluster, *self.model.factors, "_size"]
-        signals = [name for name in points.columns if name not in (*keys, "_position")]
-        nodes = f"explode(sequence(0, {len(_STENCIL) - 1})) AS _node"
-        return (
-            points.selectExpr("*", f"pmod(_position, {self.coarsening}) AS _phase", nodes)
-            .selectExpr(
-                *keys,
-                *signals,
-                f"(_position - _phase) div {self.coarsening} + _node + {_STENCIL[0]} AS _position",
-                f"array({weights})[_phase * {len(_STENCIL)} + _node] AS _weight",
-            )
-            .groupBy(*keys, "_position")
-            .agg(*aggregates(**{signal: f"sum(_weight * {signal})" for signal in signals}))
+    outcomes = list(outcomes)
+
+    def sum_blocks(pair: pa.Table) -> pa.Table:
+        pair = pair.sort_by("_position")
+        clusters, blocks = pair[model.cluster], pair["_position"].to_numpy() // block_rows
+        later, earlier = (pair[name][0].as_py() for name in ("_later", "_earlier"))
+        starts = np.flatnonzero(np.append(True, pc.not_equal(clusters[1:], clusters[:-1]).to_numpy()))
+        values = np.column_stack([pair[f"_y{place}"].to_numpy() for place in range(len(outcomes))])
+        sums = _correlate_runs(values, blocks == later, blocks == earlier, starts)
+        # The blocks in between were left out, so the rows lie that much further apart than they seem.
+        lags = np.repeat(np.arange(1, sums.shape[1] + 1), len(outcomes)) + max(later - earlier - 1, 0) * block_rows
+        return pa.table(
+            {
+                "outcome": pa.array(outcomes * sums.shape[1], pa.string()),
+                **{factor: pa.repeat(pair[factor][0], len(lags)) for factor in model.factors},
+                "lag": lags,
+                **{name: part.ravel() for name, part in zip(PAIR_SUMS, sums)},
+            }
         )
 
-    def _shares(self, level: int) -> np.ndarray:
-        """For lags of 1 to ``horizon`` grid steps, the share that belongs to this level."""
-
-        def kept(steps: float) -> float:
-            """Falls from 1 at a quarter of the horizon to 0 at its end, to the last digit."""
-            return math.erfc((steps / self.horizon - 0.625) * 15) / 2
-
-        lags = range(1, self.horizon + 1)
-        return np.array([kept(steps) - (kept(steps * self.coarsening) if level else 0) for steps in lags])
-
-    def _sum_level(self, points: DataFrame, level: int) -> DataFrame:
-        """A pair belongs to the block of its later point; each block also gets the points just before it."""
-        model, outcomes, shares = self.model, list(self.outcomes), self._shares(level)
-        horizon, block_rows, spacing = self.horizon, self.block_rows, self.coarsening**level
-
-        def sum_block(block: pa.Table) -> pa.Table:
-            block = block.sort_by([(model.cluster, "ascending"), ("_position", "ascending")])
-            clusters = block[model.cluster]
-            starts = np.flatnonzero(np.append(True, pc.not_equal(clusters[1:], clusters[:-1]).to_numpy()))
-            own = block["_position"].to_numpy() // block_rows == block["_block"][0].as_py()
-            signals = [
-                np.column_stack([block[name].to_numpy() for name in names])
-                for names in (["_one"], outcomes, [f"{outcome}_squared" for outcome in outcomes])
-            ]
-            sums = _correlate_runs(signals, own, starts, horizon)
-            steps = np.repeat(np.arange(1, sums.shape[1] + 1), len(outcomes))
-            return pa.table(
-                {
-                    "outcome": pa.array(outcomes * sums.shape[1], pa.string()),
-                    **{factor: pa.repeat(block[factor][0], len(steps)) for factor in model.factors},
-                    "lag": steps * spacing,
-                    **{name: part.ravel() * shares[steps - 1] for name, part in zip(PAIR_SUMS, sums)},
-                }
-            )
-
-        keys = ["outcome", *model.factors]
-        columns = [*(f"{key} string" for key in keys), "lag bigint", *(f"{name} double" for name in PAIR_SUMS)]
-        first, last = (f"floor((_position + {ahead}) / {block_rows})" for ahead in (0, horizon))
-        return (
-            points.selectExpr("*", f"explode(sequence({first}, {last})) AS _block")
-            .groupBy("_block", *model.factors)
-            .applyInArrow(sum_block, ", ".join(columns))
-            .groupBy(*keys, "lag")
-            .agg(*aggregates(moments=f"array({', '.join(f'sum({name})' for name in PAIR_SUMS)})"))
-        )
-
-
-def _correlate_runs(signals: Sequence[np.ndarray], own: np.ndarray, starts: np.ndarray, horizon: int) -> np.ndarray:
-    """``[sum, lag - 1, outcome]`` over the pairs inside each run of points whose later point is ``own``."""
-    ones, values, squares = signals
+    keys = ["outcome", *model.factors]
+    columns = [*(f"{quoted(key)} string" for key in keys), "lag bigint", *(f"{name} double" for name in PAIR_SUMS)]
+    values = (f"double({quoted(name)}) AS _y{place}" for place, name in enumerate(outcomes))
+    used = rows.selectExpr("_position", *map(quoted, [model.cluster, *model.factors]), *values)
+    return (
+        _in_block_pairs(used, count, model.cluster, block_rows)
+        .groupBy("_later", "_earlier", *model.factors)
+        .applyInArrow(sum_blocks, ", ".join(columns))
+        .groupBy(*keys, "lag")
+        .agg(*aggregates(moments=f"array({', '.join(f'sum({name})' for name in PAIR_SUMS)})"))
+    )
+
+
+def _in_block_pairs(rows: DataFrame, count: int, cluster: str, block_rows: int) -> DataFrame:
+    """Every row once for each block that its cluster touches, with that block and its own as an ordered pair."""
+    block = f"_position div {block_rows}"
+    if count < block_rows:
+        return rows.selectExpr("*", f"{block} AS _later", f"{block} AS _earlier")
+    # At most one cluster runs over the end of each block.
+    spans = rows.groupBy(cluster).agg(*aggregates(_first=f"min({block})", _last=f"max({block})"))
+    return (
+        join_on_hot_key(rows, pin_lookup(spans.where("_first < _last")), [cluster], "left", spread_by="_position")
+        .selectExpr("*", f"explode(sequence(coalesce(_first, {block}), coalesce(_last, {block}))) AS _other")
+        .selectExpr("*", f"greatest({block}, _other) AS _later", f"least({block}, _other) AS _earlier")
+        .drop("_first", "_last", "_other")
+    )
+
+
+def _correlate_runs(values: np.ndarray, is_later: np.ndarray, is_earlier: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``[sum, lag - 1, outcome]`` over the pairs of a later and an earlier row inside each run of rows."""
     lengths = np.diff(starts, append=len(values))
-    sums = np.zeros((len(PAIR_SUMS), min(horizon, lengths.max() - 1), values.shape[1]))
+    sums = np.zeros((len(PAIR_SUMS), lengths.max() - 1, values.shape[1]))
     # Runs of similar length are padded to one width and transformed together.
     widths = 2 ** np.ceil(np.log2(lengths)).astype(int)
     for width in np.unique(widths[lengths > 1]):
         present = np.arange(width) < lengths[widths == width, None]
         index = (starts[widths == width, None] + np.arange(width)) * present
-        later, earlier = (present & own[index])[:, :, None], present[:, :, None]
-        later_1, later_y = (np.fft.rfft(later * part[index], 2 * width, axis=1) for part in (ones, values))
+        later, earlier = ((present & side[index])[:, :, None] for side in (is_later, is_earlier))
+        y = values[index]
+        later_1, later_y = (np.fft.rfft(later * part, 2 * width, axis=1) for part in (1.0, y))
         earlier_1, earlier_y, earlier_yy = (
-            np.fft.rfft(earlier * part[index], 2 * width, axis=1).conj() for part in (ones, values, squares)
+            np.fft.rfft(earlier * part, 2 * width, axis=1).conj() for part in (1.0, y, y * y)
         )
         lefts = (later_1, later_y, later_1, later_1, later_y)
         rights = (earlier_1, earlier_1, earlier_y, earlier_yy, earlier_y)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import all_present, literal, stacked
+from cohortlens.functions import all_present, literal, quoted, stacked
 from cohortlens.runtime import pin_measured
 
 INDEPENDENCE = "Independence"
@@ -84,18 +84,18 @@ def design_matrix(observations: DataFrame, model: Model, outcomes: Sequence[str]
     """The design in sparse form: the ``keep`` columns, ``term`` and ``value`` for each entry that is not 0."""
     complete = complete_rows(observations, model, outcomes)
     rows, bases = pin_measured(
-        complete.selectExpr(*dict.fromkeys([*keep, *model.factors, *model.variables])),
+        complete.selectExpr(*map(quoted, dict.fromkeys([*keep, *model.factors, *model.variables]))),
         _rows="count(*)",
-        **{factor: f"min({factor})" for factor in model.factors},
+        **{factor: f"min({quoted(factor)})" for factor in model.factors},
     )
 
     def entry(effect: Effect) -> list[str]:
-        value = f"double({effect.variable or 1})"
+        value = f"double({quoted(effect.variable) if effect.variable else 1})"
         if effect.factor is None:
             return [literal(effect.prefix), value]
         return [
-            f"concat({literal(effect.prefix)}, {effect.factor}, {literal(effect.suffix)})",
-            f"if({effect.factor} = {literal(bases[effect.factor])}, 0D, {value})",
+            f"concat({literal(effect.prefix)}, {quoted(effect.factor)}, {literal(effect.suffix)})",
+            f"if({quoted(effect.factor)} = {literal(bases[effect.factor])}, 0D, {value})",
         ]
 
     return rows.selectExpr(*keep, stacked(["term", "value"], map(entry, model.effects))).where("value != 0")

@@ -16,7 +16,7 @@ from itertools import combinations_with_replacement, product
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, literal, stacked
+from cohortlens.functions import aggregates, literal, quoted, stacked
 from cohortlens.operators.gee.model import Model, complete_rows
 
 # A product of per-cluster statistics, named by its sorted factors. ``()`` is 1 and ``None`` is 0.
@@ -71,7 +71,7 @@ def _cluster_keys(model: Model, by: Sequence[str]) -> list[str]:
 
 def _summands(model: Model) -> dict[str, str]:
     """What is summed over a cluster's rows for one outcome, which appears as ``{y}``."""
-    moving = {name: name for name in model.varying} | {"_y": "{y}"}
+    moving = {name: quoted(name) for name in model.varying} | {"_y": "{y}"}
     return {
         "size": "1L",
         **{f"sum_{name}": f"double({value})" for name, value in moving.items()},
@@ -89,7 +89,7 @@ def cluster_sums(
     """
     total = "sum({0})" if shared_rows else "sum({0}) FILTER (WHERE {1} IS NOT NULL)"
     sums = {
-        f"{outcome}_{name}": total.format(summand.format(y=outcome), outcome)
+        f"{outcome}_{name}": total.format(summand.replace("{y}", quoted(outcome)), quoted(outcome))
         for outcome in outcomes
         for name, summand in _summands(model).items()
     }
@@ -99,21 +99,26 @@ def cluster_sums(
 
 def cell_moments(sums: DataFrame, model: Model, outcomes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``outcome``, factor levels and cluster ``size``: the array of ``MomentLayout``'s ``moments``."""
+
+    def named(*parts: str) -> str:
+        return quoted("_".join(parts))
+
     cell = [*by, "outcome", *model.factors, "size"]
     moving = [*model.varying, "_y"]
     names = list(_summands(model))
-    per_outcome = ([literal(outcome), *(f"{outcome}_{name}" for name in names)] for outcome in outcomes)
+    per_outcome = ([literal(outcome), *(quoted(f"{outcome}_{name}") for name in names)] for outcome in outcomes)
     clusters = sums.selectExpr("*", stacked(["outcome", *names], per_outcome)).where("size > 0")
     clusters = clusters.selectExpr(
-        *cell,
-        *(f"double({name}) AS mean_{name}" for name in model.fixed),
-        *(f"sum_{name} / size AS mean_{name}" for name in moving),
+        *map(quoted, cell),
+        *(f"double({quoted(name)}) AS {named('mean', name)}" for name in model.fixed),
+        *(f"{named('sum', name)} / size AS {named('mean', name)}" for name in moving),
         *(
-            f"sum_{a}_{b} - sum_{a} * sum_{b} / size AS within_{a}_{b}"
+            f"{named('sum', a, b)} - {named('sum', a)} * {named('sum', b)} / size AS {named('within', a, b)}"
             for a, b in combinations_with_replacement(moving, 2)
         ),
     )
-    moments = ", ".join(f"sum({' * '.join(monomial) or '1D'})" for monomial in MomentLayout(model).monomials)
+    monomials = MomentLayout(model).monomials
+    moments = ", ".join(f"sum({' * '.join(map(quoted, factors)) or '1D'})" for factors in monomials)
     return clusters.groupBy(*cell).agg(*aggregates(moments=f"array({moments})"))
 
 

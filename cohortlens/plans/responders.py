@@ -7,7 +7,7 @@ from cohortlens.operators import comparison, diagnostics, gee
 from cohortlens.operators.cohorts import STUDY_COHORT, described_samples
 from cohortlens.operators.comparison import FULL_MODEL, RESPONSE_MODEL
 from cohortlens.plans import frequencies, inputs
-from cohortlens.runtime import scratch_location
+from cohortlens.runtime import pin, scratch_location
 from cohortlens.schema import MIDPOINT_DAY, PANEL
 from cohortlens.sources.tables import open_trial
 
@@ -74,7 +74,8 @@ def gee_independence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gee_ar1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response-only model for every population, with correlation that fades along a subject's visits."""
-    fits = gee.fit_ar1(inputs.shares(spark, data_dir), RESPONSE_MODEL, PANEL, diagnostics.VISIT_ORDER)
+    shares = pin(inputs.shares(spark, data_dir).select("subject_id", "response", *diagnostics.VISIT_ORDER, *PANEL))
+    fits = gee.fit_ar1(shares, RESPONSE_MODEL, PANEL, diagnostics.VISIT_ORDER).pinned()
     return _by_term(fits, "robust_se", "rho")
 
 

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 
 from cohortlens.operators import gee
-from cohortlens.operators.gee.lag_sums import LagSums
-from cohortlens.operators.joins import union_all
-from tests.support import dense
+from cohortlens.operators.gee import autoregressive, gamma
+from cohortlens.operators.gee.lag_sums import lag_sums
+from cohortlens.plans import responders
+from cohortlens.schema import RESPONSES
+from tests.support import dense, made_up
 from tests.support.compare import assert_same_rows
 
 ARM_ONLY = gee.Model("plot", factors=("arm",))
@@ -90,7 +92,7 @@ def test_revised_moments_give_the_fit_of_all_rows(spark):
     assert_same_rows(gee.fit_moments(revised, RICH, ["y"]).coefficients(), expected, tolerance=1e-7)
 
 
-@pytest.mark.parametrize("tuning", [{}, {"coarsening": 2, "block_rows": 100}])
+@pytest.mark.parametrize("tuning", [{}, {"block_rows": 100}])
 def test_autoregression_counts_every_pair_of_a_cluster_that_spans_blocks(spark, many_partitions, tuning):
     rows = field_trial([1, 2, 3, 5] * 30 + [400])
     fits = gee.fit_ar1(spark.createDataFrame(rows.sample(frac=1, random_state=0)), ARM_ONLY, ["y"], ["week"], **tuning)
@@ -99,18 +101,69 @@ def test_autoregression_counts_every_pair_of_a_cluster_that_spans_blocks(spark,
 
 def test_lag_sums_cover_the_furthest_pairs_of_a_huge_cluster(spark):
     rows = field_trial([30_000, 3, 700], persistence=0.99).assign(arm="a").rename_axis("_position").reset_index()
-    observations, lag_sums = spark.createDataFrame(rows), LagSums(ARM_ONLY, ["y"], block_rows=8192)
-    summed = union_all([lag_sums.near(observations), *lag_sums.far(observations, 30_000)]).toPandas()
-    assert len(summed) < 5000
+    summed = lag_sums(spark.createDataFrame(rows), len(rows), ARM_ONLY, ["y"], 8192).toPandas().sort_values("lag")
+    assert list(summed.lag) == list(range(1, 30_000))
 
     exact = np.zeros((30_000, 5))
     for _, plot in rows.groupby("plot"):
         y, one = plot.y.to_numpy(), np.ones(len(plot))
         for column, (later, earlier) in enumerate([(one, one), (y, one), (one, y), (one, y * y), (y, y)]):
             exact[1 : len(y), column] += np.correlate(later, earlier, "full")[len(y) :]
-    for rho in (0.5, 0.99, 0.999, 0.9999, 1 - 1e-7):
-        weights = np.append(0, rho ** np.arange(1, 10**6) / (1 - rho ** (2 * np.arange(1, 10**6))))
-        assert weights[summed.lag] @ np.stack(summed.moments) == pytest.approx(weights[:30_000] @ exact, rel=1e-9)
+    np.testing.assert_allclose(np.stack(summed.moments), exact[1:], rtol=1e-9)
+
+
+def test_the_autoregressive_query_is_exact_for_a_subject_with_5000_samples(spark, tmp_path):
+    rows = field_trial([3] * 40 + [5000], persistence=0.9).assign(y=lambda rows: (rows.y * 1000).round() / 1000)
+    counts = [(round(y * 1000), 100_000 - round(y * 1000), 0, 0, 0) for y in rows.y]
+    trial = made_up.one_cohort(list(zip(rows["plot"], rows.week.tolist(), counts)))
+    trial["subjects"] = [(*subject[:-1], RESPONSES[number % 2]) for number, subject in enumerate(trial["subjects"])]
+    found = responders.gee_ar1(spark, made_up.write_folder(tmp_path, trial)).where("population = 'b_cell'")
+    (intercept, rho), (gap, _) = found.orderBy("term").select("coef", "rho").collect()
+
+    # Both conditions of the fixed point, from dense matrices and from all pairs.
+    scores, slope, curvature = np.zeros(2), 0.0, 0.0
+    for number, (_, plot) in enumerate(rows.groupby("plot", sort=False)):
+        errors, places = plot.y.to_numpy() - intercept - gap * (number % 2), np.arange(len(plot))
+        inverse_row_sums = 1 - rho * ((places > 0) & (places < len(plot) - 1))
+        assert rho ** np.abs(places[:, None] - places) @ inverse_row_sums == pytest.approx(1 + rho)
+        scores[number % 2] += inverse_row_sums @ errors
+        for lag in places[1:]:
+            weight, earlier = lag * rho ** (lag - 1) / (1 - rho ** (2 * lag)), errors[:-lag]
+            slope += weight * earlier @ (errors[lag:] - rho**lag * earlier)
+            curvature += weight * lag * rho ** (lag - 1) * earlier @ earlier
+    assert 0.8 < rho < 1 and abs(slope / curvature) < 1e-10 and np.abs(scores).max() < 1e-7
+
+
+def test_refits_of_240_sites_use_all_cores_and_match_the_dense_fit(spark):
+    rows = field_trial([3] * 720).assign(site=lambda rows: (rows.index // 9).map("{:03}".format))
+    fits = gee.fit_leaving_out(spark.createDataFrame(rows), gee.Model("plot", factors=("arm", "site")), ["y"], "site")
+    found = fits.coefficients().selectExpr("*", "spark_partition_id() AS task").where("term = 'arm[T.b]'").toPandas()
+    assert len(found) == 240 and found.task.nunique() == min(spark.sparkContext.defaultParallelism, 240)
+    for site in ("000", "137"):
+        kept = rows[rows.site != site]
+        terms = arm_terms(kept).join(pd.get_dummies(kept.site, drop_first=True, dtype=float))
+        expected, refit = dense.fit(terms, kept.y, kept["plot"]), found[found.left_out == site].iloc[0]
+        assert refit.coef == pytest.approx(expected.coef[refit.term])
+        assert refit.robust_se == pytest.approx(expected.robust_se[refit.term])
+
+
+@pytest.mark.parametrize("by", [(), ("site",)])
+def test_a_group_with_too_few_clusters_reports_only_its_counts(spark, by):
+    rows = spark.createDataFrame(field_trial([2, 3, 5]).assign(site="hill"))
+    fits = gee.fit_gee(rows, ARM_ONLY, ["y"], by, min_clusters=4).frame
+    figures = fits.select("n_obs", "n_clusters", "min_cluster_size", "max_cluster_size", "well_posed", "rho")
+    assert_same_rows(figures, [(10, 3, 2, 5, False, None)])
+
+
+def test_a_fit_that_has_not_settled_is_reported(spark, monkeypatch, caplog):
+    rows = spark.createDataFrame(field_trial([3] * 20))
+    gee.fit_ar1(rows, ARM_ONLY, ["y"], ["week"]).pinned()
+    assert not caplog.text
+    monkeypatch.setattr(gamma, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(autoregressive, "MAX_ITERATIONS", 1)
+    gee.fit_gamma_log(rows, ARM_ONLY, ["y"])
+    gee.fit_ar1(rows, ARM_ONLY, ["y"], ["week"]).pinned()
+    assert "not settled for y under Exchangeable" in caplog.text and "not settled for y under AR(1)" in caplog.text
 
 
 @pytest.mark.parametrize(("sizes", "persistence"), [([1] * 30, 0.6), ([2] * 60, -0.8)])
