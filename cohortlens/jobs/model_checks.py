@@ -13,7 +13,7 @@ from cohortlens.operators import cohorts, comparison, composition, diagnostics,
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort
 from cohortlens.operators.gee import EXCHANGEABLE
 from cohortlens.operators.joins import union_all
-from cohortlens.runtime import concurrently, pin
+from cohortlens.runtime import concurrently
 from cohortlens.sources.tables import open_trial, write_table, write_tables
 from cohortlens.trial import TrialTables
 
@@ -23,8 +23,9 @@ Figures = dict[str, DataFrame]
 def validate_model(spark: SparkSession, store: str, output: str, cohort: Cohort = STUDY_COHORT) -> Outcome:
     """Check the responder model's assumptions, write every diagnostic table and return the key figures."""
     trial = open_trial(spark, store)
-    shares = pin(composition.cohort_shares(trial, cohort))
-    checks = (partial(_describe_data, trial, cohort), _check_full_model, _check_correlation, _check_centering)
+    snapshot = cohorts.CohortSnapshot(trial, cohort)
+    shares = composition.as_percentages(snapshot.response_cohort)
+    checks = (partial(_describe_data, trial, snapshot.roster), _check_full_model, _check_correlation, _check_centering)
     figures = union_all(
         rows.toDF("item", "value").selectExpr(f"{literal(section)} AS section", "item", "double(value) AS value")
         for sections in concurrently(spark, *(partial(check, shares, output) for check in checks))
@@ -33,12 +34,12 @@ def validate_model(spark: SparkSession, store: str, output: str, cohort: Cohort
     return Outcome(write_table(figures, output, "key_figures"))
 
 
-def _describe_data(trial: TrialTables, cohort: Cohort, shares: DataFrame, output: str) -> Figures:
+def _describe_data(trial: TrialTables, roster: DataFrame, shares: DataFrame, output: str) -> Figures:
     """Are there enough subjects and visits, and are the percentages roughly symmetric?"""
     tables = {
-        "cohort_attrition": lambda: cohorts.cohort_attrition(trial, cohort),
-        "time_points": lambda: cohorts.time_points(trial, cohort),
-        "cluster_size_distribution": lambda: cohorts.cluster_size_distribution(trial, cohort),
+        "cohort_attrition": lambda: cohorts.cohort_attrition(trial, roster=roster),
+        "time_points": lambda: cohorts.time_points(trial, roster=roster),
+        "cluster_size_distribution": lambda: cohorts.cluster_size_distribution(trial, roster=roster),
         "distribution_profile": lambda: summaries.distribution_profile(shares),
     }
     written = write_tables(shares.sparkSession, output, tables)

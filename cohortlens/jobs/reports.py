@@ -33,12 +33,10 @@ def _write_frequencies(tables: TrialTables, output: str) -> DataFrame:
 
 def baseline_report(spark: SparkSession, store: str, output: str, cohort: Cohort = STUDY_COHORT) -> Outcome:
     """Write the cohort's baseline counts by project, response and sex, and the male responders' mean B cells."""
-    return Outcome(_write_baseline(spark, open_trial(spark, store), output, cohort))
-
-
-def _write_baseline(spark: SparkSession, tables: TrialTables, output: str, cohort: Cohort) -> DataFrame:
-    parts = cohorts.baseline_tables(pin(cohorts.baseline_cohort(tables, cohort)), tables)
-    return cohorts.baseline_summary(write_tables(spark, output, parts))
+    tables = open_trial(spark, store)
+    baseline = pin(cohorts.baseline_cohort(tables, cohort))
+    parts = cohorts.baseline_tables(baseline, cohorts.with_counts(baseline, tables))
+    return Outcome(cohorts.baseline_summary(write_tables(spark, output, parts)))
 
 
 def responder_report(spark: SparkSession, store: str, output: str, cohort: Cohort = STUDY_COHORT) -> Outcome:
@@ -84,7 +82,8 @@ def refresh_dashboard(spark: SparkSession, store: str, output: str, cohort: Coho
     trial = open_trial(spark, store)
 
     def write_cohort_tables() -> DataFrame:
-        shares = pin(composition.cohort_shares(trial, cohort))
+        snapshot = cohorts.CohortSnapshot(trial, cohort)
+        shares = composition.as_percentages(snapshot.response_cohort)
 
         def overview() -> DataFrame:
             boxes = _write_box_plots(shares, output, list(summaries.SCOPES))["box_summary"]
@@ -94,14 +93,15 @@ def refresh_dashboard(spark: SparkSession, store: str, output: str, cohort: Coho
         def results() -> DataFrame:
             return comparison.results_display(comparison.compare_responders(comparison.fit_full_model(shares)))
 
-        tables = {"overview": overview, "results_display": results, "time_trend": lambda: summaries.time_trend(shares)}
+        tables = {
+            "overview": overview,
+            "results_display": results,
+            "time_trend": lambda: summaries.time_trend(shares),
+            "baseline_summary": cohorts.baseline_summary(cohorts.baseline_tables(snapshot.baseline, snapshot.baseline)),
+        }
         return write_tables(spark, output, tables)["overview"]
 
-    def write_baseline() -> None:
-        parts = cohorts.baseline_tables(pin(cohorts.baseline_cohort(trial, cohort)), trial)
-        write_table(cohorts.baseline_summary(parts), output, "baseline_summary")
-
-    overview, *_ = concurrently(spark, write_cohort_tables, write_baseline, lambda: _write_frequencies(trial, output))
+    overview, _ = concurrently(spark, write_cohort_tables, lambda: _write_frequencies(trial, output))
     return Outcome(overview)
 
 

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions import aggregates, exact_mean, is_one_of, literal
-from cohortlens.operators.joins import join_on_hot_key, union_all
+from cohortlens.functions import aggregates, exact_mean, is_one_of, literal, quoted
+from cohortlens.operators.joins import join_on_hot_key, narrowed, union_all
 from cohortlens.operators.ranking import numbered
+from cohortlens.runtime import pin
 from cohortlens.schema import PANEL, RESPONSES, TIME
 from cohortlens.trial import TrialTables
 
@@ -48,7 +49,9 @@ def with_names(rows: DataFrame, tables: TrialTables, how: str = "inner") -> Data
 def described_samples(tables: TrialTables, cohort: Cohort | None = None) -> DataFrame:
     """The cohort's samples, or all samples, each with its ``time`` and its subject's columns."""
     subjects = _cohort_subjects(tables, cohort) if cohort else tables.subjects
-    return join_on_hot_key(_samples(tables, cohort), subjects, ["subject_id"], spread_by="sample_id")
+    return join_on_hot_key(
+        _samples(tables, cohort), subjects, ["subject_id"], spread_by="sample_id", known_hot_keys=tables.hot_subjects
+    )
 
 
 def measured_samples(tables: TrialTables, cohort: Cohort | None = None) -> DataFrame:
@@ -59,7 +62,7 @@ def measured_samples(tables: TrialTables, cohort: Cohort | None = None) -> DataF
 def sample_records(tables: TrialTables) -> DataFrame:
     """Everything that the store knows about each sample; the counts are null if it has none."""
     subject = ["subject_id", "project_id", "condition_id", "condition_name", "treatment_id", "treatment_name"]
-    records = with_names(described_samples(tables).join(tables.cell_counts, "sample_id", "left"), tables)
+    records = with_names(with_counts(described_samples(tables), tables), tables)
     return records.selectExpr("sample_id", *subject, "age", "sex", "response", "sample_type", f"time AS {TIME}", *PANEL)
 
 
@@ -76,9 +79,29 @@ def _samples(tables: TrialTables, cohort: Cohort | None) -> DataFrame:
 
 def response_cohort(tables: TrialTables, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """The cohort's measured samples with a known response: ``sample``, the covariates and the counts."""
-    counts = (column for column in tables.cell_counts.columns if column != "sample_id")
-    samples = measured_samples(tables, cohort).where(RESPONSE_KNOWN)
-    return samples.selectExpr("sample_id AS sample", *COVARIATES, *counts)
+    return _with_known_response(measured_samples(tables, cohort), tables)
+
+
+def _with_known_response(measured: DataFrame, tables: TrialTables) -> DataFrame:
+    counts = (quoted(column) for column in tables.cell_counts.columns if column != "sample_id")
+    return measured.where(RESPONSE_KNOWN).selectExpr("sample_id AS sample", *COVARIATES, *counts)
+
+
+class CohortSnapshot:
+    """A cohort's samples with their subjects and any counts, joined once for reports that look at them in many ways.
+
+    Attributes:
+        response_cohort: as the function of that name gives it.
+        roster: the samples with a known response, measured or not.
+        baseline: the samples from day 0, ``with_counts``.
+    """
+
+    def __init__(self, tables: TrialTables, cohort: Cohort = STUDY_COHORT):
+        described = described_samples(tables, cohort).select("sample_id", *COVARIATES)
+        samples = pin(described.join(tables.cell_counts.selectExpr("*", "true AS _measured"), "sample_id", "left"))
+        self.response_cohort = _with_known_response(samples.where("_measured"), tables)
+        self.roster = samples.where(RESPONSE_KNOWN)
+        self.baseline = samples.where("time = 0")
 
 
 def cohort_roster(tables: TrialTables, cohort: Cohort = STUDY_COHORT) -> DataFrame:
@@ -100,6 +123,14 @@ def decoded_subjects(tables: TrialTables) -> DataFrame:
     )
 
 
+def subject_record(tables: TrialTables, subject_id: str) -> DataFrame:
+    """One subject, decoded, with a row per sample in time order. Without samples it has one row; if unknown, none."""
+    wanted = f"subject_id = {literal(subject_id)}"
+    samples = tables.samples.where(wanted)
+    measured = samples.join(narrowed(tables.cell_counts, samples.select("sample_id")), "sample_id", "left")
+    return decoded_subjects(tables).where(wanted).join(measured, "subject_id", "left").orderBy(TIME, "sample_id")
+
+
 def subject_profiles(tables: TrialTables) -> DataFrame:
     """``decoded_subjects`` with their number of samples and their visit days, such as ``0,7,14``."""
     visits = (
@@ -112,40 +143,41 @@ def subject_profiles(tables: TrialTables) -> DataFrame:
     return decoded_subjects(tables).join(visits, "subject_id", "left").fillna({"n_samples": 0, "visit_days": ""})
 
 
-def _roster_subjects(tables: TrialTables, cohort: Cohort, **figures: str) -> DataFrame:
-    """The roster's subjects with aggregates of their samples, which are reduced before the join."""
+def _roster_subjects(tables: TrialTables, cohort: Cohort, roster: DataFrame | None, **figures: str) -> DataFrame:
+    """The roster's subjects with aggregates of their samples. Without a ready ``roster`` those precede the join."""
+    if roster is not None:
+        return roster.groupBy("subject_id", "response").agg(*aggregates(**figures))
     per_subject = _samples(tables, cohort).groupBy("subject_id").agg(*aggregates(**figures))
     return per_subject.join(_cohort_subjects(tables, cohort).where(RESPONSE_KNOWN), "subject_id")
 
 
-def cohort_attrition(tables: TrialTables, cohort: Cohort = STUDY_COHORT) -> DataFrame:
+def cohort_attrition(tables: TrialTables, cohort: Cohort = STUDY_COHORT, roster: DataFrame | None = None) -> DataFrame:
     """Subjects, samples and responses in the whole store (``all``) and in the roster (``cohort``)."""
     everything = union_all(
         [tables.subjects.selectExpr("response", "1L AS subjects"), tables.samples.selectExpr("1L AS samples")]
     )
-    roster = _roster_subjects(tables, cohort, samples="count(*)").selectExpr("response", "1L AS subjects", "samples")
+    enrolled = _roster_subjects(tables, cohort, roster, samples="count(*)").selectExpr("*", "1L AS subjects")
     totals = {"subjects": "count(subjects)", "samples": "coalesce(sum(samples), 0)", **_BY_RESPONSE}
     return union_all(
         rows.agg(*aggregates(stage=literal(stage), **totals))
-        for stage, rows in {"all": everything, "cohort": roster}.items()
+        for stage, rows in {"all": everything, "cohort": enrolled}.items()
     )
 
 
-def time_points(tables: TrialTables, cohort: Cohort = STUDY_COHORT) -> DataFrame:
+def time_points(tables: TrialTables, cohort: Cohort = STUDY_COHORT, roster: DataFrame | None = None) -> DataFrame:
     """The roster's visit days in order, each with its number of samples and of subjects."""
-    days = (
-        described_samples(tables, cohort)
-        .where(RESPONSE_KNOWN)
-        .groupBy("time")
-        .agg(*aggregates(samples="count(*)", subjects="count(DISTINCT subject_id)"))
-    )
+    if roster is None:
+        roster = described_samples(tables, cohort).where(RESPONSE_KNOWN)
+    days = roster.groupBy("time").agg(*aggregates(samples="count(*)", subjects="count(DISTINCT subject_id)"))
     ordered, _ = numbered(days, ["time"], "position")
     return ordered.selectExpr("time", "position", "samples", "subjects")
 
 
-def cluster_size_distribution(tables: TrialTables, cohort: Cohort = STUDY_COHORT) -> DataFrame:
+def cluster_size_distribution(
+    tables: TrialTables, cohort: Cohort = STUDY_COHORT, roster: DataFrame | None = None
+) -> DataFrame:
     """How many of the roster's subjects came on one, two, three or more different days."""
-    subjects = _roster_subjects(tables, cohort, visits="count(DISTINCT time)")
+    subjects = _roster_subjects(tables, cohort, roster, visits="count(DISTINCT time)")
     return subjects.groupBy("visits").agg(*aggregates(subjects="count(*)"))
 
 
@@ -173,15 +205,19 @@ def count_subjects_by(samples: DataFrame, group: str) -> DataFrame:
     return count_by(samples.select("subject_id", group).distinct(), group, "subject_id", "subject_count")
 
 
-def mean_count(samples: DataFrame, tables: TrialTables, population: str = "b_cell") -> DataFrame:
-    """One row with ``avg_<population>``: the mean raw count over the measured ``samples``, to 2 places."""
-    measured = samples.join(tables.cell_counts, "sample_id")
-    return measured.selectExpr(f"{exact_mean(population, 2)} AS avg_{population}")
+def mean_count(samples: DataFrame, population: str = "b_cell") -> DataFrame:
+    """One row with ``avg_<population>``: the mean raw count over those ``samples`` that have one, to 2 places."""
+    return samples.agg(*aggregates(**{f"avg_{population}": exact_mean(quoted(population), 2)}))
+
+
+def with_counts(samples: DataFrame, tables: TrialTables) -> DataFrame:
+    """Add each sample's counts, which are null if it has none."""
+    return samples.join(tables.cell_counts, "sample_id", "left")
 
 
-def baseline_tables(baseline: DataFrame, tables: TrialTables) -> dict[str, DataFrame]:
-    """The four tables that describe a ``baseline_cohort``, by name."""
-    b_cells = mean_count(baseline.where(MALE_RESPONDER), tables)
+def baseline_tables(baseline: DataFrame, counted: DataFrame) -> dict[str, DataFrame]:
+    """The four tables that describe a ``baseline_cohort``, by name. ``counted`` is that cohort ``with_counts``."""
+    b_cells = mean_count(counted.where(MALE_RESPONDER))
     return {
         "samples_by_project": count_by(baseline, "project_id", "sample_id", "sample_count"),
         "subjects_by_response": count_subjects_by(baseline, "response"),

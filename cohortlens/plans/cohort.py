@@ -41,9 +41,10 @@ def cohort_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_roster(open_trial(spark, data_dir))
 
 
-def decoded_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subject with its condition and treatment spelt out; filter it by id to look one up."""
-    return cohorts.decoded_subjects(open_trial(spark, data_dir))
+def decoded_subjects(spark: SparkSession, data_dir: str, subject: str | None = None) -> DataFrame:
+    """Every subject with its condition and treatment spelt out or, given an id, that one with its visits."""
+    tables = open_trial(spark, data_dir)
+    return cohorts.decoded_subjects(tables) if subject is None else cohorts.subject_record(tables, subject)
 
 
 def subject_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,8 @@ def baseline_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def male_responder_b_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean raw B-cell count over the baseline samples of male responders."""
     tables = open_trial(spark, data_dir)
-    return cohorts.mean_count(cohorts.baseline_cohort(tables).where(cohorts.MALE_RESPONDER), tables)
+    samples = cohorts.baseline_cohort(tables).where(cohorts.MALE_RESPONDER)
+    return cohorts.mean_count(cohorts.with_counts(samples, tables))
 
 
 def baseline_summary(spark: SparkSession, data_dir: str) -> DataFrame:

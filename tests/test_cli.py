@@ -114,6 +114,25 @@ def test_a_ready_made_query_runs_by_name(spark, run, tiny_trial, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "cluster_size_distribution")), [(1, 6), (2, 1)])
 
 
+def test_a_query_takes_its_own_options(run, tiny_trial, capsys):
+    def rows(name: str, *options) -> list[list[str]]:
+        printed = run("query", "--name", name, "--data-dir", tiny_trial, *options).replace(" ", "")
+        return [line.strip("|").split("|") for line in printed.splitlines() if line.startswith("|")][1:]
+
+    visits = rows("decoded_subjects", "--subject", "subj1")
+    assert [(row[2], row[7], row[9], row[10]) for row in visits] == [
+        ("melanoma", "smp01", "0", "100"),
+        ("melanoma", "smp08", "0", "10"),
+        ("melanoma", "smp09", "1", "80"),
+    ]
+    assert {row[1] for row in rows("population_trend", "--population", "nk_cell")} == {"nk_cell"}
+    page = rows("browse_frequencies", "--where", "true", "--sort-by", "count", "--no-descending", "--page", 4)
+    assert [(int(row[0]), int(row[4])) for row in page] == list(enumerate([200, 200, 250, 300, 300], 46))
+
+    assert main(["query", "--name", "time_trend", "--data-dir", tiny_trial, "--page", "2"]) == 1
+    assert "time_trend has no option page" in capsys.readouterr().err
+
+
 def test_a_stream_that_has_caught_up_changes_nothing_when_rerun(run, odd_trial, tmp_path):
     arguments = ("stream-visits", "--inbox", inputs.delivery_path(odd_trial), "--output", tmp_path, "--show", 1000)
     first = run(*arguments)
