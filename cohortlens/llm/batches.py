@@ -21,13 +21,17 @@ def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    function: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into one of columns. It gets whole texts, with nulls made empty."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         filled = [column.fill_null("") if _is_text(column) else column for column in columns]
         sizes = sum(byte_lengths(column) for column in filled if _is_text(column))
-        return pa.concat_arrays([function(*(column[rows] for column in filled)) for rows in chunks(sizes)])
+        results = [function(*(column[rows] for column in filled)) for rows in chunks(sizes, chunk_bytes)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, returns)
 

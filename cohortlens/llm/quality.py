@@ -25,6 +25,8 @@ NGRAM_SIZES = (3, 4)
 EMBEDDING_RATE, OUTPUT_RATE = 50.0, 0.05
 # All pairs of one word with itself share a bucket, so what is learned about repetition holds for unseen words.
 _REPEAT_BUCKET = 0
+# A text's features take about a hundred times its bytes while they are worked out.
+_CHUNK_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class QualityModel:
         def probabilities(texts: pa.Array) -> pa.Array:
             return pa.array(0.5 + 0.5 * np.tanh((Features(texts).means(margins) + bias) / 2))
 
-        return text_function(probabilities, "double")(text)
+        return text_function(probabilities, "double", _CHUNK_BYTES)(text)
 
 
 def train_quality_model(
@@ -73,7 +75,7 @@ def train_quality_model(
     )
     table = sample.join(F.broadcast(affordable), "doc_id", "semi").toArrow().sort_by("doc_id")
     texts = table["text"].combine_chunks()
-    bags = [bag for rows in chunks(byte_lengths(texts), 256 << 10) for bag in Features(texts[rows]).bags()]
+    bags = [bag for rows in chunks(byte_lengths(texts), _CHUNK_BYTES) for bag in Features(texts[rows]).bags()]
     return _descend(bags, table["label"].to_numpy(), dimensions, epochs, seed)
 
 
@@ -119,7 +121,7 @@ class Features:
         by_word = self._buckets[np.argsort(self._owners, kind="stable")]
         buckets = by_word[ranges(bounds_of(per_word)[words.codes], per_word[words.codes])]
         rows = np.concatenate([np.repeat(words.rows, per_word[words.codes]), self._pair_rows])
-        keys, counts = np.unique(rows << BUCKET_BITS | np.concatenate([buckets, self._pair_buckets]), return_counts=True)
+        keys, counts = np.unique(rows << BUCKET_BITS | np.r_[buckets, self._pair_buckets], return_counts=True)
         shares = (counts / np.bincount(rows)[keys >> BUCKET_BITS]).astype(np.float32)
         distinct = (keys % (1 << BUCKET_BITS)).astype(np.int32)
         bounds = np.searchsorted(keys, np.arange(words.texts + 1) << BUCKET_BITS)
