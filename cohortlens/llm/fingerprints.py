@@ -21,7 +21,9 @@ BASES = (742938285, 950706376, 1226874159, 1343714438)
 STRIDE = 16
 _STRIDES_AT_ONCE = 1 << 14
 
-COMPARISON_SCHEMA = "fingerprint string, other_fingerprint string, common_prefix long, common_suffix long, likeness double"
+COMPARISON_SCHEMA = (
+    "fingerprint string, other_fingerprint string, common_prefix long, common_suffix long, likeness double"
+)
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -55,7 +57,9 @@ def spans_equal(
 ) -> Column:
     """Whether two spans of ``length`` are equal. It is false if a number is null or a span leaves its text."""
 
-    def equal(texts: pa.Array, starts: pa.Array, others: pa.Array, other_starts: pa.Array, lengths: pa.Array) -> pa.Array:
+    def equal(
+        texts: pa.Array, starts: pa.Array, others: pa.Array, other_starts: pa.Array, lengths: pa.Array
+    ) -> pa.Array:
         left, right = PrefixHashes(texts), PrefixHashes(others)
         here, there, room = _room(left, starts, right, other_starts)
         wanted = lengths.fill_null(-1).to_numpy()
@@ -120,7 +124,8 @@ def _powers(exponent: int, count: int) -> np.ndarray:
     powers, known = np.ones((count, len(BASES)), np.int64), 1
     while known < count:
         more = min(known, count - known)
-        powers[known : known + more] = _reduced(powers[:more] * [pow(base, exponent * known, MODULUS) for base in BASES])
+        leap = [pow(base, exponent * known, MODULUS) for base in BASES]
+        powers[known : known + more] = _reduced(powers[:more] * leap)
         known += more
     return powers
 

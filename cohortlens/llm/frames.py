@@ -3,12 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.runtime import pin
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    """How many partitions the frame's session gives a shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from cohortlens.runtime import pin, shuffle_partitions
 
 
 def salt(frame: DataFrame, *spread_by: str) -> Column:

@@ -73,7 +73,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     together, like one longer document. Other columns are ignored, and no rows give no rows.
     """
     drawn = pin(_draw(docs, mix))
-    return _with_copies(drawn, _cutoffs(drawn, mix)).select("doc_id", "source", "size", "source_size", "target", "copies")
+    planned = _with_copies(drawn, _cutoffs(drawn, mix))
+    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:

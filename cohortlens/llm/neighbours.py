@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import ranges
-from cohortlens.llm.frames import shuffle_partitions
+from cohortlens.runtime import shuffle_partitions
 
 HASH_BITS = 48
 _HASHED_AT_ONCE = 512
@@ -110,7 +110,9 @@ class PrefixForest:
         packed[..., : HASH_BITS // 8] = np.packbits(sides).reshape(len(units), self._trees, -1)
         return packed.view("<i8")[..., 0] | (np.arange(1, self._trees + 1) << HASH_BITS)
 
-    def candidates(self, query: np.ndarray, k: int, recall: float, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(
+        self, query: np.ndarray, k: int, recall: float, skipped: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The rows that a search for a unit vector meets, other than ``skipped``, and their cosines."""
         keys = self._hash(query[None])[0]
         low = high = np.searchsorted(self._keys, keys)

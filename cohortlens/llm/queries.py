@@ -57,7 +57,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages as WARC, read them back, and give each one's record type and the size and SHA-1 that were read."""
+    """Archive all pages as WARC and read them back: each one's record type, and the size and SHA-1 of its payload."""
     location = scratch_location(spark, "archive")
     index = warc.write_archive(read_table(spark, data_dir, "pages"), location)
     return warc.read_pages(index, location).selectExpr(

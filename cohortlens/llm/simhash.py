@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import text_function
 from cohortlens.llm.components import LINK_SCHEMA, connected_components, local_stars
-from cohortlens.llm.frames import salted_lookup, shuffle_partitions
-from cohortlens.runtime import broadcast_within_limit, pin, pin_measured, pin_sized
+from cohortlens.llm.frames import salted_lookup
+from cohortlens.runtime import broadcast_within_limit, pin, pin_measured, pin_sized, shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -130,15 +130,16 @@ def close_links(prints: DataFrame, count: int, radius: int, tile_size: int = TIL
     step = F.explode(F.expr(f"array({', '.join(f'array({', '.join(map(str, step))})' for step in steps)})"))
     pairs = (
         tiles.select("tile", "counts", step.alias("step"))
-        .selectExpr("tile", "counts AS own_counts", "zip_with(counts, step, (count, change) -> count + change) AS counts")
+        .selectExpr("tile", "counts AS own_counts", "zip_with(counts, step, (own, change) -> own + change) AS counts")
         .join(tiles.selectExpr("tile AS other", "counts"), "counts")
         .where("own_counts != counts OR tile <= other")
         .select("tile", "other")
     )
     others = tiles.selectExpr("tile AS other", "fingerprints AS other_fingerprints", "nodes AS other_nodes")
     # Comparing costs far more than its input's bytes suggest, so these partitions must not be merged.
-    loaded = pairs.join(tiles.drop("counts"), "tile").repartition(shuffle_partitions(tiles), "other").join(others, "other")
-    return pin(loaded.drop("tile", "other").mapInArrow(partial(_compare_tiles, radius=radius), LINK_SCHEMA))
+    dealt = pairs.join(tiles.drop("counts"), "tile").repartition(shuffle_partitions(tiles), "other")
+    loaded = dealt.join(others, "other").drop("tile", "other")
+    return pin(loaded.mapInArrow(partial(_compare_tiles, radius=radius), LINK_SCHEMA))
 
 
 def _segment_masks(segments: int) -> list[int]:
@@ -187,8 +188,8 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[p
         columns = [_lists(batch[name]) for name in ("fingerprints", "nodes", "other_fingerprints", "other_nodes")]
         forests = []
         for prints, nodes, other_prints, other_nodes in zip(*columns):
-            close = np.flatnonzero(np.bitwise_count(prints.view(np.uint64)[:, None] ^ other_prints.view(np.uint64)) <= radius)
-            if len(close):
+            distances = np.bitwise_count(prints.view(np.uint64)[:, None] ^ other_prints.view(np.uint64))
+            if len(close := np.flatnonzero(distances <= radius)):
                 left, right = nodes[close // len(other_nodes)], other_nodes[close % len(other_nodes)]
                 if (differ := left != right).any():
                     forests.append(local_stars(left[differ], right[differ]))

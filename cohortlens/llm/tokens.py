@@ -69,7 +69,8 @@ class Encoder:
         return self._ids[ranges(starts[words.codes], counts)], words.total(counts).astype(np.int64)
 
     def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.large_string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _look_up(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place among the known words, once the new ones have been added."""

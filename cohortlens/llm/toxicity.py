@@ -181,7 +181,7 @@ def _spell(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _find_cues(texts: pa.Array, cues: np.ndarray) -> CueMatrix:
-    """For every text and cue, the logarithm of 1 plus its discounted count. A word counts for its strongest cue only."""
+    """Per text and cue, the logarithm of 1 plus its discounted count. A word counts for its strongest cue only."""
     words, features = _spell(texts)
     places = pc.index_in(features.ravel(), pa.array(cues)).fill_null(len(cues)).to_numpy().reshape(features.shape)
     strongest = places.min(axis=1)[words.codes]

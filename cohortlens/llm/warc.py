@@ -21,13 +21,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import salt, salted_lookup, shuffle_partitions
+from cohortlens.llm.frames import salt, salted_lookup
 from cohortlens.llm.warc_records import Capture, Record, decode_record, encode_record
-from cohortlens.runtime import broadcast_within_limit, pin, pin_sized
+from cohortlens.runtime import broadcast_within_limit, pin, pin_sized, shuffle_partitions
 from cohortlens.sources.files import Location
 
 INDEX_SCHEMA = (
-    "file string, offset long, length long, page_id long, url string, digest string, record_type string, record_id string"
+    "file string, offset long, length long,"
+    " page_id long, url string, digest string, record_type string, record_id string"
 )
 FILE_BYTES = 1 << 30
 # Records at most this far apart are fetched together, in reads of at most the second size.
