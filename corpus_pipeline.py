@@ -46,7 +46,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next stage."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder, where the next reads it."""
     docs, location = recipe.read_table(spark, sf_dir, "documents"), scratch_location(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
