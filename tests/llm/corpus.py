@@ -1,57 +1,57 @@
-"""Documents\u0020made\u0020up\u0020for\u0020the\u0020tests.\u0020The\u0020language,\u0020the\u0020junk\u0020and\u0020the\u0020insults\u0020are\u0020all\u0020invented."""
+"""Documents made up for the tests. The language, the junk and the insults are all invented."""
 
-import\u0020random
-from\u0020collections.abc\u0020import\u0020Sequence
+import random
+from collections.abc import Sequence
 
-from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from\u0020cohortlens.runtime\u0020import\u0020local_table
+from cohortlens.runtime import local_table
 
-DOCUMENT_SCHEMA\u0020=\u0020"doc_id\u0020long,\u0020text\u0020string,\u0020source\u0020string"
+DOCUMENT_SCHEMA = "doc_id long, text string, source string"
 
-_SYLLABLES\u0020=\u0020"ba\u0020de\u0020fi\u0020go\u0020hu\u0020ka\u0020le\u0020mi\u0020no\u0020pu\u0020ra\u0020se\u0020ti\u0020vo\u0020wu\u0020ña\u0020ße\u0020ée".split()
-INSULT_STEMS\u0020=\u0020("grox",\u0020"zarg",\u0020"blech")
+_SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu ña ße ée".split()
+INSULT_STEMS = ("grox", "zarg", "blech")
 
-#\u0020Names\u0020that\u0020the\u0020operators\u0020use\u0020for\u0020their\u0020own\u0020columns.
-CLASHING_NAMES\u0020=\u0020(
-\u0020\u0020\u0020\u0020"row\u0020key\u0020size\u0020copies\u0020target\u0020fingerprint\u0020component\u0020score\u0020label\u0020draw\u0020length\u0020piece\u0020position\u0020number\u0020place\u0020salt"
-\u0020\u0020\u0020\u0020"\u0020digest\u0020payload\u0020rank\u0020before\u0020_salt\u0020_id"
-).split()\u0020+\u0020["a.b",\u0020"with\u0020space"]
+# Names that the operators use for their own columns.
+CLASHING_NAMES = (
+    "row key size copies target fingerprint component score label draw length piece position number place salt"
+    " digest payload rank before _salt _id"
+).split() + ["a.b", "with space"]
 
 
-def\u0020words(dice:\u0020random.Random,\u0020count:\u0020int)\u0020->\u0020list[str]:
-\u0020\u0020\u0020\u0020return\u0020["".join(dice.choices(_SYLLABLES,\u0020k=dice.randint(1,\u00203)))\u0020for\u0020_\u0020in\u0020range(count)]
+def words(dice: random.Random, count: int) -> list[str]:
+    return ["".join(dice.choices(_SYLLABLES, k=dice.randint(1, 3))) for _ in range(count)]
 
 
-def\u0020prose(dice:\u0020random.Random,\u0020count:\u0020int)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020return\u0020"\u0020".join(word\u0020+\u0020dice.choice([""]\u0020*\u00209\u0020+\u0020[".",\u0020",",\u0020".\n"])\u0020for\u0020word\u0020in\u0020words(dice,\u0020count))
+def prose(dice: random.Random, count: int) -> str:
+    return " ".join(word + dice.choice([""] * 9 + [".", ",", ".\n"]) for word in words(dice, count))
 
 
-def\u0020junk(dice:\u0020random.Random,\u0020count:\u0020int)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020some\u0020=\u0020words(dice,\u0020count)
-\u0020\u0020\u0020\u0020return\u0020dice.choice(["\u0020|\u0020".join(some),\u0020"$$$\u0020".join(some),\u0020"\u0020".join(f"{word}\u0020"\u0020*\u00206\u0020for\u0020word\u0020in\u0020some[::6])])
+def junk(dice: random.Random, count: int) -> str:
+    some = words(dice, count)
+    return dice.choice([" | ".join(some), "$$$ ".join(some), " ".join(f"{word} " * 6 for word in some[::6])])
 
 
-def\u0020insulting(dice:\u0020random.Random,\u0020count:\u0020int)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020some\u0020=\u0020prose(dice,\u0020count).split("\u0020")
-\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(2\u0020+\u0020count\u0020//\u002080):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020some.insert(dice.randrange(len(some)),\u0020dice.choice(INSULT_STEMS)\u0020+\u0020dice.choice(_SYLLABLES))
-\u0020\u0020\u0020\u0020return\u0020"\u0020".join(some)
+def insulting(dice: random.Random, count: int) -> str:
+    some = prose(dice, count).split(" ")
+    for _ in range(2 + count // 80):
+        some.insert(dice.randrange(len(some)), dice.choice(INSULT_STEMS) + dice.choice(_SYLLABLES))
+    return " ".join(some)
 
 
-def\u0020odd_documents()\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020"""Nulls\u0020in\u0020every\u0020column,\u0020empty\u0020and\u0020very\u0020long\u0020texts,\u0020unusual\u0020characters,\u0020copies\u0020and\u0020a\u0020repeated\u0020row."""
-\u0020\u0020\u0020\u0020dice\u0020=\u0020random.Random(1)
-\u0020\u0020\u0020\u0020copied\u0020=\u0020prose(dice,\u0020300)
-\u0020\u0020\u0020\u0020texts\u0020=\u0020[None,\u0020"",\u0020"\u0020\t\n\x0b\x0c\r",\u0020"one",\u0020"Two\u0020WORDS",\u0020"É\u0020ß\u0020İ\u0020😀 nbsp em\x1cfs\u0020\x00\u0020e\u0301\u0020\u0301"]
-\u0020\u0020\u0020\u0020texts\u0020+=\u0020[prose(dice,\u0020500_000),\u0020"x"\u0020*\u002070_000,\u0020copied,\u0020copied,\u0020copied.upper(),\u0020*(prose(dice,\u002040)\u0020for\u0020_\u0020in\u0020range(20))]
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(3\u0020*\u0020number\u0020-\u00207,\u0020text,\u0020[None,\u0020"",\u0020"web",\u0020"Web"][number\u0020%\u00204])\u0020for\u0020number,\u0020text\u0020in\u0020enumerate(texts)]
-\u0020\u0020\u0020\u0020return\u0020[*rows,\u0020rows[-1],\u0020(None,\u0020prose(dice,\u002030),\u0020"web"),\u0020(2**62,\u0020"last",\u0020"web")]
+def odd_documents() -> list[tuple]:
+    """Nulls in every column, empty and very long texts, unusual characters, copies and a repeated row."""
+    dice = random.Random(1)
+    copied = prose(dice, 300)
+    texts = [None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", "É ß İ 😀\u00a0nbsp\u2003em\x1cfs \x00 e\u0301 \u0301"]
+    texts += [prose(dice, 500_000), "x" * 70_000, copied, copied, copied.upper(), *(prose(dice, 40) for _ in range(20))]
+    rows = [(3 * number - 7, text, [None, "", "web", "Web"][number % 4]) for number, text in enumerate(texts)]
+    return [*rows, rows[-1], (None, prose(dice, 30), "web"), (2**62, "last", "web")]
 
 
-def\u0020frame(spark:\u0020SparkSession,\u0020rows:\u0020Sequence[Sequence],\u0020schema:\u0020str\u0020=\u0020DOCUMENT_SCHEMA)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020return\u0020local_table(spark,\u0020schema,\u0020rows).repartition(3)
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str = DOCUMENT_SCHEMA) -> DataFrame:
+    return local_table(spark, schema, rows).repartition(3)
 
 
-def\u0020with_clashing_columns(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020return\u0020rows.selectExpr("*",\u0020*(f"'extra'\u0020AS\u0020`{name}`"\u0020for\u0020name\u0020in\u0020CLASHING_NAMES))
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING_NAMES))

@@ -1,108 +1,108 @@
-import\u0020math
-import\u0020random
-import\u0020struct
-import\u0020zlib
-from\u0020collections\u0020import\u0020Counter
-from\u0020pathlib\u0020import\u0020Path
+import math
+import random
+import struct
+import zlib
+from collections import Counter
+from pathlib import Path
 
-import\u0020numpy\u0020as\u0020np
-import\u0020pandas\u0020as\u0020pd
-import\u0020pyarrow\u0020as\u0020pa
-import\u0020pytest
-from\u0020hypothesis\u0020import\u0020given,\u0020settings
-from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
-from\u0020tokenizers\u0020import\u0020Tokenizer
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from\u0020cohortlens.llm\u0020import\u0020packing,\u0020queries
-from\u0020cohortlens.llm.packing_plan\u0020import\u0020plan_packing
-from\u0020cohortlens.llm.tokens\u0020import\u0020Encoder
-from\u0020tests.support.compare\u0020import\u0020assert_same_rows
+from cohortlens.llm import packing, queries
+from cohortlens.llm.packing_plan import plan_packing
+from cohortlens.llm.tokens import Encoder
+from tests.support.compare import assert_same_rows
 
-PIECE_COLUMNS\u0020=\u0020["doc_id",\u0020"piece",\u0020"start",\u0020"length",\u0020"ids_crc32"]
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
-def\u0020plain_pieces(tokenizer_path:\u0020str,\u0020rows,\u0020capacity:\u0020int)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020tokenizer,\u0020pieces\u0020=\u0020Tokenizer.from_file(tokenizer_path),\u0020[]
-\u0020\u0020\u0020\u0020for\u0020doc_id,\u0020text,\u0020*_\u0020in\u0020rows:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ids\u0020=\u0020[*tokenizer.encode(text\u0020or\u0020"",\u0020add_special_tokens=False).ids,\u00200]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020piece,\u0020start\u0020in\u0020enumerate(range(0,\u0020len(ids),\u0020capacity)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020some\u0020=\u0020ids[start\u0020:\u0020start\u0020+\u0020capacity]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pieces.append((doc_id,\u0020piece,\u0020start,\u0020len(some),\u0020checksum(some)))
-\u0020\u0020\u0020\u0020return\u0020pieces
+def plain_pieces(tokenizer_path: str, rows, capacity: int) -> list[tuple]:
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_path), []
+    for doc_id, text, *_ in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for piece, start in enumerate(range(0, len(ids), capacity)):
+            some = ids[start : start + capacity]
+            pieces.append((doc_id, piece, start, len(some), checksum(some)))
+    return pieces
 
 
-def\u0020checksum(ids)\u0020->\u0020int:
-\u0020\u0020\u0020\u0020return\u0020zlib.crc32(struct.pack(f"<{len(ids)}I",\u0020*ids))
+def checksum(ids) -> int:
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
 
 
-def\u0020assert_gapless(packed:\u0020pd.DataFrame,\u0020capacity:\u0020int)\u0020->\u0020int:
-\u0020\u0020\u0020\u0020ordered\u0020=\u0020packed.sort_values(["sequence_id",\u0020"offset"])
-\u0020\u0020\u0020\u0020ends\u0020=\u0020ordered.groupby("sequence_id").length.cumsum()
-\u0020\u0020\u0020\u0020assert\u0020(ends\u0020==\u0020ordered.offset\u0020+\u0020ordered.length).all()\u0020and\u0020ends.max()\u0020<=\u0020capacity
-\u0020\u0020\u0020\u0020assert\u0020set(packed.sequence_id)\u0020==\u0020set(range(packed.sequence_id.nunique()))
-\u0020\u0020\u0020\u0020return\u0020packed.sequence_id.nunique()
+def assert_gapless(packed: pd.DataFrame, capacity: int) -> int:
+    ordered = packed.sort_values(["sequence_id", "offset"])
+    ends = ordered.groupby("sequence_id").length.cumsum()
+    assert (ends == ordered.offset + ordered.length).all() and ends.max() <= capacity
+    assert set(packed.sequence_id) == set(range(packed.sequence_id.nunique()))
+    return packed.sequence_id.nunique()
 
 
-def\u0020test_the_query_cuts_exactly_and_wastes_little(spark,\u0020shared_corpus,\u0020tokenizer_path):
-\u0020\u0020\u0020\u0020packed\u0020=\u0020queries.packed_sequences(spark,\u0020shared_corpus).toArrow()
-\u0020\u0020\u0020\u0020documents\u0020=\u0020pd.read_parquet(f"{shared_corpus}/documents.parquet").itertuples(index=False)
-\u0020\u0020\u0020\u0020assert_same_rows(packed.select(PIECE_COLUMNS),\u0020plain_pieces(tokenizer_path,\u0020documents,\u00202048))
-\u0020\u0020\u0020\u0020assert\u0020assert_gapless(packed.to_pandas(),\u00202048)\u0020<=\u0020math.ceil(1.005\u0020*\u0020packed.to_pandas().length.sum()\u0020/\u00202048)
+def test_the_query_cuts_exactly_and_wastes_little(spark, shared_corpus, tokenizer_path):
+    packed = queries.packed_sequences(spark, shared_corpus).toArrow()
+    documents = pd.read_parquet(f"{shared_corpus}/documents.parquet").itertuples(index=False)
+    assert_same_rows(packed.select(PIECE_COLUMNS), plain_pieces(tokenizer_path, documents, 2048))
+    assert assert_gapless(packed.to_pandas(), 2048) <= math.ceil(1.005 * packed.to_pandas().length.sum() / 2048)
 
 
 @pytest.mark.usefixtures("many_partitions")
-def\u0020test_odd_rows_end_up_in_whole_sequences(odd_docs,\u0020odd_rows,\u0020no_docs,\u0020tokenizer_path):
-\u0020\u0020\u0020\u0020packed\u0020=\u0020packing.pack_pieces(packing.cut_pieces(odd_docs,\u0020tokenizer_path,\u0020256,\u0020keep_ids=True),\u0020256)
-\u0020\u0020\u0020\u0020expected\u0020=\u0020plain_pieces(tokenizer_path,\u0020odd_rows,\u0020256)
-\u0020\u0020\u0020\u0020assert_same_rows(packed.select(PIECE_COLUMNS),\u0020expected)
-\u0020\u0020\u0020\u0020assert_gapless(packed.drop("ids").toPandas(),\u0020256)
-\u0020\u0020\u0020\u0020sequences\u0020=\u0020packing.assemble_sequences(packed).toPandas()
-\u0020\u0020\u0020\u0020found\u0020=\u0020[some\u0020for\u0020row\u0020in\u0020sequences.itertuples()\u0020for\u0020some\u0020in\u0020np.split(row.ids,\u0020np.cumsum(row.lengths)[:-1])]
-\u0020\u0020\u0020\u0020assert\u0020sorted(map(checksum,\u0020found))\u0020==\u0020sorted(piece[-1]\u0020for\u0020piece\u0020in\u0020expected)
+def test_odd_rows_end_up_in_whole_sequences(odd_docs, odd_rows, no_docs, tokenizer_path):
+    packed = packing.pack_pieces(packing.cut_pieces(odd_docs, tokenizer_path, 256, keep_ids=True), 256)
+    expected = plain_pieces(tokenizer_path, odd_rows, 256)
+    assert_same_rows(packed.select(PIECE_COLUMNS), expected)
+    assert_gapless(packed.drop("ids").toPandas(), 256)
+    sequences = packing.assemble_sequences(packed).toPandas()
+    found = [some for row in sequences.itertuples() for some in np.split(row.ids, np.cumsum(row.lengths)[:-1])]
+    assert sorted(map(checksum, found)) == sorted(piece[-1] for piece in expected)
 
-\u0020\u0020\u0020\u0020assert\u0020packing.pack_pieces(packing.cut_pieces(no_docs,\u0020tokenizer_path)).isEmpty()
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="no\u0020length\u0020from\u00201\u0020to\u0020100"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020packing.pack_pieces(packed,\u0020100)
+    assert packing.pack_pieces(packing.cut_pieces(no_docs, tokenizer_path)).isEmpty()
+    with pytest.raises(ValueError, match="no length from 1 to 100"):
+        packing.pack_pieces(packed, 100)
 
 
-@given(st.lists(st.integers(1,\u002060),\u0020min_size=1),\u0020st.sampled_from([0,\u00200.1,\u00201\u0020/\u00203,\u00201]),\u0020st.integers(1,\u002012))
-@settings(deadline=None,\u0020max_examples=200)
-def\u0020test_a_plan_places_every_item_once(lengths,\u0020large_share,\u0020groups):
-\u0020\u0020\u0020\u0020plan,\u0020rows\u0020=\u0020plan_packing(Counter(lengths),\u002060,\u0020large_share,\u0020groups),\u0020[]
-\u0020\u0020\u0020\u0020for\u0020rank,\u0020length\u0020in\u0020enumerate(sorted(lengths,\u0020reverse=True)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020placement\u0020=\u0020max(placement\u0020for\u0020placement\u0020in\u0020plan.placements\u0020if\u0020placement.first_rank\u0020<=\u0020rank)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020turn,\u0020sequence\u0020=\u0020divmod(rank\u0020-\u0020placement.first_rank,\u0020placement.sequences)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.append((placement.first_sequence\u0020+\u0020sequence,\u0020placement.offset\u0020+\u0020turn\u0020*\u0020length,\u0020length))
-\u0020\u0020\u0020\u0020assert\u0020assert_gapless(pd.DataFrame(rows,\u0020columns=["sequence_id",\u0020"offset",\u0020"length"]),\u002060)\u0020==\u0020plan.sequences
+@given(st.lists(st.integers(1, 60), min_size=1), st.sampled_from([0, 0.1, 1 / 3, 1]), st.integers(1, 12))
+@settings(deadline=None, max_examples=200)
+def test_a_plan_places_every_item_once(lengths, large_share, groups):
+    plan, rows = plan_packing(Counter(lengths), 60, large_share, groups), []
+    for rank, length in enumerate(sorted(lengths, reverse=True)):
+        placement = max(placement for placement in plan.placements if placement.first_rank <= rank)
+        turn, sequence = divmod(rank - placement.first_rank, placement.sequences)
+        rows.append((placement.first_sequence + sequence, placement.offset + turn * length, length))
+    assert assert_gapless(pd.DataFrame(rows, columns=["sequence_id", "offset", "length"]), 60) == plan.sequences
 
 
-def\u0020test_configurations_beat_best_fit_on_its_worst_case():
-\u0020\u0020\u0020\u0020histogram\u0020=\u0020{51:\u0020600,\u002027:\u0020600,\u002026:\u0020600,\u002023:\u00201200}
-\u0020\u0020\u0020\u0020assert\u0020plan_packing(histogram,\u0020100,\u0020large_share=1,\u0020groups=1).sequences\u0020==\u00201100
-\u0020\u0020\u0020\u0020assert\u0020plan_packing(histogram,\u0020100,\u0020large_share=0.2,\u0020groups=10).sequences\u0020==\u0020900
+def test_configurations_beat_best_fit_on_its_worst_case():
+    histogram = {51: 600, 27: 600, 26: 600, 23: 1200}
+    assert plan_packing(histogram, 100, large_share=1, groups=1).sequences == 1100
+    assert plan_packing(histogram, 100, large_share=0.2, groups=10).sequences == 900
 
 
-def\u0020test_a_plan_for_billions_of_items_stays_small_and_tight():
-\u0020\u0020\u0020\u0020dice\u0020=\u0020random.Random(6)
-\u0020\u0020\u0020\u0020histogram\u0020=\u0020{length:\u0020dice.randrange(10**10\u0020//\u0020(length\u0020+\u0020200))\u0020+\u00201\u0020for\u0020length\u0020in\u0020range(1,\u00202048)}
-\u0020\u0020\u0020\u0020plan\u0020=\u0020plan_packing(histogram,\u00202048,\u00201\u0020/\u00203,\u0020256)
-\u0020\u0020\u0020\u0020assert\u0020len(plan.placements)\u0020<\u002020_000
-\u0020\u0020\u0020\u0020assert\u0020plan.sequences\u0020<=\u00201.003\u0020*\u0020sum(length\u0020*\u0020count\u0020for\u0020length,\u0020count\u0020in\u0020histogram.items())\u0020/\u00202048
+def test_a_plan_for_billions_of_items_stays_small_and_tight():
+    dice = random.Random(6)
+    histogram = {length: dice.randrange(10**10 // (length + 200)) + 1 for length in range(1, 2048)}
+    plan = plan_packing(histogram, 2048, 1 / 3, 256)
+    assert len(plan.placements) < 20_000
+    assert plan.sequences <= 1.003 * sum(length * count for length, count in histogram.items()) / 2048
 
 
-@pytest.fixture(scope="module",\u0020params=["word_bpe_49k.json",\u0020"byte_bpe_50k.json"])
-def\u0020encoders(request,\u0020tokenizer_path):
-\u0020\u0020\u0020\u0020definition\u0020=\u0020Path(tokenizer_path).with_name(request.param).read_text()
-\u0020\u0020\u0020\u0020return\u0020Encoder(definition,\u0020remembered_words=50),\u0020Tokenizer.from_str(definition)
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def encoders(request, tokenizer_path):
+    definition = Path(tokenizer_path).with_name(request.param).read_text()
+    return Encoder(definition, remembered_words=50), Tokenizer.from_str(definition)
 
 
-AWKWARD\u0020=\u0020["\u0020",\u0020"\n",\u0020"\x0b",\u0020"\x1c",\u0020"\x85",\u0020" ",\u0020"\u0301",\u0020"'s",\u0020"'",\u0020"İ",\u0020"Σ",\u0020"ab",\u0020"7",\u0020"</w>",\u0020"<|endoftext|>"]
+AWKWARD = [" ", "\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", "'s", "'", "İ", "Σ", "ab", "7", "</w>", "<|endoftext|>"]
 
 
-@given(st.lists(st.lists(st.sampled_from(AWKWARD)\u0020|\u0020st.text(max_size=3)).map("".join),\u0020min_size=1))
-@settings(deadline=None,\u0020max_examples=300)
-def\u0020test_the_encoder_gives_the_ids_of_the_tokenizer(encoders,\u0020texts):
-\u0020\u0020\u0020\u0020encoder,\u0020tokenizer\u0020=\u0020encoders
-\u0020\u0020\u0020\u0020ids,\u0020counts\u0020=\u0020encoder.encode(pa.array(texts))
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[tokenizer.encode(text,\u0020add_special_tokens=False).ids\u0020for\u0020text\u0020in\u0020texts]
-\u0020\u0020\u0020\u0020assert\u0020[some.tolist()\u0020for\u0020some\u0020in\u0020np.split(ids,\u0020np.cumsum(counts)[:-1])]\u0020==\u0020expected
+@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), min_size=1))
+@settings(deadline=None, max_examples=300)
+def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
+    encoder, tokenizer = encoders
+    ids, counts = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [some.tolist() for some in np.split(ids, np.cumsum(counts)[:-1])] == expected
