@@ -13,7 +13,7 @@ from cohortlens.operators.gee.fits import EXACT_FIT_TOLERANCE, Fits, moments_of,
 from cohortlens.operators.gee.model import EXCHANGEABLE, INDEPENDENCE, Model
 from cohortlens.operators.gee.moments import BETWEEN, WITHIN, MomentLayout, cell_moments, cluster_sums
 from cohortlens.operators.joins import union_all
-from cohortlens.runtime import pin, pin_measured
+from cohortlens.runtime import pin_measured
 
 MAX_ITERATIONS = 60
 RHO_TOLERANCE = 1e-10
@@ -53,23 +53,21 @@ def fit_moments(
         for name in correlations:
             yield {"correlation": name, **_solve(cells, model, layout, name == EXCHANGEABLE)}
 
-    def solved(cells: DataFrame) -> DataFrame:
+    if by:
         # Many groups cost far more to solve than their bytes suggest, so their partitions must not be merged.
-        dealt = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *keys) if by else cells
-        return solve_groups(dealt, outcomes, by, solve)
-
+        cells = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *keys)
     if not min_clusters:
-        return Fits(solved(cells), model, outcomes, by)
+        return Fits(solve_groups(cells, outcomes, by, solve), model, outcomes, by)
 
     # Groups that are too small are settled here and never reach the solver. A cell's first moment counts its clusters.
     clusters = f"bigint(sum(moments[0]) OVER (PARTITION BY {', '.join(map(quoted, keys))})) AS n_clusters"
-    sized = pin(cells.selectExpr("*", clusters))
+    sized = cells.selectExpr("*", clusters)
     counts = aggregates(
         n_obs="bigint(sum(size * moments[0]))", min_cluster_size="min(size)", max_cluster_size="max(size)"
     )
     names = stacked(["correlation"], ([literal(name)] for name in correlations))
     refused = sized.where(f"n_clusters < {min_clusters}").groupBy(*keys, "n_clusters").agg(*counts)
-    accepted = solved(sized.where(f"n_clusters >= {min_clusters}"))
+    accepted = solve_groups(sized.where(f"n_clusters >= {min_clusters}"), outcomes, by, solve)
     if not by:
         accepted = accepted.join(refused, "outcome", "left_anti")
     fits = union_all([accepted, refused.selectExpr("*", names, "false AS converged", "false AS well_posed")])

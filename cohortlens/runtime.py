@@ -57,7 +57,8 @@ def pin(frame: DataFrame) -> DataFrame:
 
 def pin_columns(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Like ``pin``, but as Parquet in a new ``folder``, so that readers can skip columns and partitions."""
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    # Building dictionaries costs more than it saves on a table that is read only a few times.
+    frame.write.option("parquet.enable.dictionary", "false").partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

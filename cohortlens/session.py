@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load compiles more than the default 100 classes, so a stream would recompile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregation starts by clearing one page, which by default has up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Recording a Python call site per column costs several JVM round trips for each expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
