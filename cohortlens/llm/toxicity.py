@@ -26,12 +26,15 @@ STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 # A candidate needs this log-likelihood ratio, and this estimated share of toxic texts among those that have it.
 MIN_EVIDENCE, MIN_PRECISION = 3.0, 0.5
 # The evidence at which a candidate, being one of very many, is as likely to be real as to be chance.
-EVEN_ODDS_EVIDENCE = 8.0
+# It rises with the number of toxic examples, because the copies among them repeat their chance words.
+EVEN_ODDS_EVIDENCE, EVIDENCE_PER_EXAMPLE = 7.0, 0.006
 # A candidate becomes a cue if it is among the strongest so many in at least so many toxic examples.
 STRONGEST, MIN_VOTES = 3, 2
 # Beyond this many words, counts are discounted by the square root of the length.
 USUAL_WORDS = 200
-PENALTY, RATE = 0.01, 0.2
+# A cue that occurs this often has said all it can, so a word that junk repeats weighs no more for it.
+TELLING_COUNT = 3
+PENALTY, RATE = 0.001, 0.2
 
 _FEATURE_BITS, _KIND_BITS = 40, 3
 
@@ -98,7 +101,7 @@ def train_toxicity_model(
     leading = np.arange(len(matrix.rows)) - np.searchsorted(matrix.rows, matrix.rows) < STRONGEST
     elected = np.bincount(matrix.cues[leading & positive[matrix.rows]], minlength=len(cues)) >= MIN_VOTES
     matrix = matrix._replace(values=matrix.values * elected[matrix.cues])
-    trust = elected * _sigmoid(evidence - EVEN_ODDS_EVIDENCE)
+    trust = elected * _sigmoid(evidence - EVEN_ODDS_EVIDENCE - EVIDENCE_PER_EXAMPLE * positive.sum())
     return ToxicityModel(cues, *minimise_risk(matrix, positive, trust, prior))
 
 
@@ -148,7 +151,7 @@ def minimise_risk(
     A weight is one shared value times the cue's ``trust``, plus a penalised part of its own. A cue that
     has so far always had others beside it thus still counts when it stands alone.
     """
-    penalty = PENALTY * prior / positive.sum()
+    penalty = PENALTY * prior / np.sqrt(positive.sum())
     parameters = np.r_[np.zeros(len(trust)), 3.0, -3.0]
     own, shared, bias = parameters[:-2], parameters[-2:-1], parameters[-1:]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -181,7 +184,7 @@ def _spell(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _find_cues(texts: pa.Array, cues: np.ndarray) -> CueMatrix:
-    """Per text and cue, the logarithm of 1 plus its discounted count. A word counts for its strongest cue only."""
+    """Per text and cue, its discounted count on a scale of 0 to 2. A word counts for its strongest cue only."""
     words, features = _spell(texts)
     places = pc.index_in(features.ravel(), pa.array(cues)).fill_null(len(cues)).to_numpy().reshape(features.shape)
     strongest = places.min(axis=1)[words.codes]
@@ -189,7 +192,7 @@ def _find_cues(texts: pa.Array, cues: np.ndarray) -> CueMatrix:
     keys, counts = np.unique(words.rows[telling] << 32 | strongest[telling], return_counts=True)
     rows = keys >> 32
     discounts = np.sqrt(np.minimum(USUAL_WORDS / words.total()[rows], 1))
-    return CueMatrix(rows, keys % (1 << 32), np.log1p(counts * discounts), words.texts)
+    return CueMatrix(rows, keys % (1 << 32), np.minimum(counts * discounts, TELLING_COUNT) / TELLING_COUNT * 2, words.texts)
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:
