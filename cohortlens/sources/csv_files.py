@@ -7,7 +7,6 @@ scanned once as splittable text, and only the wanted fields of each line are kep
 What is held outside the executors has one entry per file or split, like Spark's own plan of the scan.
 """
 
-import csv
 import json
 import re
 from collections.abc import Sequence
@@ -63,7 +62,7 @@ def read_csv_delivery(
     root = Location(spark, require_path(spark, path, "CSV input"))
     parts = _list_parts(spark, root)
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        headers = [next(csv.reader([line])) for line in pool.map(lambda part: part.location.first_line(), parts)]
+        headers = list(pool.map(_read_header, parts))
     # Where a header repeats a name, the last such column counts.
     places = [list(map({name: place for place, name in enumerate(header)}.get, fields)) for header in headers]
     bound = [(part.location.scan_uri, number, places[number]) for number, part in enumerate(parts)]
@@ -115,6 +114,12 @@ def _list_parts(spark: SparkSession, root: Location) -> list[_Part]:
     return sorted(parts, key=lambda part: (part.file_name, part.path))
 
 
+def _read_header(part: _Part) -> list[str]:
+    line = part.location.first_line()
+    names = re.findall(_FIELD_PATTERN, f",{line}") if line else []
+    return [name[1:-1].replace('""', '"') if name.startswith('"') else name for name in names]
+
+
 def _describe_splits(staged: DataFrame, parts: Sequence[_Part], headers: Sequence[Sequence[str]]) -> DataFrame:
     """Per input split: its file's name, the id of its first line that is no header, and that line's row number."""
     splits = staged.groupBy("_part", "_split").agg(*aggregates(first_line="min(_line)", lines="count(*)")).collect()

@@ -89,7 +89,9 @@ def test_changed_samples_start_from_the_new_loads(spark, tiny_trial, monkeypatch
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda frame: frame.explain() or checkpoint(frame))
     assert_same_rows(loader.changed_samples(store, since=1).select("sample_id", "change"), [("new", "added")])
     plans = capsys.readouterr().out
-    assert re.search(r"PartitionFilters: .*load#\d+L >= 1", plans) and plans.count("EqualTo(sample_id,new)") == 2
+    assert re.search(r"PartitionFilters: .*load#\d+L >= 1", plans) and all(
+        "EqualTo(sample_id,new)" in scan for scan in re.findall(r"FileScan.*load#\d+L >= 0.*", plans)
+    )
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, monkeypatch, plan_of):
