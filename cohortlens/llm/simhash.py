@@ -114,7 +114,7 @@ def close_links(prints: DataFrame, count: int, radius: int, tile_size: int = TIL
     ``prints`` has ``count`` rows of ``node`` and ``fingerprint``. A pair of tiles yields a spanning
     forest of its matches, not all of them.
     """
-    segments = _segments_for(count, tile_size)
+    segments = _segments_for(count, radius, tile_size)
     counts = F.array(*(F.bit_count(F.col("fingerprint").bitwiseAND(mask)) for mask in _segment_masks(segments)))
     tiles = pin(
         prints.select(counts.alias("counts"), "fingerprint", "node")
@@ -148,13 +148,17 @@ def _segment_masks(segments: int) -> list[int]:
     return [(1 << high) % (1 << BITS) - (1 << low) for low, high in pairwise(edges)]
 
 
-def _segments_for(count: int, tile_size: int) -> int:
-    """The fewest segments with which a random fingerprint shares all its counts with at most a tile of others."""
-    for segments in range(1, BITS):
+def _segments_for(count: int, radius: int, tile_size: int) -> int:
+    """The cheapest number of segments. Each one more makes tiles emptier, but gives a tile more others to meet."""
+    costs = []
+    for segments in range(1, BITS + 1):
         widths = [(mask % (1 << BITS)).bit_count() for mask in _segment_masks(segments)]
-        if count * math.prod(math.comb(2 * width, width) / 4**width for width in widths) <= tile_size:
-            return segments
-    return BITS
+        with_equal_counts = count * math.prod(math.comb(2 * width, width) / 4**width for width in widths)
+        steps = sum(2**moved * math.comb(segments, moved) * math.comb(radius, moved) for moved in range(radius + 1))
+        costs.append(steps * (tile_size + with_equal_counts))
+        if with_equal_counts <= tile_size:
+            break
+    return 1 + costs.index(min(costs))
 
 
 def _count_steps(segments: int, radius: int) -> list[tuple[int, ...]]:

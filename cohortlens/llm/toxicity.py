@@ -191,8 +191,8 @@ def _find_cues(texts: pa.Array, cues: np.ndarray) -> CueMatrix:
     telling = strongest < len(cues)
     keys, counts = np.unique(words.rows[telling] << 32 | strongest[telling], return_counts=True)
     rows = keys >> 32
-    discounts = np.sqrt(np.minimum(USUAL_WORDS / words.total()[rows], 1))
-    return CueMatrix(rows, keys % (1 << 32), np.minimum(counts * discounts, TELLING_COUNT) / TELLING_COUNT * 2, words.texts)
+    discounted = counts * np.sqrt(np.minimum(USUAL_WORDS / words.total()[rows], 1))
+    return CueMatrix(rows, keys % (1 << 32), 2 * np.minimum(discounted / TELLING_COUNT, 1), words.texts)
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:

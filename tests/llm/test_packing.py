@@ -96,7 +96,7 @@ def encoders(request, tokenizer_path):
     return Encoder(definition, remembered_words=50), Tokenizer.from_str(definition)
 
 
-AWKWARD = [" ", "\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", "'s", "'", "İ", "Σ", "ab", "7", "</w>", "<|endoftext|>"]
+AWKWARD = [" ", "\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", *"'s ' İ Σ ab 7 </w> <|endoftext|>".split()]
 
 
 @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), min_size=1))
