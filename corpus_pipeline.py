@@ -2,37 +2,57 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the
 folder with the ``documents`` and ``labels`` that the two classifiers learn from. All stages but the last
-return the columns of ``docs``.
+return the columns of ``docs``, extra ones included, and every stage turns no rows into no rows.
+
+Run it as ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens import get_session
 from cohortlens.llm import mixing, quality, recipe, simhash, toxicity
 from cohortlens.runtime import scratch_location
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the quality classifier rejects."""
+    """Remove the documents that the quality classifier rejects.
+
+    Only the text counts, so repeated rows share their fate. Null and empty texts are judged by the model's bias.
+    """
     return quality.keep_good(docs, recipe.quality_model(spark, sf_dir), recipe.MIN_QUALITY)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the toxicity classifier rejects."""
+    """Remove the documents that the toxicity classifier rejects.
+
+    Only the text counts, so repeated rows share their fate. Null and empty texts hold nothing toxic.
+    """
     return toxicity.drop_toxic(docs, recipe.toxicity_model(spark, sf_dir), recipe.MAX_TOXICITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the smallest id.
+
+    Null and empty texts form one group. A repeated row stays once, and rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_DIFFERING_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that is taken twice appears twice, under its own id."""
+    """Bring the sources to their target weights. A document that is taken twice appears twice, under its own id.
+
+    A null source is a source of its own. Texts without words go, and repeated rows are taken or left together.
+    """
     return mixing.mix_documents(docs, recipe.MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a training sequence."""
+    """Give every piece of every document, repeats included, its place in a training sequence.
+
+    A null or empty text is one piece of one token, and a null id stays null.
+    """
     return recipe.pack(docs)
 
 
@@ -53,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{location}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{location}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the table of packed pieces")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
