@@ -20,10 +20,11 @@ from cohortlens.llm.html_tree import HEADINGS, Node, parse_page
 
 # Elements that are part of running text, as opposed to those that lay out a page.
 PROSE = HEADINGS | {"", "blockquote", "dl", "figure", "hgroup", "ol", "p", "pre", "table", "ul"}
-# A separate part of the content needs this share of the core's density sum.
-MIN_SUM_SHARE = 0.25
-# Density sums count this much more inside an article that has a top-level heading, as comments can outgrow it.
-ARTICLE_WEIGHT = 10
+# A separate part of the content needs these shares of the core's density sum and of its neighbour's density.
+MIN_SUM_SHARE, MIN_DENSITY_SHARE = 0.25, 0.5
+# Density sums count this much more inside an article that has a top-level heading, as comments can outgrow it,
+# and in any other block that such a heading opens.
+ARTICLE_WEIGHT, HEADED_WEIGHT = 10, 3
 # A block with so many links, and so much of its text in them, is a menu wherever it stands.
 MENU_LINKS, MENU_SHARE = 3, 0.8
 
@@ -79,7 +80,9 @@ def _density_sums(nodes: list[Node], densities: list[float]) -> list[float]:
         weights.append(ARTICLE_WEIGHT if node.tag == "article" and node.titled else inherited)
         # A block that holds nothing but its own text is a leaf: that text's density is already the block's.
         is_leaf = node.end <= index + 2
-        sums.append(0.0 if is_leaf else weights[index] * sum(densities[child] for child in node.children))
+        is_headed = not is_leaf and nodes[index + 1].tag == "h1" and not nodes[index + 1].link_chars
+        weight = max(weights[index], HEADED_WEIGHT if index and is_headed else 1)
+        sums.append(0.0 if is_leaf else weight * sum(densities[child] for child in node.children))
     return sums
 
 
@@ -116,21 +119,29 @@ def _content_roots(nodes: list[Node], densities: list[float], sums: list[float])
     core, threshold = path[0], min(densities[index] for index in path)
 
     # Where the page marks the bounds of the article that the core belongs to, they hold.
+    if around := [index for index in path if nodes[index].tag == "article"]:
+        return around[-1:]
     for landmark in ("article", "main"):
-        if around := [index for index in path if nodes[index].tag == landmark]:
-            return around[-1:]
         if within := {n: sums[n] for n in range(core, nodes[core].end) if nodes[n].tag == landmark and sums[n]}:
             least = MIN_SUM_SHARE * max(within.values())
             return [index for index, total in within.items() if total >= least]
 
+    def continues(part: int, inner: int) -> bool:
+        """Whether a sibling of a node on the path is more of the same, as where an advert splits the text."""
+        is_alike = (nodes[part].tag, nodes[part].classes) == (nodes[inner].tag, nodes[inner].classes)
+        is_dense = densities[part] >= max(threshold, MIN_DENSITY_SHARE * densities[inner])
+        return is_alike and is_dense and max(sums[part : nodes[part].end]) >= MIN_SUM_SHARE * sums[core]
+
     roots = [core]
     for inner, outer in pairwise(path):
-        for sibling in nodes[outer].children:
-            if sibling == inner or not densities[sibling]:
-                continue
-            is_weighty = max(sums[sibling : nodes[sibling].end]) >= MIN_SUM_SHARE * sums[core]
-            if (outer and nodes[sibling].tag in PROSE) or (is_weighty and densities[sibling] >= threshold):
-                roots.append(sibling)
+        if nodes[inner].tag == "main":
+            break
+        siblings = [index for index in nodes[outer].children if index != inner and densities[index]]
+        title = inner if nodes[inner].titled else max((n for n in siblings if nodes[n].titled), default=inner)
+        for index in siblings:
+            is_running_text = nodes[index].tag in PROSE or title <= index < inner
+            if (outer and is_running_text) or continues(index, inner):
+                roots.append(index)
     return roots
 
 

@@ -50,6 +50,7 @@ class Node:
     parent: int
     end: int = 0
     text: str = ""
+    classes: str = ""
     furniture: bool = False
     titled: bool = False
     chars: int = 0
@@ -104,8 +105,8 @@ class _TreeBuilder(HTMLParser):
             self._hidden += 1
         elif tag in BLOCKS:
             self._end_text()
-            role = attributes.get("role")
-            self._nodes.append(Node(role if role in ("main", "article") else tag, self._block, furniture=furniture))
+            kind = attributes["role"] if attributes.get("role") in ("main", "article") else tag
+            self._nodes.append(Node(kind, self._block, classes=attributes.get("class", ""), furniture=furniture))
             self._block = len(self._nodes) - 1
         elif tag == "a":
             self._links["tags"] += 1
