@@ -20,6 +20,8 @@ BASES = (742938285, 950706376, 1226874159, 1343714438)
 # Only every so-manieth prefix is stored; the others are completed from the text when they are asked for.
 STRIDE = 16
 _STRIDES_AT_ONCE = 1 << 14
+# A step of the binary search costs much the same for few texts as for many, so it gets this many bytes of them.
+_SEARCHED_AT_ONCE = 2 << 20
 
 COMPARISON_SCHEMA = (
     "fingerprint string, other_fingerprint string, common_prefix long, common_suffix long, likeness double"
@@ -49,7 +51,7 @@ def compare(text: Column | str, other: Column | str) -> Column:
         names = [field.split()[0] for field in COMPARISON_SCHEMA.split(",")]
         return pa.StructArray.from_arrays([left.digests(), right.digests(), prefix, suffix, likeness], names)
 
-    return text_function(comparisons, COMPARISON_SCHEMA)(text, other)
+    return text_function(comparisons, COMPARISON_SCHEMA, _SEARCHED_AT_ONCE)(text, other)
 
 
 def spans_equal(
@@ -78,7 +80,7 @@ def common_extension(text: Column | str, start: Column | str, other: Column | st
         here, there, room = _room(left, starts, right, other_starts)
         return pa.array(_longest_extension(left, here, right, there, np.maximum(room, 0)))
 
-    return text_function(extensions, "long")(text, start, other, other_start)
+    return text_function(extensions, "long", _SEARCHED_AT_ONCE)(text, start, other, other_start)
 
 
 class PrefixHashes:
