@@ -90,8 +90,8 @@ def _excluded(nodes: list[Node]) -> list[bool]:
     """Which nodes lie in furniture or in a menu. To the nodes above, their text counts as links from now on."""
     excluded = [False] * len(nodes)
     for index, node in enumerate(nodes[1:], 1):
-        # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
-        wrapper = node.titled and 2 * node.chars > nodes[0].chars and node.tag in ("div", "form", "article", "section")
+        # Some sites wrap the whole page in a form, name the wrapper after its sidebar, or never close their menu.
+        wrapper = node.titled and 2 * node.chars > nodes[0].chars and node.tag != "header"
         excluded[index] = excluded[node.parent] or (node.furniture and not wrapper) or _is_menu(nodes, node)
 
     gained = [0] * len(nodes)
