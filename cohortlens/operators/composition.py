@@ -27,7 +27,7 @@ def sample_counts(tables: TrialTables) -> DataFrame:
 
 def with_total(counts: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
     """Add ``total_count``, the sum of the panel's columns."""
-    return counts.selectExpr("*", f"{total_of(panel)} AS total_count")
+    return counts.selectExpr("*", f"{total_of([quoted(name) for name in panel])} AS total_count")
 
 
 def wide_shares(counts: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
