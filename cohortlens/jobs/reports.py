@@ -11,6 +11,8 @@ from cohortlens.operators.browsing import PREVIEW_ROWS
 from cohortlens.operators.cohorts import STUDY_COHORT, Cohort
 from cohortlens.runtime import concurrently, pin
 from cohortlens.schema import MIDPOINT_DAY
+from cohortlens.sources.editions import current_edition, new_edition
+from cohortlens.sources.files import Location
 from cohortlens.sources.tables import TrialTables, open_trial, write_table, write_tables
 
 
@@ -78,8 +80,26 @@ def _conclusions(results: Sequence[Row]) -> list[str]:
 
 
 def refresh_dashboard(spark: SparkSession, store: str, output: str, cohort: Cohort = STUDY_COHORT) -> Outcome:
-    """Write every data set behind the trial dashboard, all from one state of the store, and return the overview."""
+    """Publish every data set behind the trial dashboard, all from one state of the store, and return the overview.
+
+    They form one edition under ``output``, which replaces the one before only once all of them are written.
+    """
     trial = open_trial(spark, store)
+    with new_edition(spark, output) as edition:
+        overview = _write_dashboard(trial, edition, cohort)
+    return Outcome(overview, [f"published {edition}"])
+
+
+def read_dashboard(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The data sets of the last refresh that finished, by name."""
+    edition = current_edition(spark, output)
+    if edition is None:
+        raise FileNotFoundError(f"no published dashboard at {output}")
+    return {table: spark.read.parquet(f"{edition}/{table}") for table in Location(spark, edition).subfolders()}
+
+
+def _write_dashboard(trial: TrialTables, output: str, cohort: Cohort) -> DataFrame:
+    spark = trial.samples.sparkSession
 
     def write_cohort_tables() -> DataFrame:
         snapshot = cohorts.CohortSnapshot(trial, cohort)
@@ -102,7 +122,7 @@ def refresh_dashboard(spark: SparkSession, store: str, output: str, cohort: Coho
         return write_tables(spark, output, tables)["overview"]
 
     overview, _ = concurrently(spark, write_cohort_tables, lambda: _write_frequencies(trial, output))
-    return Outcome(overview)
+    return overview
 
 
 def run_study(

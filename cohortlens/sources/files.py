@@ -58,6 +58,11 @@ class Location:
                 found.append(File(name, status.getLen(), status.getModificationTime(), entry))
         return sorted(found, key=lambda file: file.path)
 
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders directly inside this one; none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in entries if status.isDirectory())
+
     def signature(self) -> str:
         """A digest of the path and of its files' names, sizes and times. It changes when they do."""
         described = [self.absolute, *((file.path, file.size, file.modified) for file in self.files())]

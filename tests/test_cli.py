@@ -5,6 +5,8 @@ import os
 import pytest
 
 from cohortlens.cli import COMMANDS, main
+from cohortlens.jobs import reports
+from cohortlens.operators.cohorts import CohortSnapshot
 from cohortlens.plans import cohort_sql, frequencies_sql, ingestion_sql, inputs
 from cohortlens.schema import DELIVERY_FIELDS, PANEL
 from cohortlens.streaming.loader import read_comparison
@@ -12,6 +14,7 @@ from tests.support import made_up
 from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.support.expected_models import ExpectedModels
 from tests.support.row_by_row import RowByRowStore
+from tests.support.stores import Stopped, stopping
 
 
 @pytest.fixture
@@ -79,7 +82,7 @@ def test_the_responder_report_states_its_findings(spark, run, odd_trial, tmp_pat
     assert set(os.listdir(tmp_path)) == tables
 
 
-def test_a_dashboard_refresh_replaces_every_data_set(spark, run, tiny_trial, odd_trial, tmp_path):
+def test_a_dashboard_refresh_replaces_every_data_set_or_none(spark, run, tiny_trial, odd_trial, tmp_path):
     statements = {
         "overview": cohort_sql.DASHBOARD_OVERVIEW,
         "box_summary": cohort_sql.BOX_SUMMARY,
@@ -91,10 +94,14 @@ def test_a_dashboard_refresh_replaces_every_data_set(spark, run, tiny_trial, odd
     }
     for store in (tiny_trial, odd_trial):
         run("dashboard", "--store", store, "--output", tmp_path)
+    with stopping(CohortSnapshot, "__init__"), pytest.raises(Stopped):
+        run("dashboard", "--store", tiny_trial, "--output", tmp_path)
 
+    published = reports.read_dashboard(spark, str(tmp_path))
+    assert set(published) == {*statements, "results_display"}
     for table, sql in statements.items():
-        assert_matches_sql(spark.read.parquet(str(tmp_path / table)).toArrow(), duckdb_over(odd_trial), sql)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "results_display")), ExpectedModels(odd_trial).results_display())
+        assert_matches_sql(published[table].toArrow(), duckdb_over(odd_trial), sql)
+    assert_same_rows(published["results_display"], ExpectedModels(odd_trial).results_display())
 
 
 def test_model_validation_writes_every_diagnostic_table(spark, run, odd_trial, tmp_path):
