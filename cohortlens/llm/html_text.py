@@ -5,10 +5,12 @@ density sum adds up its children's densities, and peaks where many plain paragra
 side. That subtree is the core of the content. The lowest density on its path to the body is the
 threshold that other parts must reach to be kept with it.
 
-What a page itself declares to be navigation, an advert, a comment and so on has no density.
+What a page itself declares to be navigation, an advert, a comment and so on has no density, whether
+it says so in a tag, a class name or a heading.
 """
 
 import math
+import re
 from itertools import pairwise
 
 import pyarrow as pa
@@ -20,13 +22,24 @@ from cohortlens.llm.html_tree import HEADINGS, Node, parse_page
 
 # Elements that are part of running text, as opposed to those that lay out a page.
 PROSE = HEADINGS | {"", "blockquote", "dl", "figure", "hgroup", "ol", "p", "pre", "table", "ul"}
+LAYOUT = frozenset({"center", "div", "section"})
+SUBHEADINGS = HEADINGS - {"h1"}
 # A separate part of the content needs these shares of the core's density sum and of its neighbour's density.
 MIN_SUM_SHARE, MIN_DENSITY_SHARE = 0.25, 0.5
-# Density sums count this much more inside an article that has a top-level heading, as comments can outgrow it,
-# and in any other block that such a heading opens.
+# Density sums count this much more inside the page's main article, as comments can outgrow it,
+# and in any other block that a top-level heading opens.
 ARTICLE_WEIGHT, HEADED_WEIGHT = 10, 3
 # A block with so many links, and so much of its text in them, is a menu wherever it stands.
 MENU_LINKS, MENU_SHARE = 3, 0.8
+# So is a line that stands bare in a layout element and has this much of its text in links, however few.
+BARE_LINK_SHARE = 0.6
+
+# Headings that announce reader comments, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader|user)s?['’]? )?(comments?|replies|commentaires?|kommentare?|comentarios?)[\W\d]*"
+    r"|\d+ responses?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -74,10 +87,12 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def _density_sums(nodes: list[Node], densities: list[float]) -> list[float]:
+    landmarks = [node.tag for node, density in zip(nodes, densities) if density and node.tag in ("article", "h1")]
     sums, weights = [], []
     for index, node in enumerate(nodes):
         inherited = weights[node.parent] if index else 1
-        weights.append(ARTICLE_WEIGHT if node.tag == "article" and node.titled else inherited)
+        is_main_article = node.tag == "article" and (node.titled or landmarks == ["article"])
+        weights.append(ARTICLE_WEIGHT if is_main_article else inherited)
         # A block that holds nothing but its own text is a leaf: that text's density is already the block's.
         is_leaf = node.end <= index + 2
         is_headed = not is_leaf and nodes[index + 1].tag == "h1" and not nodes[index + 1].link_chars
@@ -87,12 +102,15 @@ def _density_sums(nodes: list[Node], densities: list[float]) -> list[float]:
 
 
 def _excluded(nodes: list[Node]) -> list[bool]:
-    """Which nodes lie in furniture or in a menu. To the nodes above, their text counts as links from now on."""
+    """Which nodes lie in furniture, menus or comments. To the nodes above, their text counts as links from now on."""
     excluded = [False] * len(nodes)
     for index, node in enumerate(nodes[1:], 1):
-        # Some sites wrap the whole page in a form, name the wrapper after its sidebar, or never close their menu.
-        wrapper = node.titled and 2 * node.chars > nodes[0].chars and node.tag != "header"
-        excluded[index] = excluded[node.parent] or (node.furniture and not wrapper) or _is_menu(nodes, node)
+        is_furniture = node.furniture and not _wraps_content(node, nodes[0])
+        if excluded[node.parent] or is_furniture or _is_menu(nodes, node) or _is_headed_menu(nodes, index):
+            excluded[index] = True
+        elif node.tag in SUBHEADINGS:
+            for part in _comment_section(nodes, index):
+                excluded[part] = True
 
     gained = [0] * len(nodes)
     for index in range(len(nodes) - 1, -1, -1):
@@ -105,12 +123,43 @@ def _excluded(nodes: list[Node]) -> list[bool]:
     return excluded
 
 
+def _wraps_content(node: Node, body: Node) -> bool:
+    """Some sites wrap the whole page in a form, name the wrapper after its sidebar, or never close their menu."""
+    if node.titled:
+        return 2 * node.chars > body.chars and node.tag != "header"
+    return node.tag in ("div", "form") and node.chars == body.chars and node.link_tags >= MENU_LINKS
+
+
 def _is_menu(nodes: list[Node], node: Node) -> bool:
+    if node.tag in LAYOUT and len(node.children) == 1 and not nodes[node.children[0]].tag:
+        return node.link_chars >= BARE_LINK_SHARE * node.chars
     if node.link_tags < MENU_LINKS or node.link_chars < MENU_SHARE * node.chars or node.tag in ("", "p"):
         return False
     return all(nodes[child].link_tags <= 1 or not nodes[child].tag for child in node.children)
 
 
+def _is_headed_menu(nodes: list[Node], index: int) -> bool:
+    """Whether a block is a heading and a menu alone. As the first of its parent it may be a title, and is none."""
+    node = nodes[index]
+    if len(node.children) != 2 or index == node.parent + 1:
+        return False
+    heading, links = (nodes[child] for child in node.children)
+    return heading.tag in SUBHEADINGS and _is_menu(nodes, links)
+
+
+def _comment_section(nodes: list[Node], index: int) -> list[int]:
+    """A heading that announces comments, and its later siblings. If a peer follows, it is a chapter like any other."""
+    heading = nodes[index]
+    if not heading.children or not _COMMENTS_HEADING.fullmatch(nodes[index + 1].text):
+        return []
+    section = [index]
+    while (following := nodes[section[-1]].end) < nodes[heading.parent].end:
+        if nodes[following].tag in HEADINGS and nodes[following].tag <= heading.tag:
+            return []
+        section.append(following)
+    return section
+
+
 def _content_roots(nodes: list[Node], densities: list[float], sums: list[float]) -> list[int]:
     """The subtrees that make up the content."""
     path = [max(range(len(nodes)), key=sums.__getitem__)]
@@ -132,19 +181,47 @@ def _content_roots(nodes: list[Node], densities: list[float], sums: list[float])
         is_dense = densities[part] >= max(threshold, MIN_DENSITY_SHARE * densities[inner])
         return is_alike and is_dense and max(sums[part : nodes[part].end]) >= MIN_SUM_SHARE * sums[core]
 
-    roots = [core]
+    def is_chapter(index: int) -> bool:
+        return nodes[index].tag == "section" and nodes[index + 1].tag in SUBHEADINGS
+
+    roots = _core_parts(nodes, core, densities, threshold)
     for inner, outer in pairwise(path):
         if nodes[inner].tag == "main":
             break
         siblings = [index for index in nodes[outer].children if index != inner and densities[index]]
         title = inner if nodes[inner].titled else max((n for n in siblings if nodes[n].titled), default=inner)
+        in_chapters = is_chapter(inner) and any(_holds_title(nodes[index]) for index in siblings if index < inner)
         for index in siblings:
-            is_running_text = nodes[index].tag in PROSE or title <= index < inner
+            is_running_text = nodes[index].tag in PROSE or title <= index < inner or (in_chapters and is_chapter(index))
             if (outer and is_running_text) or continues(index, inner):
                 roots.append(index)
     return roots
 
 
+def _core_parts(nodes: list[Node], core: int, densities: list[float], threshold: float) -> list[int]:
+    """The core's children, without the layout elements that merely stand around its text.
+
+    Those are the ones before its title, unless most of the text is there, and, among real paragraphs,
+    the ones that have links and miss the threshold.
+    """
+    children = nodes[core].children
+    has_paragraphs = any(nodes[child].tag == "p" for child in children)
+    title = next((child for child in children if _holds_title(nodes[child])), core)
+    if 2 * sum(nodes[child].chars for child in children if child < title and densities[child]) > nodes[core].chars:
+        title = core
+
+    def surrounds(child: int) -> bool:
+        is_sparse = has_paragraphs and nodes[child].link_tags > 0 and densities[child] < threshold
+        has_prose = any(inner.tag and inner.tag in PROSE for inner in nodes[child : nodes[child].end])
+        return child < title or (is_sparse and not has_prose)
+
+    return [child for child in children if nodes[child].tag not in LAYOUT or not surrounds(child)]
+
+
+def _holds_title(node: Node) -> bool:
+    return node.titled or node.tag == "h1"
+
+
 def _title_before(nodes: list[Node], first_block: int) -> list[int]:
     """Unless the content begins with a heading: the last top-level one before it that is no link or furniture."""
     if nodes[nodes[first_block].parent].tag in HEADINGS:

@@ -22,16 +22,21 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
-    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
-    " share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad adbox ads adslot advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments"
+    " consent cookie cookiebar cookies footer gdpr header mainmenu mainnav masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored"
+    " subscribe toolbar topbar topnav widget".split()
 )
 
 # The start of one of these ends an open peer, unless a list or table was opened in between.
 _IMPLIED_ENDS = {tag: peers for peers in [("li",), ("dt", "dd"), ("td", "th"), ("tr",)] for tag in peers}
 _SCOPES = ("ul", "ol", "menu", "dl", "table")
-# Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Class names such as "has-sidebar", "comments-open" or "post-header" describe the content, not what surrounds it.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*"
+    r"|\S*[-_](?:open|closed|enabled|disabled|free)"
+    r"|(?:article|entry|post|story)[-_]+header)(?!\S)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to parse a number of thousands of digits. Eight are already beyond the last code point.
@@ -77,6 +82,7 @@ class _TreeBuilder(HTMLParser):
         self._hidden = 0
         self._parts: list[str] = []
         self._links: Counter[str] = Counter()
+        self._anchor_links = False
         self._after_break = False
 
     def finish(self) -> list[Node]:
@@ -109,7 +115,8 @@ class _TreeBuilder(HTMLParser):
             self._nodes.append(Node(kind, self._block, classes=attributes.get("class", ""), furniture=furniture))
             self._block = len(self._nodes) - 1
         elif tag == "a":
-            self._links["tags"] += 1
+            self._anchor_links = "href" in attributes
+            self._links["tags"] += self._anchor_links
 
     def handle_endtag(self, tag: str) -> None:
         depth = max(map(self._depth_of, HEADINGS)) if tag in HEADINGS else self._depth_of(tag)
@@ -124,7 +131,7 @@ class _TreeBuilder(HTMLParser):
             return
         self._parts.append(data)
         self._after_break = self._after_break and data.isspace()
-        if self._depth_of("a") >= 0:
+        if self._anchor_links and self._depth_of("a") >= 0:
             self._links["chars"] += len(" ".join(data.split()))
 
     def _depth_of(self, tag: str) -> int:
@@ -141,8 +148,8 @@ class _TreeBuilder(HTMLParser):
             signs |= {attributes.get("role")} & FURNITURE_ROLES
         if signs and max(self._depth_of("pre"), self._depth_of("code")) >= 0:
             return False
-        # Inside an article, the header is where the title stands.
-        return bool(signs - {"header"} if self._depth_of("article") >= 0 else signs)
+        # Inside the content, the header is where the title stands.
+        return bool(signs - {"header"} if max(self._depth_of("article"), self._depth_of("main")) >= 0 else signs)
 
     def _close_implied(self, tag: str) -> None:
         if tag in _IMPLIED_ENDS:
