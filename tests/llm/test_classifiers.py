@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cohortlens.llm import quality, queries, toxicity
+from cohortlens.llm.saved_models import load_model, save_model
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 
@@ -88,6 +89,15 @@ def test_the_end_of_a_long_text_counts(spark, quality_model, toxicity_model):
     assert_same_rows(verdicts, [(0, False, True), (1, True, True), (2, False, False)])
 
 
+def test_a_saved_model_scores_as_before(spark, docs, quality_model, toxicity_model, tmp_path):
+    for name, model in {"quality": quality_model, "toxicity": toxicity_model}.items():
+        save_model(spark, model, f"{tmp_path}/{name}")
+        loaded = load_model(spark, type(model), f"{tmp_path}/{name}")
+        assert docs.where(model.score("text") == loaded.score("text")).count() == docs.count()
+    with pytest.raises(ValueError, match="holds no QualityModel"):
+        load_model(spark, quality.QualityModel, f"{tmp_path}/toxicity")
+
+
 def test_the_risk_estimate_corrects_for_the_prior_and_stays_non_negative():
     positive = np.array([True, True, False, False, False, False])
     risk, slopes = toxicity.non_negative_risk(np.array([0.8, 0.6, 0.7, 0.1, 0.2, 0.2]), positive, prior=0.25)
