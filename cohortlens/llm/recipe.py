@@ -36,12 +36,12 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train_toxicity_model(*_training_tables(spark, data_dir, TOXICITY_HELD_OUT))
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
     """Cut documents into pieces and pack those. The folder defaults to the environment's ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    pieces = packing.cut_pieces(docs, f"{folder}/{TOKENIZER_FILE}", SEQUENCE_TOKENS)
+    pieces = packing.cut_pieces(docs, f"{folder}/{TOKENIZER_FILE}", SEQUENCE_TOKENS, keep_ids=keep_ids)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

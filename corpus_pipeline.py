@@ -4,16 +4,22 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 folder with the ``documents`` and ``labels`` that the two classifiers learn from. All stages but the last
 return the columns of ``docs``, extra ones included, and every stage turns no rows into no rows.
 
-Run it as ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
+Run it as ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``; ``--help`` lists its options.
 """
 
 import argparse
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import get_session
-from cohortlens.llm import mixing, quality, recipe, simhash, toxicity
+from cohortlens.llm import mixing, packing, quality, recipe, sharding, simhash, toxicity
 from cohortlens.runtime import scratch_location
+from cohortlens.sources.editions import current_edition, new_edition
+from cohortlens.sources.files import Location
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,19 +71,58 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, where the next reads it."""
-    docs, location = recipe.read_table(spark, sf_dir, "documents"), scratch_location(spark, "corpus")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{location}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{location}/{name}")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder, where the next reads it.
+
+    With a ``work_dir`` the results are kept there, and a later run over the same input files goes on after
+    the last stage that finished. Changed files start afresh; changed settings need a new ``work_dir``.
+    """
+    return _apply(spark, STAGES, sf_dir, work_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, shards: int, work_dir: str | None = None) -> DataFrame:
+    """The sequences that ``run`` plans, each with its token ``ids`` and its ``shard`` and ``slot`` in a shuffle."""
+    mixed = _apply(spark, STAGES[:-1], sf_dir, work_dir)
+    sequences = packing.assemble_sequences(recipe.pack(mixed, keep_ids=True))
+    return sharding.assign_shards(sequences, shards, order_by=["sequence_id"])
+
+
+def _apply(spark: SparkSession, stages: Sequence[Stage], sf_dir: str, work_dir: str | None) -> DataFrame:
+    docs = recipe.read_table(spark, sf_dir, "documents")
+    location = f"{work_dir}/{_input_signature(spark, sf_dir)}" if work_dir else scratch_location(spark, "corpus")
+    for name, stage in stages:
+        folder = current_edition(spark, f"{location}/{name}")
+        if folder is None:
+            with new_edition(spark, f"{location}/{name}") as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
-if __name__ == "__main__":
+def _input_signature(spark: SparkSession, sf_dir: str) -> str:
+    signatures = (Location(spark, f"{sf_dir}/{table}.parquet").signature() for table in ("documents", "labels"))
+    return hashlib.sha1("".join(signatures).encode()).hexdigest()
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the table of packed pieces")
-    arguments = parser.parse_args()
-    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("--work-dir", help="shared folder that keeps finished stages, so that a stopped run can go on")
+    parser.add_argument("--shards", type=int, help="write the sequences' token ids instead, in so many shuffled shards")
+    arguments, spark = parser.parse_args(argv), get_session()
+    if arguments.shards is not None and arguments.shards < 1:
+        parser.error("--shards must be positive")
+    if Location(spark, arguments.output).exists():
+        parser.error(f"{arguments.output} exists already")
+
+    if arguments.shards is None:
+        run(spark, arguments.data_dir, arguments.work_dir).write.parquet(arguments.output)
+    else:
+        sequences = training_sequences(spark, arguments.data_dir, arguments.shards, arguments.work_dir)
+        sharding.write_shards(sequences, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

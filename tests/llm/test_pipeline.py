@@ -1,13 +1,17 @@
 """The pipeline on a made-up corpus with planted junk, insults and copies."""
 
 import random
+import zlib
+from itertools import accumulate
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from cohortlens.llm import mixing, recipe
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
+from tests.support.stores import Stopped
 
 KINDS = [corpus.prose] * 6 + [corpus.junk, corpus.insulting]
 STAGES = dict(corpus_pipeline.STAGES)
@@ -33,6 +37,54 @@ def test_exactly_the_mix_of_the_clean_originals_is_packed(spark, data_dir):
     assert_same_rows(packed.where("piece = 0").select("doc_id"), mixed)
 
 
+def test_a_stopped_run_goes_on_where_it_was_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    data_dir, work_dir, started = str(tmp_path / "tables"), str(tmp_path / "work"), []
+
+    def without(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise Stopped
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def deliver(*ids: int) -> None:
+        for table in ("documents", "labels"):
+            rows = corpus.frame(spark, [(doc_id,) for doc_id in ids], "doc_id long")
+            rows.write.parquet(f"{data_dir}/{table}.parquet", mode="append")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1)])
+    deliver(0, 1)
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+    assert corpus_pipeline.run(spark, data_dir, work_dir).isEmpty()
+    assert started == [0, 1, 1]
+
+    deliver(2)
+    assert_same_rows(corpus_pipeline.run(spark, data_dir, work_dir), [(2,)])
+    assert started == [0, 1, 1, 0, 1]
+
+
+def test_the_written_shards_hold_the_tokens_of_the_planned_pieces(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+    corpus_pipeline.main([data_dir, f"{tmp_path}/pieces", f"--work-dir={tmp_path}/work"])
+    corpus_pipeline.main([data_dir, f"{tmp_path}/shards", f"--work-dir={tmp_path}/work", "--shards=3"])
+
+    sequences = spark.read.parquet(f"{tmp_path}/shards").collect()
+    pieces = [
+        (row.sequence_id, end - length, length, zlib.crc32(np.array(row.ids[end - length : end], "<u4")))
+        for row in sequences
+        for length, end in zip(row.lengths, accumulate(row.lengths))
+    ]
+    planned = spark.read.parquet(f"{tmp_path}/pieces")
+    assert_same_rows(planned.select("sequence_id", "offset", "length", "ids_crc32"), pieces)
+    assert sorted(3 * row.slot + row.shard for row in sequences) == list(range(len(sequences)))
+    with pytest.raises(SystemExit, match="2"):
+        corpus_pipeline.main([data_dir, f"{tmp_path}/pieces"])
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, odd_docs, odd_rows, no_docs, name):
     result = STAGES[name](spark, odd_docs, data_dir).toArrow()
