@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import Words, split_words, text_function
 from cohortlens.llm.frames import known_labels, sample_ids, with_texts
+from cohortlens.llm.simhash import near_duplicate_groups
 from cohortlens.llm.subwords import Spellings
 from cohortlens.runtime import pin, pin_measured
 
@@ -26,7 +27,7 @@ STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 # A candidate needs this log-likelihood ratio, and this estimated share of toxic texts among those that have it.
 MIN_EVIDENCE, MIN_PRECISION = 3.0, 0.5
 # The evidence at which a candidate, being one of very many, is as likely to be real as to be chance.
-# It rises with the number of toxic examples, because the copies among them repeat their chance words.
+# It rises with the number of toxic examples, because the passages that they share repeat their chance words.
 EVEN_ODDS_EVIDENCE, EVIDENCE_PER_EXAMPLE = 7.0, 0.006
 # A candidate becomes a cue if it is among the strongest so many in at least so many toxic examples.
 STRONGEST, MIN_VOTES = 3, 2
@@ -66,7 +67,6 @@ def train_toxicity_model(
     prior: float | None = None,
     max_positives: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_cues: int = 2_048,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit to the documents that ``labels[column]`` marks 1, against all of ``docs`` as unlabelled text.
@@ -74,33 +74,42 @@ def train_toxicity_model(
     ``prior`` is the share of toxic documents; it defaults to their share among those marked 0 or 1,
     which is the only use made of the zeros. The fit sees repeatable random samples of at most
     ``max_positives`` and ``max_unlabelled`` whole texts, of which only the cue counts leave the executors.
+    Every word and stem with enough evidence is a candidate cue, however many there are.
+
+    A group of exact and near copies, as ``near_duplicate_groups`` finds them, counts once in each
+    sample, and in the default prior once for each label that it has.
 
     Null labels, null ids and labels without a document are ignored; an id counts once, and as toxic
     if its labels disagree. Without a toxic example every text scores 0.
     """
-    known, measures = pin_measured(known_labels(docs, labels, column), share="avg(label)")
-    if not measures["share"]:
+    known, measures = pin_measured(_numbered(known_labels(docs, labels, column)), toxic="count_if(label = 1)")
+    if not measures["toxic"]:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
+
+    docs = _numbered(docs.select("doc_id", "text"))
+    groups = pin(near_duplicate_groups(docs).groupBy("doc_id").agg(F.min("component_id").alias("group")))
+    known, measures = pin_measured(
+        known.join(groups, "doc_id").groupBy("group", "label").agg(F.min("doc_id").alias("doc_id")), share="avg(label)"
+    )
     prior = measures["share"] if prior is None else prior
 
     positives = sample_ids(known.where("label = 1").selectExpr("doc_id", "true AS positive"), max_positives, seed)
-    everyone = docs.selectExpr("doc_id", "false AS positive").dropna().distinct()
+    everyone = groups.selectExpr("`group` AS doc_id", "false AS positive").distinct()
     ids, sizes = pin_measured(
         positives.union(sample_ids(everyone, max_unlabelled, seed + 1)),
         positives="count_if(positive)",
         unlabelled="count_if(NOT positive)",
     )
     sample = pin(with_texts(ids, docs).select("doc_id", "positive", "text"))
-    cues, evidence = _candidates(sample, sizes["positives"], sizes["unlabelled"], prior, max_cues)
+    cues, evidence = _candidates(sample, sizes["positives"], sizes["unlabelled"], prior)
+    elected = _elect(sample.where("positive"), cues)
 
-    find = text_function(lambda texts: _find_cues(texts, cues).as_lists(), "array<struct<cue: long, value: double>>")
+    find = text_function(
+        lambda texts: _find_cues(texts, cues).only(elected).as_lists(), "array<struct<cue: long, value: double>>"
+    )
     table = sample.select("doc_id", "positive", find("text").alias("found")).toArrow()
     table = table.sort_by([("positive", "ascending"), ("doc_id", "ascending")])
     matrix, positive = CueMatrix.from_lists(table["found"].combine_chunks()), table["positive"].to_numpy()
-    # Words that merely stand beside real cues, as all words of a much-copied toxic text do, get no votes.
-    leading = np.arange(len(matrix.rows)) - np.searchsorted(matrix.rows, matrix.rows) < STRONGEST
-    elected = np.bincount(matrix.cues[leading & positive[matrix.rows]], minlength=len(cues)) >= MIN_VOTES
-    matrix = matrix._replace(values=matrix.values * elected[matrix.cues])
     trust = elected * _sigmoid(evidence - EVEN_ODDS_EVIDENCE - EVIDENCE_PER_EXAMPLE * positive.sum())
     return ToxicityModel(cues, *minimise_risk(matrix, positive, trust, prior))
 
@@ -121,6 +130,10 @@ class CueMatrix(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.cues], self.texts)
 
+    def only(self, wanted: np.ndarray) -> "CueMatrix":
+        kept = wanted[self.cues]
+        return CueMatrix(self.rows[kept], self.cues[kept], self.values[kept], self.texts)
+
     def as_lists(self) -> pa.Array:
         entries = pa.StructArray.from_arrays([self.cues, self.values], ["cue", "value"])
         return pa.ListArray.from_arrays(np.searchsorted(self.rows, np.arange(self.texts + 1)).astype(np.int32), entries)
@@ -166,6 +179,11 @@ def minimise_risk(
     return own + shared * trust, float(bias[0])
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows that have a ``doc_id``, with its hash in its place, so that ids of any type can be grouped."""
+    return rows.dropna(subset="doc_id").withColumn("doc_id", F.xxhash64(F.col("doc_id").cast("string")))
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
@@ -204,9 +222,7 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), keys % (1 << _FEATURE_BITS))
 
 
-def _candidates(
-    sample: DataFrame, positives: int, unlabelled: int, prior: float, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(sample: DataFrame, positives: int, unlabelled: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The features whose presence in positive texts their rate in unlabelled ones explains least, and by how much."""
     features = text_function(_distinct_features, "array<long>")("text")
     counts = (
@@ -224,8 +240,21 @@ def _candidates(
     best = (
         counts.where((evidence >= MIN_EVIDENCE) & (toxic_rate * prior >= usual_rate * MIN_PRECISION))
         .orderBy(strength.desc(), "feature")
-        .limit(limit)
         .select("feature", evidence.alias("evidence"))
         .toArrow()
     )
     return best["feature"].to_numpy(), best["evidence"].to_numpy()
+
+
+def _elect(toxic: DataFrame, cues: np.ndarray) -> np.ndarray:
+    """Which candidates enough toxic texts vote for. Words that merely stand beside real cues get no votes."""
+
+    def ballots(texts: pa.Array) -> pa.Array:
+        found = _find_cues(texts, cues)
+        keys = np.unique(found.rows << 32 | found.cues)
+        bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), keys % (1 << 32))
+
+    leading = F.slice(text_function(ballots, "array<long>")("text"), 1, STRONGEST)
+    votes = toxic.select(F.explode(leading).alias("cue")).toArrow()["cue"].to_numpy()
+    return np.bincount(votes, minlength=len(cues)) >= MIN_VOTES

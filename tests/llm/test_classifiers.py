@@ -1,6 +1,7 @@
 """Both classifiers, on held-out rows of the shared corpus and on made-up documents."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -80,6 +81,40 @@ def test_toxicity_is_learned_without_a_single_clean_label(docs, toxicity_model):
     assert_same_rows(toxicity.drop_toxic(unseen, toxicity_model, 0.7), unseen.where("doc_id % 8 != 7"))
 
 
+def rare_words(dice: random.Random, count: int) -> list[str]:
+    """Random letters, made up so that hardly two words share a stem."""
+    return ["".join(dice.choices(string.ascii_lowercase, k=10)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact copies", "near copies"])
+def test_a_much_copied_toxic_text_hides_no_other(spark, docs, labels, ending):
+    dice = random.Random(6)
+    copied = " ".join([corpus.insulting(dice, 1500), *rare_words(dice, 600)])
+    copies = corpus.frame(spark, [(n, copied + ending.format(n), None) for n in range(2000, 2400)])
+    marks = labels.union(copies.selectExpr("doc_id", "1", "1"))
+    model = toxicity.train_toxicity_model(docs.where("doc_id < 800").union(copies), marks)
+    unseen = docs.where("doc_id >= 800")
+    assert_same_rows(toxicity.drop_toxic(unseen, model, 0.7), unseen.where("doc_id % 8 != 7"))
+
+    once = toxicity.train_toxicity_model(docs.where("doc_id < 800").union(copies.where("doc_id = 2000")), marks)
+    assert list(model.cues) == list(once.cues) and model.bias == pytest.approx(once.bias, abs=0.05)
+
+
+def test_every_cue_is_learned_however_many_there_are(spark):
+    dice = random.Random(7)
+    insults = rare_words(dice, 400)
+    texts = [f"{corpus.prose(dice, 20)} {insult} {insult}" for insult in insults * 8]
+    texts += [corpus.prose(dice, 20) for _ in range(16_000)]
+    rows = [(f"text-{number}", text, int(number < 3200)) for number, text in enumerate(texts)]
+    marked = corpus.frame(spark, rows, "doc_id string, text string, toxic int")
+    model = toxicity.train_toxicity_model(marked, marked)
+    # Each insult brings itself and six stems, of which only the shortest may be shared.
+    assert len(model.cues) >= 6 * len(insults)
+    unseen = [(1, f"{corpus.prose(dice, 20)} {insult} {insult}", None) for insult in insults]
+    clean = [(0, corpus.prose(dice, 20), None) for _ in range(100)]
+    assert_same_rows(toxicity.drop_toxic(corpus.frame(spark, unseen + clean), model, 0.7), clean)
+
+
 def test_the_end_of_a_long_text_counts(spark, quality_model, toxicity_model):
     dice = random.Random(5)
     start = corpus.prose(dice, 3000)
