@@ -4,8 +4,9 @@ No text is ever presented as clean. The risk on clean texts is estimated as the
 ones less the share, given by the class prior, that toxic texts contribute. That estimate is kept
 from going negative, which is what stops the model from memorising its few positive examples.
 
-The model is linear in cues: words and stems that the toxic examples themselves single out. A cue's
-count is discounted only mildly by a text's length, so a few abusive words still show in a long text.
+The model is linear in cues: words and stems that the toxic examples themselves single out. A long text
+is judged by the worst of all its overlapping windows, in the fit as in scoring, so an abusive passage
+counts the same however much clean text surrounds it.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import Words, split_words, text_function
+from cohortlens.llm.batches import Words, bounds_of, split_words, text_function
 from cohortlens.llm.frames import known_labels, sample_ids, with_texts
 from cohortlens.llm.simhash import near_duplicate_groups
 from cohortlens.llm.subwords import Spellings
@@ -31,13 +32,14 @@ MIN_EVIDENCE, MIN_PRECISION = 3.0, 0.5
 EVEN_ODDS_EVIDENCE, EVIDENCE_PER_EXAMPLE = 7.0, 0.006
 # A candidate becomes a cue if it is among the strongest so many in at least so many toxic examples.
 STRONGEST, MIN_VOTES = 3, 2
-# Beyond this many words, counts are discounted by the square root of the length.
-USUAL_WORDS = 200
-# A cue that occurs this often has said all it can, so a word that junk repeats weighs no more for it.
+# Every run of this many words is a window. A shorter text is its own window.
+WINDOW_WORDS = 200
+# A cue that occurs this often in a window has said all it can, so a word that junk repeats weighs no more for it.
 TELLING_COUNT = 3
 PENALTY, RATE = 0.001, 0.2
 
 _FEATURE_BITS, _KIND_BITS = 40, 3
+_OCCURRENCES_TYPE = "struct<cues: array<long>, places: array<long>, length: long>"
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,14 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, how likely a whole text is toxic. Null and empty texts have no cue, and get the bias alone.
+        """From 0 to 1, how likely a text's worst window is toxic. Null and empty texts get the bias alone.
 
         The score depends on the text only, so repeated rows, other columns and empty tables need no care.
         """
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(_find_cues(texts, self.cues).times(self.weights) + self.bias))
+            matrix = Windows(_find_cues(texts, self.cues)).worst(self.weights)
+            return pa.array(_sigmoid(matrix.times(self.weights) + self.bias))
 
         return text_function(scores, "double")(text)
 
@@ -73,7 +76,7 @@ def train_toxicity_model(
 
     ``prior`` is the share of toxic documents; it defaults to their share among those marked 0 or 1,
     which is the only use made of the zeros. The fit sees repeatable random samples of at most
-    ``max_positives`` and ``max_unlabelled`` whole texts, of which only the cue counts leave the executors.
+    ``max_positives`` and ``max_unlabelled`` whole texts, of which only the cues' places leave the executors.
     Every word and stem with enough evidence is a candidate cue, however many there are.
 
     A group of exact and near copies, as ``near_duplicate_groups`` finds them, counts once in each
@@ -104,14 +107,12 @@ def train_toxicity_model(
     cues, evidence = _candidates(sample, sizes["positives"], sizes["unlabelled"], prior)
     elected = _elect(sample.where("positive"), cues)
 
-    find = text_function(
-        lambda texts: _find_cues(texts, cues).only(elected).as_lists(), "array<struct<cue: long, value: double>>"
-    )
+    find = text_function(lambda texts: _find_cues(texts, cues).only(elected).as_structs(), _OCCURRENCES_TYPE)
     table = sample.select("doc_id", "positive", find("text").alias("found")).toArrow()
     table = table.sort_by([("positive", "ascending"), ("doc_id", "ascending")])
-    matrix, positive = CueMatrix.from_lists(table["found"].combine_chunks()), table["positive"].to_numpy()
+    found, positive = Occurrences.from_structs(table["found"].combine_chunks()), table["positive"].to_numpy()
     trust = elected * _sigmoid(evidence - EVEN_ODDS_EVIDENCE - EVIDENCE_PER_EXAMPLE * positive.sum())
-    return ToxicityModel(cues, *minimise_risk(matrix, positive, trust, prior))
+    return ToxicityModel(cues, *minimise_risk(Windows(found), positive, trust, prior))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -130,18 +131,61 @@ class CueMatrix(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.cues], self.texts)
 
-    def only(self, wanted: np.ndarray) -> "CueMatrix":
+
+class Occurrences(NamedTuple):
+    """Where cues stand in texts of ``lengths`` words: ``cues[i]`` is word ``places[i]`` of text ``rows[i]``."""
+
+    rows: np.ndarray
+    cues: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
+
+    def only(self, wanted: np.ndarray) -> "Occurrences":
         kept = wanted[self.cues]
-        return CueMatrix(self.rows[kept], self.cues[kept], self.values[kept], self.texts)
+        return Occurrences(self.rows[kept], self.cues[kept], self.places[kept], self.lengths)
 
-    def as_lists(self) -> pa.Array:
-        entries = pa.StructArray.from_arrays([self.cues, self.values], ["cue", "value"])
-        return pa.ListArray.from_arrays(np.searchsorted(self.rows, np.arange(self.texts + 1)).astype(np.int32), entries)
+    def as_structs(self) -> pa.Array:
+        bounds = np.searchsorted(self.rows, np.arange(len(self.lengths) + 1)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(bounds, values) for values in (self.cues, self.places)]
+        return pa.StructArray.from_arrays([*lists, self.lengths], ["cues", "places", "length"])
 
     @classmethod
-    def from_lists(cls, lists: pa.Array) -> "CueMatrix":
-        cues, values = (field.to_numpy() for field in lists.flatten().flatten())
-        return cls(pc.list_parent_indices(lists).to_numpy(), cues, values, len(lists))
+    def from_structs(cls, structs: pa.Array) -> "Occurrences":
+        cues, places, lengths = structs.flatten()
+        columns = pc.list_parent_indices(cues), cues.flatten(), places.flatten(), lengths
+        return cls(*(column.to_numpy() for column in columns))
+
+
+class Windows:
+    """All windows of some texts. Each occurrence of a cue counts in one run of consecutive windows."""
+
+    def __init__(self, found: Occurrences):
+        order = np.lexsort((found.places, found.cues, found.rows))
+        rows, cues, places = found.rows[order], found.cues[order], found.places[order]
+        windows = np.maximum(found.lengths - WINDOW_WORDS, 0) + 1
+        starts, ends = np.maximum(places - WINDOW_WORDS + 1, 0), np.minimum(places + 1, windows[rows])
+        # An occurrence adds nothing to a window in which its cue has already reached the telling count.
+        earlier, later = slice(None, -TELLING_COUNT), slice(TELLING_COUNT, None)
+        repeats = (rows[earlier] == rows[later]) & (cues[earlier] == cues[later])
+        starts[later] = np.maximum(starts[later], (places[earlier] + 1) * repeats)
+
+        counted, bounds = starts < ends, bounds_of(windows)
+        self._rows, self._cues = rows[counted], cues[counted]
+        # Neighbouring windows with the same occurrences share a number, so the work follows cues, not words.
+        edges = bounds, bounds[self._rows] + starts[counted], bounds[self._rows] + ends[counted]
+        changes = np.unique(np.concatenate(edges))
+        self._bounds, self._starts, self._ends = (np.searchsorted(changes, some) for some in edges)
+
+    def worst(self, weights: np.ndarray) -> CueMatrix:
+        """Per text, the cues of the first window that ``weights`` scores highest. A cue's entries sum to 2 at most."""
+        # Whole numbers add up exactly, so the texts before a text have no say in its choice.
+        units, size = np.round(weights[self._cues] * 2**30), self._bounds[-1] + 1
+        totals = np.cumsum(np.bincount(self._starts, units, size) - np.bincount(self._ends, units, size))[:-1]
+        highest = np.maximum.reduceat(totals, self._bounds[:-1])
+        peaks = np.flatnonzero(totals == np.repeat(highest, np.diff(self._bounds)))
+        chosen = peaks[np.searchsorted(peaks, self._bounds[:-1])][self._rows]
+        inside = (self._starts <= chosen) & (chosen < self._ends)
+        return CueMatrix(self._rows, self._cues, inside * 2 / TELLING_COUNT, len(highest))
 
 
 def non_negative_risk(scores: np.ndarray, positive: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
@@ -157,7 +201,7 @@ def non_negative_risk(scores: np.ndarray, positive: np.ndarray, prior: float) ->
 
 
 def minimise_risk(
-    matrix: CueMatrix, positive: np.ndarray, trust: np.ndarray, prior: float, steps: int = 400
+    windows: Windows, positive: np.ndarray, trust: np.ndarray, prior: float, steps: int = 400
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias that minimise ``non_negative_risk``, by Adam.
 
@@ -169,7 +213,9 @@ def minimise_risk(
     own, shared, bias = parameters[:-2], parameters[-2:-1], parameters[-1:]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
-        scores = _sigmoid(matrix.times(own + shared * trust) + bias)
+        weights = own + shared * trust
+        matrix = windows.worst(weights)
+        scores = _sigmoid(matrix.times(weights) + bias)
         slopes = non_negative_risk(scores, positive, prior)[1] * scores * (1 - scores)
         by_cue = np.bincount(matrix.cues, matrix.values * slopes[matrix.rows], len(trust))
         gradient = np.r_[by_cue + penalty * own, by_cue @ trust, slopes.sum()]
@@ -201,16 +247,14 @@ def _spell(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, features
 
 
-def _find_cues(texts: pa.Array, cues: np.ndarray) -> CueMatrix:
-    """Per text and cue, its discounted count on a scale of 0 to 2. A word counts for its strongest cue only."""
+def _find_cues(texts: pa.Array, cues: np.ndarray) -> Occurrences:
+    """Every word that has a cue, in order of text and place. A word counts for its strongest cue only."""
     words, features = _spell(texts)
-    places = pc.index_in(features.ravel(), pa.array(cues)).fill_null(len(cues)).to_numpy().reshape(features.shape)
-    strongest = places.min(axis=1)[words.codes]
-    telling = strongest < len(cues)
-    keys, counts = np.unique(words.rows[telling] << 32 | strongest[telling], return_counts=True)
-    rows = keys >> 32
-    discounted = counts * np.sqrt(np.minimum(USUAL_WORDS / words.total()[rows], 1))
-    return CueMatrix(rows, keys % (1 << 32), 2 * np.minimum(discounted / TELLING_COUNT, 1), words.texts)
+    ranks = pc.index_in(features.ravel(), pa.array(cues)).fill_null(len(cues)).to_numpy().reshape(features.shape)
+    strongest = ranks.min(axis=1)[words.codes]
+    telling = np.flatnonzero(strongest < len(cues))
+    rows, lengths = words.rows[telling], words.total()
+    return Occurrences(rows, strongest[telling].astype(np.int64), telling - bounds_of(lengths)[rows], lengths)
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:

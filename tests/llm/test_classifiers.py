@@ -124,6 +124,26 @@ def test_the_end_of_a_long_text_counts(spark, quality_model, toxicity_model):
     assert_same_rows(verdicts, [(0, False, True), (1, True, True), (2, False, False)])
 
 
+def test_an_abusive_passage_counts_the_same_in_a_text_of_any_length(spark, toxicity_model):
+    # The insults are made up for the test.
+    clean, passage = corpus.words(random.Random(8), 100_000), "groxle zargmi blechno groxba zargti".split()
+    texts = [clean, passage, *(clean[:place] + passage + clean[place:] for place in (0, 198, 54_321, len(clean)))]
+    rows = corpus.frame(spark, [(number, " ".join(text), None) for number, text in enumerate(texts)])
+    without, alone, *within = (row[1] for row in sorted(rows.select("doc_id", toxicity_model.score("text")).collect()))
+    assert without < 0.7 <= alone and within == pytest.approx([alone] * 4, abs=1e-3)
+
+
+def test_the_worst_window_is_the_highest_of_all():
+    dice = np.random.default_rng(9)
+    weights, lengths = dice.normal(size=6), np.array([0, 1, 199, 200, 201, 0, *dice.integers(1, 900, 30)])
+    texts = [dice.integers(0, dice.choice([6, 60, 600]), length) for length in lengths]
+    found = [(row, cue, place) for row, text in enumerate(texts) for place, cue in enumerate(text) if cue < 6]
+    matrix = toxicity.Windows(toxicity.Occurrences(*np.array(found).T, lengths)).worst(weights)
+    for text, logit in zip(texts, matrix.times(weights), strict=True):
+        counts = [np.bincount(text[start : start + 200], minlength=6)[:6] for start in range(max(len(text) - 199, 1))]
+        assert logit == pytest.approx(max(2 * np.minimum(np.array(counts) / 3, 1) @ weights))
+
+
 def test_a_saved_model_scores_as_before(spark, docs, quality_model, toxicity_model, tmp_path):
     for name, model in {"quality": quality_model, "toxicity": toxicity_model}.items():
         save_model(spark, model, f"{tmp_path}/{name}")
