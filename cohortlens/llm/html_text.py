@@ -24,8 +24,8 @@ from cohortlens.llm.html_tree import HEADINGS, Node, parse_page
 PROSE = HEADINGS | {"", "blockquote", "dl", "figure", "hgroup", "ol", "p", "pre", "table", "ul"}
 LAYOUT = frozenset({"center", "div", "section"})
 SUBHEADINGS = HEADINGS - {"h1"}
-# A separate part of the content needs these shares of the core's density sum and of its neighbour's density.
-MIN_SUM_SHARE, MIN_DENSITY_SHARE = 0.25, 0.5
+# A part like the core, with this share of its density sum, is content even if it looks like a notice or a teaser.
+SURE_SUM_SHARE = 0.25
 # Density sums count this much more inside the page's main article, as comments can outgrow it,
 # and in any other block that a top-level heading opens.
 ARTICLE_WEIGHT, HEADED_WEIGHT = 10, 3
@@ -69,7 +69,7 @@ def article_of(html: str) -> str:
     nodes = parse_page(html)
     excluded = _excluded(nodes)
     densities = [0.0 if out else composite_density(node, nodes[0]) for node, out in zip(nodes, excluded)]
-    roots = _content_roots(nodes, densities, _density_sums(nodes, densities))
+    roots = _content_roots(nodes, excluded, densities, _density_sums(nodes, densities))
     kept = sorted({index for root in roots for index in range(root, nodes[root].end)})
     blocks = [index for index in kept if nodes[index].text and not excluded[index]]
     title = _title_before(nodes, blocks[0]) if blocks else []
@@ -160,26 +160,30 @@ def _comment_section(nodes: list[Node], index: int) -> list[int]:
     return section
 
 
-def _content_roots(nodes: list[Node], densities: list[float], sums: list[float]) -> list[int]:
+def _content_roots(nodes: list[Node], excluded: list[bool], densities: list[float], sums: list[float]) -> list[int]:
     """The subtrees that make up the content."""
     path = [max(range(len(nodes)), key=sums.__getitem__)]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
     core, threshold = path[0], min(densities[index] for index in path)
+    has_paragraphs = any(node.tag == "p" for node in nodes[core : nodes[core].end])
 
-    # Where the page marks the bounds of the article that the core belongs to, they hold.
+    def continues(part: int, inner: int, peak: float = sums[core]) -> bool:
+        """Whether a part beside ``inner`` is more of the text, however little, as where an advert splits it."""
+        if not densities[part] or densities[part] < threshold:
+            return False
+        if not _stands_apart(nodes, excluded, part, inner, has_paragraphs):
+            return True
+        return _are_alike(nodes[part], nodes[inner]) and max(sums[part : nodes[part].end]) >= SURE_SUM_SHARE * peak
+
+    # Where the page marks the bounds of the article that the core belongs to, only other articles can continue it.
     if around := [index for index in path if nodes[index].tag == "article"]:
-        return around[-1:]
+        beside = _articles_beside(nodes, path[path.index(around[-1]) :])
+        return [around[-1], *(index for index in beside if continues(index, around[-1]))]
     for landmark in ("article", "main"):
-        if within := {n: sums[n] for n in range(core, nodes[core].end) if nodes[n].tag == landmark and sums[n]}:
-            least = MIN_SUM_SHARE * max(within.values())
-            return [index for index, total in within.items() if total >= least]
-
-    def continues(part: int, inner: int) -> bool:
-        """Whether a sibling of a node on the path is more of the same, as where an advert splits the text."""
-        is_alike = (nodes[part].tag, nodes[part].classes) == (nodes[inner].tag, nodes[inner].classes)
-        is_dense = densities[part] >= max(threshold, MIN_DENSITY_SHARE * densities[inner])
-        return is_alike and is_dense and max(sums[part : nodes[part].end]) >= MIN_SUM_SHARE * sums[core]
+        within = [index for index in range(core, nodes[core].end) if nodes[index].tag == landmark]
+        if within and sums[best := max(within, key=sums.__getitem__)]:
+            return [n for n in within if sums[n] >= SURE_SUM_SHARE * sums[best] or continues(n, best, sums[best])]
 
     def is_chapter(index: int) -> bool:
         return nodes[index].tag == "section" and nodes[index + 1].tag in SUBHEADINGS
@@ -198,6 +202,42 @@ def _content_roots(nodes: list[Node], densities: list[float], sums: list[float])
     return roots
 
 
+def _are_alike(node: Node, other: Node) -> bool:
+    return (node.tag, node.classes) == (other.tag, other.classes)
+
+
+def _articles_beside(nodes: list[Node], path: list[int]) -> list[int]:
+    """The articles beside the one where ``path`` starts: siblings along the path, or in wrappers like its own."""
+    found = []
+    for inner, outer in pairwise(path):
+        if nodes[inner].tag == "main":
+            break
+        for sibling in nodes[outer].children:
+            if sibling != inner and (nodes[sibling].tag == "article" or _are_alike(nodes[sibling], nodes[inner])):
+                found += [index for index in range(sibling, nodes[sibling].end) if nodes[index].tag == "article"]
+    return found
+
+
+def _stands_apart(nodes: list[Node], excluded: list[bool], part: int, inner: int, has_paragraphs: bool) -> bool:
+    """Whether a part beside ``inner`` is furniture by its place or shape, though the page does not mark it.
+
+    That is what precedes the title, a teaser or remark that a link opens, a box of another kind with
+    a heading of its own, and a bare line that is not marked up like the text.
+    """
+    node, is_alike = nodes[part], _are_alike(nodes[part], nodes[inner])
+    opening = next((nodes[index] for index in range(part, node.end) if nodes[index].text and not excluded[index]), None)
+    if opening is None or (part < inner and nodes[inner].titled and not node.titled):
+        return True
+    if opening.link_chars >= opening.chars and nodes[opening.parent].tag != "p":
+        return True
+    if node.tag == "article" or (part < inner and node.titled and not nodes[inner].titled):
+        return False
+    if nodes[opening.parent].tag in HEADINGS:
+        return not is_alike
+    is_bare_line = node.end <= part + 2 and node.tag != "p"
+    return is_bare_line and not (is_alike and (node.classes or not has_paragraphs))
+
+
 def _core_parts(nodes: list[Node], core: int, densities: list[float], threshold: float) -> list[int]:
     """The core's children, without the layout elements that merely stand around its text.
 
