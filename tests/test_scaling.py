@@ -63,6 +63,18 @@ def test_only_keys_that_really_are_common_count_as_hot(spark):
     assert joins.hot_keys(rows, ["subject"]) == list(spark.sql("SELECT xxhash64(0L)").first())
 
 
+def test_a_hot_key_is_thinned_to_its_first_row_of_each_kind(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 0, id div 4) AS sample", "id % 2 AS kind")
+    assert_same_rows(joins.thin_hot_keys(rows, ["sample"], ["kind"], "id"), rows.where("id < 2 OR id >= 900"))
+
+
+def test_only_a_far_larger_table_is_narrowed_before_a_join(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    narrow, similar = joins.narrower_for_join(spark.range(100)), spark.range(300)
+    assert narrow(similar) is similar
+    assert_same_rows(narrow(spark.range(10_000)), spark.range(100))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, runtime.BROADCAST_BYTES], ids=["large", "small"])
 def test_a_load_never_shuffles_the_stored_tables(spark, odd_trial, configure, monkeypatch, capsys, broadcast_bytes):
     store, checkpoint = inputs.writable_store(spark, odd_trial), type(spark.range(0)).checkpoint
